@@ -1,10 +1,15 @@
 """Single cells of a landed sheet row, whose ``cells`` column lists them from column A on."""
 
-from collections.abc import Sequence
+import string
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from codemill.functions.dates import date_cell_value
+
+_LONGEST_FLAG, _LONGEST_TOKEN = 2, 10
+
 
 def cell_text(position: int) -> Column:
     """The cell as it stands, or null if the row ends before it."""
@@ -14,5 +19,29 @@ def cell_text(position: int) -> Column:
 def cell_value(position: int, missing: Sequence[str]) -> Column:
     """The cell, or null if it is exactly one of the ``missing`` tokens."""
     cell = f"get(cells, {position:d})"
+    return F.expr(f"IF({_has_value(cell, missing)}, {cell}, NULL)")
+
+
+def any_cell_filled(positions: Iterable[int], missing: Sequence[str]) -> Column:
+    """Whether any of the cells at the given positions has a value.
+
+    Asking the same of the named columns, as ``dropna`` does, makes Spark's optimizer derive one
+    constraint per subset of them, which never ends for a sheet 46 columns wide.
+    """
+    return F.expr(" OR ".join(_has_value(f"get(cells, {position:d})", missing) for position in positions))
+
+
+def cell_pattern(cell: str) -> Column:
+    """What a cell looks like: a flag itself, a date's year, a token's shape such as 'A9999', or a text's size."""
+    length = F.length(cell)
+    shape = F.translate(cell, string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "9" * 10)
+    return (
+        F.when(length <= _LONGEST_FLAG, F.concat(F.lit("flag "), cell))
+        .when(length <= _LONGEST_TOKEN, F.coalesce(F.concat(F.lit("year "), F.year(date_cell_value(cell))), shape))
+        .otherwise(F.concat(F.lit("text "), F.floor(F.log2(length))))
+    )
+
+
+def _has_value(cell: str, missing: Sequence[str]) -> str:
     tokens = ", ".join("'" + token.replace("\\", "\\\\").replace("'", "\\'") + "'" for token in missing)
-    return F.expr(f"CASE WHEN {cell} NOT IN ({tokens}) THEN {cell} END" if missing else cell)
+    return f"{cell} NOT IN ({tokens})" if missing else f"{cell} IS NOT NULL"

@@ -1,5 +1,6 @@
 """Where the data stands in the quarterly and monthly workbooks."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -55,14 +56,14 @@ class SheetLayout:
     """One kind of sheet: how it is recognised, and which columns hold which fields.
 
     ``name_suffix`` is the end of the tab's name; None stands for the first tab, whatever its name.
-    ``header_row`` counts from 0, and ``label`` is the exact text of that row's cell A.
+    ``header_row`` counts from 0. A field is headed by its entry in ``labels``, or else by its name in capitals.
     """
 
     name_suffix: str | None
     header_row: int
-    label: str
     letters: str
     fields: tuple[str, ...]
+    labels: Mapping[str, str]
     missing: tuple[str, ...] = MISSING_TOKENS
 
     @cached_property
@@ -70,22 +71,26 @@ class SheetLayout:
         """The cell position of each field."""
         return dict(zip(self.fields, column_indexes(self.letters), strict=True))
 
+    def label(self, field: str) -> str:
+        return self.labels.get(field, field.upper())
+
 
 QUARTERLY = SheetLayout(
     name_suffix=None,
     header_row=10,
-    label="HCPC",
     letters="A, D:AV, B, C",
     fields=(*QUARTERLY_FIELDS, "line_no", "record_type"),
+    labels={"hcpcs_code": "HCPC", "line_no": "SEQNUM", "record_type": "RECID", **DATE_LABELS},
     missing=QUARTERLY_MISSING_TOKENS,
 )
 
-ADDENDUM_FIELDS = ("hcpcs_code", "hcpcs_description")
+ADDENDUM_LABELS = {"hcpcs_code": "HCPCS Code", "hcpcs_description": "Description"}
+ADDENDUM_FIELDS = tuple(ADDENDUM_LABELS)
 
 # AA and BB list the codes that surgery centers are paid for, EE those that are excluded.
 ADDENDA = {
-    "AA": SheetLayout("ASC AA", header_row=3, label="HCPCS Code", letters="A, C", fields=ADDENDUM_FIELDS),
-    "BB": SheetLayout("ASC BB", header_row=2, label="HCPCS Code", letters="A, C", fields=ADDENDUM_FIELDS),
-    "EE": SheetLayout("ASC EE", header_row=3, label="HCPCS Code", letters="A, B", fields=ADDENDUM_FIELDS),
+    "AA": SheetLayout("ASC AA", header_row=3, letters="A, C", fields=ADDENDUM_FIELDS, labels=ADDENDUM_LABELS),
+    "BB": SheetLayout("ASC BB", header_row=2, letters="A, C", fields=ADDENDUM_FIELDS, labels=ADDENDUM_LABELS),
+    "EE": SheetLayout("ASC EE", header_row=3, letters="A, B", fields=ADDENDUM_FIELDS, labels=ADDENDUM_LABELS),
 }
 EXCLUSION_ADDENDUM = "EE"

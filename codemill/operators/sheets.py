@@ -5,7 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codemill.functions.cells import cell_text, cell_value
+from codemill.functions.cells import any_cell_filled, cell_text, cell_value
+from codemill.functions.drops import drop_month
+from codemill.functions.text import trim_white_space
 from codemill.layouts import ADDENDA, ADDENDUM_FIELDS, QUARTERLY, SheetLayout
 from codemill.operators.joins import lookup, matching
 
@@ -17,7 +19,7 @@ SHEET = (*TAB, "sheet")
 IS_HEADER = "labelled AND row_no = header_row"
 WITHIN_CAP = "row_cap IS NULL OR bigint(row_no) - header_row <= row_cap"
 
-_LANDING_COLUMNS = (*SHEET, "row_no", "cells", "received_at")
+LANDING_COLUMNS = (*SHEET, "row_no", "cells", "received_at")
 
 
 def is_sheet(layout: SheetLayout) -> Column:
@@ -31,7 +33,7 @@ def sheet_fields(rows: DataFrame, layout: SheetLayout, fields: Sequence[str]) ->
     ``header_row`` is where the header should be, and ``labelled`` tells whether a row looks like one.
     """
     columns = _layout_columns(layout, fields)
-    return rows.where(is_sheet(layout)).select(*_LANDING_COLUMNS, *columns.values()).toDF(*_LANDING_COLUMNS, *columns)
+    return rows.where(is_sheet(layout)).select(*LANDING_COLUMNS, *columns.values()).toDF(*LANDING_COLUMNS, *columns)
 
 
 def addendum_fields(rows: DataFrame, layouts: Mapping[str, SheetLayout] = ADDENDA) -> DataFrame:
@@ -44,7 +46,7 @@ def addendum_fields(rows: DataFrame, layouts: Mapping[str, SheetLayout] = ADDEND
 
     names = ["header_row", "labelled", *ADDENDUM_FIELDS]
     picked = [by_addendum(lambda name: columns[name][column]).alias(column) for column in names]
-    named = rows.select(*_LANDING_COLUMNS, by_addendum(str).alias("addendum"), *picked)
+    named = rows.select(*LANDING_COLUMNS, by_addendum(str).alias("addendum"), *picked)
     return named.where("addendum IS NOT NULL")
 
 
@@ -74,6 +76,13 @@ def quarterly_data_rows(rows: DataFrame, fields: Sequence[str], layout: SheetLay
     return below_header(sheet_fields(rows, layout, fields), TAB)
 
 
+def coded_drop_rows(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The quarterly data rows that have a code and a drop: ``fields``, the trimmed code and ``drop_month``."""
+    coded = quarterly_data_rows(rows, ["hcpcs_code", *fields]).where("hcpcs_code IS NOT NULL")
+    dated = coded.withColumns({"hcpcs_code": trim_white_space("hcpcs_code"), "drop_month": drop_month()})
+    return dated.where("drop_month IS NOT NULL")
+
+
 def addendum_data_rows(rows: DataFrame, caps: DataFrame, layouts: Mapping[str, SheetLayout] = ADDENDA) -> DataFrame:
     """The data rows of all addenda, up to each sheet's row cap."""
     named = addendum_fields(rows, layouts)
@@ -81,8 +90,9 @@ def addendum_data_rows(rows: DataFrame, caps: DataFrame, layouts: Mapping[str, S
     return lookup(named.where("row_no > header_row"), sheets, SHEET, "inner").where(WITHIN_CAP)
 
 
-def drop_blank_rows(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return rows.dropna(how="all", subset=list(fields))
+def drop_blank_rows(rows: DataFrame, layout: SheetLayout, fields: Sequence[str]) -> DataFrame:
+    """The rows that have a value in any of the fields."""
+    return rows.where(any_cell_filled((layout.positions[field] for field in fields), layout.missing))
 
 
 def landed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -93,6 +103,6 @@ def landed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def _layout_columns(layout: SheetLayout, fields: Sequence[str]) -> dict[str, Column]:
     return {
         "header_row": F.lit(layout.header_row),
-        "labelled": cell_text(0).eqNullSafe(layout.label),
+        "labelled": cell_text(0).eqNullSafe(layout.label("hcpcs_code")),
         **{field: cell_value(layout.positions[field], layout.missing) for field in fields},
     }

@@ -11,7 +11,7 @@ from codemill.functions.dates import year_bounds
 from codemill.functions.drops import in_feed
 from codemill.functions.stamps import run_day
 from codemill.layouts import ADDENDA, ADDENDUM_FIELDS, EXCLUSION_ADDENDUM, SheetLayout
-from codemill.operators.sheets import SHEET, addendum_data_rows, addendum_fields, drop_blank_rows, skipped_sheets
+from codemill.operators.sheets import SHEET, addendum_data_rows, addendum_fields, skipped_sheets
 from codemill.plans.feeds.output import QUARANTINE, SKIPPED, write_feed
 from codemill.plans.raw_views import EXCLUDED, PAYABLE
 from codemill.session import scratch_folder
@@ -42,7 +42,7 @@ def stamp_addenda(data_rows: DataFrame, as_of: date | None = None, by: Sequence[
 
     The stamps follow from four narrow columns, so they are added only after the shuffle.
     """
-    listed = drop_blank_rows(data_rows, ADDENDUM_FIELDS).select(
+    listed = data_rows.dropna("all", subset=ADDENDUM_FIELDS).select(
         *by,
         pad_code(or_missing_text("hcpcs_code")).alias("hcpcs_code"),
         "hcpcs_description",

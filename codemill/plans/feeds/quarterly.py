@@ -25,7 +25,7 @@ OUTPUT_NAME = "anweb_codes"
 
 def filled_rows(sheet_rows: DataFrame, layout: SheetLayout = QUARTERLY) -> DataFrame:
     """The quarterly data rows that have a value in any field."""
-    return drop_blank_rows(quarterly_data_rows(sheet_rows, QUARTERLY_FIELDS, layout), QUARTERLY_FIELDS)
+    return drop_blank_rows(quarterly_data_rows(sheet_rows, QUARTERLY_FIELDS, layout), layout, QUARTERLY_FIELDS)
 
 
 def build_anweb_codes(

@@ -1,11 +1,10 @@
 """Checks of landed sheets, for what a read by position would otherwise get wrong in silence."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codemill.functions.codes import looks_like_code
 from codemill.functions.dates import date_cell_value
-from codemill.functions.drops import drop_month
-from codemill.functions.text import matches, trim_white_space
 from codemill.layouts import DATE_FIELDS, DATE_LABELS, QUARTERLY
 from codemill.operators.joins import lookup, mark_matching
 from codemill.operators.reshape import count_values, stack_labelled
@@ -15,9 +14,9 @@ from codemill.operators.sheets import (
     TAB,
     WITHIN_CAP,
     addendum_fields,
+    coded_drop_rows,
     find_headers,
     landed_once,
-    quarterly_data_rows,
     sheet_fields,
     with_row_caps,
 )
@@ -63,11 +62,6 @@ def account_for_rows(asc_rows: DataFrame, caps: DataFrame) -> DataFrame:
     )
 
 
-def looks_like_code(cell: Column | str) -> Column:
-    """Three to five letters and digits with at least one digit, perhaps with a footnote mark."""
-    return matches(trim_white_space(cell), r"(?=[A-Za-z]*[0-9])[A-Za-z0-9]{3,5}\*?")
-
-
 def infer_row_caps(asc_rows: DataFrame, caps: DataFrame) -> DataFrame:
     """Per readable addendum, the cap that ends at its last code, and what the cap set by hand loses or lets in."""
     rows = landed_once(
@@ -92,8 +86,7 @@ def infer_row_caps(asc_rows: DataFrame, caps: DataFrame) -> DataFrame:
 
 def audit_date_cells(anweb_rows: DataFrame) -> DataFrame:
     """Per drop and date column, the missing, valid and invalid cells and the range of the valid ones."""
-    rows = quarterly_data_rows(anweb_rows.where(drop_month().isNotNull()), ["hcpcs_code", *DATE_FIELDS])
-    cells = landed_once(rows.where("hcpcs_code IS NOT NULL"), *DATE_FIELDS).withColumn("drop_month", drop_month())
+    cells = landed_once(coded_drop_rows(anweb_rows, DATE_FIELDS), "drop_month", *DATE_FIELDS)
     return (
         count_values(cells, DATE_FIELDS, by=["drop_month"])
         .withColumn("day", date_cell_value("value"))

@@ -8,13 +8,8 @@ from codemill.sources.tables import YEAR_STAMP
 
 PAYABLE, EXCLUDED = "N", "Y"
 
-IS_LISTING = (
-    f"hcpcs_code IS NOT NULL AND added_to_file_date IS NOT NULL AND hcpcs_asc_excluded IN ('{PAYABLE}', '{EXCLUDED}')"
-)
-
 # A status is a set of two bits, so that any number of listings combine with a bitwise or.
 _STATUS_BIT = f"IF(hcpcs_asc_excluded = '{PAYABLE}', 1, 2)"
-_STATUS_NAMES = ["payable", "excluded", "both"]
 
 
 def with_load_year(raw_anweb: DataFrame, *columns: Column | str) -> DataFrame:
@@ -34,15 +29,20 @@ def dated_revisions(raw_anweb: DataFrame, *columns: Column | str) -> DataFrame:
     return revisions(raw_anweb, *columns).where("load_year IS NOT NULL AND act_eff_dt IS NOT NULL")
 
 
+def listings(raw_asc: DataFrame) -> DataFrame:
+    """The addenda rows that list a code as payable or excluded on a known ``load_day``."""
+    flagged = raw_asc.where(F.col("hcpcs_asc_excluded").isin(PAYABLE, EXCLUDED))
+    return flagged.where("hcpcs_code IS NOT NULL AND added_to_file_date IS NOT NULL").selectExpr(
+        "hcpcs_code", "added_to_file_date AS load_day", "hcpcs_asc_excluded", "hcpcs_description"
+    )
+
+
 def daily_status(raw_asc: DataFrame) -> DataFrame:
     """One row per code and ``load_day`` on which the addenda list it, with its ``status`` bits."""
-    return (
-        raw_asc.where(IS_LISTING)
-        .groupBy("hcpcs_code", F.col("added_to_file_date").alias("load_day"))
-        .agg(F.expr(f"bit_or({_STATUS_BIT}) AS status"))
-    )
+    return listings(raw_asc).groupBy("hcpcs_code", "load_day").agg(F.expr(f"bit_or({_STATUS_BIT}) AS status"))
 
 
 def status_name(status: str, otherwise: str | None = None) -> Column:
     """'payable', 'excluded' or 'both' for status bits, and ``otherwise`` for null."""
-    return F.coalesce(F.element_at(F.lit(_STATUS_NAMES), F.col(status)), F.lit(otherwise))
+    bits = F.col(status)
+    return F.when(bits == 1, "payable").when(bits == 2, "excluded").when(bits == 3, "both").otherwise(otherwise)

@@ -2,14 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from codemill.storage import StoragePath
+from codemill.storage import TemporaryFolder
 
 T = TypeVar("T")
 
@@ -33,9 +34,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared checkpoint directory. It is removed when the application ends."""
-    folder = StoragePath(spark, _checkpoint_root(spark)) / f"codemill-{purpose}-{uuid.uuid4().hex}"
-    folder.make_temporary()
-    return str(folder)
+    return str(TemporaryFolder(spark, _checkpoint_root(spark), purpose))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -43,9 +42,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, outlives any executor and gives the optimizer the true size.
     """
-    folder = f"{scratch_folder(rows.sparkSession, 'checkpoint')}/rows"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _store(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "checkpoint"))
+
+
+@contextmanager
+def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``checkpoint`` for jobs that never end: the copy lasts as long as the block and belongs to ``spark``."""
+    with TemporaryFolder(spark, _checkpoint_root(spark), "copy") as folder:
+        yield _store(spark, rows, folder)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -58,6 +62,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [future.result() for future in futures]
 
 
+def _store(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -71,11 +71,12 @@ class Part:
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state: its parts, each writer's last run, and the counts that the commit reported."""
+    """One committed state: its parts, each writer's last run, lasting settings and the commit's own counts."""
 
     number: int = 0
     parts: dict[str, Part] = field(default_factory=dict)
     runs: dict[str, str] = field(default_factory=dict)
+    settings: dict[str, int] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
 
 
@@ -138,7 +139,7 @@ class VersionedTable:
             draft = Draft(self, current)
             write(draft)
             runs = {**current.runs, run.writer: run.token}
-            self._publish(Version(current.number + 1, draft.parts, runs, draft.counts))
+            self._publish(Version(current.number + 1, draft.parts, runs, draft.settings, draft.counts))
         return self
 
     def restore(self, number: int) -> "VersionedTable":
@@ -162,6 +163,7 @@ class Draft:
     def __init__(self, table: VersionedTable, base: Version):
         self._table = table
         self.parts = dict(base.parts)
+        self.settings = dict(base.settings)
         self.counts: dict[str, int] = {}
 
     def read(self, name: str = ROWS, partitions: Collection[str] | None = None) -> DataFrame:

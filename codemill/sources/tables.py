@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from codemill.layouts import QUARTERLY_FIELDS
@@ -66,6 +67,11 @@ class Table:
         self.check(rows)
         return rows.select(*self.columns)
 
+    def fill_up(self, rows: DataFrame) -> DataFrame:
+        """The rows with a typed null in each declared column that they lack."""
+        lacking = (column for column in self.schema if column.name not in rows.columns)
+        return self.conform(rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in lacking}))
+
     def check(self, rows: DataFrame) -> None:
         """Raise SchemaMismatchError unless the rows have every declared column with its declared type."""
         found = dict(rows.dtypes)

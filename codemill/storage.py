@@ -67,12 +67,21 @@ class StoragePath:
                 raise FileExistsError(str(self)) from error
             raise
 
-    def make_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)
+
+
+class TemporaryFolder(StoragePath):
+    """A new folder with a random name. It is removed at the end of a ``with`` block, or else of the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/codemill-{purpose}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
-    def _java(self, class_name: str):
-        return getattr(self._spark._jvm, class_name)
+    def __enter__(self) -> str:
+        return str(self)
+
+    def __exit__(self, *error: object) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
