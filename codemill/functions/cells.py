@@ -11,24 +11,23 @@ from codemill.functions.dates import date_cell_value
 _LONGEST_FLAG, _LONGEST_TOKEN = 2, 10
 
 
-def cell_text(position: int) -> Column:
-    """The cell as it stands, or null if the row ends before it."""
-    return F.get("cells", position)
+def cell_value(position: int, missing: Sequence[str]) -> Column:
+    """The cell, or null if the row ends before it or it is exactly one of the ``missing`` tokens."""
+    return F.expr(_value_at(position, missing))
 
 
-def cell_value(position: int, missing: Sequence[str]) -> Column:
-    """The cell, or null if it is exactly one of the ``missing`` tokens."""
-    cell = f"get(cells, {position:d})"
-    return F.expr(f"IF({_has_value(cell, missing)}, {cell}, NULL)")
+def cell_values(positions: Iterable[int], missing: Sequence[str]) -> Column:
+    """The ``cell_value`` at each of the positions, as an array."""
+    return F.expr(f"transform(array({', '.join(map(str, positions))}), i -> {_value_at('i', missing)})")
 
 
 def any_cell_filled(positions: Iterable[int], missing: Sequence[str]) -> Column:
     """Whether any of the cells at the given positions has a value.
 
-    Asking the same of the named columns, as ``dropna`` does, makes Spark's optimizer derive one
-    constraint per subset of them, which never ends for a sheet 46 columns wide.
+    Asking the same of named columns, as ``dropna`` does, makes Spark's optimizer derive one constraint
+    per subset of them, which never ends for a sheet 46 columns wide.
     """
-    return F.expr(" OR ".join(_has_value(f"get(cells, {position:d})", missing) for position in positions))
+    return F.expr(f"exists(array({', '.join(map(str, positions))}), i -> {_value_at('i', missing)} IS NOT NULL)")
 
 
 def cell_pattern(cell: str) -> Column:
@@ -42,6 +41,7 @@ def cell_pattern(cell: str) -> Column:
     )
 
 
-def _has_value(cell: str, missing: Sequence[str]) -> str:
+def _value_at(position: int | str, missing: Sequence[str]) -> str:
+    cell = f"get(cells, {position})"
     tokens = ", ".join("'" + token.replace("\\", "\\\\").replace("'", "\\'") + "'" for token in missing)
-    return f"{cell} NOT IN ({tokens})" if missing else f"{cell} IS NOT NULL"
+    return f"IF({cell} IN ({tokens}), NULL, {cell})" if missing else cell

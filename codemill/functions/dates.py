@@ -22,12 +22,18 @@ def date_cell_text(cell: Column | str) -> Column:
 def date_cell_value(cell: Column | str) -> Column:
     """The day that a date cell names, or null if it names none."""
     digits = strip_point_zero(cell)
-    return F.when(matches(digits, "(?!0000)[0-9]{8}"), _with_dashes(digits).try_cast("date"))
+    return F.when(matches(digits, "(?!0000)[0-9]{8}"), F.try_to_date(_with_dashes(digits)))
 
 
-def real_date(text: Column | str) -> Column:
-    """The day that a text of exactly the form ``YYYY-MM-DD`` names, or null."""
-    return F.when(matches(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_date(text))
+def real_date(text: str) -> Column:
+    """The day that a text of exactly the form ``YYYY-MM-DD`` names, or null.
+
+    Spark's cast also takes signs, blanks, short months and trailing text. The tests here rule those out
+    at a fraction of the cost of a regular expression.
+    """
+    exact_form = f"""octet_length({text}) = 10 AND {text} > '0001'
+        AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-' AND substr({text}, 10) BETWEEN '0' AND '9'"""
+    return F.expr(f"IF({exact_form}, try_cast({text} AS date), NULL)")
 
 
 def is_year(text: Column | str) -> Column:
@@ -37,7 +43,7 @@ def is_year(text: Column | str) -> Column:
 
 def year_number(stamp: str) -> Column:
     """A well-formed year stamp as a number, otherwise null."""
-    return F.when(is_year(stamp), F.col(stamp).try_cast("int"))
+    return F.when(is_year(stamp), F.expr(f"try_cast({stamp} AS int)"))
 
 
 def year_bounds(day: Column | str) -> tuple[Column, Column]:
@@ -47,4 +53,4 @@ def year_bounds(day: Column | str) -> tuple[Column, Column]:
 
 def _with_dashes(digits: Column) -> Column:
     dash = F.lit("-")
-    return F.concat(digits.substr(1, 4), dash, digits.substr(5, 2), dash, digits.substr(7, 2))
+    return F.concat(F.substring(digits, 1, 4), dash, F.substring(digits, 5, 2), dash, F.substring(digits, 7, 2))

@@ -55,11 +55,12 @@ def _column_index(letters: str) -> int:
 class SheetLayout:
     """One kind of sheet: how it is recognised, and which columns hold which fields.
 
-    ``name_suffix`` is the end of the tab's name; None stands for the first tab, whatever its name.
+    ``tab_suffix`` is the end of the tab's name; None stands for the first tab, whatever its name.
     ``header_row`` counts from 0. A field is headed by its entry in ``labels``, or else by its name in capitals.
     """
 
-    name_suffix: str | None
+    name: str
+    tab_suffix: str | None
     header_row: int
     letters: str
     fields: tuple[str, ...]
@@ -71,12 +72,19 @@ class SheetLayout:
         """The cell position of each field."""
         return dict(zip(self.fields, column_indexes(self.letters), strict=True))
 
+    @cached_property
+    def cell_fields(self) -> list[str | None]:
+        """The field in each cell from column A on, with None for the columns that are not read."""
+        fields = {position: field for field, position in self.positions.items()}
+        return [fields.get(position) for position in range(max(fields) + 1)]
+
     def label(self, field: str) -> str:
         return self.labels.get(field, field.upper())
 
 
 QUARTERLY = SheetLayout(
-    name_suffix=None,
+    name="ANWEB",
+    tab_suffix=None,
     header_row=10,
     letters="A, D:AV, B, C",
     fields=(*QUARTERLY_FIELDS, "line_no", "record_type"),
@@ -88,9 +96,9 @@ ADDENDUM_LABELS = {"hcpcs_code": "HCPCS Code", "hcpcs_description": "Description
 ADDENDUM_FIELDS = tuple(ADDENDUM_LABELS)
 
 # AA and BB list the codes that surgery centers are paid for, EE those that are excluded.
-ADDENDA = {
-    "AA": SheetLayout("ASC AA", header_row=3, letters="A, C", fields=ADDENDUM_FIELDS, labels=ADDENDUM_LABELS),
-    "BB": SheetLayout("ASC BB", header_row=2, letters="A, C", fields=ADDENDUM_FIELDS, labels=ADDENDUM_LABELS),
-    "EE": SheetLayout("ASC EE", header_row=3, letters="A, B", fields=ADDENDUM_FIELDS, labels=ADDENDUM_LABELS),
-}
+ADDENDA = (
+    SheetLayout("AA", "ASC AA", header_row=3, letters="A, C", fields=ADDENDUM_FIELDS, labels=ADDENDUM_LABELS),
+    SheetLayout("BB", "ASC BB", header_row=2, letters="A, C", fields=ADDENDUM_FIELDS, labels=ADDENDUM_LABELS),
+    SheetLayout("EE", "ASC EE", header_row=3, letters="A, B", fields=ADDENDUM_FIELDS, labels=ADDENDUM_LABELS),
+)
 EXCLUSION_ADDENDUM = "EE"

@@ -4,7 +4,7 @@ A column belongs to a field if its label is the field's, whatever the case and p
 an unknown label goes to the free field whose cells it resembles most; what a field's cells look like is
 learned from the columns that were recognised by their labels.
 
-The layouts given to one call share their fields, as the three addenda do.
+The layouts given to one call share their fields and labels, as the three addenda do.
 """
 
 import string
@@ -18,120 +18,129 @@ from codemill.functions.codes import looks_like_code
 from codemill.layouts import SheetLayout
 from codemill.operators.joins import lookup
 from codemill.operators.reshape import count_copies, stack
-from codemill.operators.sheets import LANDING_COLUMNS, SHEET, is_sheet
+from codemill.operators.sheets import SHEET, by_layout, on_sheets
 from codemill.session import checkpoint
 
 LEAST_RESEMBLANCE = 0.5
 
 _IGNORED_IN_LABELS = string.punctuation + string.whitespace + "\xa0"
+_MOST_IGNORED_CHARACTERS = 8
+
+# Goes through a sheet's offers, those by label first and then by falling resemblance, and takes each
+# whose field and column are both still free.
+_BEST_OFFERS = """aggregate(
+    sort_array(collect_list(struct(-resemblance, struct(position, field, resemblance) AS offer))).offer,
+    CAST(array() AS array<struct<position: int, field: string, resemblance: double>>),
+    (taken, offer) -> IF(
+        array_contains(taken.field, offer.field) OR array_contains(taken.position, offer.position),
+        taken,
+        array_append(taken, offer)))"""
 
 
 def map_columns(rows: DataFrame, layouts: Sequence[SheetLayout]) -> DataFrame:
-    """Per sheet, its ``header_row`` and its ``columns``: the ``field``, ``position`` and ``label`` of each one found.
+    """Per sheet, its ``header_row``, its ``labels`` and its ``columns``: the ``position`` of each ``field`` found.
 
     A column found by its content also has its ``resemblance``, from 0 to 1. What is gathered per sheet
     is bounded by its number of columns times the number of fields.
     """
-    rows = rows.where(_by_layout(layouts, lambda layout: F.lit(True)))
-    patterns = checkpoint(_count_patterns(rows, layouts[0]))
-    columns = checkpoint(_describe_columns(patterns, layouts[0]))
-    candidates = stack([columns.where("field IS NOT NULL"), _match_by_content(patterns, columns)])
-    best_first = "sort_array(collect_list(struct(-resemblance, position, struct(field, position, label, resemblance) AS offer)))"
-    assigned = f"""aggregate(
-        {best_first}.offer,
-        CAST(array() AS array<struct<field: string, position: int, label: string, resemblance: double>>),
-        (taken, offer) -> IF(
-            array_contains(taken.field, offer.field) OR array_contains(taken.position, offer.position),
-            taken,
-            array_append(taken, offer)))"""
-    return candidates.groupBy(*SHEET, "header_row").agg(
-        F.min("received_at").alias("received_at"), F.expr(assigned).alias("columns")
-    )
+    rows, layout = on_sheets(rows, layouts), layouts[0]
+    sheets = checkpoint(_read_headers(rows, layout))
+    offers = sheets.select(*SHEET, F.posexplode("fields").alias("position", "field")).where("field IS NOT NULL")
+    offers = offers.withColumn("resemblance", F.lit(None).cast("double"))
+    lacking = [field for (field,) in sheets.select(F.explode("lacking")).distinct().collect()]
+    if lacking:
+        offers = stack([offers, _offers_by_content(checkpoint(_count_patterns(rows, sheets, lacking, layout)))])
+    columns = offers.groupBy(*SHEET).agg(F.expr(_BEST_OFFERS).alias("columns"))
+    return sheets.drop("fields", "lacking").join(columns, list(SHEET), "left")
 
 
 def realign_rows(rows: DataFrame, column_map: DataFrame, layouts: Sequence[SheetLayout]) -> DataFrame:
     """The header and data rows of the mapped sheets, moved to the rows and columns that their layout expects.
 
-    Rows keep their distance from the header, so row caps still hold. A sheet whose codes were not found is left out.
+    Rows keep their distance from the header, so row caps still hold. A sheet without codes is left out.
     """
     sheets = column_map.where("array_contains(columns.field, 'hcpcs_code')")
-    places = sheets.select(*SHEET, "header_row", F.map_from_arrays("columns.field", "columns.position").alias("places"))
-    expected_row = _by_layout(layouts, lambda layout: F.lit(layout.header_row))
+    expected_row = by_layout(layouts, lambda layout: layout.header_row)
 
-    def laid_out(cell: Callable[[SheetLayout, str], str]) -> Column:
-        def cells(layout: SheetLayout) -> Column:
-            placed = {position: cell(layout, field) for field, position in layout.positions.items()}
-            return F.expr(f"array({', '.join(placed.get(position, 'NULL') for position in range(max(placed) + 1))})")
+    def laid_out(value: Callable[[SheetLayout, str], str]) -> Column:
+        return by_layout(layouts, lambda layout: F.lit([field and value(layout, field) for field in layout.cell_fields]))
 
-        return _by_layout(layouts, cells)
-
-    headers = sheets.withColumns(
-        {"row_no": expected_row, "cells": laid_out(lambda layout, field: f"'{layout.label(field)}'")}
-    )
-    data = lookup(rows, places, SHEET, "inner").where("row_no > header_row").withColumns(
+    places = F.map_from_arrays("columns.field", "columns.position")
+    sources = F.transform(laid_out(lambda layout, field: field), lambda field: F.try_element_at(places, field))
+    moves = sheets.select(*SHEET, "header_row", sources.alias("sources"))
+    data = lookup(rows, moves, SHEET, "inner").where("row_no > header_row").withColumns(
         {
             "row_no": F.col("row_no") - F.col("header_row") + expected_row,
-            "cells": laid_out(lambda layout, field: f"get(cells, places['{field}'])"),
+            "cells": F.expr("transform(sources, position -> get(cells, position))"),
         }
     )
-    return stack(part.select(*LANDING_COLUMNS) for part in (headers, data))
+    headers = sheets.withColumns({"row_no": expected_row, "cells": laid_out(SheetLayout.label)})
+    return stack(part.select(*rows.columns) for part in (headers, data))
+
+
+def _read_headers(rows: DataFrame, layout: SheetLayout) -> DataFrame:
+    """Per sheet, its header, the ``fields`` that its labels name, and the fields that it is ``lacking``.
+
+    The header is the first row with the most known labels or, if there is none, the row above the first code.
+    """
+    known = _fields_by_label(layout)
+    lengths = min(map(len, known)), max(map(len, known)) + _MOST_IGNORED_CHARACTERS
 
+    def is_known(cell: Column) -> Column:
+        # The first two tests are cheap and turn away nearly all data cells.
+        return F.length(cell).between(*lengths) & ~cell.between("0", ":") & _plain_label(cell).isin(*known)
 
-def _find_header_rows(rows: DataFrame, layout: SheetLayout) -> DataFrame:
-    """Per sheet, the first row with the most known labels or, if it has none, the row above its first code."""
-    labels = F.size(F.array_intersect(F.transform("cells", _plain_label), F.map_keys(_fields_by_label(layout))))
     holds_data = (F.size(F.array_compact("cells")) > 1) & F.exists("cells", looks_like_code)
-    labelled_row = F.max_by("row_no", F.when(F.col("labels") > 0, F.col("labels") * 2**32 - F.col("row_no")))
-    header_row = F.coalesce(labelled_row, F.min(F.when(holds_data, F.col("row_no"))) - 1)
-    return rows.withColumn("labels", labels).groupBy(*SHEET).agg(header_row.alias("header_row"))
+    candidates = (
+        rows.withColumn("known", F.size(F.filter("cells", is_known)))
+        .groupBy(*SHEET, F.expr("IF(known > 0, struct(-known, row_no, cells), NULL) AS header"))
+        .agg(F.min(F.when(holds_data, F.col("row_no"))).alias("first_code"), F.min("received_at").alias("received_at"))
+    )
+    sheets = candidates.groupBy(*SHEET).agg(
+        F.expr("coalesce(min(header).row_no, min(first_code) - 1) AS header_row"),
+        F.expr("coalesce(min(header).cells, array()) AS labels"),
+        F.min("received_at").alias("received_at"),
+    )
+    field_of = F.str_to_map(F.lit(",".join(f"{label}:{field}" for label, field in known.items())))
+    fields = F.transform("labels", lambda label: F.try_element_at(field_of, _plain_label(label)))
+    return sheets.withColumns({"fields": fields, "lacking": F.array_except(F.map_values(field_of), fields)})
 
 
-def _count_patterns(rows: DataFrame, layout: SheetLayout) -> DataFrame:
-    """Per column of a sheet, one row with its ``label`` and one per ``pattern`` with the number of its ``cells``."""
+def _count_patterns(rows: DataFrame, sheets: DataFrame, lacking: Sequence[str], layout: SheetLayout) -> DataFrame:
+    """The ``cells`` per ``pattern`` of each ``field`` that some sheet lacks, and of those sheets' unknown columns."""
     cells = (
-        lookup(rows, _find_header_rows(rows, layout), SHEET, "inner")
-        .where("row_no >= header_row")
+        lookup(rows, sheets.select(*SHEET, "header_row", "fields", "lacking"), SHEET, "inner")
+        .where("row_no > header_row")
         .select("*", F.posexplode("cells").alias("position", "cell"))
+        .withColumn("field", F.get("fields", "position"))
+        .where(F.col("field").isin(*lacking) | F.expr("field IS NULL AND size(lacking) > 0"))
         .where(~F.col("cell").isin(*layout.missing))
     )
-    in_header = F.col("row_no") == F.col("header_row")
-    label, pattern = F.when(in_header, F.col("cell")), F.when(~in_header, cell_pattern("cell"))
-    return cells.groupBy(*SHEET, "header_row", "position", label.alias("label"), pattern.alias("pattern")).agg(
-        F.count_if(~in_header).alias("cells"), F.min("received_at").alias("received_at")
-    )
+    unknown = F.when(F.isnull("field"), F.struct(*SHEET, "position")).alias("unknown")
+    return count_copies(cells.select("field", unknown, cell_pattern("cell").alias("pattern")), "cells")
 
 
-def _describe_columns(patterns: DataFrame, layout: SheetLayout) -> DataFrame:
-    """Each column with its ``label``, its number of ``filled`` cells and the ``field`` that the label names."""
-    columns = patterns.groupBy(*SHEET, "header_row", "position").agg(
-        F.max("label").alias("label"), F.sum("cells").alias("filled"), F.min("received_at").alias("received_at")
-    )
-    return columns.withColumn("field", F.try_element_at(_fields_by_label(layout), _plain_label(F.col("label"))))
+def _offers_by_content(patterns: DataFrame) -> DataFrame:
+    """The unknown columns beside the fields that they resemble, by the Bhattacharyya coefficient of their patterns."""
 
+    def shares(owner: str) -> DataFrame:
+        totals = patterns.groupBy(owner).agg(F.sum("cells").alias("total"))
+        return lookup(patterns, totals, [owner], "inner").selectExpr(owner, "pattern", f"cells / total AS {owner}_share")
 
-def _match_by_content(patterns: DataFrame, columns: DataFrame) -> DataFrame:
-    """The unrecognised columns beside the fields that they resemble, by the Bhattacharyya coefficient of patterns."""
-    counted = patterns.where("pattern IS NOT NULL").select(*SHEET, "position", "pattern", "cells")
-    counted = lookup(counted, columns, [*SHEET, "position"])
-    usual = counted.where("field IS NOT NULL").groupBy("field", "pattern").agg(F.sum("cells").alias("field_cells"))
-    usual = lookup(usual, columns.groupBy("field").agg(F.sum("filled").alias("field_filled")), ["field"])
     return (
-        lookup(counted.where("field IS NULL").drop("field"), usual, ["pattern"], "inner")
-        .groupBy(*columns.columns)
-        .agg(F.expr("round(sum(sqrt(cells / filled * field_cells / field_filled)), 4) AS resemblance"))
+        lookup(shares("unknown"), shares("field"), ["pattern"], "inner")
+        .groupBy("unknown", "field")
+        .agg(F.expr("round(sum(sqrt(unknown_share * field_share)), 4) AS resemblance"))
         .where(F.col("resemblance") >= LEAST_RESEMBLANCE)
+        .select("unknown.*", "field", "resemblance")
     )
 
 
-def _fields_by_label(layout: SheetLayout) -> Column:
+def _fields_by_label(layout: SheetLayout) -> dict[str, str]:
+    """The field for each label in its plain form. A field's own name counts as a label too."""
     ignored = str.maketrans("", "", _IGNORED_IN_LABELS)
-    known = {name.translate(ignored).upper(): field for field in layout.fields for name in (field, layout.label(field))}
-    return F.str_to_map(F.lit(",".join(f"{label}:{field}" for label, field in known.items())))
+    return {name.translate(ignored).upper(): field for field in layout.fields for name in (field, layout.label(field))}
 
 
 def _plain_label(cell: Column) -> Column:
-    return F.upper(F.translate(cell, _IGNORED_IN_LABELS, ""))
-
-
-def _by_layout(layouts: Sequence[SheetLayout], value: Callable[[SheetLayout], Column]) -> Column:
-    return F.coalesce(*(F.when(is_sheet(layout), value(layout)) for layout in layouts))
+    return F.translate(cell, string.ascii_lowercase + _IGNORED_IN_LABELS, string.ascii_uppercase)

@@ -1,15 +1,17 @@
 """Positional reading of landed sheet rows: pick the sheet, skip the preamble, cap the rows, name the cells."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codemill.functions.cells import any_cell_filled, cell_text, cell_value
+from codemill.functions.cells import any_cell_filled, cell_value, cell_values
 from codemill.functions.drops import drop_month
 from codemill.functions.text import trim_white_space
-from codemill.layouts import ADDENDA, ADDENDUM_FIELDS, QUARTERLY, SheetLayout
-from codemill.operators.joins import lookup, matching
+from codemill.layouts import ADDENDA, ADDENDUM_FIELDS, QUARTERLY, QUARTERLY_FIELDS, SheetLayout
+from codemill.operators.joins import lookup
+from codemill.session import checkpoint
 
 # Rows with the same position are copies of one sheet row, from a workbook that landed again.
 POSITION = ("path", "sheet_no", "row_no")
@@ -17,53 +19,96 @@ TAB = ("path", "sheet_no")
 SHEET = (*TAB, "sheet")
 
 IS_HEADER = "labelled AND row_no = header_row"
-WITHIN_CAP = "row_cap IS NULL OR bigint(row_no) - header_row <= row_cap"
+WITHIN_CAP = "(row_cap IS NULL OR bigint(row_no) - header_row <= row_cap)"
 
-LANDING_COLUMNS = (*SHEET, "row_no", "cells", "received_at")
+# A sheet row as one bit in the map of its block of 64 rows.
+ROW_BLOCK, ROW_BIT = "shiftright(row_no, 6)", "shiftleft(1L, row_no & 63)"
 
+# With one expression each, more fields than this make a generated method too long for the JVM to compile.
+_MOST_SINGLE_FIELDS = 12
 
-def is_sheet(layout: SheetLayout) -> Column:
-    """Whether a row lies on the tab that the layout describes."""
-    return F.col("sheet_no") == 0 if layout.name_suffix is None else F.col("sheet").endswith(layout.name_suffix)
+
+@dataclass(frozen=True)
+class Sheets:
+    """The data rows of the sheets that have their header in its place, and a list of the other sheets."""
+
+    data_rows: DataFrame
+    skipped: DataFrame
+
+
+def read_quarterly(
+    rows: DataFrame, fields: Sequence[str] = QUARTERLY_FIELDS, layout: SheetLayout = QUARTERLY
+) -> Sheets:
+    """Read the first sheet of every quarterly workbook."""
+    return _below_headers(quarterly_fields(rows, fields, layout), TAB)
+
+
+def read_addenda(rows: DataFrame, caps: DataFrame, layouts: Sequence[SheetLayout] = ADDENDA) -> Sheets:
+    """Read the addenda of every monthly workbook, each up to its row cap."""
+    sheets = _below_headers(addendum_fields(rows, layouts), SHEET)
+    return Sheets(with_row_caps(sheets.data_rows, caps).where(WITHIN_CAP), sheets.skipped)
 
 
-def sheet_fields(rows: DataFrame, layout: SheetLayout, fields: Sequence[str]) -> DataFrame:
+def coded_drop_rows(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The quarterly data rows that have a code and a drop: ``fields``, the trimmed code and ``drop_month``."""
+    coded = read_quarterly(rows, fields).data_rows.withColumns(
+        {"hcpcs_code": trim_white_space(field_value(QUARTERLY, "hcpcs_code")), "drop_month": drop_month()}
+    )
+    return coded.where("hcpcs_code IS NOT NULL AND drop_month IS NOT NULL")
+
+
+def quarterly_fields(rows: DataFrame, fields: Sequence[str], layout: SheetLayout = QUARTERLY) -> DataFrame:
     """All rows of the layout's sheets, with ``fields`` as columns of their own, null where the cell is missing.
 
     ``header_row`` is where the header should be, and ``labelled`` tells whether a row looks like one.
     """
-    columns = _layout_columns(layout, fields)
-    return rows.where(is_sheet(layout)).select(*LANDING_COLUMNS, *columns.values()).toDF(*LANDING_COLUMNS, *columns)
+    rows = rows.where(is_sheet(layout))
+    rows = rows.withColumns({"header_row": F.lit(layout.header_row), "labelled": _is_labelled(layout)})
+    if len(fields) <= _MOST_SINGLE_FIELDS:
+        return rows.withColumns({field: field_value(layout, field) for field in fields})
+    values = cell_values((layout.positions[field] for field in fields), layout.missing)
+    named = (f"get(_values, {place}) AS {field}" for place, field in enumerate(fields))
+    return rows.withColumn("_values", values).selectExpr("* EXCEPT (_values)", *named)
+
+
+def addendum_fields(rows: DataFrame, layouts: Sequence[SheetLayout] = ADDENDA) -> DataFrame:
+    """Like ``quarterly_fields`` for all addenda in one scan, with the layout's name in ``addendum``."""
+
+    def field_of_any(field: str) -> Column:
+        return by_layout(layouts, lambda layout: field_value(layout, field))
+
+    return on_sheets(rows, layouts).withColumns(
+        {
+            "addendum": by_layout(layouts, lambda layout: layout.name),
+            "header_row": by_layout(layouts, lambda layout: layout.header_row),
+            "labelled": by_layout(layouts, _is_labelled),
+            **{field: field_of_any(field) for field in ADDENDUM_FIELDS},
+        }
+    )
 
 
-def addendum_fields(rows: DataFrame, layouts: Mapping[str, SheetLayout] = ADDENDA) -> DataFrame:
-    """Like ``sheet_fields`` for all addenda in one scan, with the layout's name in ``addendum``."""
-    on_sheet = {name: is_sheet(layout) for name, layout in layouts.items()}
-    columns = {name: _layout_columns(layout, ADDENDUM_FIELDS) for name, layout in layouts.items()}
+def field_value(layout: SheetLayout, field: str) -> Column:
+    return cell_value(layout.positions[field], layout.missing)
 
-    def by_addendum(value: Callable[[str], Column | str]) -> Column:
-        return F.coalesce(*(F.when(condition, value(name)) for name, condition in on_sheet.items()))
 
-    names = ["header_row", "labelled", *ADDENDUM_FIELDS]
-    picked = [by_addendum(lambda name: columns[name][column]).alias(column) for column in names]
-    named = rows.select(*LANDING_COLUMNS, by_addendum(str).alias("addendum"), *picked)
-    return named.where("addendum IS NOT NULL")
+def is_sheet(layout: SheetLayout) -> Column:
+    """Whether a row lies on the tab that the layout describes."""
+    return F.expr("sheet_no = 0") if layout.tab_suffix is None else F.endswith("sheet", F.lit(layout.tab_suffix))
+
+
+def by_layout(layouts: Iterable[SheetLayout], value: Callable[[SheetLayout], object]) -> Column:
+    """The value for the layout of a row's tab, or null on other tabs."""
+    return F.coalesce(*(F.when(is_sheet(layout), value(layout)) for layout in layouts))
 
 
-def below_header(rows: DataFrame, sheet_key: Sequence[str]) -> DataFrame:
-    """The rows under the header, on those sheets that have their header in its place."""
-    return matching(rows.where("row_no > header_row"), rows.where(IS_HEADER), sheet_key)
+def on_sheets(rows: DataFrame, layouts: Iterable[SheetLayout]) -> DataFrame:
+    return rows.where(by_layout(layouts, lambda layout: True))
 
 
 def find_headers(rows: DataFrame, sheet_key: Sequence[str], *measures: Column) -> DataFrame:
     """Per sheet, the header's ``expected_row`` and its ``found_row``: that one, or else the first labelled row."""
     found = f"coalesce(min(IF({IS_HEADER}, row_no, NULL)), min(IF(labelled, row_no, NULL))) AS found_row"
-    return rows.groupBy(*sheet_key, F.col("header_row").alias("expected_row")).agg(F.expr(found), *measures)
-
-
-def skipped_sheets(rows: DataFrame, sheet_key: Sequence[str]) -> DataFrame:
-    """The sheets that give no data rows because their header is not in its place."""
-    return find_headers(rows, sheet_key).where("NOT found_row <=> expected_row")
+    return rows.groupBy(*sheet_key).agg(F.expr("min(header_row) AS expected_row"), F.expr(found), *measures)
 
 
 def with_row_caps(rows: DataFrame, caps: DataFrame) -> DataFrame:
@@ -71,38 +116,31 @@ def with_row_caps(rows: DataFrame, caps: DataFrame) -> DataFrame:
     return lookup(rows, caps, ["path", "sheet"])
 
 
-def quarterly_data_rows(rows: DataFrame, fields: Sequence[str], layout: SheetLayout = QUARTERLY) -> DataFrame:
-    """The data rows of quarterly workbooks. ``fields`` are picked before anything is shuffled."""
-    return below_header(sheet_fields(rows, layout, fields), TAB)
+def drop_blank_rows(rows: DataFrame, layout: SheetLayout = QUARTERLY) -> DataFrame:
+    """The quarterly rows that have a value in any field of the code table."""
+    return rows.where(any_cell_filled((layout.positions[field] for field in QUARTERLY_FIELDS), layout.missing))
 
 
-def coded_drop_rows(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The quarterly data rows that have a code and a drop: ``fields``, the trimmed code and ``drop_month``."""
-    coded = quarterly_data_rows(rows, ["hcpcs_code", *fields]).where("hcpcs_code IS NOT NULL")
-    dated = coded.withColumns({"hcpcs_code": trim_white_space("hcpcs_code"), "drop_month": drop_month()})
-    return dated.where("drop_month IS NOT NULL")
-
+def landed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """The position and the given columns of each sheet row, once however often it landed."""
+    return rows.select(*POSITION, *columns).distinct()
 
-def addendum_data_rows(rows: DataFrame, caps: DataFrame, layouts: Mapping[str, SheetLayout] = ADDENDA) -> DataFrame:
-    """The data rows of all addenda, up to each sheet's row cap."""
-    named = addendum_fields(rows, layouts)
-    sheets = with_row_caps(named.where(IS_HEADER).select(*SHEET).distinct(), caps)
-    return lookup(named.where("row_no > header_row"), sheets, SHEET, "inner").where(WITHIN_CAP)
 
+def count_positions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the ``row_count`` of sheet rows, each counted once however often it landed.
 
-def drop_blank_rows(rows: DataFrame, layout: SheetLayout, fields: Sequence[str]) -> DataFrame:
-    """The rows that have a value in any of the fields."""
-    return rows.where(any_cell_filled((layout.positions[field] for field in fields), layout.missing))
+    Rows are gathered in bit maps before the shuffle, so that up to 64 of them travel as one.
+    """
+    blocks = rows.groupBy(*dict.fromkeys([*keys, *TAB]), F.expr(ROW_BLOCK)).agg(F.expr(f"bit_or({ROW_BIT}) AS seen"))
+    return blocks.groupBy(*keys).agg(F.expr("sum(bit_count(seen)) AS row_count"))
 
 
-def landed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """The position and the given columns of each sheet row, once however often it landed."""
-    return rows.select(*POSITION, *columns).distinct()
+def _below_headers(rows: DataFrame, sheet_key: Sequence[str]) -> Sheets:
+    """The skipped sheets are stored first. Spark then knows how few they are, and need not shuffle the rows."""
+    skipped = checkpoint(find_headers(rows, sheet_key).where("NOT found_row <=> expected_row"))
+    marked = lookup(rows.where("row_no > header_row"), skipped, sheet_key)
+    return Sheets(marked.where("expected_row IS NULL").drop("expected_row", "found_row"), skipped)
 
 
-def _layout_columns(layout: SheetLayout, fields: Sequence[str]) -> dict[str, Column]:
-    return {
-        "header_row": F.lit(layout.header_row),
-        "labelled": cell_text(0).eqNullSafe(layout.label("hcpcs_code")),
-        **{field: cell_value(layout.positions[field], layout.missing) for field in fields},
-    }
+def _is_labelled(layout: SheetLayout) -> Column:
+    return F.equal_null(F.get("cells", layout.positions["hcpcs_code"]), F.lit(layout.label("hcpcs_code")))

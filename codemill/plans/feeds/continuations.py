@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codemill.functions.text import trim_white_space
-from codemill.operators.sheets import landed_once, quarterly_data_rows
+from codemill.operators.sheets import landed_once, read_quarterly
 from codemill.sources.tables import ANWEB_SHEET_ROWS
 
 # The record types that start the record of a code or a modifier, and those that continue one.
@@ -22,7 +22,7 @@ def assemble_records(anweb_rows: DataFrame, rows_per_block: int = ROWS_PER_BLOCK
     No task sorts a whole workbook. Lines are joined within blocks of rows, and then only the pieces at
     the edges of the blocks, two per block at most, are joined across the workbook.
     """
-    rows = quarterly_data_rows(anweb_rows, ["hcpcs_code", "record_type", "long_description"])
+    rows = read_quarterly(anweb_rows, ["hcpcs_code", "record_type", "long_description"]).data_rows
     starts = F.col("record_type").isin(*STARTING_TYPES)
     lines = landed_once(
         rows.where(F.col("record_type").isin(*STARTING_TYPES, *CONTINUING_TYPES)),

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable
-from codemill.sources.database import Database, read_database_table
+from codemill.sources.database import CONNECTIONS, Database, read_database_table
 from codemill.sources.tables import RAW_DESCRIPTORS
 
 
 def read_descriptors(
-    spark: SparkSession, source: str, database: Database | None = None, connections: int = 8
+    spark: SparkSession, source: str, database: Database | None = None, connections: int = CONNECTIONS
 ) -> DataFrame:
     """Every code and descriptor, from the table ``source`` of a database or else from a stored copy there."""
     if database is None:
@@ -19,7 +19,7 @@ def read_descriptors(
 
 
 def extract_descriptors(
-    spark: SparkSession, database: Database, table: str, output: str, as_of: date, connections: int = 8
+    spark: SparkSession, database: Database, table: str, output: str, as_of: date, connections: int = CONNECTIONS
 ) -> VersionedTable:
     """Store the day's copy of the database's descriptor list, so that other jobs need no connection."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from codemill.layouts import ADDENDA, ADDENDUM_FIELDS, QUARTERLY, QUARTERLY_FIELDS, SheetLayout
 from codemill.operators.realign import map_columns, realign_rows
 from codemill.operators.reshape import stack_labelled
-from codemill.operators.sheets import addendum_fields, drop_blank_rows, landed_once, sheet_fields
+from codemill.operators.sheets import addendum_fields, drop_blank_rows, landed_once, quarterly_fields
 from codemill.session import run_together, scratch_folder
 from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable
 from codemill.sources.tables import ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, Table
@@ -24,7 +24,7 @@ def realign_editions(spark: SparkSession, anweb_rows: str, asc_rows: str, output
     quarterly, monthly = run_together(
         spark,
         lambda: _realign(spark, ANWEB_SHEET_ROWS, anweb_rows, output, [QUARTERLY]),
-        lambda: _realign(spark, ASC_SHEET_ROWS, asc_rows, output, list(ADDENDA.values())),
+        lambda: _realign(spark, ASC_SHEET_ROWS, asc_rows, output, ADDENDA),
     )
     return {"anweb": quarterly, "asc": monthly}
 
@@ -33,10 +33,10 @@ def layout_change_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data rows of every edition under the fixed field names, also of the sheets that the feeds would skip."""
     inputs = (table.locate(spark, data_dir) for table in (ANWEB_SHEET_ROWS, ASC_SHEET_ROWS))
     tables = realign_editions(spark, *inputs, scratch_folder(spark, "editions"))
-    quarterly = sheet_fields(tables["anweb"].read(), QUARTERLY, QUARTERLY_FIELDS).where("row_no > header_row")
+    quarterly = quarterly_fields(tables["anweb"].read(), QUARTERLY_FIELDS).where("row_no > header_row")
     monthly = addendum_fields(tables["asc"].read()).where("row_no > header_row")
     data_rows = {
-        "anweb": landed_once(drop_blank_rows(quarterly, QUARTERLY, QUARTERLY_FIELDS), "sheet", *QUARTERLY_FIELDS),
+        "anweb": landed_once(drop_blank_rows(quarterly), "sheet", *QUARTERLY_FIELDS),
         "asc": landed_once(monthly.dropna("all", subset=ADDENDUM_FIELDS), "sheet", *ADDENDUM_FIELDS),
     }
     return stack_labelled("feed", data_rows)

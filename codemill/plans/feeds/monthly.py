@@ -1,6 +1,6 @@
 """The monthly feed: the three addenda of every workbook become one surgery-center code table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,8 @@ from codemill.functions.codes import or_missing_text, pad_code
 from codemill.functions.dates import year_bounds
 from codemill.functions.drops import in_feed
 from codemill.functions.stamps import run_day
-from codemill.layouts import ADDENDA, ADDENDUM_FIELDS, EXCLUSION_ADDENDUM, SheetLayout
-from codemill.operators.sheets import SHEET, addendum_data_rows, addendum_fields, skipped_sheets
+from codemill.layouts import ADDENDUM_FIELDS, EXCLUSION_ADDENDUM
+from codemill.operators.sheets import read_addenda
 from codemill.plans.feeds.output import QUARANTINE, SKIPPED, write_feed
 from codemill.plans.raw_views import EXCLUDED, PAYABLE
 from codemill.session import scratch_folder
@@ -26,21 +26,11 @@ PAYABLE_STAMP = "Raw asc data from CMS"
 EXCLUDED_STAMP = "Raw asc data excluded for 2020 payment from CMS"
 
 
-def build_asc_codes(
-    sheet_rows: DataFrame,
-    caps: DataFrame,
-    as_of: date | None = None,
-    by: Sequence[str] = (),
-    layouts: Mapping[str, SheetLayout] = ADDENDA,
-) -> DataFrame:
-    """The distinct stamped rows of all addenda, kept apart by the sheet columns in ``by``, if any."""
-    return stamp_addenda(addendum_data_rows(sheet_rows, caps, layouts), as_of, by)
+def build_asc_codes(data_rows: DataFrame, as_of: date | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """The distinct addendum data rows in the raw table's form, kept apart by the sheet columns in ``by``, if any.
 
-
-def stamp_addenda(data_rows: DataFrame, as_of: date | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Pad the codes, drop repeats and add the stamps of ``as_of``, by default of each workbook's arrival.
-
-    The stamps follow from four narrow columns, so they are added only after the shuffle.
+    The stamps are those of ``as_of``, by default of each workbook's arrival. They follow from four
+    narrow columns, so they are added only after the shuffle.
     """
     listed = data_rows.dropna("all", subset=ADDENDUM_FIELDS).select(
         *by,
@@ -65,10 +55,6 @@ def stamp_addenda(data_rows: DataFrame, as_of: date | None = None, by: Sequence[
     )
 
 
-def skipped_addenda(sheet_rows: DataFrame) -> DataFrame:
-    return skipped_sheets(addendum_fields(sheet_rows), SHEET)
-
-
 def run_asc_feed(
     spark: SparkSession, sheet_rows: str, caps: str, output: str, as_of: date | None = None
 ) -> VersionedTable:
@@ -78,9 +64,8 @@ def run_asc_feed(
     """
 
     def write(draft: Draft) -> None:
-        rows = ASC_SHEET_ROWS.read(spark, sheet_rows)
-        codes = build_asc_codes(rows, SHEET_CAPS.read(spark, caps), as_of)
-        write_feed(draft, codes, {SKIPPED: skipped_addenda(rows)})
+        sheets = read_addenda(ASC_SHEET_ROWS.read(spark, sheet_rows), SHEET_CAPS.read(spark, caps))
+        write_feed(draft, build_asc_codes(sheets.data_rows, as_of), {SKIPPED: sheets.skipped})
 
     run = Run.over(spark, "feed", [sheet_rows, caps], as_of)
     return VersionedTable(spark, f"{output}/{OUTPUT_NAME}").commit(run, write)
@@ -96,8 +81,9 @@ def run_asc_feed_from_files(
 
     def write(draft: Draft) -> None:
         workbooks = decode_workbooks(read_workbook_files(spark, files, xlsx_folder).where(in_feed("asc")))
-        codes = build_asc_codes(workbooks.rows, SHEET_CAPS.read(spark, caps), as_of)
-        write_feed(draft, codes, {SKIPPED: skipped_addenda(workbooks.rows), QUARANTINE: workbooks.unreadable})
+        sheets = read_addenda(workbooks.rows, SHEET_CAPS.read(spark, caps))
+        reports = {SKIPPED: sheets.skipped, QUARANTINE: workbooks.unreadable}
+        write_feed(draft, build_asc_codes(sheets.data_rows, as_of), reports)
 
     run = Run.over(spark, "feed", [files, caps], as_of)
     return VersionedTable(spark, f"{output}/{OUTPUT_NAME}").commit(run, write)

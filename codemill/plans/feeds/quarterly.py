@@ -11,9 +11,9 @@ from codemill.functions.dates import date_cell_text
 from codemill.functions.drops import in_feed
 from codemill.functions.stamps import run_day
 from codemill.functions.text import trim_white_space
-from codemill.layouts import DATE_FIELDS, QUARTERLY, QUARTERLY_FIELDS, SheetLayout
+from codemill.layouts import DATE_FIELDS
 from codemill.operators.reshape import convert_columns
-from codemill.operators.sheets import TAB, drop_blank_rows, quarterly_data_rows, sheet_fields, skipped_sheets
+from codemill.operators.sheets import drop_blank_rows, read_quarterly
 from codemill.plans.feeds.output import QUARANTINE, SKIPPED, write_feed
 from codemill.session import scratch_folder
 from codemill.sinks.versioned import Draft, Run, VersionedTable
@@ -23,20 +23,13 @@ from codemill.sources.workbooks import decode_workbooks, read_workbook_files
 OUTPUT_NAME = "anweb_codes"
 
 
-def filled_rows(sheet_rows: DataFrame, layout: SheetLayout = QUARTERLY) -> DataFrame:
-    """The quarterly data rows that have a value in any field."""
-    return drop_blank_rows(quarterly_data_rows(sheet_rows, QUARTERLY_FIELDS, layout), layout, QUARTERLY_FIELDS)
-
-
-def build_anweb_codes(
-    sheet_rows: DataFrame, as_of: date | None = None, by: Sequence[str] = (), layout: SheetLayout = QUARTERLY
-) -> DataFrame:
-    """The distinct rows of all workbooks in the raw table's form, kept apart by the columns in ``by``, if any.
+def build_anweb_codes(data_rows: DataFrame, as_of: date | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """The distinct quarterly data rows in the raw table's form, kept apart by the sheet columns in ``by``, if any.
 
     Nothing is rejected here: codes of any length stay, and dates become text without being judged.
     The year stamp is that of ``as_of``, by default that of each workbook's arrival.
     """
-    rows = convert_columns(filled_rows(sheet_rows, layout), DATE_FIELDS, date_cell_text).withColumns(
+    rows = convert_columns(drop_blank_rows(data_rows), DATE_FIELDS, date_cell_text).withColumns(
         {
             "hcpcs_code": or_missing_text(trim_white_space("hcpcs_code")),
             YEAR_STAMP: F.year(run_day(as_of)).cast("string"),
@@ -45,10 +38,6 @@ def build_anweb_codes(
     return rows.select(*by, *RAW_ANWEB_CODES.columns).distinct()
 
 
-def skipped_workbooks(sheet_rows: DataFrame) -> DataFrame:
-    return skipped_sheets(sheet_fields(sheet_rows, QUARTERLY, []), TAB)
-
-
 def run_anweb_feed(spark: SparkSession, sheet_rows: str, output: str, as_of: date | None = None) -> VersionedTable:
     """Build the 47-column code table from all landed quarterly drops and write it as Parquet and CSV.
 
@@ -56,8 +45,8 @@ def run_anweb_feed(spark: SparkSession, sheet_rows: str, output: str, as_of: dat
     """
 
     def write(draft: Draft) -> None:
-        rows = ANWEB_SHEET_ROWS.read(spark, sheet_rows)
-        write_feed(draft, build_anweb_codes(rows, as_of), {SKIPPED: skipped_workbooks(rows)})
+        sheets = read_quarterly(ANWEB_SHEET_ROWS.read(spark, sheet_rows))
+        write_feed(draft, build_anweb_codes(sheets.data_rows, as_of), {SKIPPED: sheets.skipped})
 
     run = Run.over(spark, "feed", [sheet_rows], as_of)
     return VersionedTable(spark, f"{output}/{OUTPUT_NAME}").commit(run, write)
@@ -73,8 +62,9 @@ def run_anweb_feed_from_files(
 
     def write(draft: Draft) -> None:
         workbooks = decode_workbooks(read_workbook_files(spark, files, xlsx_folder).where(in_feed("anweb")))
-        reports = {SKIPPED: skipped_workbooks(workbooks.rows), QUARANTINE: workbooks.unreadable}
-        write_feed(draft, build_anweb_codes(workbooks.rows, as_of), reports)
+        sheets = read_quarterly(workbooks.rows)
+        reports = {SKIPPED: sheets.skipped, QUARANTINE: workbooks.unreadable}
+        write_feed(draft, build_anweb_codes(sheets.data_rows, as_of), reports)
 
     run = Run.over(spark, "feed", [files], as_of)
     return VersionedTable(spark, f"{output}/{OUTPUT_NAME}").commit(run, write)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from codemill.operators.joins import not_matching
 from codemill.operators.reshape import stack, stack_labelled
+from codemill.operators.sheets import read_addenda, read_quarterly
 from codemill.plans.feeds.monthly import build_asc_codes
 from codemill.plans.feeds.output import LEDGER
 from codemill.plans.feeds.quarterly import build_anweb_codes
@@ -37,14 +38,14 @@ def load_raw_tables(
         return _load(
             RAW_ANWEB_CODES, raw_anweb, output, Run.over(spark, "load", [anweb_rows]),
             ANWEB_SHEET_ROWS.read(spark, anweb_rows),
-            lambda rows: build_anweb_codes(rows, by=["path"]),
+            lambda rows: build_anweb_codes(read_quarterly(rows).data_rows, by=["path"]),
         )
 
     def load_monthly() -> VersionedTable:
         return _load(
             RAW_ASC_CODES, raw_asc, output, Run.over(spark, "load", [asc_rows]),
             ASC_SHEET_ROWS.read(spark, asc_rows),
-            lambda rows: build_asc_codes(rows, SHEET_CAPS.read(spark, caps), by=["path"]),
+            lambda rows: build_asc_codes(read_addenda(rows, SHEET_CAPS.read(spark, caps)).data_rows, by=["path"]),
         )
 
     quarterly, monthly = run_together(spark, load_quarterly, load_monthly)

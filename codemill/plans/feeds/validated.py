@@ -11,27 +11,28 @@ from codemill.functions.stamps import run_day
 from codemill.functions.text import trim_white_space
 from codemill.layouts import DATE_FIELDS, QUARTERLY_FIELDS
 from codemill.operators.reshape import convert_columns, count_copies, stack, stack_labelled
-from codemill.operators.sheets import addendum_data_rows, landed_once, quarterly_data_rows
+from codemill.operators.sheets import drop_blank_rows, landed_once, quarterly_fields, read_addenda, read_quarterly
 from codemill.plans.feeds.output import QUARANTINE
-from codemill.plans.feeds.quarterly import filled_rows
 from codemill.session import scratch_folder
 from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable
 from codemill.sources.tables import ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, RAW_ANWEB_CODES, SHEET_CAPS, YEAR_STAMP
 
 
 def split_typed_codes(sheet_rows: DataFrame, as_of: date | None = None) -> tuple[DataFrame, DataFrame]:
-    """The distinct sound quarterly rows with true dates, and the other rows with position and ``reason``."""
+    """The distinct sound quarterly rows with true dates, and the other rows with position, ``reason`` and cells."""
     code = trim_white_space("hcpcs_code")
     faults = {
         "code is not five characters": ~has_code_length(code).eqNullSafe(True),
         **{f"{field} is not a date": F.isnotnull(field) & F.isnull(date_cell_value(field)) for field in DATE_FIELDS},
     }
     reason = F.concat_ws("; ", *(F.when(fault, text) for text, fault in faults.items()))
-    judged = filled_rows(sheet_rows).withColumn("reason", reason)
-    typed = convert_columns(judged.where("reason = ''"), DATE_FIELDS, date_cell_value).withColumns(
+    judged = read_quarterly(sheet_rows, ["hcpcs_code", *DATE_FIELDS]).data_rows.withColumn("reason", reason)
+    judged = drop_blank_rows(judged).select(*sheet_rows.columns, "reason")
+    passing = quarterly_fields(judged.where("reason = ''"), QUARTERLY_FIELDS)
+    typed = convert_columns(passing, DATE_FIELDS, date_cell_value).withColumns(
         {"hcpcs_code": code, YEAR_STAMP: F.year(run_day(as_of))}
     )
-    failing = landed_once(judged.where("reason <> ''"), "reason", *QUARTERLY_FIELDS)
+    failing = landed_once(judged.where("reason <> ''"), "reason", "cells")
     return typed.select(*RAW_ANWEB_CODES.columns).distinct(), failing
 
 
@@ -51,8 +52,8 @@ def run_typed_anweb_feed(
 def coded_sheet_rows(anweb_rows: DataFrame, asc_rows: DataFrame, caps: DataFrame) -> DataFrame:
     """The data rows of both feeds that have a code, once each, with the code as its feed would clean it."""
     feeds = {
-        "anweb": (quarterly_data_rows(anweb_rows, ["hcpcs_code"]), F.col("hcpcs_code")),
-        "asc": (addendum_data_rows(asc_rows, caps), pad_code("hcpcs_code")),
+        "anweb": (read_quarterly(anweb_rows, ["hcpcs_code"]).data_rows, F.col("hcpcs_code")),
+        "asc": (read_addenda(asc_rows, caps).data_rows, pad_code("hcpcs_code")),
     }
     coded = {
         feed: landed_once(

@@ -11,8 +11,7 @@ from codemill.functions.text import matches
 from codemill.operators.periods import beside_previous, calendar_of
 from codemill.operators.ranking import SortKey, number_rows
 from codemill.operators.reshape import count_copies, count_values, stack
-from codemill.operators.sheets import landed_once
-from codemill.plans.feeds.quarterly import filled_rows
+from codemill.operators.sheets import count_positions, drop_blank_rows, read_quarterly
 from codemill.plans.raw_views import with_load_year
 from codemill.sources.tables import ANWEB_SHEET_ROWS, RAW_ANWEB_CODES
 
@@ -26,8 +25,8 @@ _MOST_FREQUENT_FIRST = SortKey("row_count", descending=True)
 
 def profile_sheet_dates(anweb_rows: DataFrame, field: str) -> DataFrame:
     """The quarterly sheet rows per value of a date field, as the feed would write it, most frequent first."""
-    dates = landed_once(filled_rows(anweb_rows), field).select(date_cell_text(field).alias(field))
-    return number_rows(count_copies(dates, "row_count"), [], [_MOST_FREQUENT_FIRST, SortKey(field)], "position")
+    dates = drop_blank_rows(read_quarterly(anweb_rows, [field]).data_rows).withColumn(field, date_cell_text(field))
+    return number_rows(count_positions(dates, [field]), [], [_MOST_FREQUENT_FIRST, SortKey(field)], "position")
 
 
 def rank_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

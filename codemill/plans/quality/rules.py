@@ -28,19 +28,20 @@ def rule_breaches() -> dict[str, Column]:
     }
 
 
-def with_broken_rules(raw_anweb: DataFrame) -> DataFrame:
-    """Add ``broken_rules``, the names of the rules that a row breaks."""
-    names = F.array(*(F.when(breach, name) for name, breach in rule_breaches().items()))
-    return raw_anweb.withColumn("broken_rules", F.array_compact(names))
+def split_by_rules(raw_anweb: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that break no rule, and the others with the names of their ``broken_rules``."""
+    breaches = rule_breaches()
+    faulty = reduce(or_, breaches.values()).eqNullSafe(True)
+    names = F.array_compact(F.array(*(F.when(breach, name) for name, breach in breaches.items())))
+    return raw_anweb.where(~faulty), raw_anweb.where(faulty).withColumn("broken_rules", names)
 
 
 def screen_raw_table(spark: SparkSession, raw_anweb: str, output: str) -> VersionedTable:
     """Write the raw quarterly rows that break no rule; the others go to ``quarantine`` with their broken rules."""
 
     def write(draft: Draft) -> None:
-        judged = with_broken_rules(RAW_ANWEB_CODES.read(spark, raw_anweb))
-        sound = F.size("broken_rules") == 0
-        draft.replace_all({ROWS: judged.where(sound).drop("broken_rules"), QUARANTINE: judged.where(~sound)})
+        sound, faulty = split_by_rules(RAW_ANWEB_CODES.read(spark, raw_anweb))
+        draft.replace_all({ROWS: sound, QUARANTINE: faulty})
 
     run = Run.over(spark, "screening", [raw_anweb])
     return VersionedTable(spark, f"{output}/screened_anweb_codes").commit(run, write)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from codemill.functions.codes import looks_like_code
 from codemill.functions.dates import date_cell_value
-from codemill.layouts import DATE_FIELDS, DATE_LABELS, QUARTERLY
-from codemill.operators.joins import lookup, mark_matching
+from codemill.layouts import DATE_FIELDS, DATE_LABELS
+from codemill.operators.joins import lookup
 from codemill.operators.reshape import count_values, stack_labelled
 from codemill.operators.sheets import (
     IS_HEADER,
@@ -15,22 +15,21 @@ from codemill.operators.sheets import (
     WITHIN_CAP,
     addendum_fields,
     coded_drop_rows,
+    count_positions,
     find_headers,
     landed_once,
-    sheet_fields,
+    quarterly_fields,
     with_row_caps,
 )
 from codemill.sources.tables import ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, SHEET_CAPS
 
-ROW_FATES = ("preamble", "refused", "over_cap", "blank", "kept")
-
 
 def check_headers(anweb_rows: DataFrame, asc_rows: DataFrame) -> DataFrame:
     """Per sheet that a feed reads, where its header is and whether that is 'ok'."""
     dates_labelled = F.array(*DATE_LABELS) == F.lit(list(DATE_LABELS.values()))
     renamed = F.bool_or(F.expr(IS_HEADER) & ~dates_labelled).alias("renamed")
     sheets = {
-        "anweb": find_headers(sheet_fields(anweb_rows, QUARTERLY, DATE_FIELDS), TAB, renamed),
+        "anweb": find_headers(quarterly_fields(anweb_rows, DATE_FIELDS), TAB, renamed),
         "asc": find_headers(addendum_fields(asc_rows), SHEET),
     }
     status = """CASE
@@ -43,39 +42,51 @@ def check_headers(anweb_rows: DataFrame, asc_rows: DataFrame) -> DataFrame:
 
 
 def account_for_rows(asc_rows: DataFrame, caps: DataFrame) -> DataFrame:
-    """Per addendum sheet, how many of its rows meet each fate in the monthly feed."""
-    named = addendum_fields(asc_rows)
-    blank = F.expr("hcpcs_code IS NULL AND hcpcs_description IS NULL AS blank")
-    rows = mark_matching(landed_once(named, "sheet", "addendum", "header_row", blank), named.where(IS_HEADER), SHEET, "headed")
+    """Per addendum sheet, how many of its rows meet each fate in the monthly feed.
+
+    Rows are counted as if every sheet had its header. Where it is missing, all below its place are refused.
+    """
     fate = f"""CASE
+        WHEN {IS_HEADER} THEN 'header'
         WHEN row_no <= header_row THEN 'preamble'
-        WHEN NOT headed THEN 'refused'
-        WHEN NOT ({WITHIN_CAP}) THEN 'over_cap'
-        WHEN blank THEN 'blank'
+        WHEN NOT {WITHIN_CAP} THEN 'over_cap'
+        WHEN hcpcs_code IS NULL AND hcpcs_description IS NULL THEN 'blank'
         ELSE 'kept'
     END"""
-    return (
-        with_row_caps(rows, caps)
-        .withColumn("fate", F.expr(fate))
-        .groupBy(*SHEET, "addendum")
-        .agg(F.count("*").alias("total_rows"), *(F.expr(f"count_if(fate = '{name}') AS {name}_rows") for name in ROW_FATES))
+    data_fates = ("over_cap", "blank", "kept")
+    rows = with_row_caps(addendum_fields(asc_rows), caps).withColumn("fate", F.expr(fate))
+    sheets = count_positions(rows, [*SHEET, "addendum", "fate"]).groupBy(*SHEET, "addendum").agg(
+        F.expr("bool_or(fate = 'header') AS headed"),
+        F.expr("sum(row_count) AS total_rows"),
+        F.expr("sum(IF(fate IN ('header', 'preamble'), row_count, 0)) AS preamble_rows"),
+        *(F.expr(f"sum(IF(fate = '{name}', row_count, 0)) AS {name}") for name in data_fates),
+    )
+    return sheets.selectExpr(
+        *SHEET,
+        "addendum",
+        "total_rows",
+        "preamble_rows",
+        "IF(headed, 0, total_rows - preamble_rows) AS refused_rows",
+        *(f"IF(headed, {name}, 0) AS {name}_rows" for name in data_fates),
     )
 
 
 def infer_row_caps(asc_rows: DataFrame, caps: DataFrame) -> DataFrame:
-    """Per readable addendum, the cap that ends at its last code, and what the cap set by hand loses or lets in."""
-    rows = landed_once(
-        addendum_fields(asc_rows).where("row_no >= header_row AND hcpcs_code IS NOT NULL"),
-        "sheet",
-        "labelled",
-        F.expr("row_no - header_row AS depth"),
-        looks_like_code("hcpcs_code").alias("is_code"),
+    """Per readable addendum, the cap that ends at its last code, and what the cap set by hand loses or lets in.
+
+    Of the code rows within the cap, which are nearly all rows, only the last matters and is shuffled.
+    """
+    rows = with_row_caps(addendum_fields(asc_rows).where("row_no >= header_row AND hcpcs_code IS NOT NULL"), caps)
+    telling = (
+        rows.withColumn("is_code", looks_like_code("hcpcs_code"))
+        .groupBy(*SHEET, "row_cap", "labelled", "is_code", F.expr(f"IF(is_code AND {WITHIN_CAP}, NULL, row_no) AS odd"))
+        .agg(F.expr("max(row_no - header_row) AS depth"))
     )
-    sheets = rows.groupBy(*SHEET).agg(
+    sheets = telling.groupBy(*SHEET).agg(
         F.expr("bool_or(labelled AND depth = 0) AS headed"), F.expr("max(IF(is_code, depth, 0)) AS inferred_cap")
     )
     return (
-        lookup(rows, with_row_caps(sheets.where("headed"), caps), SHEET, "inner")
+        lookup(telling, sheets.where("headed"), SHEET, "inner", nulls_match=True)
         .groupBy(*SHEET, "row_cap", "inferred_cap")
         .agg(
             F.expr("count_if(is_code AND depth > row_cap) AS lost_rows"),

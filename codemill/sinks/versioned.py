@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,13 +121,11 @@ class VersionedTable:
         """The rows in the part's folders, read with its recorded schema."""
         schema = StructType.fromJson(part.schema)
         reader = self.spark.read.format(part.format).options(**FORMAT_OPTIONS[part.format]).schema(schema)
-        adopted = reader.load(part.adopted).select(*schema.names) if part.adopted else None
-        if not part.folders:
-            empty = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(1).select(*empty).limit(0) if adopted is None else adopted
-        base = f"{self.location}/{name}"
-        own = reader.option("basePath", base).load([f"{base}/{folder}" for folder in part.folders])
-        return own.select(*schema.names) if adopted is None else adopted.union(own.select(*schema.names))
+        pieces = [reader.load(part.adopted)] if part.adopted or not part.folders else []
+        if part.folders:
+            base = f"{self.location}/{name}"
+            pieces.append(reader.option("basePath", base).load([f"{base}/{folder}" for folder in part.folders]))
+        return reduce(DataFrame.union, (piece.to(schema) for piece in pieces))
 
     def has_committed(self, run: Run) -> bool:
         return self.version().runs.get(run.writer) == run.token
@@ -210,7 +208,7 @@ class Draft:
                 for child in StoragePath(self._table.spark, f"{base}/{folder}").names()
                 if child.startswith(f"{column}=")
             ]
-        return Part(rows.schema.jsonValue(), format, folders)
+        return Part(rows.schema.toNullable().jsonValue(), format, folders)
 
 
 def _partition(folder: str) -> str:

@@ -65,7 +65,7 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of the rows, in order."""
         self.check(rows)
-        return rows.select(*self.columns)
+        return rows.to(self.schema)
 
     def fill_up(self, rows: DataFrame) -> DataFrame:
         """The rows with a typed null in each declared column that they lack."""

@@ -9,7 +9,7 @@ from codemill.operators.reshape import stack
 from codemill.operators.sheets import SHEET, WITHIN_CAP, addendum_fields, with_row_caps
 from codemill.operators.upsert import MergeRule
 from codemill.plans.feeds.exports import with_load_month
-from codemill.plans.feeds.monthly import stamp_addenda
+from codemill.plans.feeds.monthly import build_asc_codes
 from codemill.plans.raw_views import EXCLUDED, listings, with_load_year
 from codemill.session import run_together, scratch_folder
 from codemill.sinks.merging import BUCKET, BUCKETS, append_unseen, upsert_buckets
@@ -41,7 +41,7 @@ def follow_asc_feed(
         if WAITING in draft.parts:
             rows = stack([rows, draft.read(WAITING)])
         sheets = with_row_caps(headers.where("labelled"), SHEET_CAPS.read(spark, caps))
-        codes = stamp_addenda(lookup(rows, sheets, SHEET, "inner").where(WITHIN_CAP))
+        codes = build_asc_codes(lookup(rows, sheets, SHEET, "inner").where(WITHIN_CAP))
         run_together(
             spark,
             lambda: append_unseen(draft, ROWS, with_load_month(codes), "load_month"),
