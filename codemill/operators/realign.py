@@ -25,6 +25,7 @@ LEAST_RESEMBLANCE = 0.5
 
 _IGNORED_IN_LABELS = string.punctuation + string.whitespace + "\xa0"
 _MOST_IGNORED_CHARACTERS = 8
+_LAST_ROW = 2**31 - 1
 
 # Goes through a sheet's offers, those by label first and then by falling resemblance, and takes each
 # whose field and column are both still free.
@@ -70,7 +71,7 @@ def realign_rows(rows: DataFrame, column_map: DataFrame, layouts: Sequence[Sheet
     moves = sheets.select(*SHEET, "header_row", sources.alias("sources"))
     data = lookup(rows, moves, SHEET, "inner").where("row_no > header_row").withColumns(
         {
-            "row_no": F.col("row_no") - F.col("header_row") + expected_row,
+            "row_no": F.least(F.expr("bigint(row_no) - header_row") + expected_row, F.lit(_LAST_ROW)).cast("int"),
             "cells": F.expr("transform(sources, position -> get(cells, position))"),
         }
     )

@@ -30,8 +30,26 @@ def predict_service_classes(raw_anweb: DataFrame, train_before: date) -> DataFra
     return predict_labels(others, weights).withColumnsRenamed({"label": "predicted_betos", "probability": "confidence"})
 
 
+def score_predictions(predictions: DataFrame) -> DataFrame:
+    """Per service class, the codes known and predicted to be in it, with the precision and recall of the latter."""
+    roles = predictions.where("known_betos IS NOT NULL AND predicted_betos IS NOT NULL").selectExpr(
+        "stack(2, known_betos, true, predicted_betos, false) AS (betos, known)", "known_betos = predicted_betos AS hit"
+    )
+    counts = roles.groupBy("betos").agg(
+        F.expr("count_if(known) AS known_codes"),
+        F.expr("count_if(NOT known) AS predicted_codes"),
+        F.expr("count_if(known AND hit) AS hits"),
+    )
+    return counts.selectExpr("*", "try_divide(hits, predicted_codes) AS precision", "try_divide(hits, known_codes) AS recall")
+
+
 def service_class_prediction(
     spark: SparkSession, data_dir: str, train_before: date = defaults.TRAIN_BEFORE
 ) -> DataFrame:
     """The proposed service class of each newer or unclassified code, beside its known one, if any."""
     return predict_service_classes(RAW_ANWEB_CODES.load(spark, data_dir), train_before)
+
+
+def service_class_accuracy(spark: SparkSession, data_dir: str, train_before: date = defaults.TRAIN_BEFORE) -> DataFrame:
+    """How far the proposals for each service class can be trusted, judged on newer codes whose class is known."""
+    return score_predictions(service_class_prediction(spark, data_dir, train_before))

@@ -1,6 +1,7 @@
 """Read workbook editions whose layout has changed, by rewriting their rows to the layout that all jobs expect."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from codemill.layouts import ADDENDA, ADDENDUM_FIELDS, QUARTERLY, QUARTERLY_FIELDS, SheetLayout
 from codemill.operators.realign import map_columns, realign_rows
 from codemill.operators.reshape import stack_labelled
-from codemill.operators.sheets import addendum_fields, drop_blank_rows, landed_once, quarterly_fields
+from codemill.operators.sheets import SHEET, addendum_fields, by_layout, drop_blank_rows, landed_once, quarterly_fields
 from codemill.session import run_together, scratch_folder
 from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable
 from codemill.sources.tables import ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, Table
@@ -29,6 +30,31 @@ def realign_editions(spark: SparkSession, anweb_rows: str, asc_rows: str, output
     return {"anweb": quarterly, "asc": monthly}
 
 
+def describe_layout_changes(rows: DataFrame, layouts: Sequence[SheetLayout]) -> DataFrame:
+    """Per sheet, how far its header has shifted, and which fields have moved, been renamed or gone."""
+    fields = F.lit(list(layouts[0].fields))
+    usual_fields = by_layout(layouts, lambda layout: F.lit(layout.cell_fields))
+    return (
+        map_columns(rows, layouts)
+        .withColumns({"columns": F.expr("coalesce(columns, array())"), "usual_fields": usual_fields})
+        .select(
+            *SHEET,
+            (F.col("header_row") - by_layout(layouts, lambda layout: layout.header_row)).alias("header_shift"),
+            F.expr("filter(columns, found -> NOT get(usual_fields, found.position) <=> found.field).field AS moved"),
+            F.expr("filter(columns, found -> found.resemblance IS NOT NULL).field AS renamed"),
+            F.array_except(fields, "columns.field").alias("missing"),
+            F.array_min("columns.resemblance").alias("least_resemblance"),
+        )
+    )
+
+
+def layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sheet departs from its layout, for a look before its realigned rows are trusted."""
+    feeds = {"anweb": (ANWEB_SHEET_ROWS, [QUARTERLY]), "asc": (ASC_SHEET_ROWS, ADDENDA)}
+    steps = (partial(describe_layout_changes, table.load(spark, data_dir), layouts) for table, layouts in feeds.values())
+    return stack_labelled("feed", dict(zip(feeds, run_together(spark, *steps), strict=True)))
+
+
 def layout_change_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data rows of every edition under the fixed field names, also of the sheets that the feeds would skip."""
     inputs = (table.locate(spark, data_dir) for table in (ANWEB_SHEET_ROWS, ASC_SHEET_ROWS))

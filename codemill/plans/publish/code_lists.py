@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codemill.functions.dates import real_date
 from codemill.functions.stamps import edit_stamps
-from codemill.operators.joins import all_present, lookup, not_matching
-from codemill.operators.reshape import convert_columns, greatest_row, stack, stack_labelled
-from codemill.operators.upsert import refuse_conflicts, repeated_keys
+from codemill.operators.joins import all_present
+from codemill.operators.reshape import convert_columns, greatest_row, stack_labelled
+from codemill.operators.upsert import describe_changes, refuse_conflicts, repeated_keys
 from codemill.plans import defaults
 from codemill.plans.publish.list_source import (
     CODE_LIST_RULE,
@@ -22,12 +22,10 @@ from codemill.plans.publish.list_source import (
 )
 from codemill.plans.publish.years import report_malformed_years
 from codemill.session import checkpoint, run_together, scratch_folder
-from codemill.sinks.merging import write_merged
+from codemill.sinks.merging import CHANGE_LOG, write_merged
 from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable
 from codemill.sources.tables import ONLINE_CODE_LIST, RAW_ANWEB_CODES, WAREHOUSE_CODE_LIST
 
-CHANGE_LOG = "change_log"
-
 LIST_DATES = ("hcpcs_group_begin_dt", "hcpcs_group_end_dt", "added_to_file_date")
 
 
@@ -54,11 +52,7 @@ def merge_code_lists(
 
     def write(draft: Draft) -> None:
         target = draft.read()
-        steps = [partial(write_merged, draft, target, source, CODE_LIST_RULE)]
-        draft.parts.pop(CHANGE_LOG, None)
-        if log_changes:
-            steps.append(partial(draft.replace, CHANGE_LOG, describe_changes(target, source)))
-        run_together(spark, *steps)
+        write_merged(draft, target, source, CODE_LIST_RULE, log_list_changes(target, source) if log_changes else None)
 
     run_together(spark, *(partial(table.commit, run, write) for table in tables.values()))
     return tables
@@ -88,16 +82,10 @@ def publish_code_lists(
     return tables
 
 
-def describe_changes(code_list: DataFrame, source: DataFrame) -> DataFrame:
+def log_list_changes(code_list: DataFrame, source: DataFrame) -> DataFrame:
     """What the merge does for each full key of the source: 'insert', 'update', or only 'restamp' a list row."""
-    old = code_list.selectExpr(*LIST_KEY, "hcpcs_group AS old_group", "hcpcs_group_end_dt AS old_end_dt")
-    new = source.where(all_present(LIST_KEY))
-    new = new.selectExpr(*LIST_KEY, "hcpcs_group AS new_group", "hcpcs_group_end_dt AS new_end_dt")
-    matched = lookup(old, new, LIST_KEY, "inner").selectExpr(
-        "*", "IF(old_group <=> new_group AND old_end_dt <=> new_end_dt, 'restamp', 'update') AS action"
-    )
-    inserted = not_matching(new, old, LIST_KEY).selectExpr("*", "'insert' AS action")
-    return stack([matched, inserted]).select(*LIST_KEY, "action", "old_group", "new_group", "old_end_dt", "new_end_dt")
+    shown = {"hcpcs_group": "group", "hcpcs_group_end_dt": "end_dt"}
+    return describe_changes(code_list, source.where(all_present(LIST_KEY)), CODE_LIST_RULE, shown, "restamp")
 
 
 def typed_winners(raw_anweb: DataFrame, as_of: date, user: str | None) -> DataFrame:

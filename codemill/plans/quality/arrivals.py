@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codemill.functions.drops import drop_month, drop_year_and_month
+from codemill.functions.stamps import ROLLOVER_MONTH
 from codemill.operators.reshape import stack, stack_labelled
+from codemill.operators.sheets import read_quarterly
 from codemill.sources.tables import ANWEB_SHEET_ROWS, ASC_SHEET_ROWS
 
 
@@ -41,6 +43,32 @@ def build_drop_calendar(anweb_rows: DataFrame, asc_rows: DataFrame) -> DataFrame
     )
 
 
+def audit_year_stamps(anweb_rows: DataFrame) -> DataFrame:
+    """The quarterly workbooks per drop, year that the feed stamps on them, and year that was effective on arrival.
+
+    The feed stamps the year of arrival, but from August on a publish asks for the next year. And a
+    workbook that comes late may be stamped with a year that is not its drop's.
+    """
+    arrivals = read_quarterly(anweb_rows, []).data_rows.select(
+        "path",
+        F.year("received_at").alias("stamped_year"),
+        F.expr(f"year(received_at) + int(month(received_at) >= {ROLLOVER_MONTH}) AS effective_year"),
+    )
+    drop_year, _ = drop_year_and_month(F.col("drop_month"))
+    return (
+        arrivals.distinct()
+        .groupBy(drop_month().alias("drop_month"), "stamped_year", "effective_year")
+        .agg(F.count("*").alias("workbook_count"))
+        .withColumn("stamp_leaves_drop_year", (F.col("stamped_year") != drop_year).eqNullSafe(True))
+        .withColumn("missed_by_publish", F.expr("stamped_year <> effective_year"))
+    )
+
+
 def drop_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every expected monthly and quarterly drop, showing those that never came and files that came late."""
     return build_drop_calendar(ANWEB_SHEET_ROWS.load(spark, data_dir), ASC_SHEET_ROWS.load(spark, data_dir))
+
+
+def year_stamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which drops get a year stamp that a publish on the day of their arrival would not pick up."""
+    return audit_year_stamps(ANWEB_SHEET_ROWS.load(spark, data_dir))

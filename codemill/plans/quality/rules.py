@@ -30,10 +30,9 @@ def rule_breaches() -> dict[str, Column]:
 
 def split_by_rules(raw_anweb: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that break no rule, and the others with the names of their ``broken_rules``."""
-    breaches = rule_breaches()
-    faulty = reduce(or_, breaches.values()).eqNullSafe(True)
-    names = F.array_compact(F.array(*(F.when(breach, name) for name, breach in breaches.items())))
-    return raw_anweb.where(~faulty), raw_anweb.where(faulty).withColumn("broken_rules", names)
+    names = F.array_compact(F.array(*(F.when(breach, name) for name, breach in rule_breaches().items())))
+    judged = raw_anweb.withColumn("broken_rules", names)
+    return judged.where("size(broken_rules) = 0").drop("broken_rules"), judged.where("size(broken_rules) > 0")
 
 
 def screen_raw_table(spark: SparkSession, raw_anweb: str, output: str) -> VersionedTable:

@@ -1,24 +1,30 @@
 """Checks of landed sheets, for what a read by position would otherwise get wrong in silence."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codemill.functions.codes import looks_like_code
 from codemill.functions.dates import date_cell_value
-from codemill.layouts import DATE_FIELDS, DATE_LABELS
+from codemill.layouts import ADDENDA, DATE_FIELDS, DATE_LABELS, QUARTERLY, QUARTERLY_FIELDS, SheetLayout
 from codemill.operators.joins import lookup
 from codemill.operators.reshape import count_values, stack_labelled
 from codemill.operators.sheets import (
     IS_HEADER,
+    POSITION,
     SHEET,
     TAB,
     WITHIN_CAP,
     addendum_fields,
+    by_layout,
     coded_drop_rows,
     count_positions,
     find_headers,
     landed_once,
     quarterly_fields,
+    read_addenda,
+    read_quarterly,
     with_row_caps,
 )
 from codemill.sources.tables import ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, SHEET_CAPS
@@ -112,6 +118,25 @@ def audit_date_cells(anweb_rows: DataFrame) -> DataFrame:
     )
 
 
+def count_missing_tokens(anweb_rows: DataFrame, asc_rows: DataFrame, caps: DataFrame) -> DataFrame:
+    """Per feed, column and text, the data cells that hold something but are read as having no value."""
+
+    def discarded(layout: SheetLayout, fields: Sequence[str]) -> Column:
+        places = ", ".join(f"'{field}', {layout.positions[field]}" for field in fields)
+        cells = F.expr(f"transform_values(map({places}), (field, position) -> get(cells, position))")
+        return F.map_filter(cells, lambda field, cell: cell.isin([token for token in layout.missing if token]))
+
+    feeds = {
+        "anweb": (read_quarterly(anweb_rows, []), discarded(QUARTERLY, QUARTERLY_FIELDS)),
+        "asc": (read_addenda(asc_rows, caps), by_layout(ADDENDA, lambda layout: discarded(layout, layout.fields))),
+    }
+    tokens = {
+        feed: sheets.data_rows.select(*POSITION, F.explode(cells).alias("column_name", "token"))
+        for feed, (sheets, cells) in feeds.items()
+    }
+    return count_positions(stack_labelled("feed", tokens), ["feed", "column_name", "token"])
+
+
 def sheet_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every sheet has its header where, and as, the feeds expect it."""
     return check_headers(ANWEB_SHEET_ROWS.load(spark, data_dir), ASC_SHEET_ROWS.load(spark, data_dir))
@@ -130,3 +155,8 @@ def row_cap_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of the five date columns of every quarterly drop, which the feed converts unchecked."""
     return audit_date_cells(ANWEB_SHEET_ROWS.load(spark, data_dir))
+
+
+def missing_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the feeds discard as missing, which shows for instance where a true zero or the text 'NA' is lost."""
+    return count_missing_tokens(*(table.load(spark, data_dir) for table in (ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, SHEET_CAPS)))

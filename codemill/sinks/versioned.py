@@ -12,6 +12,7 @@ whole version, earlier versions stay readable, and what a stopped run leaves beh
 
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -40,6 +41,8 @@ CSV_OPTIONS = {
 }
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
+log = logging.getLogger(__name__)
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another writer committed first. Nothing was published; run the job again."""
@@ -65,6 +68,7 @@ class Part:
 
     schema: dict
     format: str = "parquet"
+    partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     adopted: list[str] = field(default_factory=list)
 
@@ -95,9 +99,11 @@ class VersionedTable:
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the current one."""
-        number = max(self.version_numbers(), default=0) if number is None else number
-        if number == 0:
-            return self._initial
+        if not number:
+            numbers = self.version_numbers()
+            number = max(numbers, default=0) if number is None else number
+            if number not in numbers:
+                return self._initial
         stored = json.loads(self._version_file(number).read_text())
         return Version(**{**stored, "parts": {name: Part(**part) for name, part in stored["parts"].items()}})
 
@@ -133,11 +139,15 @@ class VersionedTable:
     def commit(self, run: Run, write: Callable[["Draft"], object]) -> "VersionedTable":
         """Let ``write`` fill a draft and publish it as the next version, unless ``run`` is committed already."""
         current = self.version()
-        if current.runs.get(run.writer) != run.token:
-            draft = Draft(self, current)
-            write(draft)
-            runs = {**current.runs, run.writer: run.token}
-            self._publish(Version(current.number + 1, draft.parts, runs, draft.settings, draft.counts))
+        if current.runs.get(run.writer) == run.token:
+            log.info("%s has this %s already", self.location, run.writer)
+            return self
+        draft = Draft(self, current)
+        write(draft)
+        if current is self._initial and current.parts:
+            self._publish(current)
+        runs = {**current.runs, run.writer: run.token}
+        self._publish(Version(current.number + 1, draft.parts, runs, draft.settings, draft.counts))
         return self
 
     def restore(self, number: int) -> "VersionedTable":
@@ -150,6 +160,7 @@ class VersionedTable:
             self._version_file(version.number).publish_text(json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"Version {version.number} of {self.location} exists already") from error
+        log.info("Committed version %d of %s %s", version.number, self.location, version.counts or "")
 
     def _version_file(self, number: int) -> StoragePath:
         return self._root / f"_versions/{number:010d}.json"
@@ -175,6 +186,10 @@ class Draft:
         """Let the part consist of these rows."""
         self.parts[name] = self._write(name, rows, partition_by, format)
 
+    def remove(self, name: str) -> None:
+        """Leave the part out of this version. Earlier versions keep it."""
+        self.parts.pop(name, None)
+
     def replace_all(self, parts: Mapping[str, DataFrame]) -> None:
         """Replace several parts side by side."""
         run_together(self._table.spark, *(partial(self.replace, name, rows) for name, rows in parts.items()))
@@ -182,7 +197,7 @@ class Draft:
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to the part without rewriting it, and return them as stored."""
         added = self._write(name, rows, partition_by)
-        earlier = self.parts.get(name, Part(added.schema))
+        earlier = self.parts.get(name, replace(added, folders=[]))
         self.parts[name] = replace(earlier, folders=earlier.folders + added.folders)
         return self._table.scan(name, added)
 
@@ -208,7 +223,7 @@ class Draft:
                 for child in StoragePath(self._table.spark, f"{base}/{folder}").names()
                 if child.startswith(f"{column}=")
             ]
-        return Part(rows.schema.toNullable().jsonValue(), format, folders)
+        return Part(rows.schema.toNullable().jsonValue(), format, list(partition_by), folders)
 
 
 def _partition(folder: str) -> str:

@@ -58,8 +58,13 @@ class Table:
     def continued(self, spark: SparkSession, start: str, output: str) -> VersionedTable:
         """The versioned table at ``output``, which begins as the rows at ``start`` and never changes those."""
         origin = VersionedTable(spark, start)
-        files = origin.folders() if origin.version_numbers() else [origin.location]
-        self.check(spark.read.parquet(files[0]))
+        if origin.version_numbers():
+            files, rows = origin.folders(), origin.read()
+        elif origin.location == str(StoragePath(spark, output)):
+            raise ValueError(f"{start} holds plain files, which stay untouched; choose another output folder")
+        else:
+            files, rows = [origin.location], spark.read.parquet(start)
+        self.check(rows)
         return VersionedTable(spark, output, {ROWS: Part(self.schema.jsonValue(), adopted=files)})
 
     def conform(self, rows: DataFrame) -> DataFrame:

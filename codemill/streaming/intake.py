@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from codemill.functions.drops import drop_month, feed_name
 from codemill.operators.reshape import stack
+from codemill.operators.sheets import ROW_BIT, ROW_BLOCK
 from codemill.plans.feeds.output import QUARANTINE
 from codemill.session import scratch_folder
 from codemill.sinks.merging import partitions_of
@@ -47,8 +48,8 @@ def mark_positions(sheet_rows: DataFrame) -> DataFrame:
         "trunc(date(received_at), 'week') AS week_start",
         "path",
         "sheet_no",
-        "shiftright(row_no, 6) AS block",
-        "shiftleft(1L, row_no & 63) AS seen",
+        f"{ROW_BLOCK} AS block",
+        f"{ROW_BIT} AS seen",
         "1L AS landed_rows",
     )
 
