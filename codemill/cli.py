@@ -166,7 +166,7 @@ def _describe(result: object) -> str:
     if isinstance(result, VersionedTable):
         version = result.version()
         parts = (
-            f"{name} ({result.read(name).count()} rows)" if part.format == "parquet" else name
+            f"{name} ({result.read(name).count()} rows)" if part.layout.format == "parquet" else name
             for name, part in sorted(version.parts.items())
         )
         return f"{result.location} is at version {version.number} with {', '.join(parts) or 'no parts'}"

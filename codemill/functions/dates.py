@@ -25,15 +25,9 @@ def date_cell_value(cell: Column | str) -> Column:
     return F.when(matches(digits, "(?!0000)[0-9]{8}"), F.try_to_date(_with_dashes(digits)))
 
 
-def real_date(text: str) -> Column:
-    """The day that a text of exactly the form ``YYYY-MM-DD`` names, or null.
-
-    Spark's cast also takes signs, blanks, short months and trailing text. The tests here rule those out
-    at a fraction of the cost of a regular expression.
-    """
-    exact_form = f"""octet_length({text}) = 10 AND {text} > '0001'
-        AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-' AND substr({text}, 10) BETWEEN '0' AND '9'"""
-    return F.expr(f"IF({exact_form}, try_cast({text} AS date), NULL)")
+def real_date(text: Column | str) -> Column:
+    """The day that a text of exactly the form ``YYYY-MM-DD`` names, or null."""
+    return F.when(matches(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_date(text))
 
 
 def is_year(text: Column | str) -> Column:
@@ -51,6 +45,15 @@ def year_bounds(day: Column | str) -> tuple[Column, Column]:
     return F.trunc(day, "year"), F.make_date(F.year(day), F.lit(12), F.lit(31))
 
 
+def pair_order(major: Column, minor: Column) -> Column:
+    """One number that sorts as the pair of years or day numbers does, with null lowest.
+
+    Spark finds the greatest number per key in a hash table, but must sort all rows to find the greatest pair.
+    """
+    lowest = F.lit(-(2**31) + 1)
+    return F.coalesce(major, lowest) * 2**32 + F.coalesce(minor, lowest)
+
+
 def _with_dashes(digits: Column) -> Column:
     dash = F.lit("-")
     return F.concat(F.substring(digits, 1, 4), dash, F.substring(digits, 5, 2), dash, F.substring(digits, 7, 2))

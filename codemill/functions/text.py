@@ -38,3 +38,9 @@ def matches(text: Column | str, pattern: str) -> Column:
 def word_set(text: Column | str) -> Column:
     """The distinct runs of ASCII letters and digits, in lower case and sorted."""
     return F.sort_array(F.array_distinct(F.regexp_extract_all(ascii_lower(text), F.lit("[a-z0-9]+"), 0)))
+
+
+def fingerprint(texts: str) -> Column:
+    """A 128-bit hash of an array of texts. Spark's hash passes over nulls, so their places are hashed too."""
+    nulls = f"transform({texts}, text -> text IS NULL)"
+    return F.expr(f"struct(xxhash64(1, {texts}, {nulls}) AS high, xxhash64(2, {texts}, {nulls}) AS low)")

@@ -22,16 +22,11 @@ def lookup(
     return rows.join(facts, F.expr(same_key), how).drop(*aliases.values())
 
 
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
-    """The rows whose key occurs in ``others``.
+def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
+    """The rows whose key does not occur in ``others``.
 
-    Unlike a semi join, this is not moved below the projections and groupings that make ``rows`` small.
+    Unlike an anti join, this is not moved below the projections and groupings that make ``rows`` small.
     """
-    return lookup(rows, others.select(*keys).distinct(), keys, "inner", nulls_match)
-
-
-def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
-    """The rows whose key does not occur in ``others``."""
     return mark_matching(rows, others, keys, "_found", nulls_match).where("NOT _found").drop("_found")
 
 

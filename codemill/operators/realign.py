@@ -56,7 +56,7 @@ def map_columns(rows: DataFrame, layouts: Sequence[SheetLayout]) -> DataFrame:
 
 
 def realign_rows(rows: DataFrame, column_map: DataFrame, layouts: Sequence[SheetLayout]) -> DataFrame:
-    """The header and data rows of the mapped sheets, moved to the rows and columns that their layout expects.
+    """The header and data rows of the mapped sheets, once each, in the rows and columns that their layout expects.
 
     Rows keep their distance from the header, so row caps still hold. A sheet without codes is left out.
     """
@@ -64,7 +64,7 @@ def realign_rows(rows: DataFrame, column_map: DataFrame, layouts: Sequence[Sheet
     expected_row = by_layout(layouts, lambda layout: layout.header_row)
 
     def laid_out(value: Callable[[SheetLayout, str], str]) -> Column:
-        return by_layout(layouts, lambda layout: F.lit([field and value(layout, field) for field in layout.cell_fields]))
+        return by_layout(layouts, lambda layout: F.lit([name and value(layout, name) for name in layout.cell_fields]))
 
     places = F.map_from_arrays("columns.field", "columns.position")
     sources = F.transform(laid_out(lambda layout, field: field), lambda field: F.try_element_at(places, field))
@@ -76,7 +76,7 @@ def realign_rows(rows: DataFrame, column_map: DataFrame, layouts: Sequence[Sheet
         }
     )
     headers = sheets.withColumns({"row_no": expected_row, "cells": laid_out(SheetLayout.label)})
-    return stack(part.select(*rows.columns) for part in (headers, data))
+    return headers.select(*rows.columns).union(data.select(*rows.columns).distinct())
 
 
 def _read_headers(rows: DataFrame, layout: SheetLayout) -> DataFrame:
@@ -126,7 +126,8 @@ def _offers_by_content(patterns: DataFrame) -> DataFrame:
 
     def shares(owner: str) -> DataFrame:
         totals = patterns.groupBy(owner).agg(F.sum("cells").alias("total"))
-        return lookup(patterns, totals, [owner], "inner").selectExpr(owner, "pattern", f"cells / total AS {owner}_share")
+        owned = lookup(patterns, totals, [owner], "inner")
+        return owned.selectExpr(owner, "pattern", f"cells / total AS {owner}_share")
 
     return (
         lookup(shares("unknown"), shares("field"), ["pattern"], "inner")

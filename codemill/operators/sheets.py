@@ -11,6 +11,7 @@ from codemill.functions.drops import drop_month
 from codemill.functions.text import trim_white_space
 from codemill.layouts import ADDENDA, ADDENDUM_FIELDS, QUARTERLY, QUARTERLY_FIELDS, SheetLayout
 from codemill.operators.joins import lookup
+from codemill.operators.reshape import stack
 from codemill.session import checkpoint
 
 # Rows with the same position are copies of one sheet row, from a workbook that landed again.
@@ -40,12 +41,12 @@ def read_quarterly(
     rows: DataFrame, fields: Sequence[str] = QUARTERLY_FIELDS, layout: SheetLayout = QUARTERLY
 ) -> Sheets:
     """Read the first sheet of every quarterly workbook."""
-    return _below_headers(quarterly_fields(rows, fields, layout), TAB)
+    return _below_headers(quarterly_fields(rows, fields, layout), TAB, [layout])
 
 
 def read_addenda(rows: DataFrame, caps: DataFrame, layouts: Sequence[SheetLayout] = ADDENDA) -> Sheets:
     """Read the addenda of every monthly workbook, each up to its row cap."""
-    sheets = _below_headers(addendum_fields(rows, layouts), SHEET)
+    sheets = _below_headers(addendum_fields(rows, layouts), SHEET, layouts)
     return Sheets(with_row_caps(sheets.data_rows, caps).where(WITHIN_CAP), sheets.skipped)
 
 
@@ -105,12 +106,6 @@ def on_sheets(rows: DataFrame, layouts: Iterable[SheetLayout]) -> DataFrame:
     return rows.where(by_layout(layouts, lambda layout: True))
 
 
-def find_headers(rows: DataFrame, sheet_key: Sequence[str], *measures: Column) -> DataFrame:
-    """Per sheet, the header's ``expected_row`` and its ``found_row``: that one, or else the first labelled row."""
-    found = f"coalesce(min(IF({IS_HEADER}, row_no, NULL)), min(IF(labelled, row_no, NULL))) AS found_row"
-    return rows.groupBy(*sheet_key).agg(F.expr("min(header_row) AS expected_row"), F.expr(found), *measures)
-
-
 def with_row_caps(rows: DataFrame, caps: DataFrame) -> DataFrame:
     """Add ``row_cap``, the number of positions under the header that hold data; null means all."""
     return lookup(rows, caps, ["path", "sheet"])
@@ -135,11 +130,19 @@ def count_positions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return blocks.groupBy(*keys).agg(F.expr("sum(bit_count(seen)) AS row_count"))
 
 
-def _below_headers(rows: DataFrame, sheet_key: Sequence[str]) -> Sheets:
-    """The skipped sheets are stored first. Spark then knows how few they are, and need not shuffle the rows."""
-    skipped = checkpoint(find_headers(rows, sheet_key).where("NOT found_row <=> expected_row"))
-    marked = lookup(rows.where("row_no > header_row"), skipped, sheet_key)
-    return Sheets(marked.where("expected_row IS NULL").drop("expected_row", "found_row"), skipped)
+def _below_headers(rows: DataFrame, sheet_key: Sequence[str], layouts: Sequence[SheetLayout]) -> Sheets:
+    """The skipped sheets are stored first. Spark then knows how few they are, and need not shuffle the rows.
+
+    Finding them reads cells only at the headers' row numbers, a filter that reaches the scan.
+    """
+    header_rows = sorted({layout.header_row for layout in layouts})
+    in_place = rows.where(F.col("row_no").isin(header_rows)).where("row_no = header_row")
+    sheet = (*sheet_key, "header_row")
+    marks = stack([rows.select(*sheet), in_place.selectExpr(*sheet, "labelled")])
+    sheets = marks.groupBy(*sheet).agg(F.expr("count_if(labelled) AS headers"))
+    skipped = checkpoint(sheets.where("headers = 0").drop("headers"))
+    marked = lookup(rows.where("row_no > header_row"), skipped.selectExpr(*sheet_key, "true AS skipped"), sheet_key)
+    return Sheets(marked.where("skipped IS NULL").drop("skipped"), skipped)
 
 
 def _is_labelled(layout: SheetLayout) -> Column:

@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codemill.functions.text import fingerprint
 from codemill.operators.joins import lookup
 from codemill.operators.reshape import count_copies, stack
 from codemill.session import checkpoint
@@ -31,7 +32,7 @@ def best_matches(queries: DataFrame, candidates: DataFrame, threshold: Fraction)
     queries = queries.where("size(words) > 0").select("words").distinct()
     candidates = candidates.groupBy("words").agg(F.min("candidate").alias("candidate"))
     candidates = checkpoint(candidates).where("size(words) > 0").withColumn("size", F.size("words"))
-    pairs = stack([_meet_on_subsets(queries, candidates, threshold), _meet_on_rare_words(queries, candidates, threshold)])
+    pairs = stack(meet(queries, candidates, threshold) for meet in (_meet_on_subsets, _meet_on_rare_words))
     either = F.size("words") + F.col("size") - F.col("shared")
     best = F.min(F.struct((-F.col("shared") / either).alias("negated"), "candidate"))
     return (
@@ -72,8 +73,7 @@ def _meet_on_rare_words(queries: DataFrame, candidates: DataFrame, threshold: Fr
     can_match_long = F.size("words") >= math.ceil((LONGEST_SHORT_SET + 1) * threshold)
     queries, candidates = queries.where(can_match_long), candidates.where(can_match_long)
     uses = count_copies(candidates.select(F.explode("words").alias("word")), "uses")
-    identity = F.sha2(F.to_json("words"), 256)
-    queries, candidates = queries.withColumn("id", identity), candidates.withColumn("id", identity)
+    queries, candidates = (sets.withColumn("id", fingerprint("words")) for sets in (queries, candidates))
 
     index = _rarest_words(candidates, uses, threshold).selectExpr(
         "word", f"size > {LONGEST_SHORT_SET} AS is_long", "id AS candidate_id", "size AS candidate_size"

@@ -14,7 +14,7 @@ from codemill.plans import defaults
 from codemill.plans.publish.list_source import effective_entries
 from codemill.plans.raw_views import EXCLUDED, PAYABLE, listings, revisions, with_load_year
 from codemill.session import scratch_folder
-from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable
+from codemill.sinks.versioned import ROWS, Draft, FileLayout, Run, VersionedTable
 from codemill.sources.tables import RAW_ANWEB_CODES, RAW_ASC_CODES, RAW_DESCRIPTORS
 
 # The numbered columns, such as price1 to price4: an attribute's name followed by a one-digit slot.
@@ -61,7 +61,7 @@ def write_code_master(
             RAW_ASC_CODES.read(spark, raw_asc),
             RAW_DESCRIPTORS.read(spark, descriptors),
         )
-        draft.replace(ROWS, master.sortWithinPartitions("hcpcs_code"))
+        draft.replace(ROWS, master, FileLayout(sort_by=["hcpcs_code"]))
 
     run = Run.over(spark, "master", [raw_anweb, raw_asc, descriptors])
     return VersionedTable(spark, f"{output}/code_master").commit(run, write)

@@ -40,7 +40,9 @@ def score_predictions(predictions: DataFrame) -> DataFrame:
         F.expr("count_if(NOT known) AS predicted_codes"),
         F.expr("count_if(known AND hit) AS hits"),
     )
-    return counts.selectExpr("*", "try_divide(hits, predicted_codes) AS precision", "try_divide(hits, known_codes) AS recall")
+    return counts.selectExpr(
+        "*", "try_divide(hits, predicted_codes) AS precision", "try_divide(hits, known_codes) AS recall"
+    )
 
 
 def service_class_prediction(

@@ -20,7 +20,8 @@ def find_descriptor_mismatches(descriptors: DataFrame, raw_anweb: DataFrame) ->
     """The descriptors that differ from their code's newest description by more than case and spacing."""
     described = dated_revisions(raw_anweb, "short_description").where("short_description IS NOT NULL")
     newest = greatest_row(described, ["hcpcs_code"], ["load_year", "act_eff_dt", "short_description"])
-    pairs = lookup(descriptors.distinct(), newest.selectExpr("hcpcs_code AS hcpc", "short_description"), ["hcpc"], "inner")
+    newest = newest.selectExpr("hcpcs_code AS hcpc", "short_description")
+    pairs = lookup(descriptors.distinct(), newest, ["hcpc"], "inner")
     listed, current = (squeeze_white_space(ascii_lower(text)) for text in ("descriptor", "short_description"))
     return pairs.where(listed != current).withColumn("edit_distance", F.levenshtein(listed, current))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codemill.functions.text import trim_white_space
+from codemill.operators.reshape import stack
 from codemill.operators.sheets import landed_once, read_quarterly
 from codemill.sources.tables import ANWEB_SHEET_ROWS
 
@@ -31,11 +32,12 @@ def assemble_records(anweb_rows: DataFrame, rows_per_block: int = ROWS_PER_BLOCK
         "long_description",
     ).withColumns({"line_count": F.lit(1), "block": F.floor(F.col("row_no") / rows_per_block)})
 
-    pieces = _join_lines(lines, ["path", "block"])
-    last_of_block = F.col("row_no") == F.max("row_no").over(Window.partitionBy("path", "block"))
-    pieces = pieces.withColumn("at_edge", last_of_block | ~F.col("starts"))
-    records = pieces.where("NOT at_edge").drop("block", "at_edge").union(_join_lines(pieces.where("at_edge"), ["path"]))
-    return records.where("starts").drop("starts")
+    lines = _number_records(lines, ["path", "block"])
+    at_edge = F.col("record").isin(0, F.max("record").over(Window.partitionBy("path", "block")))
+    pieces = _join_lines(lines.withColumn("at_edge", at_edge), ["path", "block", "at_edge"])
+    edges = _number_records(pieces.where("at_edge"), ["path"]).where("record > 0")
+    records = stack([pieces.where("NOT at_edge"), _join_lines(edges, ["path"])])
+    return records.select("path", "row_no", "hcpcs_code", "line_count", "long_description")
 
 
 def long_description_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,19 +45,18 @@ def long_description_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_records(ANWEB_SHEET_ROWS.load(spark, data_dir))
 
 
+def _number_records(lines: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Give each starting line and the lines after it the same ``record``; those before the first start get 0."""
+    so_far = Window.partitionBy(*within).orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+    return lines.withColumn("record", F.count_if("starts").over(so_far))
+
+
 def _join_lines(lines: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Merge each starting line with the lines after it. Those before the first start form a piece of their own."""
-    starts_so_far = F.count_if("starts").over(Window.partitionBy(*within).orderBy("row_no"))
     texts = F.sort_array(F.collect_list(F.struct("row_no", "long_description"))).getField("long_description")
-    return (
-        lines.withColumn("record", starts_so_far)
-        .groupBy(*within, "record")
-        .agg(
-            F.min("row_no").alias("row_no"),
-            F.bool_or("starts").alias("starts"),
-            F.max("hcpcs_code").alias("hcpcs_code"),
-            F.sum("line_count").cast("int").alias("line_count"),
-            F.nullif(F.concat_ws(" ", texts), F.lit("")).alias("long_description"),
-        )
-        .drop("record")
+    return lines.groupBy(*within, "record").agg(
+        F.min("row_no").alias("row_no"),
+        F.bool_or("starts").alias("starts"),
+        F.max("hcpcs_code").alias("hcpcs_code"),
+        F.sum("line_count").cast("int").alias("line_count"),
+        F.nullif(F.concat_ws(" ", texts), F.lit("")).alias("long_description"),
     )

@@ -1,7 +1,6 @@
 """Read workbook editions whose layout has changed, by rewriting their rows to the layout that all jobs expect."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from codemill.layouts import ADDENDA, ADDENDUM_FIELDS, QUARTERLY, QUARTERLY_FIELDS, SheetLayout
 from codemill.operators.realign import map_columns, realign_rows
 from codemill.operators.reshape import stack_labelled
-from codemill.operators.sheets import SHEET, addendum_fields, by_layout, drop_blank_rows, landed_once, quarterly_fields
+from codemill.operators.sheets import POSITION, SHEET, addendum_fields, by_layout, drop_blank_rows, quarterly_fields
 from codemill.session import run_together, scratch_folder
 from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable
 from codemill.sources.tables import ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, Table
@@ -50,9 +49,12 @@ def describe_layout_changes(rows: DataFrame, layouts: Sequence[SheetLayout]) ->
 
 def layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each sheet departs from its layout, for a look before its realigned rows are trusted."""
-    feeds = {"anweb": (ANWEB_SHEET_ROWS, [QUARTERLY]), "asc": (ASC_SHEET_ROWS, ADDENDA)}
-    steps = (partial(describe_layout_changes, table.load(spark, data_dir), layouts) for table, layouts in feeds.values())
-    return stack_labelled("feed", dict(zip(feeds, run_together(spark, *steps), strict=True)))
+    quarterly, monthly = run_together(
+        spark,
+        lambda: describe_layout_changes(ANWEB_SHEET_ROWS.load(spark, data_dir), [QUARTERLY]),
+        lambda: describe_layout_changes(ASC_SHEET_ROWS.load(spark, data_dir), ADDENDA),
+    )
+    return stack_labelled("feed", {"anweb": quarterly, "asc": monthly})
 
 
 def layout_change_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +64,8 @@ def layout_change_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     quarterly = quarterly_fields(tables["anweb"].read(), QUARTERLY_FIELDS).where("row_no > header_row")
     monthly = addendum_fields(tables["asc"].read()).where("row_no > header_row")
     data_rows = {
-        "anweb": landed_once(drop_blank_rows(quarterly), "sheet", *QUARTERLY_FIELDS),
-        "asc": landed_once(monthly.dropna("all", subset=ADDENDUM_FIELDS), "sheet", *ADDENDUM_FIELDS),
+        "anweb": drop_blank_rows(quarterly).select(*POSITION, "sheet", *QUARTERLY_FIELDS),
+        "asc": monthly.dropna("all", subset=ADDENDUM_FIELDS).select(*POSITION, "sheet", *ADDENDUM_FIELDS),
     }
     return stack_labelled("feed", data_rows)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from codemill.operators.reshape import count_copies
 from codemill.session import scratch_folder
-from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable
+from codemill.sinks.versioned import CSV_FILES, ROWS, Draft, FileLayout, Run, VersionedTable
 from codemill.sources.tables import RAW_ANWEB_CODES, RAW_ASC_CODES, YEAR_STAMP
 
 UNKNOWN_MONTH = "unknown"
@@ -19,7 +19,7 @@ def export_csv(spark: SparkSession, raw_anweb: str, output: str) -> VersionedTab
     """Write the 47-column code table as CSV files that any standard reader gets the same values from."""
 
     def write(draft: Draft) -> None:
-        draft.replace(ROWS, RAW_ANWEB_CODES.read(spark, raw_anweb), format="csv")
+        draft.replace(ROWS, RAW_ANWEB_CODES.read(spark, raw_anweb), CSV_FILES)
 
     return VersionedTable(spark, f"{output}/anweb_codes_csv").commit(Run.over(spark, "export", [raw_anweb]), write)
 
@@ -33,7 +33,7 @@ def export_by_month(spark: SparkSession, raw_asc: str, output: str) -> Versioned
     """Store the addenda table as Parquet with one folder per load month."""
 
     def write(draft: Draft) -> None:
-        draft.replace(ROWS, with_load_month(RAW_ASC_CODES.read(spark, raw_asc)), ["load_month"])
+        draft.replace(ROWS, with_load_month(RAW_ASC_CODES.read(spark, raw_asc)), FileLayout(["load_month"]))
 
     return VersionedTable(spark, f"{output}/{_BY_MONTH}").commit(Run.over(spark, "export", [raw_asc]), write)
 
@@ -57,7 +57,7 @@ def compact_raw_table(spark: SparkSession, raw_anweb: str, output: str) -> Versi
 
     def write(draft: Draft) -> None:
         compacted = count_copies(RAW_ANWEB_CODES.read(spark, raw_anweb))
-        draft.replace(ROWS, compacted.sortWithinPartitions(YEAR_STAMP, "hcpcs_code"))
+        draft.replace(ROWS, compacted, FileLayout(sort_by=[YEAR_STAMP, "hcpcs_code"]))
 
     run = Run.over(spark, "compaction", [raw_anweb])
     return VersionedTable(spark, f"{output}/compact_anweb_codes").commit(run, write)

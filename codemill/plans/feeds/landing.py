@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from codemill.functions.drops import drop_month, drop_year_and_month, in_feed
+from codemill.layouts import ADDENDA, QUARTERLY
 from codemill.operators.joins import not_matching
+from codemill.operators.sheets import POSITION
 from codemill.plans.feeds.output import LEDGER, QUARANTINE
 from codemill.session import run_together, scratch_folder
-from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable
+from codemill.sinks.versioned import ROWS, Draft, FileLayout, Run, VersionedTable
 from codemill.sources.tables import WORKBOOK_FILES
 from codemill.sources.workbooks import decode_workbooks, read_workbook_files
 
 DROP_COLUMNS = ("drop_year", "drop_month")
 
+# The tops of all sheets come first in a file, so that a check of the headers skips nearly all its pages.
+_LAST_HEADER_ROW = max(layout.header_row for layout in (QUARTERLY, *ADDENDA))
+_BY_DROP = FileLayout(DROP_COLUMNS, sort_by=(f"row_no > {_LAST_HEADER_ROW}", *POSITION))
+
 
 def with_drop(sheet_rows: DataFrame) -> DataFrame:
     """Add the year and month of the drop that a row's path names."""
@@ -40,7 +46,7 @@ def land_workbooks(
             unreadable = unreadable.union(not_matching(draft.read(QUARANTINE), workbooks.outcomes, ["path"]))
         run_together(
             spark,
-            lambda: draft.append(ROWS, with_drop(workbooks.rows), DROP_COLUMNS),
+            lambda: draft.append(ROWS, with_drop(workbooks.rows), _BY_DROP),
             lambda: draft.append(LEDGER, workbooks.outcomes.where("reason IS NULL").drop("reason")),
             lambda: draft.replace(QUARANTINE, unreadable),
         )

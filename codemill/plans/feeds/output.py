@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from codemill.session import run_together
-from codemill.sinks.versioned import ROWS, Draft
+from codemill.sinks.versioned import CSV_FILES, ROWS, Draft
 
 CSV = "csv"
 LEDGER = "ledger"
@@ -18,7 +18,7 @@ def write_feed(draft: Draft, codes: DataFrame, reports: dict[str, DataFrame]) ->
 
     def write_codes() -> None:
         draft.replace(ROWS, codes)
-        draft.replace(CSV, draft.read(), format="csv")
+        draft.replace(CSV, draft.read(), CSV_FILES)
 
     write_reports = (partial(draft.replace, name, rows) for name, rows in reports.items())
     run_together(codes.sparkSession, write_codes, *write_reports)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codemill.functions.cells import cell_values
 from codemill.functions.codes import has_code_length
 from codemill.functions.dates import date_cell_value, strip_point_zero
-from codemill.layouts import DATE_FIELDS, QUARTERLY_FIELDS
+from codemill.functions.text import fingerprint
+from codemill.layouts import DATE_FIELDS, QUARTERLY, QUARTERLY_FIELDS
 from codemill.operators.periods import beside_previous, calendar_of
 from codemill.operators.reshape import convert_columns
 from codemill.operators.sheets import coded_drop_rows
@@ -13,7 +15,7 @@ from codemill.session import checkpoint
 from codemill.sources.tables import ANWEB_SHEET_ROWS
 
 VERSION = ("hcpcs_code", "short_description", "act_eff_dt")
-CONTENT_FIELDS = QUARTERLY_FIELDS[1:]
+TEXT_FIELDS = tuple(field for field in QUARTERLY_FIELDS if field not in ("hcpcs_code", *DATE_FIELDS))
 
 
 def stack_drops(anweb_rows: DataFrame) -> DataFrame:
@@ -35,12 +37,15 @@ def stack_drops(anweb_rows: DataFrame) -> DataFrame:
 def diff_drops(anweb_rows: DataFrame) -> DataFrame:
     """Per drop, the codes whose set of lines differs from that in the drop before.
 
-    A line's 45 cells are reduced to their SHA-256 digest before anything is shuffled.
+    A line's 45 cells are reduced to a fingerprint before anything is stored or shuffled.
     """
-    rows = coded_drop_rows(anweb_rows, CONTENT_FIELDS).where(has_code_length("hcpcs_code"))
-    digest = F.unhex(F.sha2(F.to_json(F.array(*CONTENT_FIELDS)), 256))
-    lines = convert_columns(rows, DATE_FIELDS, strip_point_zero).select("drop_month", "hcpcs_code", digest.alias("line"))
-    lines = checkpoint(lines).withColumn("present", F.lit(True))
+    texts = cell_values((QUARTERLY.positions[field] for field in TEXT_FIELDS), QUARTERLY.missing)
+    lines = checkpoint(
+        coded_drop_rows(anweb_rows, DATE_FIELDS)
+        .where(has_code_length("hcpcs_code"))
+        .withColumn("content", F.concat(texts, F.array(*map(strip_point_zero, DATE_FIELDS))))
+        .select("drop_month", "hcpcs_code", fingerprint("content").alias("line"), F.lit(True).alias("present"))
+    )
     change = "CASE WHEN count(old) = 0 THEN 'added' WHEN count(new) = 0 THEN 'removed' ELSE 'changed' END"
     return (
         beside_previous(lines, calendar_of(lines, "drop_month"), ["hcpcs_code", "line"], "drop_month", "present")

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codemill.functions.stamps import in_years
-from codemill.operators.joins import all_present
 from codemill.operators.reshape import count_copies
 from codemill.plans import defaults
-from codemill.plans.publish.list_source import LIST_KEY, PRECEDENCE, list_entries
+from codemill.plans.publish.list_source import HAS_FULL_KEY, LIST_KEY, PRECEDENCE, list_entries
 from codemill.session import scratch_folder
 from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable
 from codemill.sources.tables import RAW_ANWEB_CODES, YEAR_STAMP
@@ -45,8 +44,9 @@ def backfill_code_list(
 
     def write(draft: Draft) -> None:
         entries = list_entries(RAW_ANWEB_CODES.read(spark, raw_anweb))
-        entries, keyed = entries.where(in_years(YEAR_STAMP, first_year, last_year)), F.expr(all_present(LIST_KEY))
-        draft.replace_all({ROWS: replay_publishes(entries.where(keyed)), NULL_KEYS: count_copies(entries.where(~keyed))})
+        entries = entries.where(in_years(YEAR_STAMP, first_year, last_year))
+        keyed, unkeyed = entries.where(HAS_FULL_KEY), entries.where(f"NOT ({HAS_FULL_KEY})")
+        draft.replace_all({ROWS: replay_publishes(keyed), NULL_KEYS: count_copies(unkeyed)})
 
     run = Run.over(spark, "backfill", [raw_anweb], first_year, last_year)
     return VersionedTable(spark, f"{output}/rebuilt_code_list").commit(run, write)

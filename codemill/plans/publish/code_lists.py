@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codemill.functions.dates import real_date
 from codemill.functions.stamps import edit_stamps
-from codemill.operators.joins import all_present
 from codemill.operators.reshape import convert_columns, greatest_row, stack_labelled
 from codemill.operators.upsert import describe_changes, refuse_conflicts, repeated_keys
 from codemill.plans import defaults
 from codemill.plans.publish.list_source import (
     CODE_LIST_RULE,
+    HAS_FULL_KEY,
+    LIST_DATES,
     LIST_KEY,
     PRECEDENCE,
     effective_entries,
@@ -26,8 +27,6 @@ from codemill.sinks.merging import CHANGE_LOG, write_merged
 from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable
 from codemill.sources.tables import ONLINE_CODE_LIST, RAW_ANWEB_CODES, WAREHOUSE_CODE_LIST
 
-LIST_DATES = ("hcpcs_group_begin_dt", "hcpcs_group_end_dt", "added_to_file_date")
-
 
 def merge_code_lists(
     spark: SparkSession,
@@ -85,7 +84,7 @@ def publish_code_lists(
 def log_list_changes(code_list: DataFrame, source: DataFrame) -> DataFrame:
     """What the merge does for each full key of the source: 'insert', 'update', or only 'restamp' a list row."""
     shown = {"hcpcs_group": "group", "hcpcs_group_end_dt": "end_dt"}
-    return describe_changes(code_list, source.where(all_present(LIST_KEY)), CODE_LIST_RULE, shown, "restamp")
+    return describe_changes(code_list, source.where(HAS_FULL_KEY), CODE_LIST_RULE, shown, "restamp")
 
 
 def typed_winners(raw_anweb: DataFrame, as_of: date, user: str | None) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codemill.functions.stamps import in_effective_year
-from codemill.operators.joins import all_present, lookup, not_matching
+from codemill.operators.joins import lookup, not_matching
 from codemill.operators.reshape import stack_labelled
 from codemill.plans import defaults
-from codemill.plans.publish.list_source import LIST_KEY, LIST_VALUES, effective_entries
+from codemill.plans.publish.list_source import HAS_FULL_KEY, LIST_KEY, LIST_VALUES, effective_entries
 from codemill.sources.tables import ONLINE_CODE_LIST, RAW_ANWEB_CODES, WAREHOUSE_CODE_LIST, YEAR_STAMP
 
 
@@ -37,7 +37,7 @@ def find_stale_rows(code_list: DataFrame, raw_anweb: DataFrame, as_of: date) ->
     stale = not_matching(code_list, effective_entries(raw_anweb, as_of), LIST_KEY)
     codes = raw_anweb.groupBy("hcpcs_code").agg(F.count_if(in_effective_year(YEAR_STAMP, as_of)).alias("current_rows"))
     reason = f"""CASE
-        WHEN NOT ({all_present(LIST_KEY)}) THEN 'null_key'
+        WHEN NOT ({HAS_FULL_KEY}) THEN 'null_key'
         WHEN current_rows > 0 THEN 'superseded'
         WHEN current_rows = 0 THEN 'withdrawn'
         ELSE 'unknown_code'

@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codemill.functions.codes import group_flag
-from codemill.functions.dates import is_year, real_date
+from codemill.functions.dates import is_year, pair_order, real_date, year_number
 from codemill.operators.joins import lookup
 from codemill.operators.ranking import SortKey, rank_by_steps, total_before
 from codemill.operators.reshape import count_copies
+from codemill.session import checkpoint
 from codemill.sources.tables import RAW_ANWEB_CODES, YEAR_STAMP
 
 # Both compare as text, so a missing effective date, null or 'nan--', comes before all real ones.
 NEWEST_FIRST = (SortKey(YEAR_STAMP, descending=True), SortKey("act_eff_dt", descending=True))
 
-# More than the days from the year 1 to the year 9999, so that a year and a day fit into one number.
-_DAYS_PER_YEAR_STEP = 4_000_000
-
 
 def distinct_revisions(raw_anweb: DataFrame) -> DataFrame:
     """The distinct published fields of the rows with a well-formed year."""
@@ -46,7 +44,8 @@ def rerank_descriptions(raw_anweb: DataFrame) -> DataFrame:
     Both ranks follow the same order, so one window over each code's years and dates gives the two.
     """
     step = ["hcpcs_code", *(key.column for key in NEWEST_FIRST)]
-    descriptions = count_copies(distinct_revisions(raw_anweb).select(*step, "hcpcs_description"), "revisions")
+    described = distinct_revisions(raw_anweb).select(*step, "hcpcs_description")
+    descriptions = checkpoint(count_copies(described, "revisions"))
     steps = descriptions.groupBy(*step).agg(F.sum("revisions").alias("revisions"), F.count("*").alias("descriptions"))
     ranks = steps.select(
         *step,
@@ -61,8 +60,8 @@ def keep_latest_revisions(raw_anweb: DataFrame) -> DataFrame:
 
     The newest moment is found from three columns; the other 44 are read only to be filtered by it.
     """
-    moment = F.col(YEAR_STAMP).try_cast("bigint") * _DAYS_PER_YEAR_STEP + F.unix_date(real_date("act_eff_dt"))
-    dated = raw_anweb.where(is_year(YEAR_STAMP)).withColumn("moment", moment)
+    year, day = year_number(YEAR_STAMP), F.unix_date(real_date("act_eff_dt"))
+    dated = raw_anweb.where(year.isNotNull() & day.isNotNull()).withColumn("moment", pair_order(year, day))
     newest = dated.groupBy("hcpcs_code").agg(F.max("moment").alias("moment"))
     return lookup(dated, newest, ["hcpcs_code", "moment"], "inner").drop("moment").distinct()
 

@@ -1,11 +1,11 @@
 """Which drops came, and when."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codemill.functions.drops import drop_month, drop_year_and_month
 from codemill.functions.stamps import ROLLOVER_MONTH
-from codemill.operators.reshape import stack, stack_labelled
+from codemill.operators.reshape import stack_labelled
 from codemill.operators.sheets import read_quarterly
 from codemill.sources.tables import ANWEB_SHEET_ROWS, ASC_SHEET_ROWS
 
@@ -18,28 +18,28 @@ def build_drop_calendar(anweb_rows: DataFrame, asc_rows: DataFrame) -> DataFrame
         .agg(F.min("received_at").cast("date").alias("arrival"))
         .withColumn("month", F.make_date(*drop_year_and_month(drop_month()), F.lit(1)))
     )
-    drops = workbooks.groupBy("feed", "month").agg(
-        F.count("*").alias("workbook_count"),
-        F.expr("count_if(arrival > last_day(month)) AS late_count"),
-        F.min("arrival").alias("first_arrival"),
-        F.max("arrival").alias("last_arrival"),
-    )
-    expected = (
-        drops.groupBy("feed")
-        .agg(F.expr("sequence(min(month), max(month), INTERVAL 1 MONTH) AS months"))
-        .select("feed", F.explode("months").alias("month"))
-        .where("feed = 'asc' OR month = trunc(month, 'quarter')")
+    arrivals = F.struct(
+        F.count("*").alias("workbooks"),
+        F.expr("count_if(arrival > last_day(month))").alias("late"),
+        F.min("arrival").alias("first"),
+        F.max("arrival").alias("last"),
     )
+    following = F.lead("month").over(Window.partitionBy("feed").orderBy("month"))
+    drops = workbooks.groupBy("feed", "month").agg(arrivals.alias("arrivals")).withColumn("following", following)
+    # Each drop also yields the months without one that lie between it and the next.
+    months = "explode(sequence(month, coalesce(add_months(following, -1), month), INTERVAL 1 MONTH)) AS due"
     return (
-        stack([drops, expected])
-        .groupBy("feed", F.col("month").cast("string").substr(1, len("YYYY-MM")).alias("drop_month"))
-        .agg(
-            F.expr("sum(coalesce(workbook_count, 0)) AS workbook_count"),
-            F.expr("sum(coalesce(late_count, 0)) AS late_count"),
-            F.min("first_arrival").alias("first_arrival"),
-            F.max("last_arrival").alias("last_arrival"),
+        drops.selectExpr("*", months)
+        .selectExpr("feed", "due", "IF(due = month, arrivals, NULL) AS arrivals")
+        .where("arrivals IS NOT NULL OR feed = 'asc' OR due = trunc(due, 'quarter')")
+        .selectExpr(
+            "feed",
+            "left(string(due), 7) AS drop_month",
+            "coalesce(arrivals.workbooks, 0) AS workbook_count",
+            "coalesce(arrivals.late, 0) AS late_count",
+            "arrivals.first AS first_arrival",
+            "arrivals.last AS last_arrival",
         )
-        .where("drop_month IS NOT NULL")
     )
 
 

@@ -56,7 +56,8 @@ def estimate_lifetimes(raw_anweb: DataFrame) -> DataFrame:
         F.count("*").alias("lifetime_count"),
         F.percentile_approx(F.datediff("ended", "added"), list(QUANTILES.values())).alias("days"),
     )
-    return classes.select("betos", "lifetime_count", *(F.get("days", i).alias(name) for i, name in enumerate(QUANTILES)))
+    quantiles = (F.get("days", place).alias(name) for place, name in enumerate(QUANTILES))
+    return classes.select("betos", "lifetime_count", *quantiles)
 
 
 def estimate_frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codemill.functions.codes import MISSING_TEXT
@@ -10,9 +10,10 @@ from codemill.functions.dates import MISSING_DATE_TEXT, date_cell_text, real_dat
 from codemill.functions.text import matches
 from codemill.operators.periods import beside_previous, calendar_of
 from codemill.operators.ranking import SortKey, number_rows
-from codemill.operators.reshape import count_copies, count_values, stack
+from codemill.operators.reshape import count_values, stack
 from codemill.operators.sheets import count_positions, drop_blank_rows, read_quarterly
 from codemill.plans.raw_views import with_load_year
+from codemill.session import checkpoint
 from codemill.sources.tables import ANWEB_SHEET_ROWS, RAW_ANWEB_CODES
 
 CODED_COLUMNS = ("price1", "mult_pi", "cov", "asc_grp", "betos", "tos1", "action_cd")
@@ -40,37 +41,36 @@ def rank_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per text column, its nulls and placeholders and what the other values look like."""
+    """Per text column, its nulls and placeholders and what the other values look like.
+
+    Most cells are null. They are not grouped, but found as what the values leave of the row count.
+    """
     every_column = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
-    counts = stack([count_values(rows, rows.columns), every_column]).fillna(0, "row_count")
+    counts = stack([count_values(rows, rows.columns).where("value IS NOT NULL"), every_column])
     placeholder = F.col("value").isin(*PLACEHOLDERS)
     value = F.when(~placeholder, F.col("value"))
 
-    def rows_where(condition, name):
-        return F.sum(F.when(condition, F.col("row_count")).otherwise(0)).alias(name)
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
 
     return counts.groupBy("column_name").agg(
-        rows_where(F.isnull("value"), "null_count"),
-        rows_where(placeholder, "placeholder_count"),
+        (rows.count() - rows_where(F.isnotnull("value"))).alias("null_count"),
+        rows_where(placeholder).alias("placeholder_count"),
         F.count(value).alias("distinct_count"),
         F.min(F.length(value)).alias("min_length"),
         F.max(F.length(value)).alias("max_length"),
-        rows_where(matches("value", "[0-9]+"), "digit_count"),
-        rows_where(real_date("value").isNotNull(), "date_count"),
+        rows_where(matches("value", "[0-9]+")).alias("digit_count"),
+        rows_where(F.isnotnull(real_date("value"))).alias("date_count"),
     )
 
 
 def measure_drift(raw_anweb: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column and load year, the total variation distance of its values from those of the year before."""
-    rows = with_load_year(raw_anweb, *columns)
-    one_per_year = count_copies(rows.select("load_year"), "year_rows")
-    shares = (
-        count_values(rows, columns, by=["load_year"])
-        .join(F.broadcast(one_per_year), "load_year")
-        .withColumn("share", F.expr("row_count / year_rows"))
-    )
+    counts = checkpoint(count_values(with_load_year(raw_anweb, *columns), columns, by=["load_year"]))
+    one_per_year = counts.groupBy("load_year").agg((F.sum("row_count") / len(columns)).alias("year_rows"))
+    shares = counts.join(F.broadcast(one_per_year), "load_year").withColumn("share", F.expr("row_count / year_rows"))
     return (
-        beside_previous(shares, calendar_of(one_per_year, "load_year"), ["column_name", "value"], "load_year", "share")
+        beside_previous(shares, calendar_of(counts, "load_year"), ["column_name", "value"], "load_year", "share")
         .groupBy("column_name", "load_year", F.col("previous_period").alias("previous_year"))
         .agg(
             F.expr("sum(abs(coalesce(new, 0) - coalesce(old, 0))) / 2 AS distance"),

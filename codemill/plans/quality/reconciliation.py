@@ -12,8 +12,8 @@ from codemill.sources.tables import RAW_ANWEB_CODES, RAW_ASC_CODES
 
 def find_unmatched_codes(raw_asc: DataFrame, raw_anweb: DataFrame) -> DataFrame:
     """The addenda codes that the quarterly table lacks, and whether repairing the code finds it there."""
-    unmatched = not_matching(count_copies(raw_asc.select("hcpcs_code").dropna(), "row_count"), raw_anweb, ["hcpcs_code"])
-    repaired = unmatched.withColumn("repaired_code", repair_code("hcpcs_code"))
+    codes = count_copies(raw_asc.select("hcpcs_code").dropna(), "row_count")
+    repaired = not_matching(codes, raw_anweb, ["hcpcs_code"]).withColumn("repaired_code", repair_code("hcpcs_code"))
     known = raw_anweb.selectExpr("hcpcs_code AS repaired_code")
     return mark_matching(repaired, known, ["repaired_code"], "recovered").select(
         "hcpcs_code", "repaired_code", "recovered", "row_count"

@@ -20,7 +20,6 @@ from codemill.operators.sheets import (
     by_layout,
     coded_drop_rows,
     count_positions,
-    find_headers,
     landed_once,
     quarterly_fields,
     read_addenda,
@@ -30,6 +29,12 @@ from codemill.operators.sheets import (
 from codemill.sources.tables import ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, SHEET_CAPS
 
 
+def find_headers(rows: DataFrame, sheet_key: Sequence[str], *measures: Column) -> DataFrame:
+    """Per sheet, the header's ``expected_row`` and its ``found_row``: that one, or else the first labelled row."""
+    found = f"coalesce(min(IF({IS_HEADER}, row_no, NULL)), min(IF(labelled, row_no, NULL))) AS found_row"
+    return rows.groupBy(*sheet_key).agg(F.expr("min(header_row) AS expected_row"), F.expr(found), *measures)
+
+
 def check_headers(anweb_rows: DataFrame, asc_rows: DataFrame) -> DataFrame:
     """Per sheet that a feed reads, where its header is and whether that is 'ok'."""
     dates_labelled = F.array(*DATE_LABELS) == F.lit(list(DATE_LABELS.values()))
@@ -159,4 +164,5 @@ def date_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the feeds discard as missing, which shows for instance where a true zero or the text 'NA' is lost."""
-    return count_missing_tokens(*(table.load(spark, data_dir) for table in (ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, SHEET_CAPS)))
+    inputs = (table.load(spark, data_dir) for table in (ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, SHEET_CAPS))
+    return count_missing_tokens(*inputs)

@@ -62,13 +62,24 @@ class Run:
         return cls(writer, hashlib.sha256(repr((states, settings)).encode()).hexdigest())
 
 
+@dataclass(frozen=True)
+class FileLayout:
+    """How rows are stored: in a folder per value of the ``partition_by`` columns, each file in ``sort_by`` order."""
+
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    format: str = "parquet"
+
+
+PARQUET, CSV_FILES = FileLayout(), FileLayout(format="csv")
+
+
 @dataclass(frozen=True)
 class Part:
     """Where a part's rows lie: in ``folders`` under the location, and in ``adopted`` files elsewhere."""
 
     schema: dict
-    format: str = "parquet"
-    partition_by: list[str] = field(default_factory=list)
+    layout: FileLayout = PARQUET
     folders: list[str] = field(default_factory=list)
     adopted: list[str] = field(default_factory=list)
 
@@ -83,6 +94,12 @@ class Version:
     settings: dict[str, int] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> "Version":
+        stored = json.loads(text)
+        parts = {name: Part(layout=FileLayout(**part.pop("layout")), **part) for name, part in stored["parts"].items()}
+        return cls(**{**stored, "parts": parts})
+
 
 class VersionedTable:
     """A location with numbered versions. Version 0 is the state before the first commit."""
@@ -91,6 +108,7 @@ class VersionedTable:
         self.spark = spark
         self._root = StoragePath(spark, location)
         self._initial = Version(parts=initial or {})
+        self._known: dict[int, Version] = {}
         self.location = str(self._root)
 
     def version_numbers(self) -> list[int]:
@@ -104,8 +122,9 @@ class VersionedTable:
             number = max(numbers, default=0) if number is None else number
             if number not in numbers:
                 return self._initial
-        stored = json.loads(self._version_file(number).read_text())
-        return Version(**{**stored, "parts": {name: Part(**part) for name, part in stored["parts"].items()}})
+        if number not in self._known:
+            self._known[number] = Version.from_json(self._version_file(number).read_text())
+        return self._known[number]
 
     def signature(self) -> tuple:
         """A value that changes when the content does, also where the location holds plain files."""
@@ -126,7 +145,7 @@ class VersionedTable:
     def scan(self, name: str, part: Part) -> DataFrame:
         """The rows in the part's folders, read with its recorded schema."""
         schema = StructType.fromJson(part.schema)
-        reader = self.spark.read.format(part.format).options(**FORMAT_OPTIONS[part.format]).schema(schema)
+        reader = self.spark.read.format(part.layout.format).options(**FORMAT_OPTIONS[part.layout.format]).schema(schema)
         pieces = [reader.load(part.adopted)] if part.adopted or not part.folders else []
         if part.folders:
             base = f"{self.location}/{name}"
@@ -160,6 +179,7 @@ class VersionedTable:
             self._version_file(version.number).publish_text(json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"Version {version.number} of {self.location} exists already") from error
+        self._known[version.number] = version
         log.info("Committed version %d of %s %s", version.number, self.location, version.counts or "")
 
     def _version_file(self, number: int) -> StoragePath:
@@ -182,9 +202,9 @@ class Draft:
             part = replace(part, folders=[folder for folder in part.folders if _partition(folder) in partitions])
         return self._table.scan(name, part)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet") -> None:
+    def replace(self, name: str, rows: DataFrame, layout: FileLayout = PARQUET) -> None:
         """Let the part consist of these rows."""
-        self.parts[name] = self._write(name, rows, partition_by, format)
+        self.parts[name] = self._write(name, rows, layout)
 
     def remove(self, name: str) -> None:
         """Leave the part out of this version. Earlier versions keep it."""
@@ -194,9 +214,9 @@ class Draft:
         """Replace several parts side by side."""
         run_together(self._table.spark, *(partial(self.replace, name, rows) for name, rows in parts.items()))
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, layout: FileLayout = PARQUET) -> DataFrame:
         """Add rows to the part without rewriting it, and return them as stored."""
-        added = self._write(name, rows, partition_by)
+        added = self._write(name, rows, layout)
         earlier = self.parts.get(name, replace(added, folders=[]))
         self.parts[name] = replace(earlier, folders=earlier.folders + added.folders)
         return self._table.scan(name, added)
@@ -207,23 +227,25 @@ class Draft:
             earlier = self.parts[name]
             kept = [folder for folder in earlier.folders if _partition(folder) not in partitions]
             self.parts[name] = replace(earlier, folders=kept)
-        self.append(name, rows, [partition_by])
+        self.append(name, rows, FileLayout([partition_by]))
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], format: str = "parquet") -> Part:
+    def _write(self, name: str, rows: DataFrame, layout: FileLayout) -> Part:
         base, folders = f"{self._table.location}/{name}", [f"write={uuid.uuid4()}"]
-        if partition_by:
+        if layout.partition_by:
             # Few files per partition, while a large partition is still split among tasks.
-            rows = rows.hint("rebalance", *map(F.col, partition_by))
-        writer = rows.write.format(format).options(**FORMAT_OPTIONS[format]).partitionBy(*partition_by)
-        writer.save(f"{base}/{folders[0]}")
-        for column in partition_by:
+            rows = rows.hint("rebalance", *map(F.col, layout.partition_by))
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*layout.partition_by, *map(F.expr, layout.sort_by))
+        writer = rows.write.format(layout.format).options(**FORMAT_OPTIONS[layout.format])
+        writer.partitionBy(*layout.partition_by).save(f"{base}/{folders[0]}")
+        for column in layout.partition_by:
             folders = [
                 f"{folder}/{child}"
                 for folder in folders
                 for child in StoragePath(self._table.spark, f"{base}/{folder}").names()
                 if child.startswith(f"{column}=")
             ]
-        return Part(rows.schema.toNullable().jsonValue(), format, list(partition_by), folders)
+        return Part(rows.schema.toNullable().jsonValue(), layout, folders)
 
 
 def _partition(folder: str) -> str:

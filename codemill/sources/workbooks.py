@@ -21,6 +21,9 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 OUTCOME_COLUMNS = ("path", "received_at", "size_bytes", "sheet_count", "row_count", "reason")
 
+# With this many input files per core, the scan spreads the work evenly by itself.
+_FILES_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class DecodedWorkbooks:
@@ -70,12 +73,13 @@ def unreadable_files(outcomes: DataFrame) -> DataFrame:
 
 
 def _records(files: DataFrame, with_rows: bool) -> DataFrame:
-    """Decoding costs far more than moving the compressed bytes, so the files are first dealt out evenly."""
+    """Decoding costs far more than reading, so workbooks that come in too few input files are dealt out first."""
     files = files.select(*WORKBOOK_FILES.columns)
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.isStreaming or len(files.inputFiles()) < _FILES_PER_CORE * cores:
+        files = files.repartition(cores, "path")
     decode = partial(xlsx.decode_files, with_rows=with_rows)
-    return files.repartition(tasks, "path").mapInArrow(decode, from_arrow_schema(xlsx.RECORD, True))
+    return files.mapInArrow(decode, from_arrow_schema(xlsx.RECORD, prefer_timestamp_ntz=True))
 
 
 def _release_path(location: str) -> Column:

@@ -32,6 +32,7 @@ RECORD = pa.schema(
     ]
 )
 
+_CHUNK_BYTES = 65_536
 _LAST_COLUMN = 16_383
 _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
@@ -69,7 +70,7 @@ def _decode(content: bytes, file: dict) -> tuple[int, list[pa.RecordBatch]]:
     parts = _relations(archive, workbook)
     shared = [
         _text(item) for kind, target in parts.values() if kind == "sharedStrings"
-        for item in _elements(archive, target, "si")
+        for item in _children(archive, target, "{*}sst")
     ]
     tabs = ElementTree.fromstring(archive.read(workbook)).find("{*}sheets")
     if tabs is None:
@@ -91,24 +92,28 @@ def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]
             posixpath.basename(relation.attrib["Type"]),
             posixpath.normpath(posixpath.join("/", folder, relation.attrib["Target"])).lstrip("/"),
         )
-        for relation in _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship")
+        for relation in _children(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "{*}Relationships")
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of that name, emptying each once it has been used."""
-    ending = "}" + name
+def _children(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of the element at the path ``parent``, holding no more than a chunk's worth of them."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with archive.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if element.tag.endswith(ending):
-                yield element
-                element.clear()
+        while chunk := xml.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for element in document.findall(parent):
+                yield from element[:-1]
+                del element[:-1]
+    parser.close()
+    yield from document.findall(f"{parent}/*")
 
 
 def _sheet_rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, list[str | None]]]:
     """The non-empty rows. A row or cell without an address follows the one before it."""
     row_no, columns = -1, {}
-    for row in _elements(archive, part, "row"):
+    for row in _children(archive, part, "*/{*}sheetData"):
         row_no = int(row.get("r", row_no + 2)) - 1
         namespace = row.tag.removesuffix("row")
         column, values = -1, {}
@@ -135,6 +140,8 @@ def _cell_value(cell: ElementTree.Element, namespace: str, shared: list[str]) ->
 
 def _text(item: ElementTree.Element) -> str:
     """A string with its formatted pieces joined and its phonetic hints left out."""
-    pieces = (piece for child in item if not child.tag.endswith("}rPh") for piece in child.iter())
-    text = "".join(piece.text or "" for piece in pieces if piece.tag.endswith("}t"))
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+    namespace = item.tag[: item.tag.find("}") + 1]
+    text = item.findtext(namespace + "t", "")
+    for piece in item.findall(namespace + "r"):
+        text += piece.findtext(namespace + "t", "")
+    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text

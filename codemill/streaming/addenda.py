@@ -40,8 +40,8 @@ def follow_asc_feed(
         headers, rows = draft.read(HEADERS), batch.where("row_no > header_row").drop("labelled")
         if WAITING in draft.parts:
             rows = stack([rows, draft.read(WAITING)])
-        sheets = with_row_caps(headers.where("labelled"), SHEET_CAPS.read(spark, caps))
-        codes = build_asc_codes(lookup(rows, sheets, SHEET, "inner").where(WITHIN_CAP))
+        headed = lookup(rows, headers.where("labelled"), SHEET, "inner")
+        codes = build_asc_codes(with_row_caps(headed, SHEET_CAPS.read(spark, caps)).where(WITHIN_CAP))
         run_together(
             spark,
             lambda: append_unseen(draft, ROWS, with_load_month(codes), "load_month"),

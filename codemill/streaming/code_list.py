@@ -3,12 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from codemill.operators.joins import all_present
 from codemill.plans import defaults
 from codemill.plans.publish.backfill import NULL_KEYS
-from codemill.plans.publish.list_source import CODE_LIST_RULE, LIST_KEY, winning_entries
+from codemill.plans.publish.list_source import CODE_LIST_RULE, HAS_FULL_KEY, winning_entries
 from codemill.session import run_together, scratch_folder
 from codemill.sinks.merging import BUCKET, BUCKETS, append_unseen, upsert_buckets
 from codemill.sinks.versioned import Draft, VersionedTable
@@ -31,13 +29,12 @@ def follow_code_list(
     The stream's state is the winning revision of each key, so one that is older but comes later changes
     nothing. Entries with a null in the key could never be updated again, and go to the part ``null_keys``.
     """
-    keyed = F.expr(all_present(LIST_KEY))
 
     def write(draft: Draft, winners: DataFrame) -> None:
         run_together(
             spark,
-            lambda: upsert_buckets(draft, winners.where(keyed), CODE_LIST_RULE, buckets),
-            lambda: append_unseen(draft, NULL_KEYS, winners.where(~keyed)),
+            lambda: upsert_buckets(draft, winners.where(HAS_FULL_KEY), CODE_LIST_RULE, buckets),
+            lambda: append_unseen(draft, NULL_KEYS, winners.where(f"NOT ({HAS_FULL_KEY})")),
         )
 
     winners = winning_entries(RAW_ANWEB_CODES.stream(spark, raw_anweb, pace.files_per_batch), as_of, user)

@@ -22,15 +22,17 @@ def consolidate(spark: SparkSession, table: str, part: str = ROWS) -> VersionedT
     stored = VersionedTable(spark, table)
 
     def write(draft: Draft) -> None:
-        partition_by = draft.parts[part].partition_by
-        rows = draft.read(part)
-        draft.replace(part, rows if partition_by else rows.hint("rebalance"), partition_by, draft.parts[part].format)
+        rows, layout = draft.read(part), draft.parts[part].layout
+        draft.replace(part, rows if layout.partition_by else rows.hint("rebalance"), layout)
 
     return stored.commit(Run("consolidation", str(stored.version().number)), write)
 
 
 def list_unused_folders(spark: SparkSession, table: str, keep_versions: int = 2) -> list[str]:
-    """The folders that a table's last versions do not use. They can be deleted while no job writes to it."""
+    """List the folders that a table's last versions do not use. Nothing is deleted.
+
+    They can go while no job writes to the table, unless another table was started from one of them.
+    """
     stored = VersionedTable(spark, table)
     versions = [stored.version(number) for number in stored.version_numbers()[-keep_versions:]]
     used = {
@@ -40,5 +42,5 @@ def list_unused_folders(spark: SparkSession, table: str, keep_versions: int = 2)
         for folder in part.folders
     }
     root = StoragePath(spark, table)
-    written = (f"{name}/{child}" for name in root.names() for child in (root / name).names() if child.startswith("write="))
-    return [f"{root}/{folder}" for folder in written if folder not in used]
+    present = (f"{name}/{child}" for name in root.names() for child in (root / name).names())
+    return [f"{root}/{folder}" for folder in present if "/write=" in folder and folder not in used]

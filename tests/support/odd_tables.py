@@ -33,8 +33,12 @@ ODD_DATE_CELLS = [
 ]
 DAYS = [date(2017, 12, 31), date(2018, 1, 1), date(2018, 7, 1), date(2019, 3, 4), date(2019, 10, 15), date(2020, 2, 29)]
 ODD_DAYS = [None, None, date(1, 1, 2), date(1582, 10, 10), date(9999, 12, 31)]
-ARRIVALS = [datetime(2020, 4, 30, 23, 59), datetime(2020, 3, 8, 2, 30), datetime(2020, 12, 31, 23), datetime(2021, 1, 1)]
-FOLDERS = ["data/2020/01", "data/2020/04", "data/2020/04", "data/2020/05", "data/2021/01", "data/2020/13", "x/data/2020/04"]
+ARRIVALS = [
+    datetime(2020, 4, 30, 23, 59), datetime(2020, 3, 8, 2, 30), datetime(2020, 12, 31, 23), datetime(2021, 1, 1),
+]
+FOLDERS = [
+    "data/2020/01", "data/2020/04", "data/2020/04", "data/2020/05", "data/2021/01", "data/2020/13", "x/data/2020/04",
+]
 TOKENS = [None, "", "NA", "N/A", "0", "0.0", "00", "1", "A", " ", "null", "#N/A", " NA"]
 
 
@@ -75,10 +79,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
 
 
 def _any_row(dice: _Dice, table: Table) -> dict:
-    return {
-        column.name: dice.pick(DAYS, ODD_DAYS, 0.1) if column.dataType.typeName() == "date" else dice.pick([None], TOKENS)
-        for column in table.schema
-    }
+    pools = {"date": (DAYS, ODD_DAYS, 0.1), "string": ([None], TOKENS)}
+    return {column.name: dice.pick(*pools[column.dataType.typeName()]) for column in table.schema}
 
 
 def _raw_anweb_row(dice: _Dice) -> dict:
@@ -160,10 +162,8 @@ def _monthly_workbook(dice: _Dice, number: int) -> list[dict]:
     tabs = {"CY 2020 ASC AA": 3, "ASC BB": 2, "CY 2020 ASC EE": 3, "ASC DD1": 3, "Late ASC AA": 3, "asc aa": 3}
     workbook = []
     for sheet_no, (sheet, header_row) in enumerate(dice.sample(sorted(tabs.items()), 4)):
-        rows = {
-            row_no: [dice.pick(CODES, [*ODD_CODES, "0", "Note"], 0.4), *(dice.pick(TEXTS, ODD_TEXTS, 0.4) for _ in "BC")]
-            for row_no in range(18)
-        }
+        pools = [(CODES, [*ODD_CODES, "0", "Note"]), (TEXTS, ODD_TEXTS), (TEXTS, ODD_TEXTS)]
+        rows = {row_no: [dice.pick(*pool, 0.4) for pool in pools] for row_no in range(18)}
         rows |= {dice.randrange(18): cells for cells in ([], ["NA", None, "N/A"], ["* See the legend"])}
         rows[dice.pick([header_row], [header_row + 1], 0.1)] = [dice.pick(["HCPCS Code"], ["Code", None], 0.1)]
         workbook += landed(path, sheet, rows, sheet_no, arrival)

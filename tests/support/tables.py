@@ -72,7 +72,8 @@ def local_path(location: str) -> Path:
 
 def fingerprints(folder: str) -> dict[Path, bytes]:
     """A digest of every file under the folder."""
-    return {path: hashlib.sha256(path.read_bytes()).digest() for path in local_path(folder).rglob("*") if path.is_file()}
+    files = (path for path in local_path(folder).rglob("*") if path.is_file())
+    return {path: hashlib.sha256(path.read_bytes()).digest() for path in files}
 
 
 def _comparable(value: object) -> object:

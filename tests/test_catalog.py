@@ -77,7 +77,9 @@ def test_descriptor_mismatches_count_code_points(request, spark, tables):
 
     data_dir = request.getfixturevalue(tables)
     pairs = r"""
-        SELECT hcpc, descriptor, last(short_description ORDER BY clndr_hcpcs_yr_num, act_eff_dt, short_description) AS newest
+        SELECT
+            hcpc, descriptor,
+            last(short_description ORDER BY clndr_hcpcs_yr_num, act_eff_dt, short_description) AS newest
         FROM raw_descriptors JOIN raw_anweb_codes ON hcpc = hcpcs_code
         WHERE descriptor || short_description IS NOT NULL AND clndr_hcpcs_yr_num SIMILAR TO '\d{4}'
             AND act_eff_dt SIMILAR TO '\d{4}-\d\d-\d\d' AND try_cast(act_eff_dt AS DATE) >= '0001-01-01'

@@ -48,7 +48,9 @@ def sheet(path: str, name: str, first_row: int, lines: list) -> list[dict]:
 def usual_dir(tmp_path_factory):
     header = ["HCPCS Code", None, "Description", "Rate"]
     tables = {
-        "anweb_sheet_rows": [row for n in (1, 2) for row in sheet(f"q{n}", "Codes", 10, [QUARTERLY_HEADER, *quarterly_lines(n)])],
+        "anweb_sheet_rows": [
+            row for n in (1, 2) for row in sheet(f"q{n}", "Codes", 10, [QUARTERLY_HEADER, *quarterly_lines(n)])
+        ],
         "asc_sheet_rows": [row for n in (1, 2) for row in sheet(f"m{n}", "ASC AA", 3, [header, *addendum_lines(n)])],
         "sheet_caps": [{"path": "m2", "sheet": "ASC AA", "row_cap": 15}],
     }

@@ -19,7 +19,8 @@ from tests.support.tables import run_sql, write_tables
 DISTINCT = """
     SELECT
         clndr_hcpcs_yr_num::INTEGER AS load_year, count(*) AS row_count, count(DISTINCT hcpcs_code) AS codes,
-        count(DISTINCT (hcpcs_code, short_description)) FILTER (hcpcs_code || short_description IS NOT NULL) AS descriptions
+        count(DISTINCT (hcpcs_code, short_description))
+            FILTER (hcpcs_code || short_description IS NOT NULL) AS descriptions
     FROM raw_anweb_codes
     WHERE clndr_hcpcs_yr_num SIMILAR TO '{years}'
     GROUP BY ROLLUP (load_year)"""
@@ -83,8 +84,9 @@ def test_lifetime_quantiles_stand_near_their_positions(spark, data_dir):
     assert {row.betos: row.lifetime_count for row in estimates} == {betos: len(days) for betos, days in exact.items()}
     for estimate in estimates:
         days = exact[estimate.betos]
+        leeway = len(days) / 100 + 1
         for name, quantile in QUANTILES.items():
-            near = [day for place, day in enumerate(days, 1) if abs(place - quantile * len(days)) <= len(days) / 100 + 1]
+            near = [day for place, day in enumerate(days, 1) if abs(place - quantile * len(days)) <= leeway]
             assert estimate[name] in near
 
 

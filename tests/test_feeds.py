@@ -22,7 +22,8 @@ from tests.support.workbooks import QUARTERLY_HEADER, landed, quarterly_cells
 
 def test_monthly_feed_on_one_workbook(spark, tmp_path, output):
     rows = [
-        *landed("a", "ASC AA", {3: ["HCPCS Code"], 4: ["123", "*", "Brace"], 5: [], 6: [None, None, "Cast"], 7: ["Note"]}),
+        *landed("a", "ASC AA", {3: ["HCPCS Code"], 4: ["123", "*", "Brace"], 5: []}),
+        *landed("a", "ASC AA", {6: [None, None, "Cast"], 7: ["Note"]}),
         *landed("a", "ASC BB", {2: ["HCPCS Code"], 3: ["00123", None, "Brace"]}, 1),
         *landed("a", "ASC EE", {3: ["HCPCS Code"], 4: ["123", "Brace"]}, 2),
         *landed("b", "ASC EE", {4: ["HCPCS Code"], 5: ["99999", "Lost"]}),
@@ -40,7 +41,7 @@ def test_monthly_feed_on_one_workbook(spark, tmp_path, output):
             ("00123", "Brace", "Y", day, *stamps, "Raw asc data excluded for 2020 payment from CMS"),
         ]
     )
-    assert bag(table.read(SKIPPED)) == bag([("b", 0, "ASC EE", 3, 4)])
+    assert bag(table.read(SKIPPED)) == bag([("b", 0, "ASC EE", 3)])
 
 
 def test_a_restarted_feed_leaves_one_complete_output(spark, odd_dir, output):

@@ -57,15 +57,21 @@ def test_repeated_source_keys_are_refused_unless_null(spark):
 def test_lookup_splits_a_hot_key_also_when_the_facts_were_just_grouped_by_it(spark):
     rows = spark.range(0, 60_000, 1, 12).selectExpr("IF(id % 2 = 0, 0, id % 500) AS key", "xxhash64(id) AS payload")
     joined = lookup(rows, rows.groupBy("key").count(), ["key"])
-    small = {f"spark.sql.adaptive.{name}InBytes": "20k" for name in ("skewJoin.skewedPartitionThreshold", "advisoryPartitionSize")}
-    with settings(spark, {**small, "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, small_partitions):
         assert len(joined.collect()) == 60_000
     assert "skew=true" in explained(joined)
 
 
 def test_fan_out_is_a_left_join_that_spreads_a_hot_key(spark):
     rows = spark.range(300).selectExpr("CASE WHEN id < 280 THEN 0 WHEN id < 295 THEN id END AS key", "id AS own")
-    partners = spark.range(40).selectExpr("CASE WHEN id < 30 THEN 0 WHEN id < 38 THEN 250 + id END AS key", "id AS other")
+    partners = spark.range(40).selectExpr(
+        "CASE WHEN id < 30 THEN 0 WHEN id < 38 THEN 250 + id END AS key", "id AS other"
+    )
     joined = fan_out(rows, partners, "key")
     assert bag(joined) == bag(rows.join(partners, "key", "left"))
     assert largest_share_of_a_task(joined) < 0.25
@@ -76,7 +82,10 @@ def test_fan_out_is_a_left_join_that_spreads_a_hot_key(spark):
 )
 def test_ranks_equal_those_of_a_window(spark, rank, group):
     rows = spark.range(2000).selectExpr(
-        "id", "IF(id % 2 = 0, 0, nullif(id % 7, 1)) AS code", "nullif(id % 13, 2) AS a", "nullif(string(id % 11), '3') AS b"
+        "id",
+        "IF(id % 2 = 0, 0, nullif(id % 7, 1)) AS code",
+        "nullif(id % 13, 2) AS a",
+        "nullif(string(id % 11), '3') AS b",
     )
     window = Window.partitionBy(*group).orderBy(F.desc_nulls_first("a"), F.asc_nulls_last("b"))
     ranked = rank(rows, group, [SortKey("a", descending=True), SortKey("b")], "rank")
@@ -128,7 +137,8 @@ def test_best_matches_equal_a_comparison_of_all_pairs(spark, threshold):
 def test_predictions_equal_those_of_a_dense_naive_bayes(spark):
     chance, labels = random.Random(3), "aabbbcde"
     examples = [
-        (label, list({f"w{ord(label) * 3 + chance.randrange(5)}" for _ in range(3)})) for label in chance.choices(labels, k=90)
+        (label, list({f"w{ord(label) * 3 + chance.randrange(5)}" for _ in range(3)}))
+        for label in chance.choices(labels, k=90)
     ]
     vocabulary = sorted({word for _, words in examples for word in words})
     texts = [[], ["unseen"], vocabulary, *(chance.sample(vocabulary, 2) for _ in range(30))]
@@ -137,8 +147,8 @@ def test_predictions_equal_those_of_a_dense_naive_bayes(spark):
     def joint(label: str, text: list[str]) -> float:
         own = [words for other, words in examples if other == label]
         uses = Counter(word for words in own for word in words)
-        chances = (uses[word] / uses.total() + everywhere[word] / everywhere.total() for word in text if everywhere[word])
-        return len(own) * math.prod(chances)
+        seen = [word for word in text if word in everywhere]
+        return len(own) * math.prod(uses[word] / uses.total() + everywhere[word] / everywhere.total() for word in seen)
 
     weights = learn_word_weights(spark.createDataFrame(examples, "label string, words array<string>"))
     predictions = predict_labels(spark.createDataFrame(list(enumerate(texts)), "n int, words array<string>"), weights)

@@ -6,6 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from codemill.operators.reshape import stack_labelled
+from codemill.operators.upsert import KeyConflictError
 from codemill.plain_sql import plain_sql
 from codemill.plans.defaults import DAY_BEFORE_ROLLOVER, PUBLISH_DAY, RELEASE_DAY, USER
 from codemill.plans.feeds.exports import compact_raw_table
@@ -14,8 +16,6 @@ from codemill.plans.publish.backfill import NULL_KEYS, backfill_code_list
 from codemill.plans.publish.code_lists import code_list_publish, publish_code_lists, publish_typed_code_list
 from codemill.plans.publish.list_source import write_ordered_list
 from codemill.plans.release import run_release
-from codemill.operators.reshape import stack_labelled
-from codemill.operators.upsert import KeyConflictError
 from codemill.sinks.merging import CHANGE_LOG
 from codemill.sinks.versioned import VersionedTable
 from codemill.sources.tables import (
@@ -31,7 +31,7 @@ from tests.support.tables import assert_same_as_sql, bag, fingerprints, local_pa
 
 
 def publish_lists(spark, data_dir, output, raw_anweb=None, as_of=PUBLISH_DAY, **options):
-    targets = {"warehouse": WAREHOUSE_CODE_LIST.locate(spark, data_dir), "online": ONLINE_CODE_LIST.locate(spark, data_dir)}
+    targets = {name: f"{data_dir}/{name}_code_list.parquet" for name in ("warehouse", "online")}
     raw_anweb = raw_anweb or RAW_ANWEB_CODES.locate(spark, data_dir)
     return publish_code_lists(spark, raw_anweb, targets, output, as_of, USER, **options)
 
@@ -70,8 +70,12 @@ def test_a_strict_publish_is_refused_on_conflicts_and_still_reports_malformed_ye
 
 def test_a_strict_publish_passes_exact_repeats_and_conflicts_of_other_years(spark, tmp_path, output):
     row = {"hcpcs_code": "A0001", "short_description": "Brace", "asc_grp": "YY", "asc_dt": "nan--", "add_dt": "nan--"}
-    raw = [{**row, "clndr_hcpcs_yr_num": year, "term_dt": end} for year, end in [("2020", "a"), ("2011", "a"), ("2011", "b")]]
-    data_dir = write_tables(tmp_path / "tables", {"raw_anweb_codes": raw * 2, "raw_asc_codes": [{"hcpcs_code": "A0001"}] * 2})
+    ends = [("2020", "nan--"), ("2011", "nan--"), ("2011", "2011-12-31")]
+    tables = {
+        "raw_anweb_codes": [{**row, "clndr_hcpcs_yr_num": year, "term_dt": end} for year, end in ends] * 2,
+        "raw_asc_codes": [{"hcpcs_code": "A0001"}] * 2,
+    }
+    data_dir = write_tables(tmp_path / "tables", tables)
     assert both(publish_lists(spark, data_dir, output, strict=True)).count() == 2
     assert publish_asc(spark, data_dir, output, strict=True).read().count() == 1
 
@@ -123,9 +127,8 @@ def test_a_release_that_is_stopped_and_resumed_applies_each_stage_once(spark, tm
     written = fingerprints(output)
     assert bag(run_release(spark, odd_dir, output, RELEASE_DAY, USER)) == report
     assert fingerprints(output) == written
-    assert {path.name: VersionedTable(spark, str(path)).version().number for path in Path(output).iterdir()} == dict.fromkeys(
-        ["anweb_codes", "asc_codes", "malformed_years", *(name for name, *_ in report)], 1
-    )
+    versions = {path.name: VersionedTable(spark, str(path)).version().number for path in Path(output).iterdir()}
+    assert versions == dict.fromkeys(["anweb_codes", "asc_codes", "malformed_years", *(row[0] for row in report)], 1)
 
     loaded = {raw.name: records(raw.load(spark, output)) for raw in (RAW_ANWEB_CODES, RAW_ASC_CODES)}
     loaded_dir = write_tables(tmp_path / "loaded", odd_rows | loaded)

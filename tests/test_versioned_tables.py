@@ -8,7 +8,7 @@ import pytest
 from codemill.operators.upsert import MergeRule
 from codemill.session import CHECKPOINT_DIR, checkpoint, temporary_copy
 from codemill.sinks.merging import BUCKET, upsert_buckets
-from codemill.sinks.versioned import ROWS, ConcurrentCommitError, Run, VersionedTable
+from codemill.sinks.versioned import CSV_FILES, ROWS, ConcurrentCommitError, Run, VersionedTable
 from codemill.sources.tables import RAW_DESCRIPTORS, SHEET_CAPS, SchemaMismatchError
 from codemill.upkeep import consolidate, list_unused_folders, list_versions, restore_version
 from tests.support.odd_tables import ODD_TEXTS
@@ -88,7 +88,7 @@ def test_a_table_does_not_start_from_other_columns_or_write_among_its_input(spar
 def test_csv_gives_the_same_text_to_spark_and_to_a_standard_reader(spark, table):
     texts = [*ODD_TEXTS, "text", ",", '""', "\r", "\n", "\\\"", "\ufeffmark", "nul\0byte", "\ttab\t"]
     rows = spark.createDataFrame([(text, text) for text in texts], "text string, again string")
-    table.commit(Run("test", "1"), lambda draft: draft.replace(ROWS, rows, format="csv"))
+    table.commit(Run("test", "1"), lambda draft: draft.replace(ROWS, rows, CSV_FILES))
     assert bag(table.read()) == bag((text or None,) * 2 for text in texts)
     lines = []
     for file in local_path(table.folders()[0]).glob("*.csv"):
@@ -102,7 +102,8 @@ def test_csv_gives_the_same_text_to_spark_and_to_a_standard_reader(spark, table)
 def test_an_upsert_by_buckets_rewrites_only_the_buckets_it_touches(spark, table):
     def merge(rows, buckets):
         rule = MergeRule(("id",), ("value",))
-        return set(table.commit(Run("test", f"{buckets}"), lambda draft: upsert_buckets(draft, rows, rule, buckets)).folders())
+        table.commit(Run("test", f"{buckets}"), lambda draft: upsert_buckets(draft, rows, rule, buckets))
+        return set(table.folders())
 
     before = merge(spark.range(50).selectExpr("id", "'old' AS value"), buckets=4)
     after = merge(spark.range(1).selectExpr("id", "'new' AS value"), buckets=7)

@@ -26,7 +26,10 @@ BROKEN = {
     "page": (b"<html>Not found</html>", "not an xlsx archive"),
     "cut": (ADDENDUM[:-40], "archive cut off or damaged"),
     "other": (zipped({"notes.txt": "no workbook"}), "workbook parts missing or malformed"),
-    "markup": (xlsx_from_markup([("A", "<row><c><v>1</v></c></row>"), ("B", "<row>")]), "workbook parts missing or malformed"),
+    "markup": (
+        xlsx_from_markup([("Sound", "<row><c><v>1</v></c></row>"), ("Unclosed", "<row>")]),
+        "workbook parts missing or malformed",
+    ),
 }
 
 
@@ -49,8 +52,9 @@ def files_dir(tmp_path_factory, odd_rows, decoded_rows):
     workbooks = defaultdict(lambda: defaultdict(dict))
     for row in [*decoded_rows["anweb_sheet_rows"], *decoded_rows["asc_sheet_rows"]]:
         workbooks[row["path"], row["received_at"]][row["sheet_no"], row["sheet"]][row["row_no"]] = [*row["cells"], ""]
+    empty_row = {7777: [""]}
     files = [
-        {"path": path, "received_at": at, "content": xlsx([(tab[1], {7777: [""], **tabs[tab]}) for tab in sorted(tabs)])}
+        {"path": path, "received_at": at, "content": xlsx([(tab[1], empty_row | tabs[tab]) for tab in sorted(tabs)])}
         for (path, at), tabs in workbooks.items()
     ]
     files += [
@@ -78,7 +82,9 @@ def test_landing_gives_back_the_rows_that_the_workbooks_were_made_from(spark, fi
     assert {("data/2020/04", 2020, 4), ("data/2020/13", None, None), ("x/data/2020/04", None, None)} < drops
 
 
-@pytest.mark.parametrize(("from_files", "from_rows"), [(asc_feed_from_files, asc_feed), (anweb_feed_from_files, anweb_feed)])
+@pytest.mark.parametrize(
+    ("from_files", "from_rows"), [(asc_feed_from_files, asc_feed), (anweb_feed_from_files, anweb_feed)]
+)
 def test_feeds_from_files_equal_the_feeds_of_their_rows(spark, files_dir, from_files, from_rows):
     assert_same_as_sql(from_files(spark, files_dir), plain_sql(from_rows), files_dir)
 
