@@ -4,10 +4,14 @@ Short sets meet on whole subsets: two sets that are similar enough share a subse
 each. Per subset only the best candidate is kept, so a common word never causes pairs.
 
 Long sets have too many subsets. They meet on their rarest words (prefix filtering: Chaudhuri, Ganti and
-Kaushik, ICDE 2006), and the pairs that this yields are then compared.
+Kaushik, ICDE 2006). What two sets share lies in their tails, from the rarest shared word on, so sets with
+the same tail, such as a stock phrase, are compared as one.
+
+Both ways understate the words that some pairs share, but are exact for each query's best pair.
 """
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -15,95 +19,118 @@ from pyspark.sql import functions as F
 
 from codemill.functions.text import fingerprint
 from codemill.operators.joins import lookup
-from codemill.operators.reshape import count_copies, stack
+from codemill.operators.reshape import stack
 from codemill.session import checkpoint
 
 LONGEST_SHORT_SET = 8
 
+# Words whose uses lie within one power of this number form a band, and tails begin only where bands do.
+_BAND_WIDTH = 4
+
 
 def best_matches(queries: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
     """For each distinct ``words`` of the queries, the ``candidate`` with the greatest ``similarity``.
 
-    ``words`` is a sorted array of distinct words on both sides. Ties go to the least ``candidate``.
-    A query whose best similarity is below the threshold gives no row.
+    ``words`` is a sorted array of distinct words on both sides. Ties go to the least ``candidate``, which
+    is never null. A query whose best similarity is below the threshold gives no row.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    queries = queries.where("size(words) > 0").select("words").distinct()
-    candidates = candidates.groupBy("words").agg(F.min("candidate").alias("candidate"))
-    candidates = checkpoint(candidates).where("size(words) > 0").withColumn("size", F.size("words"))
-    pairs = stack(meet(queries, candidates, threshold) for meet in (_meet_on_subsets, _meet_on_rare_words))
-    either = F.size("words") + F.col("size") - F.col("shared")
-    best = F.min(F.struct((-F.col("shared") / either).alias("negated"), "candidate"))
-    return (
-        pairs.where(F.col("shared") >= _share_of(either, threshold))
-        .groupBy("words")
-        .agg(best.alias("best"))
-        .selectExpr("words", "best.candidate", "-best.negated AS similarity")
+    sides = [queries.select("words").distinct(), candidates.select("words", "candidate")]
+    sets = checkpoint(stack(sides)).withColumn("size", F.size("words")).where("size > 0")
+    pairs = stack(meet(sets, threshold) for meet in (_meet_on_subsets, _meet_on_rare_words))
+    return _best_pairs(pairs, ["words"], threshold).select("words", "candidate", "similarity")
+
+
+def _best_pairs(pairs: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
+    """Per key, the most similar of the pairs that reach the threshold."""
+    either = "(size + candidate_size - shared)"
+    best = f"min(struct(-shared / {either} AS negated, candidate, size, candidate_size, shared)) AS best"
+    similar = pairs.where(F.col("shared") >= _share_of(F.expr(either), threshold))
+    return similar.groupBy(*keys).agg(F.expr(best)).selectExpr(*keys, "best.*", "-best.negated AS similarity")
+
+
+def _meet_on_subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of short sets. Among the candidates that contain a subset, the smallest is the most similar through it."""
+    subsets = (
+        sets.where(F.col("size") <= LONGEST_SHORT_SET)
+        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size) - 1))"))
+        .where(F.bit_count("mask") >= _share_of(F.col("size"), threshold))
+        .withColumn("subset", F.expr("filter(words, (word, i) -> getbit(mask, i) = 1)"))
     )
-
-
-def _meet_on_subsets(queries: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of short sets. ``shared`` is too low for some, but exact for each query's best pair.
-
-    Among the candidates that contain a subset, the smallest is the most similar through that subset.
-    """
     smallest = (
-        _large_subsets(candidates, threshold)
+        subsets.where("candidate IS NOT NULL")
         .groupBy("subset")
-        .agg(F.min(F.struct("size", "candidate")).alias("smallest"))
-        .select("subset", "smallest.*")
+        .agg(F.expr("min(struct(size AS candidate_size, candidate)) AS smallest"))
     )
-    pairs = lookup(_large_subsets(queries, threshold), smallest, ["subset"], "inner")
-    return pairs.selectExpr("words", "candidate", "size", "size(subset) AS shared")
+    pairs = lookup(subsets.where("candidate IS NULL"), smallest, ["subset"], "inner")
+    return pairs.selectExpr("words", "size", "smallest.*", "size(subset) AS shared")
 
 
-def _large_subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    size = F.size("words")
-    return (
-        sets.where(size <= LONGEST_SHORT_SET)
-        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(words)) - 1))"))
-        .where(F.bit_count("mask") >= _share_of(size, threshold))
-        .withColumn("subset", F.expr("filter(words, (word, i) -> getbit(mask, i) = 1)"))
-    )
+def _meet_on_rare_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs in which at least one set is long: for each tail of a query, its best candidate."""
+    can_match_long = F.col("size") >= math.ceil((LONGEST_SHORT_SET + 1) * threshold)
+    tails = checkpoint(_tails(sets.where(can_match_long), threshold))
+    queries = tails.where("candidate IS NULL").drop("candidate")
+    asking = queries.drop("words").distinct()
+    offered = tails.where("candidate IS NOT NULL").groupBy(*asking.columns).agg(F.min("candidate").alias("candidate"))
 
+    pairs = lookup(_promising_pairs(asking, offered, threshold), asking, ["tail_id"], "inner")
+    offered = offered.selectExpr("tail_id AS offer_id", "tail AS offer", "size AS candidate_size", "candidate")
+    pairs = lookup(pairs, offered, ["offer_id"], "inner")
+    best = _best_pairs(pairs.withColumn("shared", F.size(F.array_intersect("tail", "offer"))), ["tail_id"], threshold)
+    return lookup(queries.select("words", "tail_id"), best, ["tail_id"], "inner")
 
-def _meet_on_rare_words(queries: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs in which at least one set is long. Two short sets are kept apart by the join key."""
-    can_match_long = F.size("words") >= math.ceil((LONGEST_SHORT_SET + 1) * threshold)
-    queries, candidates = queries.where(can_match_long), candidates.where(can_match_long)
-    uses = count_copies(candidates.select(F.explode("words").alias("word")), "uses")
-    queries, candidates = (sets.withColumn("id", fingerprint("words")) for sets in (queries, candidates))
 
-    index = _rarest_words(candidates, uses, threshold).selectExpr(
-        "word", f"size > {LONGEST_SHORT_SET} AS is_long", "id AS candidate_id", "size AS candidate_size"
-    )
-    probes = _rarest_words(queries, uses, threshold).withColumn(
-        "is_long", F.expr(f"explode(IF(size > {LONGEST_SHORT_SET}, array(true, false), array(true)))")
-    )
-    sizes = ("size", "candidate_size")
-    pairs = (
-        lookup(probes, index, ["word", "is_long"], "inner")
-        .where(F.least(*sizes) >= _share_of(F.greatest(*sizes), threshold))
-        .select("id", "candidate_id")
-        .distinct()
+def _tails(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per set and band that its prefix reaches, the ``tail`` from that band on and the ``probes`` to meet on.
+
+    The prefix is as many of a set's rarest words as it takes for any two similar sets to have one in common.
+    """
+    sets = sets.groupBy("words", "size", F.isnotnull("candidate").alias("offered")).agg(
+        F.min("candidate").alias("candidate"), fingerprint("words").alias("id")
     )
-    candidates = candidates.selectExpr("id AS candidate_id", "candidate", "size", "words AS candidate_words")
-    return lookup(lookup(pairs, queries, ["id"], "inner"), candidates, ["candidate_id"], "inner").selectExpr(
-        "words", "candidate", "size", "size(array_intersect(words, candidate_words)) AS shared"
+    words = sets.select("id", "offered", F.explode("words").alias("word"))
+    uses = words.groupBy("word").agg(F.count_if("offered").alias("uses"))
+    by_rarity = f"sort_array(collect_list(struct(uses, word, floor(log({_BAND_WIDTH}, uses)) AS band))) AS by_rarity"
+    prefix_length = (F.col("size") - _share_of(F.col("size"), threshold) + 1).cast("int")
+    return (
+        sets.join(lookup(words, uses, ["word"]).groupBy("id", "offered").agg(F.expr(by_rarity)), ["id", "offered"])
+        .withColumn("prefix", F.slice("by_rarity", 1, prefix_length))
+        .withColumn("band", F.explode(F.array_distinct(F.array_compact("prefix.band"))))
+        .selectExpr(
+            "words",
+            "size",
+            "candidate",
+            "filter(by_rarity, entry -> entry.band >= band).word AS tail",
+            "filter(prefix, entry -> entry.band = band).word AS probes",
+        )
+        .withColumn("tail_id", F.struct("size", fingerprint("tail").alias("words")))
     )
 
 
-def _rarest_words(sets: DataFrame, uses: DataFrame, threshold: Fraction) -> DataFrame:
-    """As many of each set's rarest words as it takes for any two similar sets to have one in common."""
-    words = sets.selectExpr("id", "size(words) AS size", "words").selectExpr("id", "size", "explode(words) AS word")
-    by_rarity = F.sort_array(F.collect_list(F.struct("uses", "word"))).getField("word")
-    needed = F.col("size") - _share_of(F.col("size"), threshold) + 1
+def _promising_pairs(asking: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
+    """The tails that meet on a probe and may share enough words. The join key keeps two short sets apart.
+
+    Tails share at most what either has left from the probe on. And each bit in which their word maps
+    differ stands for a word that only one has (Sandes, Teodoro and Melo, Information Systems 2020).
+    """
+    word_map = "aggregate(tail, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word) & 63)) AS bits"
+
+    def probes(tails: DataFrame, side: str) -> DataFrame:
+        described = tails.selectExpr("tail_id", "size", "probes", "size(tail) AS length", word_map)
+        return described.selectExpr("*", "posexplode(probes) AS (place, word)").selectExpr(
+            "word", f"size > {LONGEST_SHORT_SET} AS is_long", f"struct(tail_id, size, length, place, bits) AS {side}"
+        )
+
+    wanted = F.expr("explode(IF(is_long, array(true, false), array(true)))")
+    most_shared = """least(
+        a.length - a.place, b.length - b.place, (a.length + b.length - bit_count(a.bits ^ b.bits)) / 2)"""
     return (
-        lookup(words, uses, ["word"])
-        .groupBy("id", "size")
-        .agg(by_rarity.alias("by_rarity"))
-        .select("id", "size", F.explode(F.slice("by_rarity", 1, needed.cast("int"))).alias("word"))
+        lookup(probes(asking, "a").withColumn("is_long", wanted), probes(offered, "b"), ["word", "is_long"], "inner")
+        .where(F.expr(most_shared) >= _share_of(F.expr("a.size + b.size"), threshold / (1 + threshold)))
+        .selectExpr("a.tail_id", "b.tail_id AS offer_id")
+        .distinct()
     )
 
 

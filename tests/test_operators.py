@@ -116,7 +116,9 @@ def test_best_matches_equal_a_comparison_of_all_pairs(spark, threshold):
     chance = random.Random(5)
 
     def words(size: int) -> tuple[str, ...]:
-        return tuple(sorted(f"w{n}" for n in chance.sample(range(size + size // 2 + 2), size)))
+        common = (f"w{n}" for n in chance.sample(range(size + size // 2 + 2), size))
+        rare = (f"r{chance.randrange(chance.choice([8, 60, 900]))}" for _ in range(chance.randrange(3)))
+        return tuple(sorted({*common, *rare}))
 
     candidates = [(number, words(chance.randrange(18))) for number in range(150)]
     queries = {words(chance.randrange(18)) for _ in range(150)} | {found for _, found in candidates[:10]}
@@ -134,6 +136,23 @@ def test_best_matches_equal_a_comparison_of_all_pairs(spark, threshold):
     assert bag(matches) == bag(expected)
 
 
+def test_sets_that_share_a_stock_phrase_are_not_compared_pair_by_pair(spark):
+    """All 400 million pairs here reach the threshold."""
+    phrase = "split('not otherwise classified item or service per unit', ' ')"
+    sets = spark.range(30_000).selectExpr("id AS candidate", f"sort_array(array_append({phrase}, string(id))) AS words")
+    matches = best_matches(sets.where("candidate < 20000"), sets.where("candidate >= 10000"), Fraction(3, 5))
+    expected = [*((number, 1.0) for number in range(10_000, 20_000)), *[(10_000, 0.8)] * 10_000]
+    assert bag(matches.drop("words")) == bag(expected)
+
+
+def test_very_long_sets_are_compared_whole(spark):
+    sets = spark.range(2).selectExpr(
+        "id AS candidate", "sort_array(transform(sequence(1, 30000), n -> string(n + id * 7500))) AS words"
+    )
+    matches = best_matches(sets.where("candidate = 0"), sets.where("candidate = 1"), Fraction(3, 5))
+    assert bag(matches.drop("words")) == bag([(1, 0.6)])
+
+
 def test_predictions_equal_those_of_a_dense_naive_bayes(spark):
     chance, labels = random.Random(3), "aabbbcde"
     examples = [
