@@ -63,6 +63,14 @@ JOBS: dict[str, Callable] = {
     "unused-folders": upkeep.list_unused_folders,
 }
 
+
+def _named_location(text: str) -> tuple[str, str]:
+    name, _, location = text.partition("=")
+    if not (name and location):
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=LOCATION")
+    return name, location
+
+
 _OPTION_KINDS = {
     str: {},
     int: {"type": int},
@@ -70,7 +78,7 @@ _OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Fraction: {"type": Fraction},
     Sequence[str]: {"nargs": "+"},
-    Mapping[str, str]: {"nargs": "+", "metavar": "NAME=LOCATION"},
+    Mapping[str, str]: {"nargs": "+", "type": _named_location, "metavar": "NAME=LOCATION"},
 }
 
 log = logging.getLogger("codemill")
@@ -78,11 +86,15 @@ log = logging.getLogger("codemill")
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if the job refused to publish, and 0 if it went through."""
-    options = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    options = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     function = options["function"]
-    arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(function)}
+    try:
+        arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(function)}
+    except LookupError as unset:
+        parser.error(str(unset))
     try:
         result = function(build_session(options["master"]), **arguments)
     except (KeyConflictError, SchemaMismatchError, ConcurrentCommitError) as refusal:
@@ -141,9 +153,7 @@ def _argument(parameter: inspect.Parameter, options: Mapping[str, object]) -> ob
         return Database.from_environment()
     if kind is Pace:
         return Pace(*(options[option.name] for option in _options_of(parameter)))
-    if kind == Mapping[str, str]:
-        return dict(pair.split("=", 1) for pair in options[parameter.name])
-    return options[parameter.name]
+    return dict(options[parameter.name]) if kind == Mapping[str, str] else options[parameter.name]
 
 
 def _kind(parameter: inspect.Parameter) -> type:

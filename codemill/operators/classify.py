@@ -1,17 +1,19 @@
 """Naive Bayes over word sets, with the model as a table, so that neither words nor classes are limited.
 
-A word's probability in a class is the mean of its frequency there and its frequency overall
-(Jelinek-Mercer smoothing). A word then adds nothing to the classes that never used it, and a text
-needs to meet only the classes with which it shares a word.
+Each word starts with a few imagined uses, divided among the classes by their priors. Rare words then
+count for little. A word also adds the same to all classes that never used it, so a text needs to meet
+only the classes with which it shares a word.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codemill.operators.joins import lookup
-from codemill.operators.reshape import count_copies, stack
+from codemill.operators.reshape import count_copies
 from codemill.session import checkpoint
 
+IMAGINED_USES = 10
+
 # Stands among the words of every text. Its uses count the examples, and it keeps the commonest class in the race.
 _EVERY_TEXT = ""
 
@@ -23,23 +25,15 @@ def learn_word_weights(examples: DataFrame) -> DataFrame:
     """From ``label`` and ``words``, each word's ``weight`` for each class that used it, with the class's ``prior``."""
     uses = checkpoint(count_copies(examples.select("label", _each_word()), "uses"))
     is_word = F.col("word") != _EVERY_TEXT
-    classes = uses.groupBy("label").agg(
-        F.sum(F.when(~is_word, F.col("uses"))).alias("examples"), F.sum(F.when(is_word, F.col("uses"))).alias("words")
-    )
-    totals = classes.agg(
-        F.sum("examples").alias("examples"),
-        F.sum("words").alias("words"),
-        F.max(F.struct("examples", "label")).getField("label").alias("commonest"),
-    ).first()
-    classes = classes.withColumn("prior", F.col("examples") / F.lit(totals.examples))
-    overall = uses.groupBy("word").agg((F.sum("uses") / F.lit(totals.words)).alias("frequency"))
-    weights = lookup(lookup(uses.where(is_word), overall, ["word"]), classes, ["label"]).select(
-        "word", "label", "prior", F.expr("log1p(uses / words / frequency)").cast(_EXACT).alias("weight")
-    )
-    fallback = classes.where(F.col("label") == totals.commonest).select(
-        F.lit(_EVERY_TEXT).alias("word"), "label", "prior", F.lit(0).cast(_EXACT).alias("weight")
+    classes = uses.where(~is_word)
+    total, commonest = classes.selectExpr("sum(uses)", "max(struct(uses, label)).label").first()
+    priors = classes.select("label", (F.col("uses") / F.lit(total)).alias("prior"))
+    weight = F.when(is_word, F.expr(f"log1p(uses / prior / {IMAGINED_USES})")).otherwise(0)
+    return (
+        lookup(uses, priors, ["label"])
+        .where(is_word | (F.col("label") == commonest))
+        .select("word", "label", "prior", weight.cast(_EXACT).alias("weight"))
     )
-    return stack([weights, fallback])
 
 
 def predict_labels(texts: DataFrame, weights: DataFrame) -> DataFrame:
@@ -66,5 +60,5 @@ def predict_labels(texts: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def _each_word():
+def _each_word() -> Column:
     return F.explode(F.array_append("words", _EVERY_TEXT)).alias("word")

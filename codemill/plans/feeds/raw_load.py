@@ -24,6 +24,9 @@ from codemill.sources.tables import (
 
 LOAD_INPUTS = (ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, SHEET_CAPS, RAW_ANWEB_CODES, RAW_ASC_CODES)
 
+# Turns sheet rows into raw rows, each with the path of its workbook.
+Feed = Callable[[DataFrame], DataFrame]
+
 
 def load_raw_tables(
     spark: SparkSession, anweb_rows: str, asc_rows: str, caps: str, raw_anweb: str, raw_asc: str, output: str
@@ -34,21 +37,21 @@ def load_raw_tables(
     change, so a load costs only its new rows. Those rows and their ledger entries are one commit.
     """
 
-    def load_quarterly() -> VersionedTable:
-        return _load(
-            RAW_ANWEB_CODES, raw_anweb, output, Run.over(spark, "load", [anweb_rows]),
-            ANWEB_SHEET_ROWS.read(spark, anweb_rows),
-            lambda rows: build_anweb_codes(read_quarterly(rows).data_rows, by=["path"]),
-        )
-
-    def load_monthly() -> VersionedTable:
-        return _load(
-            RAW_ASC_CODES, raw_asc, output, Run.over(spark, "load", [asc_rows]),
-            ASC_SHEET_ROWS.read(spark, asc_rows),
-            lambda rows: build_asc_codes(read_addenda(rows, SHEET_CAPS.read(spark, caps)).data_rows, by=["path"]),
-        )
-
-    quarterly, monthly = run_together(spark, load_quarterly, load_monthly)
+    def load(raw: Table, start: str, landed: Table, sheet_rows: str, feed: Feed) -> VersionedTable:
+        table, run = raw.continued(spark, start, f"{output}/{raw.name}"), Run.over(spark, "load", [sheet_rows])
+        return table.commit(run, lambda draft: _append_workbooks(draft, raw, landed.read(spark, sheet_rows), feed))
+
+    def quarterly_feed(sheet_rows: DataFrame) -> DataFrame:
+        return build_anweb_codes(read_quarterly(sheet_rows).data_rows, by=["path"])
+
+    def monthly_feed(sheet_rows: DataFrame) -> DataFrame:
+        return build_asc_codes(read_addenda(sheet_rows, SHEET_CAPS.read(spark, caps)).data_rows, by=["path"])
+
+    quarterly, monthly = run_together(
+        spark,
+        lambda: load(RAW_ANWEB_CODES, raw_anweb, ANWEB_SHEET_ROWS, anweb_rows, quarterly_feed),
+        lambda: load(RAW_ASC_CODES, raw_asc, ASC_SHEET_ROWS, asc_rows, monthly_feed),
+    )
     return {RAW_ANWEB_CODES.name: quarterly, RAW_ASC_CODES.name: monthly}
 
 
@@ -59,16 +62,11 @@ def raw_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled("target_table", {name: table.read(LEDGER) for name, table in tables.items()})
 
 
-def _load(
-    raw: Table, start: str, output: str, run: Run, sheet_rows: DataFrame, feed: Callable[[DataFrame], DataFrame]
-) -> VersionedTable:
-    def write(draft: Draft) -> None:
-        pending = not_matching(sheet_rows, draft.read(LEDGER), ["path"]) if LEDGER in draft.parts else sheet_rows
-        rows = feed(pending)
-        raw.check(rows)
-        # The files keep each row's workbook path beside the table's columns; the ledger is counted from them.
-        stored = draft.append(ROWS, rows)
-        tallies = stack([stored.selectExpr("path", "1 AS rows"), pending.selectExpr("path", "0 AS rows")])
-        draft.append(LEDGER, tallies.groupBy("path").agg(F.sum("rows").alias("rows_loaded")))
-
-    return raw.continued(sheet_rows.sparkSession, start, f"{output}/{raw.name}").commit(run, write)
+def _append_workbooks(draft: Draft, raw: Table, sheet_rows: DataFrame, feed: Feed) -> None:
+    pending = not_matching(sheet_rows, draft.read(LEDGER), ["path"]) if LEDGER in draft.parts else sheet_rows
+    rows = feed(pending)
+    raw.check(rows)
+    # The files keep each row's workbook path beside the table's columns; the ledger is counted from them.
+    stored = draft.append(ROWS, rows)
+    tallies = stack([stored.selectExpr("path", "1 AS rows"), pending.selectExpr("path", "0 AS rows")])
+    draft.append(LEDGER, tallies.groupBy("path").agg(F.sum("rows").alias("rows_loaded")))

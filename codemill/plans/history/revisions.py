@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codemill.functions.dates import real_date
-from codemill.operators.reshape import count_copies, greatest_row
+from codemill.operators.reshape import count_copies, greatest_row, stack
 from codemill.plans import defaults
 from codemill.plans.raw_views import dated_revisions
 from codemill.sources.tables import RAW_ANWEB_CODES
@@ -81,11 +81,12 @@ def count_turnover(raw_anweb: DataFrame, first_year: int, last_year: int) -> Dat
         "codes_ended": "ended = calendar_year",
         "codes_in_force": "added <= calendar_year AND (lapsed IS NULL OR lapsed > calendar_year)",
     }
-    groups = ["calendar_year", "service_class"]
+    zero_total = raw_anweb.sparkSession.range(1).selectExpr("0L AS codes")
     return (
-        count_copies(lives, "codes")
+        stack([count_copies(lives, "codes"), zero_total])
+        .withColumn("service_class", F.expr("explode(array(service_class, NULL))"))
         .withColumn("calendar_year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
-        .groupingSets([groups, groups[:1]], *groups)
+        .groupBy("calendar_year", "service_class")
         .agg(*(F.expr(f"sum(IF({condition}, codes, 0))").alias(name) for name, condition in conditions.items()))
     )
 

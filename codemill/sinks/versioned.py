@@ -108,7 +108,7 @@ class VersionedTable:
         self.spark = spark
         self._root = StoragePath(spark, location)
         self._initial = Version(parts=initial or {})
-        self._known: dict[int, Version] = {}
+        self._last_seen: Version | None = None
         self.location = str(self._root)
 
     def version_numbers(self) -> list[int]:
@@ -117,14 +117,8 @@ class VersionedTable:
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the current one."""
-        if not number:
-            numbers = self.version_numbers()
-            number = max(numbers, default=0) if number is None else number
-            if number not in numbers:
-                return self._initial
-        if number not in self._known:
-            self._known[number] = Version.from_json(self._version_file(number).read_text())
-        return self._known[number]
+        current = self._current()
+        return current if number in (None, current.number) else self._load(number)
 
     def signature(self) -> tuple:
         """A value that changes when the content does, also where the location holds plain files."""
@@ -135,6 +129,11 @@ class VersionedTable:
         part = self.version(version).parts[name]
         return [*part.adopted, *(f"{self.location}/{name}/{folder}" for folder in part.folders)]
 
+    def parts_to_adopt(self) -> dict[str, Part]:
+        """The current parts as another table can start from them, without a copy."""
+        parts = self.version().parts
+        return {name: replace(part, folders=[], adopted=self.folders(name)) for name, part in parts.items()}
+
     def partitions(self, name: str = ROWS) -> set[str]:
         """The values of the column by which a part is partitioned."""
         return {_partition(folder) for folder in self.version().parts[name].folders}
@@ -174,12 +173,29 @@ class VersionedTable:
         self._publish(replace(self.version(number), number=self.version().number + 1, counts={}))
         return self
 
+    def _current(self) -> Version:
+        """The versions are listed only once, since a stream makes many. From then on only the next is looked for."""
+        if self._last_seen is None:
+            numbers = self.version_numbers()
+            if not numbers:
+                return self._initial
+            self._last_seen = self._load(numbers[-1])
+        while self._version_file(self._last_seen.number + 1).exists():
+            self._last_seen = self._load(self._last_seen.number + 1)
+        return self._last_seen
+
+    def _load(self, number: int) -> Version:
+        file = self._version_file(number)
+        if not file.exists():
+            raise LookupError(f"{self.location} has no version {number}")
+        return Version.from_json(file.read_text())
+
     def _publish(self, version: Version) -> None:
         try:
             self._version_file(version.number).publish_text(json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"Version {version.number} of {self.location} exists already") from error
-        self._known[version.number] = version
+        self._last_seen = version
         log.info("Committed version %d of %s %s", version.number, self.location, version.counts or "")
 
     def _version_file(self, number: int) -> StoragePath:

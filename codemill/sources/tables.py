@@ -13,6 +13,9 @@ from codemill.storage import StoragePath
 
 YEAR_STAMP = "clndr_hcpcs_yr_num"
 
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+BYTES_PER_BATCH = 2**40
+
 
 class SchemaMismatchError(ValueError):
     """Rows lack a declared column, or hold it with another type."""
@@ -36,19 +39,25 @@ class Table:
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a folder of tables."""
-        return self.read(spark, self.locate(spark, data_dir))
+        return self.read(spark, self.locate(spark, data_dir), verify=False)
+
+    def read(self, spark: SparkSession, location: str, verify: bool = True) -> DataFrame:
+        """Read the table at a location.
 
-    def read(self, spark: SparkSession, location: str) -> DataFrame:
+        Spark reads a column that the files lack as null, so the wrong table would pass unnoticed.
+        With ``verify`` one file is checked for the declared columns first.
+        """
         stored = VersionedTable(spark, location)
         if stored.version_numbers():
             return self.conform(stored.read())
+        if verify and (lacking := set(self.columns) - set(spark.read.parquet(location).columns)):
+            raise SchemaMismatchError(f"{location} is not {self.name}: it lacks {', '.join(sorted(lacking))}")
         return spark.read.schema(self.schema).parquet(location)
 
     def stream(self, spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
         """Read Parquet files as they arrive in a folder; a single file is a stream of one batch."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        reader = spark.readStream.schema(self.schema).options(**limit)
         if StoragePath(spark, location).is_file():
             folder, separator, name = location.rpartition("/")
             location = f"{folder}{separator}{{{name}}}"
@@ -56,16 +65,20 @@ class Table:
         return reader.option("maxFileAge", "36500d").parquet(location)
 
     def continued(self, spark: SparkSession, start: str, output: str) -> VersionedTable:
-        """The versioned table at ``output``, which begins as the rows at ``start`` and never changes those."""
+        """The versioned table at ``output``, which begins as the table at ``start`` and never changes that.
+
+        If ``start`` was itself written by a job, its other parts, such as a ledger, come along.
+        """
         origin = VersionedTable(spark, start)
         if origin.version_numbers():
-            files, rows = origin.folders(), origin.read()
+            self.check(origin.read())
+            files, parts = origin.folders(), origin.parts_to_adopt()
         elif origin.location == str(StoragePath(spark, output)):
             raise ValueError(f"{start} holds plain files, which stay untouched; choose another output folder")
         else:
-            files, rows = [origin.location], spark.read.parquet(start)
-        self.check(rows)
-        return VersionedTable(spark, output, {ROWS: Part(self.schema.jsonValue(), adopted=files)})
+            self.check(spark.read.parquet(start))
+            files, parts = [origin.location], {}
+        return VersionedTable(spark, output, {**parts, ROWS: Part(self.schema.jsonValue(), adopted=files)})
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of the rows, in order."""

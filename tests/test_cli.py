@@ -45,6 +45,18 @@ def test_a_refused_publish_ends_with_an_error_code(odd_dir, output, caplog):
     assert "several rows for some keys" in caplog.text
 
 
+def test_mistakes_in_a_command_are_named_before_any_work_starts(monkeypatch, capsys):
+    monkeypatch.delenv("CODEMILL_JDBC_URL", raising=False)
+    mistakes = {
+        "publish-lists --raw-anweb a --targets online --output b --as-of 2020-01-01": "not of the form NAME=LOCATION",
+        "extract-descriptors --table a --output b --as-of 2020-01-01": "Set CODEMILL_JDBC_URL",
+    }
+    for command, complaint in mistakes.items():
+        with pytest.raises(SystemExit, match="2"):
+            cli.main(command.split())
+        assert complaint in capsys.readouterr().err
+
+
 def test_a_query_takes_its_own_options_and_saves_its_result(spark, odd_dir, output):
     assert cli.main(["query", "code_snapshot", "--data-dir", odd_dir, "--day", "2015-01-01", "--save-to", output]) == 0
     statement = plain_sql(code_snapshot).replace("2018-07-01", "2015-01-01")

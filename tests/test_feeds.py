@@ -108,6 +108,10 @@ def test_each_workbook_is_loaded_once_across_stops_and_later_arrivals(spark, tmp
         assert before <= after and after.total() == before.total() + sum(rows for _, rows in expected)
     assert fingerprints(data_dir) == inputs
 
+    landed_rows = (table.locate(spark, data_dir) for table in (ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, SHEET_CAPS))
+    elsewhere = load_raw_tables(spark, *landed_rows, *(table.location for table in tables.values()), f"{output}-next")
+    assert [table.read().count() for table in elsewhere.values()] == [table.read().count() for table in tables.values()]
+
 
 def test_a_reload_leaves_the_files_of_other_months_alone(spark, odd_dir, output):
     raw_asc = RAW_ASC_CODES.locate(spark, odd_dir)

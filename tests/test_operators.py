@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from codemill.operators.classify import learn_word_weights, predict_labels
+from codemill.operators.classify import IMAGINED_USES, learn_word_weights, predict_labels
 from codemill.operators.graph import follow_to_end
 from codemill.operators.joins import fan_out, lookup
 from codemill.operators.ranking import SortKey, number_rows, rank_by_ranges, rank_by_steps
@@ -166,8 +166,9 @@ def test_predictions_equal_those_of_a_dense_naive_bayes(spark):
     def joint(label: str, text: list[str]) -> float:
         own = [words for other, words in examples if other == label]
         uses = Counter(word for words in own for word in words)
-        seen = [word for word in text if word in everywhere]
-        return len(own) * math.prod(uses[word] / uses.total() + everywhere[word] / everywhere.total() for word in seen)
+        prior = len(own) / len(examples)
+        given_word = ((uses[word] + IMAGINED_USES * prior) / (everywhere[word] + IMAGINED_USES) for word in text)
+        return prior * math.prod(probability / prior for probability in given_word)
 
     weights = learn_word_weights(spark.createDataFrame(examples, "label string, words array<string>"))
     predictions = predict_labels(spark.createDataFrame(list(enumerate(texts)), "n int, words array<string>"), weights)

@@ -73,14 +73,18 @@ def test_the_rows_that_a_table_started_from_can_be_restored(spark, tmp_path, out
     assert RAW_DESCRIPTORS.read(spark, output).count() == 0
     restore_version(spark, output, 0)
     assert bag(RAW_DESCRIPTORS.read(spark, output)) == bag([("A0001", None)])
-    assert list(list_versions(spark, output)) == [0, 1, 2]
+    with pytest.raises(LookupError, match="no version 7"):
+        restore_version(spark, output, 7)
+    assert (list(list_versions(spark, output)), table.version().number) == ([0, 1, 2], 2)
 
 
-def test_a_table_does_not_start_from_other_columns_or_write_among_its_input(spark, tmp_path, output):
+def test_files_of_another_table_are_refused_and_so_is_writing_among_the_input(spark, tmp_path, output):
     write_table(tmp_path / "start" / "rows.parquet", RAW_DESCRIPTORS, [])
     start = str(tmp_path / "start")
     with pytest.raises(SchemaMismatchError, match="row_cap is missing"):
         SHEET_CAPS.continued(spark, start, output)
+    with pytest.raises(SchemaMismatchError, match="lacks path, row_cap, sheet"):
+        SHEET_CAPS.read(spark, start)
     with pytest.raises(ValueError, match="another output"):
         RAW_DESCRIPTORS.continued(spark, start, start)
 
