@@ -17,7 +17,7 @@ from codemill.plans import release
 from codemill.plans.catalog import master
 from codemill.plans.feeds import descriptors, editions, exports, landing, monthly, quarterly, raw_load, validated
 from codemill.plans.publish import asc_groups, backfill, code_lists, database, list_source
-from codemill.plans.quality import estimates, rules
+from codemill.plans.quality import estimates, row_caps, rules
 from codemill.queries import all_queries
 from codemill.session import build_session
 from codemill.sinks.versioned import ConcurrentCommitError, VersionedTable
@@ -30,6 +30,7 @@ JOBS: dict[str, Callable] = {
     "release": release.run_release,
     "land": landing.land_workbooks,
     "realign": editions.realign_editions,
+    "infer-caps": row_caps.complete_row_caps,
     "asc-feed": monthly.run_asc_feed,
     "asc-feed-from-files": monthly.run_asc_feed_from_files,
     "anweb-feed": quarterly.run_anweb_feed,
@@ -57,6 +58,7 @@ JOBS: dict[str, Callable] = {
     "follow-asc-status": addenda.follow_asc_status,
     "follow-exclusions": addenda.follow_flagged_exclusions,
     "follow-code-list": code_list.follow_code_list,
+    "create-tables": upkeep.create_tables,
     "versions": upkeep.list_versions,
     "restore": upkeep.restore_version,
     "consolidate": upkeep.consolidate,

@@ -14,7 +14,7 @@ from codemill.sources.tables import ANWEB_SHEET_ROWS
 STARTING_TYPES = ("3", "7")
 CONTINUING_TYPES = ("4", "8")
 
-ROWS_PER_BLOCK = 4096
+ROWS_PER_BLOCK = 1024
 
 
 def assemble_records(anweb_rows: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:

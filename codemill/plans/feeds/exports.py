@@ -1,8 +1,10 @@
 """Hand-over copies and housekeeping of the raw tables."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codemill.operators.reshape import count_copies
@@ -29,6 +31,12 @@ def with_load_month(raw_asc: DataFrame) -> DataFrame:
     return raw_asc.withColumn("load_month", F.coalesce(month, F.lit(UNKNOWN_MONTH)))
 
 
+def in_load_month(month: str) -> Column:
+    """Whether a row was loaded in the month. As a range of days, the filter reaches the scan."""
+    day, first = F.col("added_to_file_date"), F.try_to_date(F.lit(month))
+    return day.isNull() if month == UNKNOWN_MONTH else day.between(first, F.last_day(first))
+
+
 def export_by_month(spark: SparkSession, raw_asc: str, output: str) -> VersionedTable:
     """Store the addenda table as Parquet with one folder per load month."""
 
@@ -42,8 +50,9 @@ def reload_months(spark: SparkSession, raw_asc: str, output: str, months: Sequen
     """Replace the given months (``YYYY-MM``) of the export by their distinct rows. Other months keep their files."""
 
     def write(draft: Draft) -> None:
-        rows = with_load_month(RAW_ASC_CODES.read(spark, raw_asc)).where(F.col("load_month").isin(*months))
-        draft.replace_partitions(ROWS, rows.distinct(), "load_month", months)
+        rows = RAW_ASC_CODES.read(spark, raw_asc).where(reduce(or_, map(in_load_month, months)))
+        rows = with_load_month(rows.distinct()).where(F.col("load_month").isin(*months))
+        draft.replace_partitions(ROWS, rows, "load_month", months)
 
     run = Run.over(spark, "export", [raw_asc], sorted(months))
     return VersionedTable(spark, f"{output}/{_BY_MONTH}").commit(run, write)

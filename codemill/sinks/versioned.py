@@ -83,6 +83,10 @@ class Part:
     folders: list[str] = field(default_factory=list)
     adopted: list[str] = field(default_factory=list)
 
+    @property
+    def is_empty(self) -> bool:
+        return not (self.folders or self.adopted)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -144,8 +148,10 @@ class VersionedTable:
     def scan(self, name: str, part: Part) -> DataFrame:
         """The rows in the part's folders, read with its recorded schema."""
         schema = StructType.fromJson(part.schema)
+        if part.is_empty:
+            return self.spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         reader = self.spark.read.format(part.layout.format).options(**FORMAT_OPTIONS[part.layout.format]).schema(schema)
-        pieces = [reader.load(part.adopted)] if part.adopted or not part.folders else []
+        pieces = [reader.load(part.adopted)] if part.adopted else []
         if part.folders:
             base = f"{self.location}/{name}"
             pieces.append(reader.option("basePath", base).load([f"{base}/{folder}" for folder in part.folders]))
@@ -233,8 +239,8 @@ class Draft:
     def append(self, name: str, rows: DataFrame, layout: FileLayout = PARQUET) -> DataFrame:
         """Add rows to the part without rewriting it, and return them as stored."""
         added = self._write(name, rows, layout)
-        earlier = self.parts.get(name, replace(added, folders=[]))
-        self.parts[name] = replace(earlier, folders=earlier.folders + added.folders)
+        earlier = self.parts.get(name, Part(added.schema))
+        self.parts[name] = added if earlier.is_empty else replace(earlier, folders=earlier.folders + added.folders)
         return self._table.scan(name, added)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, partitions: Collection[str]) -> None:

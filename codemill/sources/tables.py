@@ -148,3 +148,8 @@ FINAL_ASC_CODES = Table(
 )
 WAREHOUSE_CODE_LIST = Table("warehouse_code_list", _CODE_LIST)
 ONLINE_CODE_LIST = Table("online_code_list", _CODE_LIST)
+
+TABLES = (
+    WORKBOOK_FILES, ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, SHEET_CAPS, RAW_ANWEB_CODES, RAW_ASC_CODES, RAW_DESCRIPTORS,
+    FINAL_ASC_CODES, WAREHOUSE_CODE_LIST, ONLINE_CODE_LIST,
+)

@@ -1,15 +1,18 @@
 """Run a stream into a versioned table, with one commit per batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from codemill.session import temporary_copy
 from codemill.sinks.versioned import Draft, Run, VersionedTable
 
 WriteBatch = Callable[[Draft, DataFrame], object]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -54,5 +57,20 @@ def _run(
 ) -> VersionedTable:
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.location}/_progress")
-    writer.trigger(**trigger).foreachBatch(commit).start().awaitTermination()
+    with _state_sized_for_machine(table.spark):
+        query = writer.trigger(**trigger).foreachBatch(commit).start()
+    query.awaitTermination()
     return table
+
+
+@contextmanager
+def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
+    """Every batch opens one state store per shuffle partition. On one machine the default of 200 is far too many."""
+    untuned = spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None
+    if untuned:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if untuned:
+            spark.conf.unset(_PARTITIONS)

@@ -1,11 +1,19 @@
-"""Look after the tables that jobs have written: review, undo and tidy their versions."""
+"""Look after the tables that jobs write: create them, and review, undo and tidy their versions."""
 
 from pyspark.sql import SparkSession
 
-from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable
+from codemill.sinks.versioned import ROWS, Draft, Part, Run, VersionedTable
+from codemill.sources.tables import TABLES
 from codemill.storage import StoragePath
 
 
+def create_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """Create, empty, every table that the folder lacks, so that a first release can start from nothing."""
+    lacking = [table for table in TABLES if not StoragePath(spark, table.locate(spark, data_dir)).exists()]
+    empty = (VersionedTable(spark, f"{data_dir}/{new.name}", {ROWS: Part(new.schema.jsonValue())}) for new in lacking)
+    return [table.restore(0).location for table in empty]
+
+
 def list_versions(spark: SparkSession, table: str) -> dict[int, dict[str, int]]:
     """The versions of the table at the given location, each with the row counts that its commit recorded."""
     stored = VersionedTable(spark, table)

@@ -11,10 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from codemill.sources import tables
-from codemill.sources.tables import Table
-
-TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, Table)}
+from codemill.sources.tables import TABLES, Table
 
 
 def arrow_table(table: Table, rows: list[dict]) -> pa.Table:
@@ -34,8 +31,8 @@ def write_table(path: Path, table: Table, rows: list[dict]) -> str:
 
 def write_tables(folder: Path, rows: Mapping[str, list[dict]]) -> str:
     """Write a folder with every table, empty unless ``rows`` has an entry for it."""
-    for name, table in TABLES.items():
-        write_table(folder / f"{name}.parquet", table, rows.get(name, []))
+    for table in TABLES:
+        write_table(folder / f"{table.name}.parquet", table, rows.get(table.name, []))
     return str(folder)
 
 
@@ -52,8 +49,8 @@ def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"memory_limit": "2GB"}) as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in TABLES:
+            connection.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 
 

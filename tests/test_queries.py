@@ -1,6 +1,8 @@
 """Every query against its plain SQL, on the sample tables, on odd tables and on empty ones."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -45,3 +47,11 @@ def test_query_without_sql_copes_with_any_tables(results, name, tables):
     result = results[name, tables].result()
     if tables == "empty_dir":
         assert result.num_rows == {"release_run": 5, "approx_distinct_by_year": 1}.get(name, 0)
+
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_its_documented_columns(results, name, tables):
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    listed = re.search(rf"### {name}\n.*?- Columns:([^#]*)", manual, re.DOTALL)[1]
+    assert results[name, tables].result().column_names == re.findall(r"\w+", listed)

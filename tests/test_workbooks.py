@@ -11,12 +11,15 @@ from codemill.plans.feeds.landing import land_workbooks, workbook_landing
 from codemill.plans.feeds.monthly import asc_feed, asc_feed_from_files, run_asc_feed, run_asc_feed_from_files
 from codemill.plans.feeds.output import LEDGER, QUARANTINE
 from codemill.plans.feeds.quarterly import anweb_feed, anweb_feed_from_files
+from codemill.plans.quality.row_caps import complete_row_caps
+from codemill.plans.release import run_release
 from codemill.sources.tables import WORKBOOK_FILES
 from codemill.sources.workbooks import decode_workbooks
 from codemill.streaming.intake import stream_workbook_intake
+from codemill.upkeep import create_tables
 from tests.support.sessions import stopped_at_commit
 from tests.support.tables import assert_same_as_sql, bag, frame, write_tables
-from tests.support.workbooks import ARRIVAL, as_decoded, xlsx, xlsx_from_markup, zipped
+from tests.support.workbooks import ARRIVAL, as_decoded, quarterly_cells, xlsx, xlsx_from_markup, zipped
 
 ADDENDUM = xlsx([("CY 2020 ASC EE", {3: ["HCPCS Code"], 4: ["123", "Brace"]})])
 
@@ -66,8 +69,8 @@ def files_dir(tmp_path_factory, odd_rows, decoded_rows):
     return write_tables(tmp_path_factory.mktemp("files"), tables)
 
 
-def download(folder, name: str, content: bytes) -> None:
-    file = folder / "data/2020/07/asc" / name
+def download(folder, name: str, content: bytes, kind: str = "asc") -> None:
+    file = folder / "data/2020/07" / kind / name
     file.parent.mkdir(parents=True, exist_ok=True)
     file.write_bytes(content)
     os.utime(file, (ARRIVAL.replace(tzinfo=UTC).timestamp(),) * 2)
@@ -144,6 +147,22 @@ def test_a_folder_lands_each_workbook_once_and_retries_broken_ones(spark, tmp_pa
     assert all(folder.endswith("/drop_year=2020/drop_month=7") for folder in table.folders())
 
 
+def test_releases_from_nothing_but_downloads_build_on_each_other_in_one_folder(spark, tmp_path, output):
+    def release(code: str) -> dict[str, tuple]:
+        line = quarterly_cells(hcpcs_code=code, short_description="Brace", asc_grp="YY")
+        download(tmp_path, f"{code}.xlsx", xlsx([("Codes", {10: ["HCPC"], 11: line})]), "hcpc")
+        download(tmp_path, f"{code}.xlsx", xlsx([("ASC EE", {3: ["HCPCS Code"], 4: [code], 6: ["* A footnote"]})]))
+        for feed in ("anweb", "asc"):
+            land_workbooks(spark, str(tmp_path / "data"), output, feed, xlsx_folder=True)
+        complete_row_caps(spark, f"{output}/asc_sheet_rows", f"{output}/sheet_caps", output)
+        return {name: tuple(counts) for name, *counts in run_release(spark, output, output, ARRIVAL.date()).collect()}
+
+    assert create_tables(spark, output) and not create_tables(spark, output)
+    assert set(release("A0001").values()) == {(0, 0, 1)}
+    second = release("B0002")
+    assert second == {name: (1, 0 if name.startswith("raw") else 1, 2) for name in second}
+
+
 def test_a_feed_reads_a_folder_directly_or_after_landing(spark, tmp_path, empty_dir, output):
     folder, caps = tmp_path / "downloads", f"{empty_dir}/sheet_caps.parquet"
     download(folder, "sound.xlsx", ADDENDUM)
