@@ -15,7 +15,7 @@ def strip_point_zero(cell: Column | str) -> Column:
 
 
 def date_cell_text(cell: Column | str) -> Column:
-    """Cut a date cell into ``YYYY-MM-DD`` without judging it: 'TBD' gives 'TBD--', and null 'nan--'."""
+    """Cut a date cell into ``YYYY-MM-DD`` without checking it: 'TBD' gives 'TBD--', and null 'nan--'."""
     return F.coalesce(_with_dashes(strip_point_zero(cell)), F.lit(MISSING_DATE_TEXT))
 
 

@@ -45,7 +45,9 @@ def fan_out(rows: DataFrame, partners: DataFrame, key: str, salts: int = 1024) -
     so there are never more copies than output rows.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
-    copies = lookup(partners, salted.select(key, "_salt").distinct(), [key], "inner")
+    # Nulls are left to the partners' side to drop, so that both uses of the rows can share one computation.
+    used = salted.select(key, "_salt").distinct()
+    copies = lookup(partners.where(all_present([key])), used, [key], "inner", nulls_match=True)
     return lookup(salted, copies, [key, "_salt"]).drop("_salt")
 
 

@@ -53,5 +53,5 @@ def service_class_prediction(
 
 
 def service_class_accuracy(spark: SparkSession, data_dir: str, train_before: date = defaults.TRAIN_BEFORE) -> DataFrame:
-    """How far the proposals for each service class can be trusted, judged on newer codes whose class is known."""
+    """How far the proposals for each service class can be trusted, measured on newer codes whose class is known."""
     return score_predictions(service_class_prediction(spark, data_dir, train_before))

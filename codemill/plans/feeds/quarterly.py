@@ -26,7 +26,7 @@ OUTPUT_NAME = "anweb_codes"
 def build_anweb_codes(data_rows: DataFrame, as_of: date | None = None, by: Sequence[str] = ()) -> DataFrame:
     """The distinct quarterly data rows in the raw table's form, kept apart by the sheet columns in ``by``, if any.
 
-    Nothing is rejected here: codes of any length stay, and dates become text without being judged.
+    Nothing is rejected here: codes of any length stay, and dates become text without being checked.
     The year stamp is that of ``as_of``, by default that of each workbook's arrival.
     """
     rows = convert_columns(drop_blank_rows(data_rows), DATE_FIELDS, date_cell_text).withColumns(

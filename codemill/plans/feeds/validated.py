@@ -1,4 +1,4 @@
-"""Feeds that judge their rows: real types and five-character codes, with the rest in quarantine."""
+"""Feeds that check their rows: real types and five-character codes, with the rest in quarantine."""
 
 from datetime import date
 
@@ -26,13 +26,13 @@ def split_typed_codes(sheet_rows: DataFrame, as_of: date | None = None) -> tuple
         **{f"{field} is not a date": F.isnotnull(field) & F.isnull(date_cell_value(field)) for field in DATE_FIELDS},
     }
     reason = F.concat_ws("; ", *(F.when(fault, text) for text, fault in faults.items()))
-    judged = read_quarterly(sheet_rows, ["hcpcs_code", *DATE_FIELDS]).data_rows.withColumn("reason", reason)
-    judged = drop_blank_rows(judged).select(*sheet_rows.columns, "reason")
-    passing = quarterly_fields(judged.where("reason = ''"), QUARTERLY_FIELDS)
+    checked = read_quarterly(sheet_rows, ["hcpcs_code", *DATE_FIELDS]).data_rows.withColumn("reason", reason)
+    checked = drop_blank_rows(checked).select(*sheet_rows.columns, "reason")
+    passing = quarterly_fields(checked.where("reason = ''"), QUARTERLY_FIELDS)
     typed = convert_columns(passing, DATE_FIELDS, date_cell_value).withColumns(
         {"hcpcs_code": code, YEAR_STAMP: F.year(run_day(as_of))}
     )
-    failing = landed_once(judged.where("reason <> ''"), "reason", "cells")
+    failing = landed_once(checked.where("reason <> ''"), "reason", "cells")
     return typed.select(*RAW_ANWEB_CODES.columns).distinct(), failing
 
 

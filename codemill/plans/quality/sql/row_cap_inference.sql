@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         *,
         depth > 0 AND regexp_matches(code, '[0-9]')
@@ -10,5 +10,5 @@ SELECT
     path, sheet_no, sheet, row_cap, inferred_cap::INTEGER AS inferred_cap,
     count(*) FILTER (is_code AND depth > row_cap) AS lost_rows,
     count(code) FILTER (depth > inferred_cap AND depth <= coalesce(row_cap, depth)) AS leaked_rows
-FROM (SELECT *, max(if(is_code, depth, 0)) OVER (PARTITION BY path, sheet_no, sheet) AS inferred_cap FROM judged)
+FROM (SELECT *, max(if(is_code, depth, 0)) OVER (PARTITION BY path, sheet_no, sheet) AS inferred_cap FROM checked)
 GROUP BY ALL

@@ -14,6 +14,7 @@ from codemill.storage import TemporaryFolder
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,6 +26,8 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A release generates more classes than the default of 100, and would compile many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -35,6 +38,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_untuned_machine(spark: SparkSession) -> bool:
+    """Whether a local session has Spark's default of 200 shuffle partitions, far too many where none are merged."""
+    return _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared checkpoint directory. It is removed when the application ends."""
     return str(TemporaryFolder(spark, _checkpoint_root(spark), purpose))
@@ -74,7 +82,11 @@ def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="codemill-"))
     return spark.sparkContext.getCheckpointDir()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

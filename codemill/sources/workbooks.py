@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from codemill.functions.drops import DROP_FOLDER
 from codemill.operators.joins import not_matching
 from codemill.operators.reshape import stack
-from codemill.session import checkpoint
+from codemill.session import SHUFFLE_PARTITIONS, checkpoint, is_untuned_machine
 from codemill.sources import xlsx
 from codemill.sources.tables import ANWEB_SHEET_ROWS, WORKBOOK_FILES
 
@@ -34,7 +34,7 @@ class DecodedWorkbooks:
 
     @property
     def unreadable(self) -> DataFrame:
-        return unreadable_files(self.outcomes)
+        return self.outcomes.where("reason IS NOT NULL").select("path", "received_at", "size_bytes", "reason")
 
 
 def read_workbook_files(spark: SparkSession, location: str, xlsx_folder: bool = False) -> DataFrame:
@@ -68,16 +68,14 @@ def inspect_workbooks(files: DataFrame) -> DataFrame:
     return _records(files, with_rows=False).select(*OUTCOME_COLUMNS)
 
 
-def unreadable_files(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where("reason IS NOT NULL").select("path", "received_at", "size_bytes", "reason")
-
-
 def _records(files: DataFrame, with_rows: bool) -> DataFrame:
     """Decoding costs far more than reading, so workbooks that come in too few input files are dealt out first."""
     files = files.select(*WORKBOOK_FILES.columns)
-    cores = files.sparkSession.sparkContext.defaultParallelism
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if files.isStreaming or len(files.inputFiles()) < _FILES_PER_CORE * cores:
-        files = files.repartition(cores, "path")
+        tasks = cores if is_untuned_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+        files = files.repartition(tasks, "path")
     decode = partial(xlsx.decode_files, with_rows=with_rows)
     return files.mapInArrow(decode, from_arrow_schema(xlsx.RECORD, prefer_timestamp_ntz=True))
 

@@ -6,13 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codemill.session import temporary_copy
+from codemill.session import SHUFFLE_PARTITIONS, is_untuned_machine, temporary_copy
 from codemill.sinks.versioned import Draft, Run, VersionedTable
 
 WriteBatch = Callable[[Draft, DataFrame], object]
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -65,12 +63,12 @@ def _run(
 
 @contextmanager
 def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
-    """Every batch opens one state store per shuffle partition. On one machine the default of 200 is far too many."""
-    untuned = spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None
+    """Every batch opens one state store per shuffle partition, so an untuned machine gets one per core."""
+    untuned = is_untuned_machine(spark)
     if untuned:
-        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
         if untuned:
-            spark.conf.unset(_PARTITIONS)
+            spark.conf.unset(SHUFFLE_PARTITIONS)

@@ -1,6 +1,7 @@
 """The session and the folders of tables that the tests share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,19 @@ from codemill.session import CHECKPOINT_DIR, build_session
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
 
+# The time of a tiny job goes into compiling, starting processes and bookkeeping; these settings cut that.
+QUICK_SMALL_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        + (" -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "")
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "10",
+    "spark.ui.retainedStages": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,15 +30,13 @@ def spark(tmp_path_factory):
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        # Tiny jobs never repay the time that the JVM's optimizing compiler takes.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.crossJoin.enabled": "false",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", QUICK_SMALL_JOBS | settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

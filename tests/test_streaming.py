@@ -1,5 +1,7 @@
 """Streams give the batch result however their rows are batched and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -8,6 +10,7 @@ from codemill.plain_sql import plain_sql
 from codemill.plans.defaults import PUBLISH_DAY, USER
 from codemill.plans.feeds.output import QUARANTINE
 from codemill.plans.publish.backfill import NULL_KEYS
+from codemill.sinks.versioned import VersionedTable
 from codemill.sources.tables import ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, RAW_ANWEB_CODES, RAW_ASC_CODES, WORKBOOK_FILES
 from codemill.streaming import addenda, code_list, intake
 from codemill.streaming.batches import Pace
@@ -95,3 +98,22 @@ def test_the_intake_registers_each_file_once_and_quarantines_broken_ones(spark,
     table = follow()
     assert bag(table.read().select("path", "readable", "row_count")) == bag([("sound", True, 1), ("broken", False, 0)])
     assert bag(table.read(QUARANTINE).select("path", "reason")) == bag([("broken", "archive cut off or damaged")])
+
+
+def test_a_polling_stream_takes_files_as_they_come_until_it_is_stopped(spark, tmp_path, output):
+    folder, table = tmp_path / "rows", VersionedTable(spark, f"{output}/weekly_arrivals")
+    folder.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(intake.follow_weekly_arrivals, spark, str(folder), output, Pace(poll_seconds=1))
+        try:
+            for number in (1, 2):
+                write_table(tmp_path / "complete.parquet", ANWEB_SHEET_ROWS, landed("a", "Codes", {0: ["A title"]}))
+                (tmp_path / "complete.parquet").rename(folder / f"{number}.parquet")
+                deadline = time.monotonic() + 120
+                while table.version().number < number and not running.done() and time.monotonic() < deadline:
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert bag(running.result().read().select("landed_rows", "distinct_rows")) == bag([(2, 1)])
