@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from dataclasses import replace
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -16,6 +17,7 @@ from codemill.operators.joins import fan_out, lookup
 from codemill.operators.ranking import SortKey, number_rows, rank_by_ranges, rank_by_steps
 from codemill.operators.similarity import best_matches
 from codemill.operators.upsert import KeyConflictError, MergeRule, refuse_conflicts, repeated_keys, upsert
+from codemill.session import run_together
 from tests.support.sessions import AS_IF_LARGE, explained, settings
 from tests.support.tables import bag
 
@@ -99,20 +101,19 @@ def test_rows_are_numbered_across_ranges(spark):
     assert bag(number_rows(rows, ["hot"], [SortKey("id", descending=True)], "n")) == bag(expected)
 
 
-@pytest.mark.parametrize("length", [1, 3, 4, 15, 16, 70])
-def test_walks_find_the_end_of_a_chain_of_any_length_and_no_end_on_circles(spark, length):
-    successors = {f"c{n}": f"c{n + 1}" for n in range(length)} | {f"o{n}": f"o{(n + 1) % 5}" for n in range(5)}
-    successors |= {"self": "self", "into": "o0"}
-    expected = [
-        (node, successor, *((f"c{length}", length - int(node[1:])) if node.startswith("c") else (None, None)))
-        for node, successor in successors.items()
-    ]
-    links = spark.createDataFrame(list(successors.items()), "node string, successor string")
-    assert bag(follow_to_end(links)) == bag(expected)
+def test_walks_find_the_end_of_a_chain_of_any_length_and_no_end_on_circles(spark):
+    circles = {f"o{n}": f"o{(n + 1) % 5}" for n in range(5)} | {"self": "self", "into": "o0"}
+
+    def check(length: int) -> None:
+        expected = [(f"c{n}", f"c{n + 1}", f"c{length}", length - n) for n in range(length)]
+        expected += [(node, successor, None, None) for node, successor in circles.items()]
+        links = spark.createDataFrame([walk[:2] for walk in expected], "node string, successor string")
+        assert bag(follow_to_end(links)) == bag(expected), f"a chain of {length}"
 
+    run_together(spark, *(partial(check, length) for length in (1, 3, 4, 15, 16, 70)))
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 3), Fraction(1)])
-def test_best_matches_equal_a_comparison_of_all_pairs(spark, threshold):
+
+def test_best_matches_equal_a_comparison_of_all_pairs(spark):
     chance = random.Random(5)
 
     def words(size: int) -> tuple[str, ...]:
@@ -122,18 +123,22 @@ def test_best_matches_equal_a_comparison_of_all_pairs(spark, threshold):
 
     candidates = [(number, words(chance.randrange(18))) for number in range(150)]
     queries = {words(chance.randrange(18)) for _ in range(150)} | {found for _, found in candidates[:10]}
-    expected = []
+    best = []
     for query in queries - {()}:
         scores = ((Fraction(len({*query} & {*found}), len({*query, *found})), -number) for number, found in candidates)
         similarity, negated_number = max(scores)
-        if similarity >= threshold:
-            expected.append((query, -negated_number, float(similarity)))
-    matches = best_matches(
-        spark.createDataFrame([(query,) for query in queries], "words array<string>"),
-        spark.createDataFrame(candidates, "candidate int, words array<string>"),
-        threshold,
-    )
-    assert bag(matches) == bag(expected)
+        best.append((query, -negated_number, similarity))
+
+    def check(threshold: Fraction) -> None:
+        matches = best_matches(
+            spark.createDataFrame([(query,) for query in queries], "words array<string>"),
+            spark.createDataFrame(candidates, "candidate int, words array<string>"),
+            threshold,
+        )
+        expected = ((query, number, float(similarity)) for query, number, similarity in best if similarity >= threshold)
+        assert bag(matches) == bag(expected), f"a threshold of {threshold}"
+
+    run_together(spark, *(partial(check, threshold) for threshold in (Fraction(3, 5), Fraction(1, 3), Fraction(1))))
 
 
 def test_sets_that_share_a_stock_phrase_are_not_compared_pair_by_pair(spark):

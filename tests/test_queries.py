@@ -22,14 +22,15 @@ def results(request, spark):
     large = spark.newSession()
     for name, value in AS_IF_LARGE.items():
         large.conf.set(name, value)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = dict.fromkeys((params["name"], params["tables"]) for params in selected)
+    pool = ThreadPoolExecutor(6)
 
     def start(name: str, tables: str):
         session, data_dir = large if tables == "odd_dir" else spark, request.getfixturevalue(tables)
         return pool.submit(lambda: QUERIES[name](session, data_dir).toArrow())
 
-    yield {(case["name"], case["tables"]): start(**case) for case in cases}
+    yield {case: start(*case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
