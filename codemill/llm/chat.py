@@ -89,7 +89,7 @@ def _undivided(turns: DataFrame) -> DataFrame:
 def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     """Deal out the turns, with copies of the system turn for all later sections and of the history for the next."""
     size = budget.section_turns
-    numbered = number_rows(turns, ["conv_id"], _TURN_ORDER, "place").withColumn("home", F.expr(f"(place - 1) DIV {size}"))
+    numbered = number_rows(turns, ["conv_id"], _TURN_ORDER, "place").selectExpr("*", f"(place - 1) DIV {size} AS home")
     history = numbered.where(f"(place - 1) % {size} >= {size - budget.history_turns} AND (home + 1) * {size} < count")
     system = numbered.where((F.col("place") == 1) & (F.col("role") == SYSTEM))
     return stack(

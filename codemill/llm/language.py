@@ -18,7 +18,7 @@ from codemill.session import checkpoint
 UNDETERMINED = "und"
 
 # The bound of the training sample, shared equally among the languages.
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 12_000
 # The share of texts in a learned language that may be rejected.
 REJECTION_RATE = 0.01
 
@@ -27,12 +27,15 @@ DIMENSIONS = 16
 LONGEST_SUBWORD = 4
 
 _SHARDS, _PASSES, _HELD_BACK_ONE_IN = 4, 3, 8
-_STEPS_PER_EXAMPLE, _LEAST_STEPS, _LEARNING_RATE = 3, 4000, 0.5
+_STEPS_PER_EXAMPLE, _LEAST_STEPS, _LEARNING_RATE = 2, 3000, 0.5
 # The softmax weights take part in every step, and each embedding in few.
 _SOFTMAX_RATE = 0.02
 # A step sees this many subwords of its example, drawn at random, so that short texts are learned too.
 _SUBWORDS_PER_STEP = (8, 16, 32, 64, 128)
+# They are drawn from this many, which stand for the whole text in proportion and bound an example to 2 KB.
+_SUBWORDS_PER_EXAMPLE = 1024
 
+_BUCKET_TYPE = np.min_scalar_type(2**BUCKET_BITS - 1)
 _BLANK = ord(" ")
 _ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else _BLANK for byte in range(256))
 # The 32-bit multiplier of Fibonacci hashing.
@@ -46,19 +49,21 @@ class LanguageModel:
     languages: tuple[str, ...]
     embeddings: np.ndarray
     weights: np.ndarray
+    least_margins: np.ndarray
     temperature: float = 1.0
-    least_margin: float = 0.0
 
-    def logits(self, buckets: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        return (shares @ self.embeddings.take(buckets, axis=0)) @ self.weights
+    def logits(self, buckets: np.ndarray) -> np.ndarray:
+        distinct, counts = np.unique(buckets, return_counts=True)
+        average = counts.astype(np.float32) @ self.embeddings.take(distinct, axis=0) / len(buckets)
+        return (average @ self.weights).astype(np.float64)
 
     def predict(self, text: str) -> tuple[str, float, bool]:
         """The likeliest language, its probability, and whether the text is rejected."""
         if not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0, True
-        logits = self.logits(*subwords(text)).astype(np.float64)
-        score = _softmax(logits / self.temperature).max()
-        return self.languages[logits.argmax()], float(score), bool(_margin(logits) < self.least_margin)
+        logits = self.logits(subwords(text))
+        best, score = logits.argmax(), _softmax(logits / self.temperature).max()
+        return self.languages[best], float(score), bool(_margin(logits) < self.least_margins[best])
 
 
 def train_language_model(
@@ -74,7 +79,8 @@ def train_language_model(
     sample = checkpoint(_sample(labelled, max_examples))
     languages = tuple(sorted(lang for (lang,) in sample.select("lang").distinct().collect()))
     weights = np.random.default_rng(0).normal(0, DIMENSIONS**-0.5, (DIMENSIONS, len(languages)))
-    model = LanguageModel(languages, np.zeros((2**BUCKET_BITS, DIMENSIONS), np.float32), weights.astype(np.float32))
+    embeddings = np.zeros((2**BUCKET_BITS, DIMENSIONS), np.float32)
+    model = LanguageModel(languages, embeddings, weights.astype(np.float32), np.zeros(len(languages)))
     if not languages:
         return model
     held_back = F.col("place") % _HELD_BACK_ONE_IN == 0
@@ -87,8 +93,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict the language of every whole ``text``. Nothing is shuffled.
 
     Returns ``doc_id``; ``lang_pred``, the likeliest learned language, and its probability ``score``;
-    ``rejected``, if it leads by less than nearly all held-back texts did, as in mixed or foreign text; and
-    ``language``, which is ``und`` then and else the prediction.
+    ``rejected``, if it leads by less than nearly all its held-back texts did, as in mixed or foreign text;
+    and ``language``, which is ``und`` then and else the prediction.
 
     A text that is null or has no letter, and any text if the model knows no language, is ``und`` with the
     score 0. Ties go to the language first in the alphabet. Repeated rows each get a row. Other columns are
@@ -104,8 +110,8 @@ def has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
-def subwords(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hash buckets of a text's character n-grams, and the share of each. A blank marks the ends of words."""
+def subwords(text: str) -> np.ndarray:
+    """The hash bucket of every character n-gram within a word of the text. A blank marks the ends of words."""
     words = text.lower().encode().translate(_ONLY_LETTERS).decode().split()
     characters = np.frombuffer(" ".join(["", *words, ""]).encode("utf-32-le"), np.uint32)
     in_word = characters != _BLANK
@@ -115,12 +121,17 @@ def subwords(text: str) -> tuple[np.ndarray, np.ndarray]:
         hashes = (hashes[:-1] + characters[added:]) * _MULTIPLIER
         found.append(hashes[unbroken])
         unbroken = unbroken[:-1] & in_word[added:-1]
-    buckets, counts = np.unique(np.concatenate(found) >> (32 - BUCKET_BITS), return_counts=True)
-    return buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)
+    return np.concatenate(found) >> (32 - BUCKET_BITS)
+
+
+def _example(text: str) -> bytes:
+    buckets = np.sort(subwords(text))
+    ranks = (2 * np.arange(_SUBWORDS_PER_EXAMPLE) + 1) * len(buckets) // (2 * _SUBWORDS_PER_EXAMPLE)
+    return buckets[ranks].astype(_BUCKET_TYPE).tobytes()
 
 
 def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
-    """``lang``, a ``place`` from 1 within it, and the ``buckets`` and ``shares`` of each chosen text."""
+    """``lang``, a ``place`` from 1 within it, and the ``buckets`` of each chosen text."""
     sizes = checkpoint(labelled.groupBy("lang").count())
     quota = max(1, max_examples // max(1, sizes.count()))
     # The draw thins each language to about its quota where it lies, so only the sample is shuffled.
@@ -128,15 +139,11 @@ def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
         labelled.join(sizes, "lang")
         .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63)
         .where((F.col("draw") * F.col("count") <= quota) & F.col("text").rlike(r"\p{L}"))
-        .dropDuplicates(["lang", "draw"])
-    )
-    features = text_function(subwords, "buckets array<int>, shares array<float>")(whole_text())
-    return (
-        drawn.select("lang", "draw", features.alias("features"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("place") <= quota)
-        .select("lang", "place", "features.*")
+        .select("lang", "draw", text_function(_example, "binary")(whole_text()).alias("buckets"))
     )
+    distinct = drawn.groupBy("lang", "draw").agg(F.min("buckets").alias("buckets"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return distinct.select("lang", place.alias("place"), "buckets").where(F.col("place") <= quota)
 
 
 def _train_once(model: LanguageModel, sample: DataFrame, number: int) -> LanguageModel:
@@ -144,7 +151,8 @@ def _train_once(model: LanguageModel, sample: DataFrame, number: int) -> Languag
     shared = share(sample.sparkSession, model)
 
     def improve(shard: pa.Table) -> pa.Table:
-        embeddings, weights = _descend(shared.value, shard.sort_by([("lang", "ascending"), ("place", "ascending")]), number)
+        ordered = shard.sort_by([("lang", "ascending"), ("place", "ascending")])
+        embeddings, weights = _descend(shared.value, ordered, number)
         return pa.table({"embeddings": [embeddings.tobytes()], "weights": [weights.tobytes()]})
 
     shards = sample.withColumn("shard", F.pmod(F.hash("place"), F.lit(_SHARDS))).repartition(4 * _SHARDS, "shard")
@@ -157,34 +165,31 @@ def _train_once(model: LanguageModel, sample: DataFrame, number: int) -> Languag
 def _descend(model: LanguageModel, shard: pa.Table, number: int) -> tuple[np.ndarray, np.ndarray]:
     """Stochastic gradient descent on the cross entropy, at a rate that falls to zero over all passes."""
     embeddings, weights = model.embeddings.copy(), model.weights.copy()
-    examples = [
-        (model.languages.index(lang.as_py()), buckets.values.to_numpy(), np.cumsum(shares.values.to_numpy())[:-1])
-        for lang, buckets, shares in zip(shard["lang"], shard["buckets"], shard["shares"])
-    ]
+    labels = [model.languages.index(lang) for lang in shard["lang"].to_pylist()]
+    examples = [np.frombuffer(buckets, _BUCKET_TYPE) for buckets in shard["buckets"].to_pylist()]
     random = np.random.default_rng([number, shard["shard"][0].as_py()])
     steps = max(_LEAST_STEPS, _STEPS_PER_EXAMPLE * len(examples))
     rates = _LEARNING_RATE * (1 - (number + np.arange(steps) / steps) / _PASSES)
-    for pick, size, rate in zip(random.permutation(steps), random.choice(_SUBWORDS_PER_STEP, steps), rates.tolist()):
-        label, buckets, bounds = examples[pick % len(examples)]
-        seen = buckets[bounds.searchsorted(random.random(size, np.float32))]
+    picks = random.permutation(steps) % len(examples)
+    for pick, size, rate in zip(picks, random.choice(_SUBWORDS_PER_STEP, steps), rates.tolist()):
+        seen = examples[pick][random.integers(_SUBWORDS_PER_EXAMPLE, size=size)]
         average = embeddings[seen].mean(axis=0)
         error = _softmax(average @ weights)
-        error[label] -= 1
+        error[labels[pick]] -= 1
         embeddings[seen] -= rate * (weights @ error)
         weights -= rate * _SOFTMAX_RATE * np.outer(average, error)
     return embeddings, weights
 
 
 def _calibrate(model: LanguageModel, held_back: DataFrame, rejection_rate: float) -> LanguageModel:
-    """Fit the temperature, and reject below the lead that all but ``rejection_rate`` of known texts have."""
+    """Fit the temperature, and reject below the lead that all but ``rejection_rate`` of a language's texts have."""
     shared = share(held_back.sparkSession, model)
 
     def judge(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for lang, buckets, shares in rows:
-            yield shared.value.languages.index(lang), shared.value.logits(np.array(buckets), np.array(shares))
+        for lang, buckets in rows:
+            yield shared.value.languages.index(lang), shared.value.logits(np.frombuffer(buckets, _BUCKET_TYPE))
 
-    examples = held_back.select("lang", "buckets", "shares")
-    judged = sorted(map_rows(examples, judge, "label int, logits array<double>").collect())
+    judged = sorted(map_rows(held_back.select("lang", "buckets"), judge, "label int, logits array<double>").collect())
     shared.destroy()
     if not judged:
         return model
@@ -196,9 +201,9 @@ def _calibrate(model: LanguageModel, held_back: DataFrame, rejection_rate: float
     def loss(temperature: float) -> float:
         return -np.sum(targets * np.log(_softmax(logits / temperature) + np.finfo(float).tiny))
 
-    margins = [0.0, *np.sort(_margin(logits))]
-    least_margin = margins[min(int(rejection_rate * len(margins)), len(labels))]
-    return replace(model, temperature=float(min(np.geomspace(0.1, 10, 81), key=loss)), least_margin=float(least_margin))
+    # The added zero keeps the bar low for a language with few texts.
+    bars = [np.quantile([0, *_margin(logits[labels == label])], rejection_rate) for label in range(logits.shape[1])]
+    return replace(model, least_margins=np.array(bars), temperature=float(min(np.geomspace(0.1, 10, 81), key=loss)))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from codemill.operators.joins import lookup
 from codemill.session import checkpoint
 
 GROUP = ("lang", "source")
-FENCE_SPREADS = 3.0
+SPREADS = 3.0
 MIN_DOCUMENTS = 30
 
 MIN_WORDS = 10
@@ -56,7 +56,7 @@ _CAPITAL = byte_class(rb"[A-Z]")
 
 
 def assess_quality(
-    documents: DataFrame, group: Sequence[str] = GROUP, spreads: float = FENCE_SPREADS, min_documents: int = MIN_DOCUMENTS
+    documents: DataFrame, group: Sequence[str] = GROUP, spreads: float = SPREADS, min_documents: int = MIN_DOCUMENTS
 ) -> DataFrame:
     """Judge every document by the thresholds of its group, reading the texts once.
 
@@ -107,7 +107,7 @@ def sketch_signals(documents: DataFrame, group: Sequence[str] = GROUP) -> DataFr
 
 
 def thresholds(
-    sketches: DataFrame, group: Sequence[str] = GROUP, spreads: float = FENCE_SPREADS, min_documents: int = MIN_DOCUMENTS
+    sketches: DataFrame, group: Sequence[str] = GROUP, spreads: float = SPREADS, min_documents: int = MIN_DOCUMENTS
 ) -> DataFrame:
     """A row per group with ``limits``: each signal's ``low`` and ``high``, ``spreads`` ranges beyond its quartiles.
 
@@ -124,7 +124,8 @@ def thresholds(
         .agg(F.max("count").alias("documents"), F.struct(*(_fence(each, spreads) for each in SIGNALS)).alias("limits"))
         .where((F.col("documents") >= min_documents) | (F.col("scope.depth") == 0))
     )
-    choices = lookup(sketches.select(*group).distinct().withColumn("scope", F.explode(scopes)), fences, ["scope"], "inner")
+    groups = sketches.select(*group).distinct()
+    choices = lookup(groups.withColumn("scope", F.explode(scopes)), fences, ["scope"], "inner")
     return checkpoint(choices.groupBy(*group).agg(F.max_by("limits", "scope.depth").alias("limits")))
 
 

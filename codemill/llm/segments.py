@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_IMAGINED_SCORE = 3.0
+
 
 def maximal_segments(hits: Iterable[tuple[int, float]], gap_score: float) -> list[tuple[int, int, float]]:
     """The best segment, the best ones on either side of it and so on, as (first, end, score), in linear time.
@@ -32,22 +34,22 @@ def maximal_segments(hits: Iterable[tuple[int, float]], gap_score: float) -> lis
 
 @dataclass(frozen=True)
 class ExtremeValueLaw:
-    """Chance segments, after Karlin and Altschul (1990): ``n`` tokens hold ``rate * n * exp(-decay * s)`` above ``s``.
+    """Chance segments of log-odds: ``n`` tokens hold ``rate * n * exp(-s)`` above ``s`` (Karlin and Altschul, 1990).
 
     The best segment of a text then follows a Gumbel distribution that shifts with the logarithm of its length.
     """
 
-    rate: float
-    decay: float
+    log_rate: float
 
     @classmethod
     def fit(cls, chance_scores: Sequence[float], n_tokens: int) -> "ExtremeValueLaw":
-        """The likeliest law for these segments and one more of score 1, which gives the decay that log-odds have."""
-        return cls((len(chance_scores) + 1) / (n_tokens + 1), (len(chance_scores) + 1) / (sum(chance_scores) + 1))
+        """The law that expects as many segments above their median as were seen. One is imagined, in case of none."""
+        scores = [*chance_scores, _IMAGINED_SCORE]
+        return cls(float(np.log(len(scores) / 2 / (n_tokens + 1)) + np.median(scores)))
 
     def surprise(self, scores: Sequence[float], n_tokens: int) -> np.ndarray:
         """Minus the logarithm of the chance that ``n_tokens`` ordinary tokens hold a segment as good."""
-        log_expected = np.log(self.rate * max(n_tokens, 1)) - self.decay * np.asarray(scores, np.float64)
+        log_expected = self.log_rate + np.log(max(n_tokens, 1)) - np.asarray(scores, np.float64)
         # Far below one, the chance equals the expected number, whose logarithm does not underflow.
         moderate = np.maximum(log_expected, -30)
         return moderate - log_expected - np.log(-np.expm1(-np.exp(moderate)))

@@ -28,12 +28,12 @@ MAX_FORMS = 200_000
 THRESHOLD = 0.5
 PASSAGE_SIGNIFICANCE = 0.05
 
-# A word also counts under its stems of these lengths, which carries what was learned over to its inflections.
+# A word also counts under its stems of these lengths, so a family of toxic words gives away its unseen members.
 STEM_LENGTHS = (4, 6)
 # The Dirichlet prior: how often each form is imagined to have been seen, in both classes at the same rate.
 PRIOR_COUNT = 1.0
 # A form scores only if it leans this far to the toxic side, and with this log-likelihood ratio against chance.
-MIN_LOG_ODDS, MIN_EVIDENCE = 2.5, 8.0
+MIN_LOG_ODDS, MIN_EVIDENCE = 2.5, 6.0
 
 _SIGNATURES, _SHINGLE_WORDS = 8, 5
 # Intercept and slope of the score before any label is seen: text without a finding is clean.
@@ -196,10 +196,23 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
     odds = F.log((toxic / share + PRIOR_COUNT) / (clean / (1 - share) + PRIOR_COUNT))
     promising = counts.where((odds >= MIN_LOG_ODDS) & (toxic * -float(np.log(share)) >= MIN_EVIDENCE))
     kept = promising.orderBy(F.desc("toxic"), "form").limit(MAX_FORMS).toArrow()
+    kept = kept.filter(_stand_for_themselves(kept["form"].to_pylist(), kept["toxic"].to_pylist()))
     forms = kept["form"].cast(pa.large_string()).combine_chunks()
     return Lexicon(forms, kept["toxic"].to_numpy(), kept["clean"].to_numpy(), toxic_total, clean_total)
 
 
+def _stand_for_themselves(forms: list[str], toxic_counts: list[int]) -> np.ndarray:
+    """False for a stem that owes nine tenths of its toxic count to one longer form: "lose" is no sign of "loser"."""
+    counts = dict(zip(forms, toxic_counts))
+    borrowed = {
+        form[:length]
+        for form, count in counts.items()
+        for length in STEM_LENGTHS
+        if len(form) > length and count >= 0.9 * counts.get(form[:length], 0)
+    }
+    return np.array([form not in borrowed for form in forms], bool)
+
+
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each slice of examples, how many of either label have each form. Saying a word twice adds nothing."""
     for batch in batches:
