@@ -1,7 +1,11 @@
 """Turn texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 import struct
+from collections.abc import Callable
+from functools import cached_property
+from itertools import product
 
 from tokenizers import Tokenizer
 
@@ -13,7 +17,13 @@ CACHED_WORDS, LONGEST_CACHED_WORD = 600_000, 40
 # A full cache starts afresh once it has missed this many words, so that it follows a corpus that changes.
 MISSES_BEFORE_RESTART = 10 * CACHED_WORDS
 
-_PROBE = " It's  A\tprobe,\r\n\nof 12 \x0b\x0cblanks: e ́ (déjà) . . "
+_PROBE = " It's  A\tprobe,\r\n\nof 12 \x0b\x0cblanks: e \u0301 (déjà) . . "
+
+# The Latin, Greek and Cyrillic letters that have case and stay one letter in lower case. None combines with another.
+_CASED = (letter for letter in map(chr, range(0x500)) if letter.isalpha() and letter != letter.swapcase())
+_LETTERS = "".join(letter for letter in _CASED if len(letter.lower()) == 1)
+_STOPS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+([{_STOPS}]*)")
 
 
 def vocabulary_file(name: str) -> str:
@@ -54,22 +64,57 @@ class Encoder:
 
 
 class _WordCache(dict):
-    """The ids of words, by their UTF-8 bytes."""
+    """The ids of words, by their UTF-8 bytes.
+
+    Most of the time for a new word would go into normalising and splitting it. For a word of plain letters
+    the outcome of that is known letter by letter, so it goes straight to the tokenizer's model.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self._tokenizer = tokenizer
+        self._spellings = _letter_spellings(tokenizer)
         self._misses = 0
 
+    @cached_property
+    def _tokenize(self) -> Callable[[str], list]:
+        return self._tokenizer.model.tokenize
+
     def encode(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.encode(word.decode())
+        text = word.decode()
+        plain = self._spellings and _PLAIN_WORD.fullmatch(text)
+        if not plain:
+            ids = self.encode(text)
+        elif stops := len(plain[1]):
+            ids = self[word[:-stops]] + self[word[-stops:]]
+        else:
+            ids = _packed([token.id for token in self._tokenize(text.translate(self._spellings))])
         self._misses += 1
         if self._misses % MISSES_BEFORE_RESTART == 0:
             self.clear()
         if len(self) < CACHED_WORDS and len(word) <= LONGEST_CACHED_WORD:
             self[word] = ids
         return ids
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the model sees each plain letter, provided that it sees a plain word as those, and its stops apart."""
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = (set(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    if not tokenizer.pre_tokenizer or any(token <= set(_LETTERS + _STOPS) for token in added):
+        return None
+    spellings = {ord(letter): "".join(prepared(letter)) for letter in _LETTERS}
+    probes = product([_LETTERS, _LETTERS[::-1]], ["", _STOPS, *_STOPS])
+    agree = all(prepared(word + stops) == [word.translate(spellings), *prepared(stops)] for word, stops in probes)
+    return spellings if agree else None
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

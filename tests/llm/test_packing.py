@@ -32,12 +32,19 @@ def plain_best_fit(sizes: list[int], capacity: int, open_bins: int) -> list[int]
 @pytest.mark.parametrize(("vocabulary", "by_words"), [(WORD_BPE, True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_gives_the_ids_of_its_tokenizer(vocabulary, by_words):
     encoder, chance = Encoder(vocabulary), random.Random(1)
-    alphabet = [*"aZé'st.,1 \t\n\x1c\x85\xa0́Σİ", "<|endoftext|>"]
+    alphabet = [*"aZé'st.,!1 \t\n\x1c\x85\xa0\u0301Σİßǅж", "<|endoftext|>"]
     texts = [*odd_texts()[1:], *("".join(chance.choices(alphabet, k=12)) for _ in range(2000))]
     assert encoder.drops_blanks == by_words
     assert all(unpacked(encoder.encode(text, 7)) == [*plain_ids(text, vocabulary), 7] for text in texts)
 
 
+def test_plain_words_go_straight_to_the_model(monkeypatch):
+    encoder, text = Encoder(), "Unseen Straße, ΟΔΟΣ."
+    encoder.encode(", .")
+    monkeypatch.delattr(encoding._WordCache, "encode")
+    assert unpacked(encoder.encode(text)) == plain_ids(text)
+
+
 def test_a_full_word_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(encoding, "CACHED_WORDS", 5)
     monkeypatch.setattr(encoding, "MISSES_BEFORE_RESTART", 50)
