@@ -10,7 +10,8 @@ from codemill.llm.tasks import spare_name
 from codemill.operators.joins import lookup
 from codemill.session import checkpoint
 
-MAX_RATIO = 0.02
+# Much lower, and the lines of a widely copied page count as boilerplate, which leaves its near copies as scraps.
+MAX_RATIO = 0.05
 MIN_PAGES = 5
 
 _PADDING = " \t\r"

@@ -1,6 +1,8 @@
 WITH lines AS (
     SELECT doc_id, source, unnest(lines) AS line, unnest(range(len(lines))) AS place, host_pages
-    FROM (SELECT *, string_split(text, chr(10)) AS lines, count(*) OVER (PARTITION BY source) AS host_pages FROM documents)
+    FROM (
+        SELECT *, string_split(text, chr(10)) AS lines, count(*) OVER (PARTITION BY source) AS host_pages FROM documents
+    )
 ), counted AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, trimmed) AS n_pages
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS trimmed FROM lines)
@@ -9,7 +11,7 @@ WITH lines AS (
         doc_id,
         coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') AS text,
         count(*) FILTER (dropped) AS n_dropped_lines
-    FROM (SELECT *, trimmed <> '' AND n_pages >= 5 AND 50 * n_pages > host_pages AS dropped FROM counted)
+    FROM (SELECT *, trimmed <> '' AND n_pages >= 5 AND 20 * n_pages > host_pages AS dropped FROM counted)
     GROUP BY doc_id
 )
 SELECT doc_id, source, cleaned.text, coalesce(n_dropped_lines, 0) AS n_dropped_lines
