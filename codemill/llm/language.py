@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from codemill.llm.tasks import map_rows, share, text_function, whole_text
+from codemill.llm.tasks import draw, map_rows, share, text_function, whole_text
 from codemill.session import checkpoint
 
 UNDETERMINED = "und"
@@ -71,9 +71,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the whole ``text`` and the ``lang`` of at most ``max_examples`` rows, chosen by a hash of the text.
 
-    Each language gets an equal share of that bound, and one row at least. Rows without a language or a
-    letter teach nothing, and copies of a text count once. The same rows give the same model in any order.
-    With no usable rows the model knows no language.
+    Each language gets an equal share of that bound. Rows without a language or a letter teach nothing, and
+    copies of a text count once. The same rows give the same model in any order. With no usable rows the
+    model knows no language.
     """
     labelled = examples.select("lang", "text").where("lang IS NOT NULL")
     sample = checkpoint(_sample(labelled, max_examples))
@@ -133,11 +133,13 @@ def _example(text: str) -> bytes:
 def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
     """``lang``, a ``place`` from 1 within it, and the ``buckets`` of each chosen text."""
     sizes = checkpoint(labelled.groupBy("lang").count())
-    quota = max(1, max_examples // max(1, sizes.count()))
+    quota = max_examples // max(1, sizes.count())
+    if not quota:
+        raise ValueError(f"There are more languages than the {max_examples} examples allowed")
     # The draw thins each language to about its quota where it lies, so only the sample is shuffled.
     drawn = (
-        labelled.join(sizes, "lang")
-        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63)
+        labelled.join(F.broadcast(sizes), "lang")
+        .withColumn("draw", draw("text"))
         .where((F.col("draw") * F.col("count") <= quota) & F.col("text").rlike(r"\p{L}"))
         .select("lang", "draw", text_function(_example, "binary")(whole_text()).alias("buckets"))
     )

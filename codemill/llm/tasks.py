@@ -31,6 +31,11 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def draw(column: str) -> Column:
+    """A number from 0 to 1 that looks random and is the same for equal values, in every run."""
+    return F.shiftrightunsigned(F.xxhash64(column), 1) / 2.0**63
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size. A worker unpacks it once, so what it caches lasts from task to task."""
     return spark.sparkContext.broadcast(_WithItsClasses(value))

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterator
 from dataclasses import asdict
-from itertools import accumulate, chain, groupby
+from itertools import accumulate, batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -21,6 +21,8 @@ END_ID = 2
 # A part of this many keys takes 24 MB.
 KEYS_PER_PART = 2**20
 
+# Enough Arrow batches for all keys of a part, which is then read once.
+_BATCHES_PER_LOOKUP = 128
 _PLACES = "doc_id long, shard long, offset long, n_tokens long"
 
 
@@ -72,9 +74,9 @@ def read_token_store(spark: SparkSession, location: str, keys: DataFrame | None
         keys = spark.read.parquet(f"{reader.location}/{reader.manifest.keys}")
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts, firsts = np.unique(batch["part"].to_numpy(), return_index=True)
-            for part, wanted in zip(parts, np.split(batch["doc_id"].to_numpy(), firsts[1:])):
+        for many in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_LOOKUP)):
+            parts, firsts = np.unique(many["part"].to_numpy(), return_index=True)
+            for part, wanted in zip(parts, np.split(many["doc_id"].to_numpy(), firsts[1:])):
                 found, entries = shared.value.locate(part, wanted)
                 shared.value.forget_hashes()
                 fields = {name: entries[name].astype(np.int64) for name in ("shard", "offset", "n_tokens")}

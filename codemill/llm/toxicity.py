@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from codemill.llm.arrays import mix
 from codemill.llm.segments import ExtremeValueLaw, maximal_segments
-from codemill.llm.tasks import share, slice_function, spare_name, text_function, text_slices, whole_text
+from codemill.llm.tasks import draw, share, slice_function, spare_name, text_function, text_slices, whole_text
 from codemill.llm.words import LOWER_ALPHANUMERIC, Words, shingle_hashes
 from codemill.session import checkpoint
 
@@ -160,8 +160,9 @@ def _with_verdict(documents: DataFrame, name: str, model: ToxicityModel) -> Data
 def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The chosen labels are few enough to broadcast, so only their own texts are shuffled."""
     known = labels.select("doc_id", "toxic").dropna()
-    verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
-    chosen = checkpoint(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    thinned = known.where(draw("doc_id") * known.count() <= max_examples)
+    verdicts = thinned.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
+    chosen = checkpoint(verdicts.orderBy(draw("doc_id"), "doc_id").limit(max_examples))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "toxic").agg(F.min(whole_text()).alias("text"))
 
