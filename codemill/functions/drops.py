@@ -1,9 +1,16 @@
 """What a workbook's path says: ``data/YYYY/MM/KIND/NAME.xlsx`` names its drop and its feed."""
 
+from collections.abc import Iterable
+from functools import reduce
+from itertools import batched
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DROP_FOLDER = "data/[0-9]{4}/(?:0[1-9]|1[0-2])/"
+# The columns by which landed rows are divided into folders.
+DROP_COLUMNS = ("drop_year", "drop_month")
 
 # The folder that holds the workbooks of each feed.
 FEED_FOLDERS = {"asc": "/asc/", "anweb": "/hcpc/"}
@@ -19,6 +26,15 @@ def drop_year_and_month(drop: Column) -> tuple[Column, Column]:
     return drop.substr(1, 4).cast("int"), drop.substr(6, 2).cast("int")
 
 
+def in_drops(drops: Iterable[str], path: str = "path") -> Column:
+    """Whether the path names one of the drops (``YYYY-MM``), in a form that reaches the scan."""
+    tests = [F.col(path).startswith(f"data/{drop.replace('-', '/')}/") for drop in drops] or [F.lit(False)]
+    # Joined in pairs, so that the drops of many years do not make a deep expression.
+    while len(tests) > 1:
+        tests = [reduce(or_, pair) for pair in batched(tests, 2)]
+    return tests[0]
+
+
 def in_feed(feed: str, path: str = "path") -> Column:
     return F.col(path).contains(FEED_FOLDERS[feed])
 

@@ -35,6 +35,11 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def is_phrase(text: Column | str) -> Column:
+    """Whether blanks stand between two letters somewhere."""
+    return F.rlike(text, F.lit("[A-Za-z] +[A-Za-z]"))
+
+
 def word_set(text: Column | str) -> Column:
     """The distinct runs of ASCII letters and digits, in lower case and sorted."""
     return F.sort_array(F.array_distinct(F.regexp_extract_all(ascii_lower(text), F.lit("[a-z0-9]+"), 0)))

@@ -1,11 +1,11 @@
 """Paths and connected groups in a table of links, in a number of passes logarithmic in their size."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codemill.operators.joins import lookup
 from codemill.operators.reshape import stack
-from codemill.session import checkpoint
+from codemill.session import checkpoint, measured_checkpoint
 
 # How many known stretches a walk strings together per pass; its reach grows by this factor.
 STRETCHES_PER_PASS = 4
@@ -25,7 +25,7 @@ def follow_to_end(successors: DataFrame) -> DataFrame:
             walking = _extend(walking, stretches)
         reach *= STRETCHES_PER_PASS
         # A walk longer than this pass's reach would have a tail that ends just within it.
-        walks, at_the_limit = _checkpoint_and_count(walking, F.expr(f"ended AND hops = {reach - 1}"))
+        walks, at_the_limit = measured_checkpoint(walking, F.expr(f"count_if(ended AND hops = {reach - 1})"))
         ended.append(walks.where("ended"))
         walking = walks.where("NOT ended")
         if not at_the_limit:
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     while True:
         merges.append(checkpoint(_merge_nearby(links)))
-        links, remaining = _checkpoint_and_count(_links_between(links, merges[-1]), F.lit(True))
+        links, remaining = measured_checkpoint(_links_between(links, merges[-1]), F.count("*"))
         if not remaining:
             break
     labels = merges.pop()
@@ -91,9 +91,3 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace each node in the column by its component, where ``labels`` gives one."""
     labelled = lookup(rows, labels.toDF(column, "_label"), [column])
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _checkpoint_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    observation = Observation()
-    stored = checkpoint(rows.observe(observation, F.count_if(condition).alias("count")))
-    return stored, observation.get["count"]

@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codemill.functions.drops import drop_month, drop_year_and_month, in_feed
+from codemill.functions.drops import DROP_COLUMNS, drop_month, drop_year_and_month, in_feed
 from codemill.layouts import ADDENDA, QUARTERLY
 from codemill.operators.joins import not_matching
 from codemill.operators.sheets import POSITION
+from codemill.operators.workbooks import Workbooks
 from codemill.plans.feeds.output import LEDGER, QUARANTINE
 from codemill.session import run_together, scratch_folder
 from codemill.sinks.versioned import ROWS, Draft, FileLayout, Run, VersionedTable
 from codemill.sources.tables import WORKBOOK_FILES
 from codemill.sources.workbooks import decode_workbooks, read_workbook_files
 
-DROP_COLUMNS = ("drop_year", "drop_month")
-
 # The tops of all sheets come first in a file, so that a check of the headers skips nearly all its pages.
 _LAST_HEADER_ROW = max(layout.header_row for layout in (QUARTERLY, *ADDENDA))
 _BY_DROP = FileLayout(DROP_COLUMNS, sort_by=(f"row_no > {_LAST_HEADER_ROW}", *POSITION))
@@ -39,7 +38,7 @@ def land_workbooks(
         if feed:
             pending = pending.where(in_feed(feed))
         if LEDGER in draft.parts:
-            pending = not_matching(pending, draft.read(LEDGER), ["path"])
+            pending = Workbooks(not_matching(pending.select("path"), draft.read(LEDGER), ["path"])).rows_in(pending)
         workbooks = decode_workbooks(pending)
         unreadable = workbooks.unreadable
         if QUARANTINE in draft.parts:

@@ -1,5 +1,7 @@
 """Session settings, shared scratch space and side-by-side actions."""
 
+import os
+import re
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -7,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from codemill.storage import TemporaryFolder
 
@@ -15,6 +17,8 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# The environment variable that names a scratch folder for local sessions without a checkpoint directory.
+LOCAL_SCRATCH = "CODEMILL_LOCAL_SCRATCH"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,10 +26,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A release generates more classes than the default of 100, and would compile many of them twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -33,14 +33,17 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. The jobs also run on any other session."""
-    builder = SparkSession.builder.appName("codemill").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
-
+    """Start a session with the recommended settings. The jobs also run on any other with a checkpoint directory.
 
-def is_untuned_machine(spark: SparkSession) -> bool:
-    """Whether a local session has Spark's default of 200 shuffle partitions, far too many where none are merged."""
-    return _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    Unless told otherwise, a local session gets a shuffle partition per core and the machine's temporary folder.
+    """
+    builder = SparkSession.builder.appName("codemill").config(map={**SESSION_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark):
+        os.environ.setdefault(LOCAL_SCRATCH, tempfile.gettempdir())
+        if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+            spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,6 +59,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return _store(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "checkpoint"))
 
 
+def measured_checkpoint(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+    """A ``checkpoint``, and the value of an aggregate over its rows that is computed on the way."""
+    observation = Observation()
+    stored = checkpoint(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]
+
+
 @contextmanager
 def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``checkpoint`` for jobs that never end: the copy lasts as long as the block and belongs to ``spark``."""
@@ -80,13 +90,12 @@ def _store(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
 
 def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if not _is_local(spark):
+    if not root and _is_local(spark):
+        root = os.environ.get(LOCAL_SCRATCH)
+    if not root:
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="codemill-"))
-    return spark.sparkContext.getCheckpointDir()
+    return root
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from codemill.session import run_together
+from codemill.session import measured_checkpoint, run_together
 from codemill.storage import StoragePath
 
 ROWS = "rows"
+# The writer whose commits change files but no row.
+CONSOLIDATION = "consolidation"
 
 # RFC 4180 text with a header: quotes are doubled, blanks are kept and a missing value is an empty field.
 CSV_OPTIONS = {
@@ -48,6 +50,10 @@ class ConcurrentCommitError(RuntimeError):
     """Another writer committed first. Nothing was published; run the job again."""
 
 
+class ChangedInputError(RuntimeError):
+    """Rows that a table or a stream has built on are no longer as they were."""
+
+
 @dataclass(frozen=True)
 class Run:
     """Identifies a piece of work, so that a restart can tell that it has been committed already."""
@@ -59,7 +65,22 @@ class Run:
     def over(cls, spark: SparkSession, writer: str, inputs: Iterable[str], *settings: object) -> "Run":
         """The work of ``writer`` on the input locations as they are now, with the given settings."""
         states = [VersionedTable(spark, location).signature() for location in inputs]
-        return cls(writer, hashlib.sha256(repr((states, settings)).encode()).hexdigest())
+        return cls.of(writer, states, *settings)
+
+    @classmethod
+    def of(cls, writer: str, *facts: object) -> "Run":
+        """The work of ``writer`` that these facts describe."""
+        return cls(writer, hashlib.sha256(repr(facts).encode()).hexdigest())
+
+
+def run_on_rows(writer: str, rows: DataFrame, *settings: object) -> tuple[DataFrame, Run]:
+    """Store the rows, and identify the work of applying them by their content.
+
+    This is for work that must not be done twice. It is the same run for as long as the rows come out the
+    same, however their inputs have been touched, copied or consolidated in between.
+    """
+    stored, checksum = measured_checkpoint(rows, F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)")))
+    return stored, Run.of(writer, checksum, *settings)
 
 
 @dataclass(frozen=True)
@@ -90,13 +111,20 @@ class Part:
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state: its parts, each writer's last run, lasting settings and the commit's own counts."""
+    """One committed state: its parts, lasting settings, and the ``writer`` and ``counts`` of its own commit.
+
+    ``runs`` has each writer's last run, and ``commits`` the version that this run made. Version 0 notes the
+    size of what it adopted.
+    """
 
     number: int = 0
     parts: dict[str, Part] = field(default_factory=dict)
     runs: dict[str, str] = field(default_factory=dict)
     settings: dict[str, int] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
+    writer: str | None = None
+    commits: dict[str, int] = field(default_factory=dict)
+    adopted_bytes: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> "Version":
@@ -114,9 +142,10 @@ class VersionedTable:
         self._initial = Version(parts=initial or {})
         self._last_seen: Version | None = None
         self.location = str(self._root)
+        self.versions_folder = f"{self.location}/_versions"
 
     def version_numbers(self) -> list[int]:
-        names = (self._root / "_versions").names()
+        names = StoragePath(self.spark, self.versions_folder).names()
         return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
     def version(self, number: int | None = None) -> Version:
@@ -160,25 +189,41 @@ class VersionedTable:
     def has_committed(self, run: Run) -> bool:
         return self.version().runs.get(run.writer) == run.token
 
+    def last_commit(self, writer: str) -> Version | None:
+        """The version that a writer's last run made, unless that has been undone."""
+        number = self.version().commits.get(writer)
+        return None if number is None else self.version(number)
+
     def commit(self, run: Run, write: Callable[["Draft"], object]) -> "VersionedTable":
         """Let ``write`` fill a draft and publish it as the next version, unless ``run`` is committed already."""
         current = self.version()
         if current.runs.get(run.writer) == run.token:
             log.info("%s has this %s already", self.location, run.writer)
             return self
-        draft = Draft(self, current)
+        draft, number = Draft(self, current), current.number + 1
         write(draft)
         if current is self._initial and current.parts:
-            self._publish(current)
-        runs = {**current.runs, run.writer: run.token}
-        self._publish(Version(current.number + 1, draft.parts, runs, draft.settings, draft.counts))
+            adopted = (path for part in current.parts.values() for path in part.adopted)
+            self._publish(replace(current, adopted_bytes={path: self._size(path) for path in adopted}))
+        runs, commits = {**current.runs, run.writer: run.token}, {**current.commits, run.writer: number}
+        self._publish(Version(number, draft.parts, runs, draft.settings, draft.counts, run.writer, commits))
         return self
 
     def restore(self, number: int) -> "VersionedTable":
-        """Make an earlier version current again. No data moves, and the undone runs can be applied anew."""
-        self._publish(replace(self.version(number), number=self.version().number + 1, counts={}))
+        """Make an earlier version current again. No data moves, and the undone runs can be applied anew.
+
+        A version is refused if files that it adopted have gone or changed their size since.
+        """
+        earlier = self.version(number)
+        for path in (path for part in earlier.parts.values() for path in part.adopted):
+            if self.version(0).adopted_bytes.get(path) not in (None, self._size(path)):
+                raise ChangedInputError(f"Version {number} of {self.location} is made of {path}, which has changed")
+        self._publish(replace(earlier, number=self.version().number + 1, counts={}, writer=None))
         return self
 
+    def _size(self, path: str) -> int:
+        return StoragePath(self.spark, path).size()
+
     def _current(self) -> Version:
         """The versions are listed only once, since a stream makes many. From then on only the next is looked for."""
         if self._last_seen is None:
@@ -205,7 +250,7 @@ class VersionedTable:
         log.info("Committed version %d of %s %s", version.number, self.location, version.counts or "")
 
     def _version_file(self, number: int) -> StoragePath:
-        return self._root / f"_versions/{number:010d}.json"
+        return StoragePath(self.spark, f"{self.versions_folder}/{number:010d}.json")
 
 
 class Draft:

@@ -15,6 +15,8 @@ YEAR_STAMP = "clndr_hcpcs_yr_num"
 
 # A stream works off a backlog in batches of this size, so that a stop loses little work.
 BYTES_PER_BATCH = 2**40
+# By default a stream passes over a file that arrives with a modification time over a week old.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 class SchemaMismatchError(ValueError):
@@ -41,15 +43,17 @@ class Table:
         """Read the table from a folder of tables."""
         return self.read(spark, self.locate(spark, data_dir), verify=False)
 
-    def read(self, spark: SparkSession, location: str, verify: bool = True) -> DataFrame:
-        """Read the table at a location.
+    def read(self, spark: SparkSession, location: str, verify: bool = True, partitions: bool = False) -> DataFrame:
+        """Read the table at a location; with ``partitions``, also the columns by which a job has divided it.
 
         Spark reads a column that the files lack as null, so the wrong table would pass unnoticed.
         With ``verify`` one file is checked for the declared columns first.
         """
         stored = VersionedTable(spark, location)
         if stored.version_numbers():
-            return self.conform(stored.read())
+            rows, divided_by = stored.read(), stored.version().parts[ROWS].layout.partition_by
+            self.check(rows)
+            return rows.to(T.StructType([*self.schema, *(rows.schema[name] for name in divided_by if partitions)]))
         if verify and (lacking := set(self.columns) - set(spark.read.parquet(location).columns)):
             raise SchemaMismatchError(f"{location} is not {self.name}: it lacks {', '.join(sorted(lacking))}")
         return spark.read.schema(self.schema).parquet(location)
@@ -61,11 +65,14 @@ class Table:
         if StoragePath(spark, location).is_file():
             folder, separator, name = location.rpartition("/")
             location = f"{folder}{separator}{{{name}}}"
-        # By default a file that arrives with a modification time over a week old is passed over.
-        return reader.option("maxFileAge", "36500d").parquet(location)
+        return reader.options(**ANY_FILE_AGE).parquet(location)
 
     def continued(self, spark: SparkSession, start: str, output: str) -> VersionedTable:
-        """The versioned table at ``output``, which begins as the table at ``start`` and never changes that.
+        """The versioned table at ``output``, which begins as the table at ``start`` and never changes that."""
+        return VersionedTable(spark, output, self.starting_parts(spark, start, output))
+
+    def starting_parts(self, spark: SparkSession, start: str, output: str) -> dict[str, Part]:
+        """The table at ``start`` as parts that a table at ``output`` can adopt.
 
         If ``start`` was itself written by a job, its other parts, such as a ledger, come along.
         """
@@ -78,7 +85,7 @@ class Table:
         else:
             self.check(spark.read.parquet(start))
             files, parts = [origin.location], {}
-        return VersionedTable(spark, output, {**parts, ROWS: Part(self.schema.jsonValue(), adopted=files)})
+        return {**parts, ROWS: Part(self.schema.jsonValue(), adopted=files)}
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of the rows, in order."""
@@ -124,6 +131,8 @@ WORKBOOK_FILES = Table(
 )
 ANWEB_SHEET_ROWS = Table("anweb_sheet_rows", _SHEET_ROWS)
 ASC_SHEET_ROWS = Table("asc_sheet_rows", _SHEET_ROWS)
+ANWEB_EDITION_ROWS = Table("anweb_edition_rows", _SHEET_ROWS)
+ASC_EDITION_ROWS = Table("asc_edition_rows", _SHEET_ROWS)
 SHEET_CAPS = Table("sheet_caps", _schema(["path", "sheet", "row_cap"], row_cap=_INT))
 
 RAW_ANWEB_CODES = Table("raw_anweb_codes", _schema([QUARTERLY_FIELDS[0], YEAR_STAMP, *QUARTERLY_FIELDS[1:]]))
@@ -151,5 +160,5 @@ ONLINE_CODE_LIST = Table("online_code_list", _CODE_LIST)
 
 TABLES = (
     WORKBOOK_FILES, ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, SHEET_CAPS, RAW_ANWEB_CODES, RAW_ASC_CODES, RAW_DESCRIPTORS,
-    FINAL_ASC_CODES, WAREHOUSE_CODE_LIST, ONLINE_CODE_LIST,
+    FINAL_ASC_CODES, WAREHOUSE_CODE_LIST, ONLINE_CODE_LIST, ANWEB_EDITION_ROWS, ASC_EDITION_ROWS,
 )

@@ -2,9 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from codemill.functions.drops import DROP_FOLDER
 from codemill.operators.joins import not_matching
 from codemill.operators.reshape import stack
-from codemill.session import SHUFFLE_PARTITIONS, checkpoint, is_untuned_machine
+from codemill.session import SHUFFLE_PARTITIONS, checkpoint
 from codemill.sources import xlsx
 from codemill.sources.tables import ANWEB_SHEET_ROWS, WORKBOOK_FILES
 
@@ -21,9 +19,6 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 OUTCOME_COLUMNS = ("path", "received_at", "size_bytes", "sheet_count", "row_count", "reason")
 
-# With this many input files per core, the scan spreads the work evenly by itself.
-_FILES_PER_CORE = 4
-
 
 @dataclass(frozen=True)
 class DecodedWorkbooks:
@@ -47,11 +42,11 @@ def read_xlsx_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     arrival = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
-    scanned = files.select(_release_path("path").alias("path"), arrival.alias("received_at"), "content")
+    # A filter on a path that comes from the metadata is applied to the listing, before any file is opened.
+    scanned = files.select(_release_path("_metadata.file_path"), arrival.alias("received_at"), "content")
     # Spark lists files of zero bytes but scans none, and an empty download has to reach the quarantine.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())}))
-    empty = not_matching(listed.select(_release_path("path").alias("path")), scanned, ["path"])
-    return stack([scanned, empty])
+    empty = not_matching(_listed_files(files).select(_release_path("value")), scanned, ["path"])
+    return stack([scanned, checkpoint(empty)])
 
 
 def decode_workbooks(files: DataFrame) -> DecodedWorkbooks:
@@ -69,17 +64,22 @@ def inspect_workbooks(files: DataFrame) -> DataFrame:
 
 
 def _records(files: DataFrame, with_rows: bool) -> DataFrame:
-    """Decoding costs far more than reading, so workbooks that come in too few input files are dealt out first."""
-    files = files.select(*WORKBOOK_FILES.columns)
-    spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if files.isStreaming or len(files.inputFiles()) < _FILES_PER_CORE * cores:
-        tasks = cores if is_untuned_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-        files = files.repartition(tasks, "path")
+    """Decoding costs far more than moving the compressed bytes, so the workbooks are dealt out evenly first."""
+    tasks = int(files.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    files = files.select(*WORKBOOK_FILES.columns).repartition(tasks, "path")
     decode = partial(xlsx.decode_files, with_rows=with_rows)
     return files.mapInArrow(decode, from_arrow_schema(xlsx.RECORD, prefer_timestamp_ntz=True))
 
 
-def _release_path(location: str) -> Column:
-    """A file's location from its ``data/YYYY/MM/`` folder on or, failing that, without the URI scheme."""
-    return F.regexp_replace(location, rf"(?s)\A(?:.*/(?={DROP_FOLDER})|[\w+.-]+:/*(?=/))", "")
+def _listed_files(files: DataFrame) -> DataFrame:
+    """The listing that Spark holds for a scan, as a column ``value``. It does not leave the JVM."""
+    spark, java = files.sparkSession, files.sparkSession._jvm
+    listing = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    as_text = java.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(listing, as_text).toDF(), spark)
+
+
+def _release_path(address: str) -> Column:
+    """The ``path`` in a file's URI, from its ``data/YYYY/MM/`` folder on or, failing that, without the scheme."""
+    decoded = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, rf"(?s)\A(?:.*/(?={DROP_FOLDER})|[\w+.-]+:/*(?=/))", "").alias("path")

@@ -15,6 +15,7 @@ from xml.etree import ElementTree
 import pyarrow as pa
 
 ROWS_PER_BATCH = 10_000
+ROWS_HELD_BACK = 20_000
 
 # One record per sheet row, then one per file that has ``size_bytes`` and the fields after it instead.
 RECORD = pa.schema(
@@ -38,33 +39,40 @@ _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
 def decode_files(files: Iterator[pa.RecordBatch], with_rows: bool) -> Iterator[pa.RecordBatch]:
-    """Decode one file at a time. A file that fails anywhere gives no rows, only its ``reason``."""
+    """Decode one file at a time. A file that fails anywhere gives no rows, only its ``reason``.
+
+    Rows are held back until their file has proved sound. If they are too many for that, it is decoded again.
+    """
     for batch in files:
         for number in range(batch.num_rows):
             [file] = batch.slice(number, 1).to_pylist()
             content = file.pop("content") or b""
+            held, row_count, reason = [], 0, None
             try:
-                sheet_count, rows = _decode(content, file)
-                reason = None
-            except MemoryError:
-                raise
+                sheet_count, batches = _decode(content, file)
+                for rows in batches:
+                    row_count += len(rows)
+                    if row_count <= ROWS_HELD_BACK:
+                        held.append(rows)
             except Exception as error:
-                sheet_count, rows, reason = 0, [], _reason(content, error)
+                held, sheet_count, row_count, reason = [], 0, 0, _reason(content, error)
             if with_rows:
-                yield from rows
-            outcome = {"size_bytes": len(content), "sheet_count": sheet_count, "row_count": sum(map(len, rows))}
-            yield pa.RecordBatch.from_pylist([{**file, **outcome, "reason": reason}], RECORD)
+                yield from held if row_count <= ROWS_HELD_BACK else _decode(content, file)[1]
+            outcome = {"size_bytes": len(content), "sheet_count": sheet_count, "row_count": row_count, "reason": reason}
+            yield pa.RecordBatch.from_pylist([{**file, **outcome}], RECORD)
 
 
 def _reason(content: bytes, error: Exception) -> str:
     if not content:
         return "empty file"
+    if isinstance(error, MemoryError):
+        return "too large for the memory of a task"
     if isinstance(error, zipfile.BadZipFile):
         return "archive cut off or damaged" if content.startswith(b"PK") else "not an xlsx archive"
     return f"workbook parts missing or malformed: {error!r}"
 
 
-def _decode(content: bytes, file: dict) -> tuple[int, list[pa.RecordBatch]]:
+def _decode(content: bytes, file: dict) -> tuple[int, Iterator[pa.RecordBatch]]:
     archive = zipfile.ZipFile(io.BytesIO(content))
     [workbook] = [target for kind, target in _relations(archive, "").values() if kind == "officeDocument"]
     parts = _relations(archive, workbook)
@@ -81,7 +89,7 @@ def _decode(content: bytes, file: dict) -> tuple[int, list[pa.RecordBatch]]:
         for attribute, relation in tab.items() if attribute.endswith("}id")
         for row_no, cells in _sheet_rows(archive, parts[relation][1], shared)
     )
-    return len(tabs), [pa.RecordBatch.from_pylist(list(chunk), RECORD) for chunk in batched(rows, ROWS_PER_BATCH)]
+    return len(tabs), (pa.RecordBatch.from_pylist(list(chunk), RECORD) for chunk in batched(rows, ROWS_PER_BATCH))
 
 
 def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:

@@ -41,6 +41,15 @@ class StoragePath:
             signature.append((content.getFileCount(), content.getLength(), status.getModificationTime()))
         return signature
 
+    def size(self) -> int:
+        """The bytes of whatever this path or glob names."""
+        return sum(length for _, length, _ in self.signature())
+
+    def move_to(self, target: "StoragePath") -> None:
+        """Rename this file or folder. Nothing may be at the target yet."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self} to {target}")
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

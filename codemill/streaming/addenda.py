@@ -1,29 +1,27 @@
 """Follow the monthly addenda: the code table, each code's current status, and alerts on contradictions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codemill.functions.codes import APPROVED_FLAG
+from codemill.functions.drops import drop_month
 from codemill.operators.joins import lookup, not_matching
 from codemill.operators.reshape import stack
 from codemill.operators.sheets import SHEET, WITHIN_CAP, addendum_fields, with_row_caps
-from codemill.operators.upsert import MergeRule
 from codemill.plans.feeds.exports import with_load_month
 from codemill.plans.feeds.monthly import build_asc_codes
 from codemill.plans.raw_views import EXCLUDED, listings, with_load_year
 from codemill.session import run_together, scratch_folder
-from codemill.sinks.merging import BUCKET, BUCKETS, append_unseen, upsert_buckets
-from codemill.sinks.versioned import ROWS, Draft, VersionedTable
+from codemill.sinks.merging import append_folding, append_unseen, partitions_of
+from codemill.sinks.versioned import ROWS, Draft, FileLayout, VersionedTable
 from codemill.sources.tables import ASC_SHEET_ROWS, RAW_ANWEB_CODES, RAW_ASC_CODES, SHEET_CAPS
-from codemill.streaming.batches import CATCH_UP, Pace, commit_batches, commit_updates
+from codemill.streaming.batches import CATCH_UP, FoldedTable, Followed, Pace, follow
 
-HEADERS = "headers"
-WAITING = "waiting"
+HEADERS, WAITING, SUMMARIES, FACTS = "headers", "waiting", "summaries", "facts"
 
-STATUS_RULE = MergeRule(
-    keys=("hcpcs_code",),
-    updates=("hcpcs_asc_excluded", "hcpcs_description", "first_listed", "last_listed", "first_excluded"),
-)
+_CODE_AND_YEAR = ("hcpcs_code", "load_year")
 
 
 def follow_asc_feed(
@@ -32,88 +30,99 @@ def follow_asc_feed(
     """Append each new row of the monthly feed to the surgery-center code table, in one folder per load month.
 
     A data row may come before its sheet's header. It then stays in the part ``waiting`` until the row in
-    the header's place has come and decided the sheet, which the part ``headers`` records.
+    the header's place has come and decided the sheet, which the part ``headers`` records. Both are kept
+    by drop, and a batch reads and writes only its own drops.
     """
 
+    def name_cells(rows: DataFrame) -> DataFrame:
+        return addendum_fields(rows).drop("cells").withColumn("drop_month", F.coalesce(drop_month(), F.lit("none")))
+
     def write(draft: Draft, batch: DataFrame) -> None:
-        append_unseen(draft, HEADERS, batch.where("row_no = header_row").select(*SHEET, "labelled").distinct())
-        headers, rows = draft.read(HEADERS), batch.where("row_no > header_row").drop("labelled")
+        drops = partitions_of(batch, "drop_month")
+        decisions = batch.where("row_no = header_row").select(*SHEET, "labelled", "drop_month")
+        append_unseen(draft, HEADERS, decisions.distinct(), "drop_month")
+        headers = draft.read(HEADERS, drops).drop("drop_month")
+        rows = batch.where("row_no > header_row").drop("labelled")
         if WAITING in draft.parts:
-            rows = stack([rows, draft.read(WAITING)])
+            rows = stack([rows, draft.read(WAITING, drops)])
         headed = lookup(rows, headers.where("labelled"), SHEET, "inner")
         codes = build_asc_codes(with_row_caps(headed, SHEET_CAPS.read(spark, caps)).where(WITHIN_CAP))
         run_together(
             spark,
             lambda: append_unseen(draft, ROWS, with_load_month(codes), "load_month"),
-            lambda: draft.replace(WAITING, not_matching(rows, headers, SHEET)),
+            lambda: draft.replace_partitions(WAITING, not_matching(rows, headers, SHEET), "drop_month", drops),
         )
 
-    named = addendum_fields(ASC_SHEET_ROWS.stream(spark, sheet_rows, pace.files_per_batch)).drop("cells")
-    return commit_batches(named, VersionedTable(spark, f"{output}/streamed_asc_codes"), write, pace)
-
-
-def current_status(raw_asc: DataFrame) -> DataFrame:
-    """Per code, its last listing, where an exclusion beats a payment of the same day, and when it was first listed."""
-    codes = listings(raw_asc).groupBy("hcpcs_code").agg(
-        F.max(F.struct("load_day", "hcpcs_asc_excluded", "hcpcs_description")).alias("last"),
-        F.min("load_day").alias("first_listed"),
-        F.min(F.when(F.col("hcpcs_asc_excluded") == EXCLUDED, F.col("load_day"))).alias("first_excluded"),
-    )
-    return codes.selectExpr(
-        "hcpcs_code",
-        "last.hcpcs_asc_excluded",
-        "last.hcpcs_description",
-        "first_listed",
-        "last.load_day AS last_listed",
-        "first_excluded",
-    )
-
-
-def follow_asc_status(
-    spark: SparkSession, raw_asc: str, output: str, pace: Pace = CATCH_UP, buckets: int = BUCKETS
-) -> VersionedTable:
-    """Keep a table of each code's current status. The stream's state is one row per code."""
+    codes = VersionedTable(spark, f"{output}/streamed_asc_codes")
+    return follow([Followed(ASC_SHEET_ROWS, sheet_rows, name_cells)], codes, write, pace)
 
-    def write(draft: Draft, statuses: DataFrame) -> None:
-        upsert_buckets(draft, statuses, STATUS_RULE, buckets)
 
-    statuses = current_status(RAW_ASC_CODES.stream(spark, raw_asc, pace.files_per_batch))
-    return commit_updates(statuses, VersionedTable(spark, f"{output}/asc_status"), write, pace)
+class StatusTable(FoldedTable):
+    """Each code's current status, combined on reading from the summaries of all batches."""
+
+    def fold(self, read: Callable[[str], DataFrame]) -> DataFrame:
+        return _combine_summaries(read(SUMMARIES)).selectExpr(
+            "hcpcs_code",
+            "last.hcpcs_asc_excluded",
+            "last.hcpcs_description",
+            "first_listed",
+            "last.load_day AS last_listed",
+            "first_excluded",
+        )
 
 
-def flagged_exclusions(raw_anweb: DataFrame, raw_asc: DataFrame) -> DataFrame:
-    """Each day on which a code was excluded, in the years in which it is also flagged as approved.
+def follow_asc_status(spark: SparkSession, raw_asc: str, output: str, pace: Pace = CATCH_UP) -> VersionedTable:
+    """Keep a table of each code's current status. A batch appends one row for each of its own codes.
 
-    One aggregate over both inputs stands in for a join. Repeats collapse before the shuffle, and a
-    stream keeps one row per code and year, with 366 days at most.
+    An exclusion beats a payment of the same day.
     """
-    flags = with_load_year(raw_anweb.where(F.col("asc_grp") == APPROVED_FLAG), "hcpcs_code")
-    exclusions = raw_asc.where(F.col("hcpcs_asc_excluded") == EXCLUDED).selectExpr(
-        "year(hcpcs_asc_excluded_dt) AS load_year", "hcpcs_code", "hcpcs_asc_excluded_dt AS day"
-    )
-    return (
-        stack([flags, exclusions])
-        .where("hcpcs_code IS NOT NULL AND load_year IS NOT NULL")
-        .groupBy("hcpcs_code", "load_year")
-        .agg(F.bool_or(F.isnull("day")).alias("flagged"), F.collect_set("day").alias("days"))
-        .where("flagged")
-        .select("hcpcs_code", F.explode("days").alias("excluded_dt"), "load_year")
-    )
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return listings(rows).select(
+            "hcpcs_code",
+            F.struct("load_day", "hcpcs_asc_excluded", "hcpcs_description").alias("last"),
+            F.col("load_day").alias("first_listed"),
+            F.when(F.col("hcpcs_asc_excluded") == EXCLUDED, F.col("load_day")).alias("first_excluded"),
+        )
+
+    def write(draft: Draft, summaries: DataFrame) -> None:
+        append_folding(draft, SUMMARIES, summaries, _combine_summaries)
+
+    statuses = StatusTable(spark, f"{output}/asc_status")
+    return follow([Followed(RAW_ASC_CODES, raw_asc, summarise)], statuses, write, pace)
+
+
+def read_asc_status(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of the status table that a stream keeps at the given location."""
+    return StatusTable(spark, table).read()
 
 
 def follow_flagged_exclusions(
     spark: SparkSession, raw_anweb: str, raw_asc: str, output: str, pace: Pace = CATCH_UP
 ) -> VersionedTable:
-    """Append one alert per code and day as soon as both its flag and its exclusion have arrived."""
+    """Append one alert per code and day as soon as both its flag and its exclusion of that year have arrived.
 
-    def write(draft: Draft, alerts: DataFrame) -> None:
-        append_unseen(draft, ROWS, alerts, "load_year")
+    The part ``facts`` remembers each flag, as a row without a day, and each day of exclusion once. A code
+    and year therefore has 367 rows at most, however often they are repeated.
+    """
+
+    def flags(rows: DataFrame) -> DataFrame:
+        return with_load_year(rows.where(F.col("asc_grp") == APPROVED_FLAG), "hcpcs_code")
+
+    def exclusions(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("hcpcs_asc_excluded") == EXCLUDED).selectExpr(
+            "year(hcpcs_asc_excluded_dt) AS load_year", "hcpcs_code", "hcpcs_asc_excluded_dt AS excluded_dt"
+        )
+
+    def write(draft: Draft, batch: DataFrame) -> None:
+        arrived = batch.dropna(subset=_CODE_AND_YEAR).select("hcpcs_code", "excluded_dt", "load_year")
+        new = append_unseen(draft, FACTS, arrived.distinct(), "load_year")
+        known = draft.read(FACTS, partitions_of(new, "load_year"))
+        alerts = stack([_flagged_days(new, known), _flagged_days(known, new)]).distinct()
+        draft.append(ROWS, alerts, FileLayout(["load_year"]))
 
-    alerts = flagged_exclusions(
-        RAW_ANWEB_CODES.stream(spark, raw_anweb, pace.files_per_batch),
-        RAW_ASC_CODES.stream(spark, raw_asc, pace.files_per_batch),
-    )
-    return commit_updates(alerts, VersionedTable(spark, f"{output}/exclusion_alerts"), write, pace)
+    inputs = [Followed(RAW_ANWEB_CODES, raw_anweb, flags), Followed(RAW_ASC_CODES, raw_asc, exclusions)]
+    return follow(inputs, VersionedTable(spark, f"{output}/exclusion_alerts"), write, pace)
 
 
 def stream_asc_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +134,21 @@ def stream_asc_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_asc_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's payable or excluded status once all addenda rows have arrived."""
     raw_asc = RAW_ASC_CODES.locate(spark, data_dir)
-    return follow_asc_status(spark, raw_asc, scratch_folder(spark, "status-stream")).read().drop(BUCKET)
+    return follow_asc_status(spark, raw_asc, scratch_folder(spark, "status-stream")).read()
 
 
 def stream_flagged_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts on codes that are flagged in the quarterly and excluded in the monthly rows of one year."""
     inputs = (table.locate(spark, data_dir) for table in (RAW_ANWEB_CODES, RAW_ASC_CODES))
     return follow_flagged_exclusions(spark, *inputs, scratch_folder(spark, "alert-stream")).read()
+
+
+def _combine_summaries(summaries: DataFrame) -> DataFrame:
+    earliest = (F.min(column).alias(column) for column in ("first_listed", "first_excluded"))
+    return summaries.groupBy("hcpcs_code").agg(F.max("last").alias("last"), *earliest)
+
+
+def _flagged_days(days: DataFrame, flags: DataFrame) -> DataFrame:
+    """The days of exclusion among some facts for which there is a flag among others."""
+    flagged = flags.where("excluded_dt IS NULL").drop("excluded_dt")
+    return lookup(days.where("excluded_dt IS NOT NULL"), flagged, _CODE_AND_YEAR, "inner")

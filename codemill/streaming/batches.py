@@ -1,20 +1,29 @@
-"""Run a stream into a versioned table, with one commit per batch."""
+"""Run a stream into a versioned table, with one commit per batch.
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+A folder of plain Parquet files is streamed file by file. A table that a job writes is streamed commit by
+commit, so that what a stopped run has left behind is never read, and consolidated rows do not come again.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
-from codemill.session import SHUFFLE_PARTITIONS, is_untuned_machine, temporary_copy
-from codemill.sinks.versioned import Draft, Run, VersionedTable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from codemill.operators.reshape import stack
+from codemill.session import temporary_copy
+from codemill.sinks.versioned import CONSOLIDATION, ROWS, ChangedInputError, Draft, Run, VersionedTable
+from codemill.sources.tables import ANY_FILE_AGE, Table
 
 WriteBatch = Callable[[Draft, DataFrame], object]
 
+_COMMIT = "_commit"
+
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its files. Without ``poll_seconds`` it works off those that are there and ends."""
+    """How a stream takes its files or commits. Without ``poll_seconds`` it works off those that are there and ends."""
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
@@ -23,52 +32,88 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def commit_batches(stream: DataFrame, table: VersionedTable, write: WriteBatch, pace: Pace) -> VersionedTable:
-    """Let ``write`` turn each batch of a stateless stream into the table's next version.
+@dataclass(frozen=True)
+class Followed:
+    """A table at a location, and the row-by-row steps that narrow it to what a stream needs."""
 
-    A version records its batch, so a batch that Spark replays after a stop is not applied again.
-    """
-    return _run(stream, table, pace, lambda batch, number: _commit(table, write, batch, number))
+    table: Table
+    location: str
+    prepare: Callable[[DataFrame], DataFrame]
 
 
-def commit_updates(aggregate: DataFrame, table: VersionedTable, write: WriteBatch, pace: Pace) -> VersionedTable:
-    """Like ``commit_batches`` for a streaming aggregate; ``write`` gets the groups that the batch touched.
+class FoldedTable(VersionedTable):
+    """A table to which batches only append. Its rows are folded from its other parts as they are read."""
 
-    These are stored first. That advances the state exactly once, also in a replay, and lets ``write``
-    run with adaptive execution, which Spark turns off within a stateful stream.
-    """
+    def read(self, name: str = ROWS, version: int | None = None) -> DataFrame:
+        if name != ROWS:
+            return super().read(name, version)
+        number = self.version(version).number
+        return self.fold(lambda part: self.read(part, number))
 
-    def commit(batch: DataFrame, number: int) -> None:
-        with temporary_copy(table.spark, batch) as updates:
-            _commit(table, write, updates, number)
-
-    return _run(aggregate, table, pace, commit)
+    def fold(self, read: Callable[[str], DataFrame]) -> DataFrame:
+        raise NotImplementedError
 
 
-def _commit(table: VersionedTable, write: WriteBatch, batch: DataFrame, number: int) -> None:
-    stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    table.commit(Run("stream", f"{stream_id} {number}"), lambda draft: write(draft, batch))
+def follow(inputs: Sequence[Followed], output: VersionedTable, write: WriteBatch, pace: Pace) -> VersionedTable:
+    """Let ``write`` turn each batch of the stacked, prepared inputs into the output's next version.
 
+    A version records its batch, so a batch that Spark replays after a stop is not applied again. The batch
+    is stored first: ``write`` may read it many times, and Spark knows whether it is small enough to broadcast.
+    """
+    spark = output.spark
+    stored = {each.table.name: VersionedTable(spark, each.location) for each in inputs}
+    versioned = {each.table.name: each for each in inputs if stored[each.table.name].version_numbers()}
+    plain = [each for each in inputs if each.table.name not in versioned]
+
+    def new_rows(draft: Draft, batch: DataFrame) -> DataFrame:
+        if not versioned:
+            return batch
+        parts = [batch.where(F.isnull(_COMMIT)).drop(_COMMIT)] if plain else []
+        announced = dict(batch.select(f"{_COMMIT}.*").dropna().groupBy("name").max("number").collect())
+        for name, each in versioned.items():
+            seen = draft.settings.get(f"version of {name}")
+            newest = stored[name].version().number if seen is None else max(seen, announced.get(name, seen))
+            draft.settings[f"version of {name}"] = newest
+            parts.append(each.prepare(each.table.conform(_rows_added(stored[name], seen, newest))))
+        return stack(parts)
 
-def _run(
-    stream: DataFrame, table: VersionedTable, pace: Pace, commit: Callable[[DataFrame, int], None]
-) -> VersionedTable:
+    def commit(batch: DataFrame, number: int) -> None:
+        def write_batch(draft: Draft) -> None:
+            with temporary_copy(spark, new_rows(draft, batch)) as rows:
+                write(draft, rows)
+
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        output.commit(Run("stream", f"{stream_id} {number}"), write_batch)
+
+    stream = stack(
+        [
+            *(each.prepare(each.table.stream(spark, each.location, pace.files_per_batch)) for each in plain),
+            *(_commits(stored[name], name, pace) for name in versioned),
+        ]
+    )
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.location}/_progress")
-    with _state_sized_for_machine(table.spark):
-        query = writer.trigger(**trigger).foreachBatch(commit).start()
-    query.awaitTermination()
-    return table
-
-
-@contextmanager
-def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
-    """Every batch opens one state store per shuffle partition, so an untuned machine gets one per core."""
-    untuned = is_untuned_machine(spark)
-    if untuned:
-        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if untuned:
-            spark.conf.unset(SHUFFLE_PARTITIONS)
+    writer = stream.writeStream.option("checkpointLocation", f"{output.location}/_progress")
+    writer.trigger(**trigger).foreachBatch(commit).start().awaitTermination()
+    return output
+
+
+def _commits(table: VersionedTable, name: str, pace: Pace) -> DataFrame:
+    """A stream of the numbers of a table's versions."""
+    limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
+    reader = table.spark.readStream.schema("number long").options(pathGlobFilter="*.json", **ANY_FILE_AGE, **limit)
+    return reader.json(table.versions_folder).select(F.struct(F.lit(name).alias("name"), "number").alias(_COMMIT))
+
+
+def _rows_added(table: VersionedTable, seen: int | None, newest: int) -> DataFrame:
+    """The rows that came after version ``seen`` up to ``newest``; at first, all that the table then held."""
+    part = table.version(newest).parts[ROWS]
+    if seen is None:
+        return table.scan(ROWS, part)
+    added = []
+    for earlier, later in pairwise(map(table.version, range(seen, newest + 1))):
+        before, after = set(earlier.parts[ROWS].folders), later.parts[ROWS].folders
+        if later.writer != CONSOLIDATION:
+            if not before <= set(after) or earlier.parts[ROWS].adopted != later.parts[ROWS].adopted:
+                raise ChangedInputError(f"Version {later.number} of {table.location} takes back streamed rows")
+            added += [folder for folder in after if folder not in before]
+    return table.scan(ROWS, replace(part, folders=added, adopted=[]))

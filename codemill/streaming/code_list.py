@@ -1,17 +1,31 @@
 """Merge raw quarterly rows into a code list as they arrive."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codemill.functions.stamps import edit_stamps
+from codemill.operators.reshape import greatest_row
+from codemill.operators.upsert import upsert
 from codemill.plans import defaults
 from codemill.plans.publish.backfill import NULL_KEYS
-from codemill.plans.publish.list_source import CODE_LIST_RULE, HAS_FULL_KEY, winning_entries
+from codemill.plans.publish.list_source import CODE_LIST_RULE, HAS_FULL_KEY, LIST_KEY, PRECEDENCE, effective_entries
 from codemill.session import run_together, scratch_folder
-from codemill.sinks.merging import BUCKET, BUCKETS, append_unseen, upsert_buckets
-from codemill.sinks.versioned import Draft, VersionedTable
+from codemill.sinks.merging import append_folding, append_unseen
+from codemill.sinks.versioned import ROWS, Draft, VersionedTable
 from codemill.sources.tables import ONLINE_CODE_LIST, RAW_ANWEB_CODES
-from codemill.streaming.batches import CATCH_UP, Pace, commit_updates
+from codemill.streaming.batches import CATCH_UP, FoldedTable, Followed, Pace, follow
+
+START, WINNERS = "start", "winners"
+
+
+class StreamedCodeList(FoldedTable):
+    """The list that a stream started from, merged on reading with the winners of all its batches."""
+
+    def fold(self, read: Callable[[str], DataFrame]) -> DataFrame:
+        return upsert(read(START), _winners(read(WINNERS)), CODE_LIST_RULE)
 
 
 def follow_code_list(
@@ -22,24 +36,31 @@ def follow_code_list(
     as_of: date,
     user: str | None = None,
     pace: Pace = CATCH_UP,
-    buckets: int = BUCKETS,
 ) -> VersionedTable:
     """Keep the list in ``output``, which starts as ``target``, merged with the effective year's revisions.
 
-    The stream's state is the winning revision of each key, so one that is older but comes later changes
-    nothing. Entries with a null in the key could never be updated again, and go to the part ``null_keys``.
+    A batch only appends its own winners, so what it writes follows its size and not that of the list. A
+    revision that is older but comes later changes nothing. Entries with a null in the key could never be
+    updated again, and go to the part ``null_keys``.
     """
 
-    def write(draft: Draft, winners: DataFrame) -> None:
+    def write(draft: Draft, entries: DataFrame) -> None:
+        stamped = entries.withColumns(edit_stamps(as_of, user))
+        unkeyed = stamped.where(f"NOT ({HAS_FULL_KEY})").select(*ONLINE_CODE_LIST.columns, "act_eff_dt")
         run_together(
             spark,
-            lambda: upsert_buckets(draft, winners.where(HAS_FULL_KEY), CODE_LIST_RULE, buckets),
-            lambda: append_unseen(draft, NULL_KEYS, winners.where(f"NOT ({HAS_FULL_KEY})")),
+            lambda: append_folding(draft, WINNERS, stamped.where(HAS_FULL_KEY), _winners),
+            lambda: append_unseen(draft, NULL_KEYS, unkeyed.distinct()),
         )
 
-    winners = winning_entries(RAW_ANWEB_CODES.stream(spark, raw_anweb, pace.files_per_batch), as_of, user)
-    table = ONLINE_CODE_LIST.continued(spark, target, f"{output}/streamed_code_list")
-    return commit_updates(winners, table, write, pace)
+    location = f"{output}/streamed_code_list"
+    table = StreamedCodeList(spark, location, {START: ONLINE_CODE_LIST.starting_parts(spark, target, location)[ROWS]})
+    return follow([Followed(RAW_ANWEB_CODES, raw_anweb, partial(effective_entries, as_of=as_of))], table, write, pace)
+
+
+def read_streamed_code_list(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of the code list that a stream keeps at the given location."""
+    return StreamedCodeList(spark, table).read()
 
 
 def stream_code_list_upsert(
@@ -47,4 +68,8 @@ def stream_code_list_upsert(
 ) -> DataFrame:
     """The online code list once all raw quarterly rows have arrived."""
     inputs = (table.locate(spark, data_dir) for table in (RAW_ANWEB_CODES, ONLINE_CODE_LIST))
-    return follow_code_list(spark, *inputs, scratch_folder(spark, "list-stream"), as_of, user).read().drop(BUCKET)
+    return follow_code_list(spark, *inputs, scratch_folder(spark, "list-stream"), as_of, user).read()
+
+
+def _winners(entries: DataFrame) -> DataFrame:
+    return greatest_row(entries, LIST_KEY, [*PRECEDENCE, "last_edit_date", "user_id"])

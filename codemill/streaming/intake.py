@@ -12,7 +12,7 @@ from codemill.sinks.merging import partitions_of
 from codemill.sinks.versioned import ROWS, Draft, VersionedTable
 from codemill.sources.tables import ANWEB_SHEET_ROWS, WORKBOOK_FILES
 from codemill.sources.workbooks import inspect_workbooks
-from codemill.streaming.batches import CATCH_UP, Pace, commit_batches
+from codemill.streaming.batches import CATCH_UP, Followed, Pace, follow
 
 BLOCKS = "blocks"
 
@@ -38,8 +38,8 @@ def follow_workbook_files(spark: SparkSession, files: str, output: str, pace: Pa
         entered = draft.append(ROWS, batch)
         draft.append(QUARANTINE, entered.where("NOT readable").select("path", "received_day", "size_bytes", "reason"))
 
-    entries = register_files(WORKBOOK_FILES.stream(spark, files, pace.files_per_batch))
-    return commit_batches(entries, VersionedTable(spark, f"{output}/workbook_register"), write, pace)
+    register = VersionedTable(spark, f"{output}/workbook_register")
+    return follow([Followed(WORKBOOK_FILES, files, register_files)], register, write, pace)
 
 
 def mark_positions(sheet_rows: DataFrame) -> DataFrame:
@@ -83,8 +83,8 @@ def follow_weekly_arrivals(spark: SparkSession, sheet_rows: str, output: str, pa
         other_weeks = [draft.read().where(~F.col("week_start").cast("string").isin(*weeks))] if earlier else []
         draft.replace(ROWS, stack([count_weeks(draft.read(BLOCKS, weeks)), *other_weeks]))
 
-    marks = mark_positions(ANWEB_SHEET_ROWS.stream(spark, sheet_rows, pace.files_per_batch))
-    return commit_batches(marks, VersionedTable(spark, f"{output}/weekly_arrivals"), write, pace)
+    counts = VersionedTable(spark, f"{output}/weekly_arrivals")
+    return follow([Followed(ANWEB_SHEET_ROWS, sheet_rows, mark_positions)], counts, write, pace)
 
 
 def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:

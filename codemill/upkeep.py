@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from codemill.sinks.versioned import ROWS, Draft, Part, Run, VersionedTable
+from codemill.sinks.versioned import CONSOLIDATION, ROWS, Draft, Part, Run, VersionedTable
 from codemill.sources.tables import TABLES
 from codemill.storage import StoragePath
 
@@ -33,7 +33,7 @@ def consolidate(spark: SparkSession, table: str, part: str = ROWS) -> VersionedT
         rows, layout = draft.read(part), draft.parts[part].layout
         draft.replace(part, rows if layout.partition_by else rows.hint("rebalance"), layout)
 
-    return stored.commit(Run("consolidation", str(stored.version().number)), write)
+    return stored.commit(Run(CONSOLIDATION, str(stored.version().number)), write)
 
 
 def list_unused_folders(spark: SparkSession, table: str, keep_versions: int = 2) -> list[str]:

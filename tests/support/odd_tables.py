@@ -75,7 +75,15 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         {"path": path, "sheet": sheet, "row_cap": dice.choice([-1, 0, 4, 9, 12, 100, 2**31 - 1])}
         for path, sheet in dice.sample(sheets, len(sheets) * 3 // 4)
     ]
-    return {**{name: dice.with_repeats(rows) for name, rows in repeating.items()}, "sheet_caps": caps}
+    tables = {name: dice.with_repeats(rows) for name, rows in repeating.items()}
+    editions = {
+        f"{feed}_edition_rows": [
+            {**row, "path": row["path"].replace("2020", "2022").replace("2021", "2023")}
+            for row in tables[f"{feed}_sheet_rows"]
+        ]
+        for feed in ("anweb", "asc")
+    }
+    return {**tables, **editions, "sheet_caps": caps}
 
 
 def _any_row(dice: _Dice, table: Table) -> dict:

@@ -49,8 +49,8 @@ def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"memory_limit": "2GB"}) as connection:
-        for table in TABLES:
-            connection.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return connection.sql(statement).to_arrow_table()
 
 

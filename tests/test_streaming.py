@@ -4,19 +4,23 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from codemill.plain_sql import plain_sql
 from codemill.plans.defaults import PUBLISH_DAY, USER
+from codemill.plans.feeds.landing import land_workbooks
 from codemill.plans.feeds.output import QUARANTINE
+from codemill.plans.feeds.raw_load import LOAD_INPUTS, load_raw_tables
 from codemill.plans.publish.backfill import NULL_KEYS
-from codemill.sinks.versioned import VersionedTable
+from codemill.sinks.versioned import ROWS, ChangedInputError, Run, VersionedTable
 from codemill.sources.tables import ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, RAW_ANWEB_CODES, RAW_ASC_CODES, WORKBOOK_FILES
 from codemill.streaming import addenda, code_list, intake
 from codemill.streaming.batches import Pace
+from codemill.upkeep import consolidate, create_tables, restore_version
 from tests.support.sessions import settings, stopped_at_commit
-from tests.support.tables import assert_same_as_sql, bag, write_table
-from tests.support.workbooks import landed, xlsx
+from tests.support.tables import assert_same_as_sql, bag, frame, local_path, write_table
+from tests.support.workbooks import ARRIVAL, landed, xlsx
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 
@@ -41,7 +45,7 @@ STREAMS = {
 
 
 @pytest.fixture(autouse=True)
-def few_state_partitions(spark):
+def few_partitions(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
@@ -65,7 +69,58 @@ def test_shuffled_batches_and_stops_on_both_sides_of_a_commit(spark, tmp_path, o
     arrive(2)
     table = follow()
     assert table.version().number == 3
-    assert_same_as_sql(table.read().drop("bucket", "load_month"), plain_sql(query), odd_dir)
+    assert_same_as_sql(table.read().drop("load_month"), plain_sql(query), odd_dir)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_table_that_a_job_writes_is_followed_commit_by_commit(spark, tmp_path, odd_rows, odd_dir, output, name):
+    job, (source, *plain), static, query = STREAMS[name]
+    start = write_table(tmp_path / "start.parquet", source, odd_rows[source.name][::3])
+    written = source.continued(spark, start, str(tmp_path / "written"))
+    others = (f"{odd_dir}/{table}.parquet" for table in [*(table.name for table in plain), *static])
+    follow = partial(job, spark, written.location, *others, output)
+
+    def append(third: int) -> None:
+        rows = frame(spark, source, odd_rows[source.name][third::3])
+        written.commit(Run("test", f"{third}"), lambda draft: draft.append(ROWS, rows))
+
+    append(1)
+    with stopped_at_commit("written", 2):
+        append(2)
+    follow()
+    append(2)
+    consolidate(spark, written.location)
+    assert_same_as_sql(follow().read().drop("load_month"), plain_sql(query), odd_dir)
+    restore_version(spark, written.location, 0)
+    with pytest.raises(Exception, match=ChangedInputError.__name__):
+        follow()
+
+
+def test_streams_follow_what_is_landed_and_loaded(spark, tmp_path, output):
+    content = xlsx([("ASC EE", {3: ["HCPCS Code"], 4: ["123", "Brace"]})])
+    file = {"path": "data/2020/07/asc/a.xlsx", "received_at": ARRIVAL, "content": content}
+    files = write_table(tmp_path / "files.parquet", WORKBOOK_FILES, [file])
+    create_tables(spark, output)
+    with stopped_at_commit("asc_sheet_rows", 2):
+        land_workbooks(spark, files, output, "asc")
+    assert addenda.stream_asc_feed(spark, output).count() == 0
+    land_workbooks(spark, files, output, "asc")
+    load_raw_tables(spark, *(table.locate(spark, output) for table in LOAD_INPUTS), output)
+    for query in (addenda.stream_asc_feed, addenda.stream_latest_asc_status):
+        assert bag(query(spark, output).select("hcpcs_code", "hcpcs_asc_excluded")) == bag([("00123", "Y")])
+
+
+@pytest.mark.parametrize("name", ["asc_status", "streamed_code_list"])
+def test_the_rows_that_a_batch_writes_follow_its_own_size(spark, tmp_path, odd_dir, output, name):
+    job, [source], static, _ = STREAMS[name]
+    values = dict.fromkeys(["short_description", "asc_dt", "add_dt"], "text") | {"clndr_hcpcs_yr_num": "2020"}
+    values |= {"hcpcs_asc_excluded": "N", "added_to_file_date": PUBLISH_DAY}
+    written = []
+    for size in (500, 40):
+        write_table(tmp_path / f"raw/{size}.parquet", source, [{**values, "hcpcs_code": f"{n}"} for n in range(size)])
+        job(spark, str(tmp_path / "raw"), *(f"{odd_dir}/{table}.parquet" for table in static), output)
+        written.append(sum(pq.read_metadata(file).num_rows for file in local_path(output).rglob("*.parquet")))
+    assert written == [500, 540]
 
 
 def test_rows_wait_only_until_their_header_has_decided_the_sheet(spark, tmp_path, empty_dir, output):

@@ -1,14 +1,15 @@
 """All-or-nothing commits, and the upkeep of the tables that they make."""
 
 import csv
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from codemill.operators.upsert import MergeRule
 from codemill.session import CHECKPOINT_DIR, checkpoint, temporary_copy
-from codemill.sinks.merging import BUCKET, upsert_buckets
-from codemill.sinks.versioned import CSV_FILES, ROWS, ConcurrentCommitError, Run, VersionedTable
+from codemill.sinks import merging
+from codemill.sinks.versioned import CSV_FILES, ROWS, ChangedInputError, ConcurrentCommitError, Run, VersionedTable
 from codemill.sources.tables import RAW_DESCRIPTORS, SHEET_CAPS, SchemaMismatchError
 from codemill.upkeep import consolidate, list_unused_folders, list_versions, restore_version
 from tests.support.odd_tables import ODD_TEXTS
@@ -103,16 +104,28 @@ def test_csv_gives_the_same_text_to_spark_and_to_a_standard_reader(spark, table)
     assert bag(lines) == bag((text or "",) * 2 for text in texts)
 
 
-def test_an_upsert_by_buckets_rewrites_only_the_buckets_it_touches(spark, table):
-    def merge(rows, buckets):
-        rule = MergeRule(("id",), ("value",))
-        table.commit(Run("test", f"{buckets}"), lambda draft: upsert_buckets(draft, rows, rule, buckets))
-        return set(table.folders())
+def test_folding_appends_write_little_and_keep_few_folders(spark, table, monkeypatch):
+    def fold(rows):
+        return rows.groupBy("id").agg(F.max("batch").alias("batch"))
 
-    before = merge(spark.range(50).selectExpr("id", "'old' AS value"), buckets=4)
-    after = merge(spark.range(1).selectExpr("id", "'new' AS value"), buckets=7)
-    assert (len(after), len(after - before)) == (4, 1)
-    assert bag(table.read().drop(BUCKET)) == bag((n, "old" if n else "new") for n in range(50))
+    monkeypatch.setattr(merging, "APPENDS_PER_FOLD", 3)
+    folders = []
+    for batch in range(1, 11):
+        rows = spark.range(batch, batch + 2).withColumn("batch", F.lit(batch))
+        table.commit(Run("test", f"{batch}"), partial(merging.append_folding, name=ROWS, rows=rows, fold=fold))
+        folders.append((len(table.folders()), spark.read.parquet(table.folders()[-1]).count()))
+    assert folders == [(1, 2), (2, 2), (1, 4), (2, 2), (3, 2), (2, 4), (3, 2), (4, 2), (1, 10), (2, 2)]
+    assert bag(fold(table.read())) == bag((number, min(number, 10)) for number in range(1, 12))
+
+
+def test_a_version_whose_adopted_files_have_changed_is_not_restored(spark, tmp_path, output):
+    start = write_table(tmp_path / "start.parquet", RAW_DESCRIPTORS, [{"hcpc": "A0001"}, {"hcpc": "B0002"}])
+    table = RAW_DESCRIPTORS.continued(spark, start, output)
+    table.commit(Run("test", "1"), lambda draft: draft.replace(ROWS, draft.read()))
+    write_table(tmp_path / "start.parquet", RAW_DESCRIPTORS, [])
+    with pytest.raises(ChangedInputError, match="start.parquet"):
+        restore_version(spark, output, 0)
+    assert restore_version(spark, output, 1).read().count() == 2
 
 
 def test_consolidation_keeps_the_rows_and_frees_the_old_folders(spark, table):

@@ -131,7 +131,7 @@ def test_a_long_sheet_comes_back_whole(spark):
 
 def test_a_folder_lands_each_workbook_once_and_retries_broken_ones(spark, tmp_path, output):
     folder = tmp_path / "down loads"
-    download(folder, "first one.xlsx", ADDENDUM)
+    download(folder, "first one+50%.xlsx", ADDENDUM)
     download(folder, "second.xlsx", b"")
     with stopped_at_commit("sheet_rows"):
         land_workbooks(spark, str(folder), output, xlsx_folder=True)
@@ -140,7 +140,7 @@ def test_a_folder_lands_each_workbook_once_and_retries_broken_ones(spark, tmp_pa
 
     download(folder, "second.xlsx", ADDENDUM)
     land_workbooks(spark, str(folder), output, xlsx_folder=True)
-    paths = ["data/2020/07/asc/first one.xlsx", "data/2020/07/asc/second.xlsx"]
+    paths = ["data/2020/07/asc/first one+50%.xlsx", "data/2020/07/asc/second.xlsx"]
     expected = [(path, row_no, ARRIVAL, 2020, 7) for path in paths for row_no in (3, 4)]
     assert bag(table.read().select("path", "row_no", "received_at", "drop_year", "drop_month")) == bag(expected)
     assert (table.read(LEDGER).count(), table.read(QUARANTINE).count()) == (2, 0)
