@@ -55,8 +55,9 @@ def _column_index(letters: str) -> int:
 class SheetLayout:
     """One kind of sheet: how it is recognised, and which columns hold which fields.
 
-    ``tab_suffix`` is the end of the tab's name; None stands for the first tab, whatever its name.
+    The tab is the one called ``tab_name``, else any whose name ends in ``tab_suffix``, else the first.
     ``header_row`` counts from 0. A field is headed by its entry in ``labels``, or else by its name in capitals.
+    A layout with a ``drop`` (``YYYY-MM``) takes the place of the general one of its name in that drop.
     """
 
     name: str
@@ -66,6 +67,9 @@ class SheetLayout:
     fields: tuple[str, ...]
     labels: Mapping[str, str]
     missing: tuple[str, ...] = MISSING_TOKENS
+    tab_name: str | None = None
+    drop: str | None = None
+    row_cap: int | None = None
 
     @cached_property
     def positions(self) -> dict[str, int]:
@@ -92,13 +96,17 @@ QUARTERLY = SheetLayout(
     missing=QUARTERLY_MISSING_TOKENS,
 )
 
-ADDENDUM_LABELS = {"hcpcs_code": "HCPCS Code", "hcpcs_description": "Description"}
-ADDENDUM_FIELDS = tuple(ADDENDUM_LABELS)
+ADDENDUM_FIELDS = ("hcpcs_code", "hcpcs_description")
+PAYMENT_FIELDS = (*ADDENDUM_FIELDS, "payment_indicator", "rate")
+ADDENDUM_LABELS = dict(zip(PAYMENT_FIELDS, ("HCPCS Code", "Description", "Indicator", "Rate"), strict=True))
 
 # AA and BB list the codes that surgery centers are paid for, EE those that are excluded.
+PAYMENT_ADDENDA = (
+    SheetLayout("AA", "ASC AA", header_row=3, letters="A, C:E", fields=PAYMENT_FIELDS, labels=ADDENDUM_LABELS),
+    SheetLayout("BB", "ASC BB", header_row=2, letters="A, C:E", fields=PAYMENT_FIELDS, labels=ADDENDUM_LABELS),
+)
 ADDENDA = (
-    SheetLayout("AA", "ASC AA", header_row=3, letters="A, C", fields=ADDENDUM_FIELDS, labels=ADDENDUM_LABELS),
-    SheetLayout("BB", "ASC BB", header_row=2, letters="A, C", fields=ADDENDUM_FIELDS, labels=ADDENDUM_LABELS),
+    *PAYMENT_ADDENDA,
     SheetLayout("EE", "ASC EE", header_row=3, letters="A, B", fields=ADDENDUM_FIELDS, labels=ADDENDUM_LABELS),
 )
 EXCLUSION_ADDENDUM = "EE"

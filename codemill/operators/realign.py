@@ -1,37 +1,45 @@
 """Find a layout's fields in sheets whose columns have moved, been renamed or been added, and put them back.
 
-A column belongs to a field if its label is the field's, whatever the case and punctuation. A column with
-an unknown label goes to the free field whose cells it resembles most; what a field's cells look like is
-learned from the columns that were recognised by their labels.
+A column belongs to a field if it bears its label: the same ASCII letters and digits, whatever their case
+and whatever stands between them. A field whose label is gone takes one of the other columns, by
 
-The layouts given to one call share their fields and labels, as the three addenda do.
+- its *shape*: codes look like codes and vary, and descriptions are phrases;
+- its *position*: the recognised columns on both sides of it, or the sheet's edges, are as far apart as ever;
+- its *resemblance* to the columns that do bear the label in other sheets.
+
+The first two need no other sheet, so a new edition can be read on its own.
 """
 
-import string
+import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codemill.functions.cells import cell_pattern
 from codemill.functions.codes import looks_like_code
+from codemill.functions.text import is_phrase
 from codemill.layouts import SheetLayout
 from codemill.operators.joins import lookup
-from codemill.operators.reshape import count_copies, stack
+from codemill.operators.reshape import stack
 from codemill.operators.sheets import SHEET, by_layout, on_sheets
-from codemill.session import checkpoint
+from codemill.session import checkpoint, measured_checkpoint
 
+CODE = "hcpcs_code"
+BY_LABEL = "label"
 LEAST_RESEMBLANCE = 0.5
 
-_IGNORED_IN_LABELS = string.punctuation + string.whitespace + "\xa0"
-_MOST_IGNORED_CHARACTERS = 8
-_LAST_ROW = 2**31 - 1
+# The fields whose cells have a known shape. A column has it if half of the sheet's rows do, with varied values.
+SHAPES = {CODE: looks_like_code, "hcpcs_description": is_phrase}
+_MOST_ROWS_PER_VALUE = 8
+
+# The kinds of evidence, strongest first.
+_EVIDENCE = (BY_LABEL, "shape and position", "shape", "position", "resemblance")
 
-# Goes through a sheet's offers, those by label first and then by falling resemblance, and takes each
-# whose field and column are both still free.
+# Goes through a sheet's offers, the strongest first, and takes each whose field and column are both still free.
 _BEST_OFFERS = """aggregate(
-    sort_array(collect_list(struct(-resemblance, struct(position, field, resemblance) AS offer))).offer,
-    CAST(array() AS array<struct<position: int, field: string, resemblance: double>>),
+    sort_array(collect_list(struct(rank, -strength, struct(position, field, found_by, resemblance) AS offer))).offer,
+    CAST(array() AS array<struct<position: int, field: string, found_by: string, resemblance: double>>),
     (taken, offer) -> IF(
         array_contains(taken.field, offer.field) OR array_contains(taken.position, offer.position),
         taken,
@@ -39,90 +47,186 @@ _BEST_OFFERS = """aggregate(
 
 
 def map_columns(rows: DataFrame, layouts: Sequence[SheetLayout]) -> DataFrame:
-    """Per sheet, its ``header_row``, its ``labels`` and its ``columns``: the ``position`` of each ``field`` found.
+    """Per sheet, its ``header_row``, ``labels`` and ``columns``: each ``field``, its ``position`` and ``found_by``.
 
-    A column found by its content also has its ``resemblance``, from 0 to 1. What is gathered per sheet
-    is bounded by its number of columns times the number of fields.
+    A column found by its resemblance also has that, from 0 to 1. A layout of the first tab may stand
+    behind a cover sheet: a later tab takes its place if it has more fields, and at least half of all.
+    What is gathered per sheet is bounded by its number of columns times the number of fields.
     """
-    rows, layout = on_sheets(rows, layouts), layouts[0]
-    sheets = checkpoint(_read_headers(rows, layout))
-    offers = sheets.select(*SHEET, F.posexplode("fields").alias("position", "field")).where("field IS NOT NULL")
-    offers = offers.withColumn("resemblance", F.lit(None).cast("double"))
-    lacking = [field for (field,) in sheets.select(F.explode("lacking")).distinct().collect()]
+    on_first_tab = layouts[0].tab_suffix is None
+    rows = rows if on_first_tab else on_sheets(rows, layouts)
+    headers = _read_headers(rows, layouts)
+    fields = list(dict.fromkeys(field for layout in layouts for field in layout.fields))
+    gone = (F.max(F.when(F.array_contains("lacking", field), field)) for field in fields)
+    sheets, lacking = measured_checkpoint(headers, F.array_compact(F.array(*gone)))
+
+    unmeasured = dict.fromkeys(["strength", "resemblance"], F.lit(None).cast("double"))
+    offers = _offers_by_header(sheets, layouts).withColumns(unmeasured)
     if lacking:
-        offers = stack([offers, _offers_by_content(checkpoint(_count_patterns(rows, sheets, lacking, layout)))])
-    columns = offers.groupBy(*SHEET).agg(F.expr(_BEST_OFFERS).alias("columns"))
-    return sheets.drop("fields", "lacking").join(columns, list(SHEET), "left")
+        patterns = checkpoint(_count_patterns(rows, sheets, lacking, layouts[0]))
+        offers = stack([_with_offers_by_shape(offers, patterns), _offers_by_resemblance(patterns)])
+    offers = offers.where(F.array_contains(for_layout(layouts, lambda layout: list(layout.fields)), F.col("field")))
+    ranked = offers.withColumn("rank", F.array_position(F.lit(list(_EVIDENCE)), F.col("found_by")))
+    columns = ranked.groupBy(*SHEET).agg(F.expr(_BEST_OFFERS).alias("columns"))
+    mapped = sheets.drop("fields", "lacking", "filled_rows").join(columns, list(SHEET), "left")
+    mapped = mapped.withColumn("columns", F.expr("coalesce(columns, array())"))
+    return _best_tabs(mapped, layouts[0]) if on_first_tab else mapped
 
 
-def realign_rows(rows: DataFrame, column_map: DataFrame, layouts: Sequence[SheetLayout]) -> DataFrame:
-    """The header and data rows of the mapped sheets, once each, in the rows and columns that their layout expects.
+def realign_rows(rows: DataFrame, column_map: DataFrame, layouts: Sequence[SheetLayout]) -> tuple[DataFrame, DataFrame]:
+    """The mapped sheets' rows where their layout expects them, and the rows that cannot be placed, with a ``reason``.
 
-    Rows keep their distance from the header, so row caps still hold. A sheet without codes is left out.
+    Each row comes once, with its ``source_sheet_no`` and ``source_row_no``. Rows keep their distance from
+    the header, so row caps still hold.
     """
-    sheets = column_map.where("array_contains(columns.field, 'hcpcs_code')")
-    expected_row = by_layout(layouts, lambda layout: layout.header_row)
 
     def laid_out(value: Callable[[SheetLayout, str], str]) -> Column:
-        return by_layout(layouts, lambda layout: F.lit([name and value(layout, name) for name in layout.cell_fields]))
+        return for_layout(layouts, lambda layout: [field and value(layout, field) for field in layout.cell_fields])
 
+    usual_header_row = for_layout(layouts, lambda layout: layout.header_row)
     places = F.map_from_arrays("columns.field", "columns.position")
     sources = F.transform(laid_out(lambda layout, field: field), lambda field: F.try_element_at(places, field))
-    moves = sheets.select(*SHEET, "header_row", sources.alias("sources"))
-    data = lookup(rows, moves, SHEET, "inner").where("row_no > header_row").withColumns(
-        {
-            "row_no": F.least(F.expr("bigint(row_no) - header_row") + expected_row, F.lit(_LAST_ROW)).cast("int"),
-            "cells": F.expr("transform(sources, position -> get(cells, position))"),
-        }
+    has_codes = F.array_contains("columns.field", CODE)
+    moves = column_map.select(*SHEET, "header_row", sources.alias("sources"), has_codes.alias("has_codes"))
+    new_row_no = (F.expr("bigint(row_no) - header_row") + usual_header_row).try_cast("int")
+    reason = (
+        F.when(F.isnull("header_row"), "no header found")
+        .when(~F.col("has_codes"), "no code column found")
+        .when(F.expr("row_no > header_row") & F.isnull(new_row_no), "beyond the last row number")
     )
-    headers = sheets.withColumns({"row_no": expected_row, "cells": laid_out(SheetLayout.label)})
-    return headers.select(*rows.columns).union(data.select(*rows.columns).distinct())
+    judged = lookup(rows, moves, SHEET, "inner").withColumn("reason", reason)
+    data = judged.where("reason IS NULL AND row_no > header_row").withColumn(
+        "cells", F.expr("transform(sources, position -> get(cells, position))")
+    )
+    usual_header = {"row_no": F.col("header_row"), "cells": laid_out(SheetLayout.label)}
+    headers = column_map.where(has_codes).withColumns(usual_header)
+    new_places = {
+        "source_sheet_no": F.col("sheet_no"),
+        "source_row_no": F.col("row_no"),
+        "sheet_no": F.lit(0) if layouts[0].tab_suffix is None else F.col("sheet_no"),
+        "row_no": new_row_no,
+    }
+    placed = stack(part.select(*rows.columns, "header_row") for part in (headers, data)).withColumns(new_places)
+    unplaced = judged.where("reason IS NOT NULL").select(*rows.columns, "reason")
+    return placed.drop("header_row").distinct(), unplaced.distinct()
+
+
+def for_layout(layouts: Sequence[SheetLayout], value: Callable[[SheetLayout], object]) -> Column:
+    """A constant of a sheet's layout. A single layout holds on any tab."""
+    return F.lit(value(layouts[0])) if len(layouts) == 1 else by_layout(layouts, lambda layout: F.lit(value(layout)))
 
 
-def _read_headers(rows: DataFrame, layout: SheetLayout) -> DataFrame:
-    """Per sheet, its header, the ``fields`` that its labels name, and the fields that it is ``lacking``.
+def _read_headers(rows: DataFrame, layouts: Sequence[SheetLayout]) -> DataFrame:
+    """Per sheet, its header, the ``fields`` that its labels name, those it is ``lacking``, and its ``filled_rows``.
 
-    The header is the first row with the most known labels or, if there is none, the row above the first code.
+    The header is the first row with the most labels, if they are two or more, or else the last of the widest
+    rows above the first code. A preamble may hold one label, so the code's label alone decides only in the
+    usual row, or if no wider row follows it.
     """
-    known = _fields_by_label(layout)
-    lengths = min(map(len, known)), max(map(len, known)) + _MOST_IGNORED_CHARACTERS
-
-    def is_known(cell: Column) -> Column:
-        # The first two tests are cheap and turn away nearly all data cells.
-        return F.length(cell).between(*lengths) & ~cell.between("0", ":") & _plain_label(cell).isin(*known)
-
-    holds_data = (F.size(F.array_compact("cells")) > 1) & F.exists("cells", looks_like_code)
-    candidates = (
-        rows.withColumn("known", F.size(F.filter("cells", is_known)))
-        .groupBy(*SHEET, F.expr("IF(known > 0, struct(-known, row_no, cells), NULL) AS header"))
-        .agg(F.min(F.when(holds_data, F.col("row_no"))).alias("first_code"), F.min("received_at").alias("received_at"))
+    known = for_layout(layouts, lambda layout: list(_fields_by_label(layout)))
+    field_of = F.map_from_arrays(known, for_layout(layouts, lambda layout: list(_fields_by_label(layout).values())))
+
+    def labelled_field(cell: Column) -> Column:
+        # No label begins with a digit. That cheap test turns away most data cells.
+        return F.when(~cell.substr(1, 1).between("0", "9"), F.try_element_at(field_of, _plain_label(cell)))
+
+    def mark(rows: DataFrame) -> DataFrame:
+        width = F.size(F.filter("cells", lambda cell: ~cell.isin(*layouts[0].missing)))
+        marked = rows.withColumns({"fields": F.transform("cells", labelled_field), "width": width})
+        return marked.selectExpr("*", "size(array_distinct(array_compact(fields))) AS known")
+
+    is_labelled = F.expr(f"known > 1 OR array_contains(fields, '{CODE}')")
+    is_certain = (F.col("known") > 1) | (F.col("row_no") == for_layout(layouts, lambda layout: layout.header_row))
+    header = F.struct("width", "row_no", "cells", "fields").alias("header")
+    by_merit = F.struct((~is_certain).alias("doubtful"), -F.col("known"), "row_no", header)
+    holds_data = (F.col("width") > 1) & F.exists("cells", looks_like_code)
+    summaries = checkpoint(
+        mark(rows).groupBy(*SHEET).agg(
+            F.min(F.when(is_labelled, by_merit)).alias("labelled"),
+            F.min(F.when(holds_data, F.col("row_no"))).alias("first_code"),
+            F.expr("greatest(count_if(width > 1) - 1, 1) AS filled_rows"),
+            F.min("received_at").alias("received_at"),
+        )
     )
-    sheets = candidates.groupBy(*SHEET).agg(
-        F.expr("coalesce(min(header).row_no, min(first_code) - 1) AS header_row"),
-        F.expr("coalesce(min(header).cells, array()) AS labels"),
-        F.min("received_at").alias("received_at"),
+    doubtful = summaries.where("labelled.doubtful IS NOT FALSE").select(*SHEET, "first_code")
+    above_codes = mark(lookup(rows, doubtful, SHEET, "inner").where("row_no < first_code"))
+    widest = above_codes.groupBy(*SHEET).agg(F.max(header).alias("widest")).where("widest.width > 1")
+    overruled = "labelled IS NULL OR widest.row_no > labelled.row_no AND widest.width > labelled.header.width"
+    chosen = F.expr(f"IF({overruled}, widest, labelled.header)")
+    sheets = summaries.join(widest, list(SHEET), "left").withColumn("header", chosen).selectExpr(
+        *SHEET,
+        "header.row_no AS header_row",
+        "coalesce(header.cells, array()) AS labels",
+        "coalesce(header.fields, array()) AS fields",
+        "filled_rows",
+        "received_at",
+    )
+    wanted = for_layout(layouts, lambda layout: list(layout.fields))
+    return sheets.withColumn("lacking", F.when(F.isnotnull("header_row"), F.array_except(wanted, "fields")))
+
+
+def _offers_by_header(sheets: DataFrame, layouts: Sequence[SheetLayout]) -> DataFrame:
+    """Each field's first labelled column, or else its place between neighbours that have shifted alike."""
+    usual_fields = for_layout(layouts, lambda layout: layout.cell_fields)
+    header_width = F.expr("array_max(transform(labels, (label, position) -> IF(label <> '', position + 1, 0)))")
+    in_order = Window.partitionBy(*SHEET).orderBy("usual")
+    left = F.last("shift", ignorenulls=True).over(in_order)
+    right = F.first("shift", ignorenulls=True).over(in_order.rowsBetween(0, Window.unboundedFollowing))
+    return (
+        sheets.where("header_row IS NOT NULL")
+        .withColumn("edge_shift", header_width - F.size(usual_fields))
+        .select("*", F.posexplode(usual_fields).alias("usual", "field"))
+        .where("field IS NOT NULL")
+        .withColumn("shift", F.expr("int(nullif(array_position(fields, field), 0)) - 1 - usual"))
+        .withColumns({"left_shift": F.coalesce(left, F.lit(0)), "right_shift": F.coalesce(right, "edge_shift")})
+        .withColumn("position", F.expr("usual + left_shift"))
+        .where("left_shift = right_shift")
+        .where("shift IS NOT NULL OR get(fields, position) IS NULL AND get(labels, position) <> ''")
+        .selectExpr(*SHEET, "position", "field", f"IF(shift IS NULL, 'position', '{BY_LABEL}') AS found_by")
     )
-    field_of = F.str_to_map(F.lit(",".join(f"{label}:{field}" for label, field in known.items())))
-    fields = F.transform("labels", lambda label: F.try_element_at(field_of, _plain_label(label)))
-    return sheets.withColumns({"fields": fields, "lacking": F.array_except(F.map_values(field_of), fields)})
 
 
 def _count_patterns(rows: DataFrame, sheets: DataFrame, lacking: Sequence[str], layout: SheetLayout) -> DataFrame:
-    """The ``cells`` per ``pattern`` of each ``field`` that some sheet lacks, and of those sheets' unknown columns."""
+    """The ``cells`` per ``pattern`` of each ``field`` that some sheet lacks, and of those sheets' unknown columns.
+
+    For the latter it also estimates the distinct ``values``, and counts the cells of each shape.
+    """
     cells = (
-        lookup(rows, sheets.select(*SHEET, "header_row", "fields", "lacking"), SHEET, "inner")
+        lookup(rows, sheets.select(*SHEET, "header_row", "fields", "lacking", "filled_rows"), SHEET, "inner")
         .where("row_no > header_row")
         .select("*", F.posexplode("cells").alias("position", "cell"))
         .withColumn("field", F.get("fields", "position"))
         .where(F.col("field").isin(*lacking) | F.expr("field IS NULL AND size(lacking) > 0"))
         .where(~F.col("cell").isin(*layout.missing))
     )
-    unknown = F.when(F.isnull("field"), F.struct(*SHEET, "position")).alias("unknown")
-    return count_copies(cells.select("field", unknown, cell_pattern("cell").alias("pattern")), "cells")
+    is_unknown = F.isnull("field")
+    unknown = F.when(is_unknown, F.struct(*SHEET, "position", "filled_rows")).alias("unknown")
+    return cells.groupBy("field", unknown, cell_pattern("cell").alias("pattern")).agg(
+        F.count("*").alias("cells"),
+        F.approx_count_distinct("cell", 0.2).alias("values"),
+        *(F.count_if(is_unknown & has_shape("cell")).alias(field) for field, has_shape in SHAPES.items()),
+    )
+
 
+def _with_offers_by_shape(offers: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Add the unknown columns that have a field's shape. The more varied a column, the greater its ``strength``."""
+    sums = (F.sum(column).alias(column) for column in ("values", *SHAPES))
+    columns = patterns.where("unknown IS NOT NULL").groupBy("unknown").agg(*sums)
+    shaped = (
+        columns.unpivot(["unknown", "values"], list(SHAPES), "field", "fitting")
+        .where(f"2 * fitting >= unknown.filled_rows AND {_MOST_ROWS_PER_VALUE} * values >= fitting")
+        .selectExpr("unknown.*", "field", "'shape' AS found_by", "double(values) AS strength")
+    )
+    both = F.when(F.count("*") > 1, "shape and position").otherwise(F.min("found_by"))
+    together = stack([offers, shaped]).groupBy(*SHEET, "position", "field")
+    return together.agg(both.alias("found_by"), F.max("strength").alias("strength"))
 
-def _offers_by_content(patterns: DataFrame) -> DataFrame:
-    """The unknown columns beside the fields that they resemble, by the Bhattacharyya coefficient of their patterns."""
+
+def _offers_by_resemblance(patterns: DataFrame) -> DataFrame:
+    """The unknown columns beside the fields that they resemble, by the Bhattacharyya coefficient of their patterns.
+
+    Fields with a shape are left to that: a sparse column of former codes resembles the codes too.
+    """
 
     def shares(owner: str) -> DataFrame:
         totals = patterns.groupBy(owner).agg(F.sum("cells").alias("total"))
@@ -130,19 +234,25 @@ def _offers_by_content(patterns: DataFrame) -> DataFrame:
         return owned.selectExpr(owner, "pattern", f"cells / total AS {owner}_share")
 
     return (
-        lookup(shares("unknown"), shares("field"), ["pattern"], "inner")
+        lookup(shares("unknown"), shares("field").where(~F.col("field").isin(*SHAPES)), ["pattern"], "inner")
         .groupBy("unknown", "field")
         .agg(F.expr("round(sum(sqrt(unknown_share * field_share)), 4) AS resemblance"))
         .where(F.col("resemblance") >= LEAST_RESEMBLANCE)
-        .select("unknown.*", "field", "resemblance")
+        .selectExpr("unknown.*", "field", "'resemblance' AS found_by", "resemblance", "resemblance AS strength")
     )
 
 
+def _best_tabs(mapped: DataFrame, layout: SheetLayout) -> DataFrame:
+    eligible = mapped.where(f"sheet_no = 0 OR 2 * size(columns) >= {len(layout.fields)}")
+    best = F.max_by(F.struct(*mapped.columns), F.expr("struct(size(columns), -sheet_no)"))
+    return eligible.groupBy("path").agg(best.alias("tab")).select("tab.*")
+
+
 def _fields_by_label(layout: SheetLayout) -> dict[str, str]:
     """The field for each label in its plain form. A field's own name counts as a label too."""
-    ignored = str.maketrans("", "", _IGNORED_IN_LABELS)
-    return {name.translate(ignored).upper(): field for field in layout.fields for name in (field, layout.label(field))}
+    names = ((name, field) for field in layout.fields for name in (field, layout.label(field)))
+    return {re.sub("[^A-Za-z0-9]+", "", name).upper(): field for name, field in names}
 
 
 def _plain_label(cell: Column) -> Column:
-    return F.translate(cell, string.ascii_lowercase + _IGNORED_IN_LABELS, string.ascii_uppercase)
+    return F.upper(F.regexp_replace(cell, "[^A-Za-z0-9]+", ""))

@@ -1,13 +1,15 @@
 """Positional reading of landed sheet rows: pick the sheet, skip the preamble, cap the rows, name the cells."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codemill.functions.cells import any_cell_filled, cell_value, cell_values
-from codemill.functions.drops import drop_month
+from codemill.functions.drops import drop_month, in_drops
 from codemill.functions.text import trim_white_space
 from codemill.layouts import ADDENDA, ADDENDUM_FIELDS, QUARTERLY, QUARTERLY_FIELDS, SheetLayout
 from codemill.operators.joins import lookup
@@ -38,16 +40,21 @@ class Sheets:
 
 
 def read_quarterly(
-    rows: DataFrame, fields: Sequence[str] = QUARTERLY_FIELDS, layout: SheetLayout = QUARTERLY
+    rows: DataFrame, fields: Sequence[str] = QUARTERLY_FIELDS, layouts: Sequence[SheetLayout] = (QUARTERLY,)
 ) -> Sheets:
-    """Read the first sheet of every quarterly workbook."""
-    return _below_headers(quarterly_fields(rows, fields, layout), TAB, [layout])
+    """Read the code sheet of every quarterly workbook."""
+    return _below_headers(quarterly_fields(rows, fields, layouts), TAB, layouts)
 
 
-def read_addenda(rows: DataFrame, caps: DataFrame, layouts: Sequence[SheetLayout] = ADDENDA) -> Sheets:
+def read_addenda(
+    rows: DataFrame,
+    caps: DataFrame | None,
+    layouts: Sequence[SheetLayout] = ADDENDA,
+    fields: Sequence[str] = ADDENDUM_FIELDS,
+) -> Sheets:
     """Read the addenda of every monthly workbook, each up to its row cap."""
-    sheets = _below_headers(addendum_fields(rows, layouts), SHEET, layouts)
-    return Sheets(with_row_caps(sheets.data_rows, caps).where(WITHIN_CAP), sheets.skipped)
+    sheets = _below_headers(addendum_fields(rows, layouts, fields), SHEET, layouts)
+    return sheets if caps is None else Sheets(with_row_caps(sheets.data_rows, caps).where(WITHIN_CAP), sheets.skipped)
 
 
 def coded_drop_rows(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -58,33 +65,35 @@ def coded_drop_rows(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return coded.where("hcpcs_code IS NOT NULL AND drop_month IS NOT NULL")
 
 
-def quarterly_fields(rows: DataFrame, fields: Sequence[str], layout: SheetLayout = QUARTERLY) -> DataFrame:
-    """All rows of the layout's sheets, with ``fields`` as columns of their own, null where the cell is missing.
+def quarterly_fields(
+    rows: DataFrame, fields: Sequence[str], layouts: Sequence[SheetLayout] = (QUARTERLY,)
+) -> DataFrame:
+    """All rows of the layouts' sheets, with ``fields`` as columns of their own, null where the cell is missing.
 
     ``header_row`` is where the header should be, and ``labelled`` tells whether a row looks like one.
+    Whatever the layouts, the ``cells`` of their fields come back in the usual places.
     """
-    rows = rows.where(is_sheet(layout))
-    rows = rows.withColumns({"header_row": F.lit(layout.header_row), "labelled": _is_labelled(layout)})
+    rows = _with_header_marks(rows, layouts)
+    if any(layout.positions != QUARTERLY.positions for layout in layouts):
+        sources = by_layout(layouts, lambda layout: F.lit(list(map(layout.positions.get, QUARTERLY.cell_fields))))
+        rows = rows.withColumn("cells", F.transform(sources, lambda position: F.get("cells", position)))
     if len(fields) <= _MOST_SINGLE_FIELDS:
-        return rows.withColumns({field: field_value(layout, field) for field in fields})
-    values = cell_values((layout.positions[field] for field in fields), layout.missing)
+        return rows.withColumns({field: field_value(QUARTERLY, field) for field in fields})
+    values = cell_values((QUARTERLY.positions[field] for field in fields), QUARTERLY.missing)
     named = (f"get(_values, {place}) AS {field}" for place, field in enumerate(fields))
     return rows.withColumn("_values", values).selectExpr("* EXCEPT (_values)", *named)
 
 
-def addendum_fields(rows: DataFrame, layouts: Sequence[SheetLayout] = ADDENDA) -> DataFrame:
+def addendum_fields(
+    rows: DataFrame, layouts: Sequence[SheetLayout] = ADDENDA, fields: Sequence[str] = ADDENDUM_FIELDS
+) -> DataFrame:
     """Like ``quarterly_fields`` for all addenda in one scan, with the layout's name in ``addendum``."""
 
     def field_of_any(field: str) -> Column:
         return by_layout(layouts, lambda layout: field_value(layout, field))
 
-    return on_sheets(rows, layouts).withColumns(
-        {
-            "addendum": by_layout(layouts, lambda layout: layout.name),
-            "header_row": by_layout(layouts, lambda layout: layout.header_row),
-            "labelled": by_layout(layouts, _is_labelled),
-            **{field: field_of_any(field) for field in ADDENDUM_FIELDS},
-        }
+    return _with_header_marks(rows, layouts).withColumns(
+        {"addendum": by_layout(layouts, lambda layout: layout.name), **{field: field_of_any(field) for field in fields}}
     )
 
 
@@ -94,16 +103,25 @@ def field_value(layout: SheetLayout, field: str) -> Column:
 
 def is_sheet(layout: SheetLayout) -> Column:
     """Whether a row lies on the tab that the layout describes."""
+    if layout.tab_name is not None:
+        return F.col("sheet") == layout.tab_name
     return F.expr("sheet_no = 0") if layout.tab_suffix is None else F.endswith("sheet", F.lit(layout.tab_suffix))
 
 
-def by_layout(layouts: Iterable[SheetLayout], value: Callable[[SheetLayout], object]) -> Column:
+def is_in_force(layout: SheetLayout, layouts: Sequence[SheetLayout]) -> Column:
+    """Whether, of the layouts with its name, this is the one for a row's drop."""
+    if layout.drop:
+        return in_drops([layout.drop])
+    return ~in_drops([other.drop for other in layouts if other.drop and other.name == layout.name])
+
+
+def by_layout(layouts: Sequence[SheetLayout], value: Callable[[SheetLayout], object]) -> Column:
     """The value for the layout of a row's tab, or null on other tabs."""
-    return F.coalesce(*(F.when(is_sheet(layout), value(layout)) for layout in layouts))
+    return F.coalesce(*(F.when(is_sheet(layout) & is_in_force(layout, layouts), value(layout)) for layout in layouts))
 
 
-def on_sheets(rows: DataFrame, layouts: Iterable[SheetLayout]) -> DataFrame:
-    return rows.where(by_layout(layouts, lambda layout: True))
+def on_sheets(rows: DataFrame, layouts: Sequence[SheetLayout]) -> DataFrame:
+    return rows.where(reduce(or_, (is_sheet(layout) & is_in_force(layout, layouts) for layout in layouts)))
 
 
 def with_row_caps(rows: DataFrame, caps: DataFrame) -> DataFrame:
@@ -141,9 +159,18 @@ def _below_headers(rows: DataFrame, sheet_key: Sequence[str], layouts: Sequence[
     marks = stack([rows.select(*sheet), in_place.selectExpr(*sheet, "labelled")])
     sheets = marks.groupBy(*sheet).agg(F.expr("count_if(labelled) AS headers"))
     skipped = checkpoint(sheets.where("headers = 0").drop("headers"))
+    if any(layout.row_cap is not None for layout in layouts):
+        cap = by_layout(layouts, lambda layout: layout.row_cap)
+        rows = rows.withColumn("row_cap", cap).where(WITHIN_CAP).drop("row_cap")
     marked = lookup(rows.where("row_no > header_row"), skipped.selectExpr(*sheet_key, "true AS skipped"), sheet_key)
     return Sheets(marked.where("skipped IS NULL").drop("skipped"), skipped)
 
 
+def _with_header_marks(rows: DataFrame, layouts: Sequence[SheetLayout]) -> DataFrame:
+    header_row = by_layout(layouts, lambda layout: layout.header_row)
+    marks = {"header_row": header_row, "labelled": by_layout(layouts, _is_labelled)}
+    return on_sheets(rows, layouts).withColumns(marks)
+
+
 def _is_labelled(layout: SheetLayout) -> Column:
     return F.equal_null(F.get("cells", layout.positions["hcpcs_code"]), F.lit(layout.label("hcpcs_code")))

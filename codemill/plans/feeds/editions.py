@@ -1,47 +1,48 @@
 """Read workbook editions whose layout has changed, by rewriting their rows to the layout that all jobs expect."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codemill.layouts import ADDENDA, ADDENDUM_FIELDS, QUARTERLY, QUARTERLY_FIELDS, SheetLayout
-from codemill.operators.realign import map_columns, realign_rows
-from codemill.operators.reshape import stack_labelled
-from codemill.operators.sheets import POSITION, SHEET, addendum_fields, by_layout, drop_blank_rows, quarterly_fields
+from codemill.operators.realign import BY_LABEL, for_layout, map_columns, realign_rows
+from codemill.operators.reshape import stack, stack_labelled
+from codemill.operators.sheets import SHEET, addendum_fields, drop_blank_rows, quarterly_fields
+from codemill.plans.feeds.output import QUARANTINE
 from codemill.session import run_together, scratch_folder
 from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable
-from codemill.sources.tables import ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, Table
+from codemill.sources.tables import ANWEB_EDITION_ROWS, ANWEB_SHEET_ROWS, ASC_EDITION_ROWS, ASC_SHEET_ROWS
+from codemill.storage import StoragePath
 
 COLUMN_MAP = "column_map"
 
+_LAYOUTS = {"anweb": (QUARTERLY,), "asc": ADDENDA}
+_TABLES = {"anweb": (ANWEB_SHEET_ROWS, ANWEB_EDITION_ROWS), "asc": (ASC_SHEET_ROWS, ASC_EDITION_ROWS)}
+_SOURCE_POSITION = ("path", "source_sheet_no AS sheet_no", "source_row_no AS row_no", "sheet")
+
 
 def realign_editions(spark: SparkSession, anweb_rows: str, asc_rows: str, output: str) -> dict[str, VersionedTable]:
     """Write both feeds' sheet rows with every header and column in its usual place, ready for the feeds.
 
-    The part ``column_map`` records for each sheet where every field was found, and how.
+    The part ``column_map`` records for each sheet where every field was found, and how. The rows of
+    sheets without a header or a code column go to the part ``quarantine``.
     """
-    quarterly, monthly = run_together(
-        spark,
-        lambda: _realign(spark, ANWEB_SHEET_ROWS, anweb_rows, output, [QUARTERLY]),
-        lambda: _realign(spark, ASC_SHEET_ROWS, asc_rows, output, ADDENDA),
-    )
-    return {"anweb": quarterly, "asc": monthly}
+    return _realign_both(spark, {"anweb": [anweb_rows], "asc": [asc_rows]}, output)
 
 
 def describe_layout_changes(rows: DataFrame, layouts: Sequence[SheetLayout]) -> DataFrame:
     """Per sheet, how far its header has shifted, and which fields have moved, been renamed or gone."""
-    fields = F.lit(list(layouts[0].fields))
-    usual_fields = by_layout(layouts, lambda layout: F.lit(layout.cell_fields))
     return (
         map_columns(rows, layouts)
-        .withColumns({"columns": F.expr("coalesce(columns, array())"), "usual_fields": usual_fields})
+        .withColumn("usual_fields", for_layout(layouts, lambda layout: layout.cell_fields))
         .select(
             *SHEET,
-            (F.col("header_row") - by_layout(layouts, lambda layout: layout.header_row)).alias("header_shift"),
+            (F.col("header_row") - for_layout(layouts, lambda layout: layout.header_row)).alias("header_shift"),
             F.expr("filter(columns, found -> NOT get(usual_fields, found.position) <=> found.field).field AS moved"),
-            F.expr("filter(columns, found -> found.resemblance IS NOT NULL).field AS renamed"),
-            F.array_except(fields, "columns.field").alias("missing"),
+            F.expr(f"filter(columns, found -> found.found_by <> '{BY_LABEL}').field AS renamed"),
+            F.array_except(for_layout(layouts, lambda layout: list(layout.fields)), "columns.field").alias("missing"),
             F.array_min("columns.resemblance").alias("least_resemblance"),
         )
     )
@@ -49,33 +50,46 @@ def describe_layout_changes(rows: DataFrame, layouts: Sequence[SheetLayout]) ->
 
 def layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each sheet departs from its layout, for a look before its realigned rows are trusted."""
-    quarterly, monthly = run_together(
-        spark,
-        lambda: describe_layout_changes(ANWEB_SHEET_ROWS.load(spark, data_dir), [QUARTERLY]),
-        lambda: describe_layout_changes(ASC_SHEET_ROWS.load(spark, data_dir), ADDENDA),
-    )
-    return stack_labelled("feed", {"anweb": quarterly, "asc": monthly})
+
+    def describe(feed: str) -> DataFrame:
+        return describe_layout_changes(_read(spark, _landed(spark, data_dir, feed)), _LAYOUTS[feed])
+
+    reports = run_together(spark, *(partial(describe, feed) for feed in _LAYOUTS))
+    return stack_labelled("feed", dict(zip(_LAYOUTS, reports)))
 
 
 def layout_change_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data rows of every edition under the fixed field names, also of the sheets that the feeds would skip."""
-    inputs = (table.locate(spark, data_dir) for table in (ANWEB_SHEET_ROWS, ASC_SHEET_ROWS))
-    tables = realign_editions(spark, *inputs, scratch_folder(spark, "editions"))
+    inputs = {feed: _landed(spark, data_dir, feed) for feed in _LAYOUTS}
+    tables = _realign_both(spark, inputs, scratch_folder(spark, "editions"))
     quarterly = quarterly_fields(tables["anweb"].read(), QUARTERLY_FIELDS).where("row_no > header_row")
     monthly = addendum_fields(tables["asc"].read()).where("row_no > header_row")
     data_rows = {
-        "anweb": drop_blank_rows(quarterly).select(*POSITION, "sheet", *QUARTERLY_FIELDS),
-        "asc": monthly.dropna("all", subset=ADDENDUM_FIELDS).select(*POSITION, "sheet", *ADDENDUM_FIELDS),
+        "anweb": drop_blank_rows(quarterly).selectExpr(*_SOURCE_POSITION, *QUARTERLY_FIELDS),
+        "asc": monthly.dropna("all", subset=ADDENDUM_FIELDS).selectExpr(*_SOURCE_POSITION, *ADDENDUM_FIELDS),
     }
     return stack_labelled("feed", data_rows)
 
 
-def _realign(
-    spark: SparkSession, table: Table, location: str, output: str, layouts: Sequence[SheetLayout]
-) -> VersionedTable:
-    def write(draft: Draft) -> None:
-        rows = table.read(spark, location)
-        draft.replace(COLUMN_MAP, map_columns(rows, layouts))
-        draft.replace(ROWS, realign_rows(rows, draft.read(COLUMN_MAP), layouts))
+def _landed(spark: SparkSession, data_dir: str, feed: str) -> list[str]:
+    """Where a feed's sheet rows lie, and those of its later editions if the folder keeps them apart."""
+    usual, later = (table.locate(spark, data_dir) for table in _TABLES[feed])
+    return [usual, later] if StoragePath(spark, later).exists() else [usual]
+
+
+def _read(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    return stack(ANWEB_SHEET_ROWS.read(spark, location) for location in locations)
+
+
+def _realign_both(spark: SparkSession, inputs: dict[str, list[str]], output: str) -> dict[str, VersionedTable]:
+    def realign(feed: str) -> VersionedTable:
+        def write(draft: Draft) -> None:
+            rows = _read(spark, inputs[feed])
+            draft.replace(COLUMN_MAP, map_columns(rows, _LAYOUTS[feed]))
+            placed, unplaced = realign_rows(rows, draft.read(COLUMN_MAP), _LAYOUTS[feed])
+            draft.replace_all({ROWS: placed, QUARANTINE: unplaced})
+
+        table = VersionedTable(spark, f"{output}/{_TABLES[feed][0].name}")
+        return table.commit(Run.over(spark, "realignment", inputs[feed]), write)
 
-    return VersionedTable(spark, f"{output}/{table.name}").commit(Run.over(spark, "realignment", [location]), write)
+    return dict(zip(inputs, run_together(spark, *(partial(realign, feed) for feed in inputs))))

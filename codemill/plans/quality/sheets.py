@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codemill.functions.dates import date_cell_value
-from codemill.layouts import ADDENDA, DATE_FIELDS, DATE_LABELS, QUARTERLY, QUARTERLY_FIELDS, SheetLayout
+from codemill.layouts import ADDENDA, ADDENDUM_FIELDS, DATE_FIELDS, DATE_LABELS, QUARTERLY, QUARTERLY_FIELDS, SheetLayout
 from codemill.operators.reshape import count_values, stack_labelled
 from codemill.operators.sheets import (
     IS_HEADER,
@@ -75,7 +75,7 @@ def count_missing_tokens(anweb_rows: DataFrame, asc_rows: DataFrame, caps: DataF
 
     feeds = {
         "anweb": (read_quarterly(anweb_rows, []), discarded(QUARTERLY, QUARTERLY_FIELDS)),
-        "asc": (read_addenda(asc_rows, caps), by_layout(ADDENDA, lambda layout: discarded(layout, layout.fields))),
+        "asc": (read_addenda(asc_rows, caps), by_layout(ADDENDA, lambda layout: discarded(layout, ADDENDUM_FIELDS))),
     }
     tokens = {
         feed: sheets.data_rows.select(*POSITION, F.explode(cells).alias("column_name", "token"))

@@ -8,10 +8,12 @@ from codemill.layouts import QUARTERLY, QUARTERLY_FIELDS
 from codemill.plain_sql import plain_sql
 from codemill.plans.feeds.editions import layout_change_mapping, layout_changes, realign_editions
 from codemill.plans.feeds.monthly import asc_feed, run_asc_feed
+from codemill.plans.feeds.output import QUARANTINE
 from codemill.plans.feeds.quarterly import anweb_feed
 from tests.support.tables import assert_same_as_sql, bag, write_tables
 from tests.support.workbooks import QUARTERLY_HEADER, landed, quarterly_cells
 
+HEADER = ["HCPCS Code", None, "Description", "Indicator", "Rate"]
 NEW_LABELS = {"HCPC": "Procedure", "ADD DT": "Since", "COV": "Coverage", "SHORT_DESCRIPTION": " Short description:"}
 
 
@@ -32,7 +34,7 @@ def quarterly_lines(seed: int) -> list[list[str | None]]:
 
 
 def addendum_lines(seed: int) -> list[list[str | None]]:
-    return [[f"{seed}{number:03d}", None, f"Repair of joint {number}", f"{number}.50"] for number in range(20)]
+    return [[f"{seed}{number:03d}", None, f"Repair of joint {number}", "B1", f"{number}.50"] for number in range(20)]
 
 
 def rearranged(cells: list[str | None], added: str) -> list[str | None]:
@@ -46,12 +48,11 @@ def sheet(path: str, name: str, first_row: int, lines: list) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def usual_dir(tmp_path_factory):
-    header = ["HCPCS Code", None, "Description", "Rate"]
     tables = {
         "anweb_sheet_rows": [
             row for n in (1, 2) for row in sheet(f"q{n}", "Codes", 10, [QUARTERLY_HEADER, *quarterly_lines(n)])
         ],
-        "asc_sheet_rows": [row for n in (1, 2) for row in sheet(f"m{n}", "ASC AA", 3, [header, *addendum_lines(n)])],
+        "asc_sheet_rows": [row for n in (1, 2) for row in sheet(f"m{n}", "ASC AA", 3, [HEADER, *addendum_lines(n)])],
         "sheet_caps": [{"path": "m2", "sheet": "ASC AA", "row_cap": 15}],
     }
     return write_tables(tmp_path_factory.mktemp("usual"), tables)
@@ -62,7 +63,7 @@ def changed_dir(tmp_path_factory):
     """The same content, but the second workbook of each feed has its columns moved, renamed and added to."""
     header = rearranged([NEW_LABELS.get(label, label) for label in QUARTERLY_HEADER], "Fee")
     quarterly = [header, *(rearranged(cells, "$12.50") for cells in quarterly_lines(2))]
-    monthly = [["Mark", "Fee", "Wording", None, "Code"], *(rearranged(cells, "N") for cells in addendum_lines(2))]
+    monthly = [rearranged(cells, "N") for cells in [["Code", None, "Wording", "Status", "Fee"], *addendum_lines(2)]]
     tables = {
         "anweb_sheet_rows": [
             *sheet("q1", "Codes", 10, [QUARTERLY_HEADER, *quarterly_lines(1)]),
@@ -70,7 +71,7 @@ def changed_dir(tmp_path_factory):
             *sheet("q3", "Withdrawn", 1, [["This file has moved."]]),
         ],
         "asc_sheet_rows": [
-            *sheet("m1", "ASC AA", 3, [["HCPCS Code", None, "Description", "Rate"], *addendum_lines(1)]),
+            *sheet("m1", "ASC AA", 3, [HEADER, *addendum_lines(1)]),
             *sheet("m2", "ASC AA", 7, monthly),
         ],
     }
@@ -90,7 +91,7 @@ def test_every_data_row_is_mapped_once(spark, changed_dir):
     lines = [*quarterly_lines(1), *quarterly_lines(2)]
     expected = ([cells[QUARTERLY.positions[field]] for field in QUARTERLY_FIELDS] for cells in lines)
     assert bag(mapped.where("feed = 'anweb'").select(*QUARTERLY_FIELDS)) == bag(expected)
-    listed = ((code, text) for code, _, text, _ in [*addendum_lines(1), *addendum_lines(2)])
+    listed = ((code, text) for code, _, text, *_ in [*addendum_lines(1), *addendum_lines(2)])
     assert bag(mapped.where("feed = 'asc'").select("hcpcs_code", "hcpcs_description")) == bag(listed)
 
 
@@ -104,5 +105,46 @@ def test_the_changes_of_each_sheet_are_reported(spark, changed_dir):
         "q2": (-6, 47, ["add_dt", "cov", "hcpcs_code"], 0),
         "q3": (None, 0, [], 48),
         "m1": (0, 0, [], 0),
-        "m2": (4, 1, ["hcpcs_code", "hcpcs_description"], 0),
+        "m2": (4, 4, ["hcpcs_code", "hcpcs_description", "payment_indicator", "rate"], 0),
+    }
+
+
+def test_an_edition_is_read_on_its_own_whatever_became_of_its_labels(spark, tmp_path):
+    lines, renamed = addendum_lines(1), [f"Column no. {number}" for number in range(48)]
+    moved = [["Z9999", text, None, code] for code, _, text, *_ in lines]
+    codes = [["HCPC:", "the code"], [], renamed, *quarterly_lines(1)]
+    tables = {
+        "anweb_sheet_rows": [*sheet("q", "Cover", 1, []), *landed("q", "Codes", dict(enumerate(codes, 3)), sheet_no=1)],
+        "asc_sheet_rows": [
+            *sheet("one", "ASC AA", 3, [["HCPCS Code", None, "Short Descriptor", "Indicator", "Rate"], *lines]),
+            *sheet("all", "ASC BB", 2, [["Procedure", None, "Short Descriptor", "Status", "Amount"], *lines]),
+            *sheet("moved", "ASC EE", 1, [["Related", "Short Descriptor", "Remark", "Procedure"], *moved]),
+            *sheet("wide", "ASC AA", 3, [[label and f"{label.lower()} *".center(5000) for label in HEADER], *lines]),
+        ],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    mapped = layout_change_mapping(spark, data_dir)
+    first_rows = {"one": 4, "all": 3, "moved": 2, "wide": 4}
+    listed = ((path, n, line[0], line[2]) for path, first in first_rows.items() for n, line in enumerate(lines, first))
+    assert bag(mapped.where("feed = 'asc'").select("path", "row_no", "hcpcs_code", "hcpcs_description")) == bag(listed)
+    described = ((1, row_no, line[0], *line[3:]) for row_no, line in enumerate(quarterly_lines(1), 6))
+    assert bag(mapped.where("feed = 'anweb'").select("sheet_no", "row_no", *QUARTERLY_FIELDS)) == bag(described)
+    changes = {row.path: (len(row.renamed), row.missing) for row in layout_changes(spark, data_dir).collect()}
+    assert changes == {"q": (48, []), "one": (1, []), "all": (4, []), "moved": (2, []), "wide": (0, [])}
+
+
+def test_rows_that_cannot_be_placed_are_quarantined(spark, tmp_path, output):
+    rows = [
+        *landed("no codes", "ASC AA", {3: HEADER[1:], 4: addendum_lines(1)[0][1:]}),
+        *landed("no header", "ASC EE", {0: ["Withdrawn"]}),
+        *landed("far", "ASC EE", {0: ["HCPCS Code"], 1: ["A0001"], 2**31 - 2: ["B0002"], 2**31 - 1: ["B0002"]}),
+    ]
+    data_dir = write_tables(tmp_path / "tables", {"asc_sheet_rows": rows * 2})
+    inputs = (f"{data_dir}/{feed}_sheet_rows.parquet" for feed in ("anweb", "asc"))
+    table = realign_editions(spark, *inputs, output)["asc"]
+    assert bag(table.read().select("path", "row_no", "source_row_no")) == bag([("far", 3, 0), ("far", 4, 1)])
+    assert bag(table.read(QUARANTINE).select("path", "reason")) == {
+        ("no codes", "no code column found"): 2,
+        ("no header", "no header found"): 1,
+        ("far", "beyond the last row number"): 2,
     }
