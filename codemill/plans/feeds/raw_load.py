@@ -1,16 +1,19 @@
 """The raw load: append each landed workbook's feed rows to the raw tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from codemill.operators.joins import not_matching
 from codemill.operators.reshape import stack, stack_labelled
-from codemill.operators.sheets import read_addenda, read_quarterly
-from codemill.plans.feeds.monthly import build_asc_codes
+from codemill.operators.sheets import Sheets, count_positions, read_addenda, read_quarterly
+from codemill.operators.workbooks import Workbooks
+from codemill.plans.feeds import monthly, quarterly
 from codemill.plans.feeds.output import LEDGER
-from codemill.plans.feeds.quarterly import build_anweb_codes
 from codemill.session import run_together, scratch_folder
 from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable
 from codemill.sources.tables import (
@@ -22,51 +25,107 @@ from codemill.sources.tables import (
     Table,
 )
 
+LOAD = "load"
 LOAD_INPUTS = (ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, SHEET_CAPS, RAW_ANWEB_CODES, RAW_ASC_CODES)
 
-# Turns sheet rows into raw rows, each with the path of its workbook.
-Feed = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class LandedFeed:
+    """A feed's name, raw table and input locations, its landed rows, and the two steps that make raw rows of them."""
+
+    name: str
+    raw: Table
+    inputs: Sequence[str]
+    sheet_rows: Callable[[], DataFrame]
+    read: Callable[[DataFrame], Sheets]
+    build: Callable[..., DataFrame]
+
+    def rows_by_workbook(self, sheets: Sheets) -> DataFrame:
+        return self.build(sheets.data_rows, by=["path"])
+
+
+def landed_feeds(spark: SparkSession, anweb_rows: str, asc_rows: str, caps: str) -> tuple[LandedFeed, LandedFeed]:
+    """The quarterly and the monthly feed over the given locations."""
+    return (
+        LandedFeed(
+            quarterly.OUTPUT_NAME,
+            RAW_ANWEB_CODES,
+            [anweb_rows],
+            partial(ANWEB_SHEET_ROWS.read, spark, anweb_rows, partitions=True),
+            read_quarterly,
+            quarterly.build_anweb_codes,
+        ),
+        LandedFeed(
+            monthly.OUTPUT_NAME,
+            RAW_ASC_CODES,
+            [asc_rows, caps],
+            partial(ASC_SHEET_ROWS.read, spark, asc_rows, partitions=True),
+            lambda rows: read_addenda(rows, SHEET_CAPS.read(spark, caps)),
+            monthly.build_asc_codes,
+        ),
+    )
 
 
 def load_raw_tables(
     spark: SparkSession, anweb_rows: str, asc_rows: str, caps: str, raw_anweb: str, raw_asc: str, output: str
 ) -> dict[str, VersionedTable]:
-    """Extend both raw tables by the workbooks that their ledgers do not list yet.
+    """Extend both raw tables by the feed rows that they do not have yet.
 
     The tables in ``output`` start from the given raw files, which they go on reading and never copy or
     change, so a load costs only its new rows. Those rows and their ledger entries are one commit.
-    """
-
-    def load(raw: Table, start: str, landed: Table, sheet_rows: str, feed: Feed) -> VersionedTable:
-        table, run = raw.continued(spark, start, f"{output}/{raw.name}"), Run.over(spark, "load", [sheet_rows])
-        return table.commit(run, lambda draft: _append_workbooks(draft, raw, landed.read(spark, sheet_rows), feed))
-
-    def quarterly_feed(sheet_rows: DataFrame) -> DataFrame:
-        return build_anweb_codes(read_quarterly(sheet_rows).data_rows, by=["path"])
 
-    def monthly_feed(sheet_rows: DataFrame) -> DataFrame:
-        return build_asc_codes(read_addenda(sheet_rows, SHEET_CAPS.read(spark, caps)).data_rows, by=["path"])
-
-    quarterly, monthly = run_together(
-        spark,
-        lambda: load(RAW_ANWEB_CODES, raw_anweb, ANWEB_SHEET_ROWS, anweb_rows, quarterly_feed),
-        lambda: load(RAW_ASC_CODES, raw_asc, ASC_SHEET_ROWS, asc_rows, monthly_feed),
-    )
-    return {RAW_ANWEB_CODES.name: quarterly, RAW_ASC_CODES.name: monthly}
+    The ledger notes how many sheet rows of each workbook had landed. One that has grown since, because it
+    first came cut short, or that has given no rows so far, is read again for the rows not yet stored.
+    """
+    feeds = landed_feeds(spark, anweb_rows, asc_rows, caps)
+    loads = (partial(load_feed, spark, feed, start, output) for feed, start in zip(feeds, (raw_anweb, raw_asc)))
+    return {feed.raw.name: table for feed, table in zip(feeds, run_together(spark, *loads))}
+
+
+def load_feed(
+    spark: SparkSession, feed: LandedFeed, start: str, output: str, built: Callable[[], DataFrame] | None = None
+) -> VersionedTable:
+    """Load one feed. A caller that builds the rows of all workbooks anyway can offer them through ``built``."""
+    table = feed.raw.continued(spark, start, f"{output}/{feed.raw.name}")
+
+    def write(draft: Draft) -> None:
+        sheet_rows, earlier = feed.sheet_rows(), table.last_commit(LOAD)
+        before = earlier.counts["rows_after"] if earlier else draft.read().count()
+        landed = count_positions(sheet_rows, ["path"]).withColumnRenamed("row_count", "rows_landed")
+        ledger = [draft.read(LEDGER)] if LEDGER in draft.parts else []
+        pending = Workbooks(_pending(landed, *ledger)) if ledger else None
+        narrow = (lambda rows: rows) if pending is None else pending.rows_in
+        rows = narrow(built()) if built else feed.rows_by_workbook(feed.read(narrow(sheet_rows)))
+        stored, added = _append(draft, feed.raw, rows, pending)
+        tallies = stack([*ledger, landed, stored.selectExpr("path", "1L AS rows_loaded")]).groupBy("path")
+        totals = F.expr("nvl(sum(rows_loaded), 0) AS rows_loaded"), F.max("rows_landed").alias("rows_landed")
+        draft.replace(LEDGER, tallies.agg(*totals))
+        draft.counts.update(rows_before=before, rows_after=before + added)
+
+    return table.commit(Run.over(spark, LOAD, feed.inputs), write)
 
 
 def raw_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load ledger: how many rows each landed workbook added to its raw table."""
     inputs = (table.locate(spark, data_dir) for table in LOAD_INPUTS)
     tables = load_raw_tables(spark, *inputs, scratch_folder(spark, "raw-load"))
-    return stack_labelled("target_table", {name: table.read(LEDGER) for name, table in tables.items()})
+    ledgers = {name: table.read(LEDGER).select("path", "rows_loaded") for name, table in tables.items()}
+    return stack_labelled("target_table", ledgers)
+
+
+def _pending(landed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The workbooks that may have rows to add, with the ``rows_loaded`` so far. No cell is read to find them."""
+    compared = landed.withColumnRenamed("rows_landed", "rows_now").join(ledger, "path", "left")
+    return compared.where("NOT rows_now <=> rows_landed OR rows_loaded = 0").select("path", "rows_loaded")
 
 
-def _append_workbooks(draft: Draft, raw: Table, sheet_rows: DataFrame, feed: Feed) -> None:
-    pending = not_matching(sheet_rows, draft.read(LEDGER), ["path"]) if LEDGER in draft.parts else sheet_rows
-    rows = feed(pending)
+def _append(draft: Draft, raw: Table, rows: DataFrame, pending: Workbooks | None) -> tuple[DataFrame, int]:
+    """Append what is not stored yet under its workbook's ``path``; return it as stored, with its number of rows."""
     raw.check(rows)
-    # The files keep each row's workbook path beside the table's columns; the ledger is counted from them.
-    stored = draft.append(ROWS, rows)
-    tallies = stack([stored.selectExpr("path", "1 AS rows"), pending.selectExpr("path", "0 AS rows")])
-    draft.append(LEDGER, tallies.groupBy("path").agg(F.sum("rows").alias("rows_loaded")))
+    with_path = T.StructType([*raw.schema, T.StructField("path", T.StringType())])
+    draft.parts[ROWS] = replace(draft.parts[ROWS], schema=with_path.jsonValue())
+    if pending and (begun := Workbooks(pending.listed.where("rows_loaded > 0"))):
+        rows = not_matching(rows, begun.rows_in(draft.read()), with_path.names, nulls_match=True)
+    observation = Observation()
+    stored = draft.append(ROWS, rows.select(*with_path.names).observe(observation, F.count("*").alias("rows")))
+    return stored, observation.get["rows"]

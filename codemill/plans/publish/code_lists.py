@@ -22,9 +22,9 @@ from codemill.plans.publish.list_source import (
     winning_entries,
 )
 from codemill.plans.publish.years import report_malformed_years
-from codemill.session import checkpoint, run_together, scratch_folder
-from codemill.sinks.merging import CHANGE_LOG, write_merged
-from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable
+from codemill.session import run_together, scratch_folder
+from codemill.sinks.merging import CHANGE_LOG, PUBLISH, commit_merge, write_merged
+from codemill.sinks.versioned import ROWS, Draft, Run, VersionedTable, run_on_rows
 from codemill.sources.tables import ONLINE_CODE_LIST, RAW_ANWEB_CODES, WAREHOUSE_CODE_LIST
 
 
@@ -39,21 +39,13 @@ def merge_code_lists(
     log_changes: bool = False,
 ) -> dict[str, VersionedTable]:
     """Commit the upsert to each list that does not have it yet. The source is computed once for all of them."""
-    run = Run.over(spark, "publish", [raw_anweb], as_of, user)
-    tables = {name: WAREHOUSE_CODE_LIST.continued(spark, start, f"{output}/{name}") for name, start in targets.items()}
-    if all(table.has_committed(run) for table in tables.values()):
-        return tables
-
     raw = RAW_ANWEB_CODES.read(spark, raw_anweb)
     if strict:
         refuse_conflicts(repeated_keys(effective_entries(raw, as_of).distinct(), CODE_LIST_RULE))
-    source = checkpoint(winning_entries(raw, as_of, user))
-
-    def write(draft: Draft) -> None:
-        target = draft.read()
-        write_merged(draft, target, source, CODE_LIST_RULE, log_list_changes(target, source) if log_changes else None)
-
-    run_together(spark, *(partial(table.commit, run, write) for table in tables.values()))
+    tables = {name: WAREHOUSE_CODE_LIST.continued(spark, start, f"{output}/{name}") for name, start in targets.items()}
+    source, run = run_on_rows(PUBLISH, winning_entries(raw, as_of, user), as_of)
+    log = log_list_changes if log_changes else None
+    run_together(spark, *(partial(commit_merge, table, run, source, CODE_LIST_RULE, log) for table in tables.values()))
     return tables
 
 
@@ -110,7 +102,7 @@ def publish_typed_code_list(
         source = typed_winners(RAW_ANWEB_CODES.read(spark, raw_anweb), as_of, user)
         write_merged(draft, code_list, source, replace(CODE_LIST_RULE, nulls_match=True))
 
-    run = Run.over(spark, "publish", [raw_anweb], as_of, user)
+    run = Run.over(spark, PUBLISH, [raw_anweb], as_of, user)
     return VersionedTable(spark, f"{output}/typed_code_list").commit(run, write)
 
 

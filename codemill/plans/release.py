@@ -1,67 +1,66 @@
 """A whole release: both feeds, the raw load and the three publishes."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codemill.operators.reshape import stack, stack_labelled
 from codemill.plans import defaults
-from codemill.plans.feeds.monthly import run_asc_feed
-from codemill.plans.feeds.quarterly import run_anweb_feed
-from codemill.plans.feeds.raw_load import LOAD_INPUTS, load_raw_tables
+from codemill.plans.feeds.output import SKIPPED, write_feed
+from codemill.plans.feeds.raw_load import LOAD, LandedFeed, landed_feeds, load_feed
 from codemill.plans.publish.asc_groups import merge_asc_groups
 from codemill.plans.publish.code_lists import publish_code_lists
-from codemill.session import run_together, scratch_folder
-from codemill.sinks.versioned import VersionedTable
+from codemill.session import checkpoint, run_together, scratch_folder
+from codemill.sinks.merging import PUBLISH
+from codemill.sinks.versioned import Draft, Run, VersionedTable
 from codemill.sources.tables import (
+    ANWEB_SHEET_ROWS,
+    ASC_SHEET_ROWS,
     FINAL_ASC_CODES,
     ONLINE_CODE_LIST,
     RAW_ANWEB_CODES,
     RAW_ASC_CODES,
+    SHEET_CAPS,
     WAREHOUSE_CODE_LIST,
 )
 
+JOURNAL = "releases"
+
+# The tables that a release reports on, and the writer of each.
+_WRITERS = {
+    **{table.name: LOAD for table in (RAW_ANWEB_CODES, RAW_ASC_CODES)},
+    **{table.name: PUBLISH for table in (FINAL_ASC_CODES, WAREHOUSE_CODE_LIST, ONLINE_CODE_LIST)},
+}
+
 
 def run_release(spark: SparkSession, data_dir: str, output: str, as_of: date, user: str | None = None) -> DataFrame:
     """Take the landed workbooks of ``data_dir`` through to the published tables in ``output``, and report row counts.
 
-    Every stage is one commit that records what it was made from. Starting the release again therefore
-    resumes it: finished stages are recognised and skipped, and the report comes out the same.
+    A release first notes in a journal which versions it starts from, and every stage is one commit that
+    records what it was made from. Starting it again therefore resumes it: finished stages are recognised
+    and skipped, and the report comes out the same. A finished release is followed by a new one as soon as
+    the day, the user or the landed tables differ.
     """
-    anweb_rows, asc_rows, caps, raw_anweb, raw_asc = (table.locate(spark, data_dir) for table in LOAD_INPUTS)
+    landed = [table.locate(spark, data_dir) for table in (ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, SHEET_CAPS)]
     asc_target = FINAL_ASC_CODES.locate(spark, data_dir)
     list_targets = {table.name: table.locate(spark, data_dir) for table in (WAREHOUSE_CODE_LIST, ONLINE_CODE_LIST)}
+    journal, finish = VersionedTable(spark, f"{output}/{JOURNAL}"), Run.over(spark, "finish", landed, as_of, user)
+    tables = {name: VersionedTable(spark, f"{output}/{name}") for name in _WRITERS}
 
-    def load_and_publish() -> dict[str, VersionedTable]:
-        raw = load_raw_tables(spark, anweb_rows, asc_rows, caps, raw_anweb, raw_asc, output)
-        quarterly, monthly = raw[RAW_ANWEB_CODES.name].location, raw[RAW_ASC_CODES.name].location
-        asc_groups, code_lists = run_together(
-            spark,
-            lambda: merge_asc_groups(spark, quarterly, monthly, asc_target, output, as_of),
-            lambda: publish_code_lists(spark, quarterly, list_targets, output, as_of, user),
-        )
-        return {**raw, FINAL_ASC_CODES.name: asc_groups, **code_lists}
-
-    tables, _, _ = run_together(
+    starts = _begin(journal, Run.of("start", as_of, user), finish, tables)
+    loads = (partial(_load, spark, feed, data_dir, output) for feed in landed_feeds(spark, *landed))
+    exports = run_together(spark, *loads)
+    quarterly, monthly = tables[RAW_ANWEB_CODES.name].location, tables[RAW_ASC_CODES.name].location
+    run_together(
         spark,
-        load_and_publish,
-        lambda: run_anweb_feed(spark, anweb_rows, output),
-        lambda: run_asc_feed(spark, asc_rows, caps, output),
-    )
-    return stack_labelled("table_name", {name: count_last_commit(table) for name, table in tables.items()})
-
-
-def count_last_commit(table: VersionedTable) -> DataFrame:
-    """The table's stored rows before and after its last commit, and how many of them the commit matched."""
-    version = table.version()
-    before = table.read(version=version.number - 1).selectExpr("true AS earlier")
-    after = table.read(version=version.number).selectExpr("false AS earlier")
-    return stack([before, after]).agg(
-        F.expr("count_if(earlier) AS rows_before"),
-        F.lit(version.counts.get("rows_matched", 0)).cast("bigint").alias("rows_matched"),
-        F.expr("count_if(NOT earlier) AS rows_after"),
+        lambda: merge_asc_groups(spark, quarterly, monthly, asc_target, output, as_of),
+        lambda: publish_code_lists(spark, quarterly, list_targets, output, as_of, user),
+        *exports,
     )
+    journal.commit(_finish_of(journal, finish), lambda draft: None)
+    return _report(spark, {name: _counts(table, _WRITERS[name], starts[name]) for name, table in tables.items()})
 
 
 def release_run(
@@ -69,3 +68,49 @@ def release_run(
 ) -> DataFrame:
     """The row counts of the two raw and three published tables before and after a whole release."""
     return run_release(spark, data_dir, scratch_folder(spark, "release"), as_of, user)
+
+
+def _begin(journal: VersionedTable, start: Run, finish: Run, tables: dict[str, VersionedTable]) -> dict[str, int]:
+    """The versions that this release starts from. They are noted once, and found again by every restart."""
+    if not journal.has_committed(_finish_of(journal, finish)):
+        after_last_finish = Run.of(start.writer, start.token, journal.version().commits.get(finish.writer))
+        versions = {name: table.version().number for name, table in tables.items()}
+        journal.commit(after_last_finish, lambda draft: draft.settings.update(versions))
+    return journal.version().settings
+
+
+def _finish_of(journal: VersionedTable, finish: Run) -> Run:
+    """The finish of the release that was started last."""
+    return Run.of(finish.writer, finish.token, journal.version().commits.get("start"))
+
+
+def _load(spark: SparkSession, feed: LandedFeed, data_dir: str, output: str) -> Callable[[], object]:
+    """Load a feed, and return the step that exports it. Its rows are built at most once for both."""
+
+    @cache
+    def build() -> tuple[DataFrame, DataFrame]:
+        sheets = feed.read(feed.sheet_rows())
+        return checkpoint(feed.rows_by_workbook(sheets)), sheets.skipped
+
+    def export(draft: Draft) -> None:
+        rows, skipped = build()
+        write_feed(draft, rows.drop("path").distinct(), {SKIPPED: skipped})
+
+    run = Run.over(spark, "feed", feed.inputs, None)
+    load_feed(spark, feed, feed.raw.locate(spark, data_dir), output, lambda: build()[0])
+    return partial(VersionedTable(spark, f"{output}/{feed.name}").commit, run, export)
+
+
+def _counts(table: VersionedTable, writer: str, start: int) -> tuple[int, int, int]:
+    """Rows before, matched and after, as the commit counted them; an older one means that nothing had to change."""
+    commit = table.last_commit(writer)
+    counts = commit.counts
+    if commit.number > start:
+        return counts["rows_before"], counts.get("rows_matched", 0), counts["rows_after"]
+    return counts["rows_after"], counts.get("rows_matching_after", 0), counts["rows_after"]
+
+
+def _report(spark: SparkSession, counts: dict[str, tuple[int, int, int]]) -> DataFrame:
+    rows = (F.struct(F.lit(name), *(F.lit(count).cast("bigint") for count in three)) for name, three in counts.items())
+    report = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    return report.toDF("table_name", "rows_before", "rows_matched", "rows_after")

@@ -15,6 +15,7 @@ from codemill.plans.feeds.raw_load import LOAD_INPUTS, load_raw_tables, raw_tabl
 from codemill.plans.feeds.validated import enforce_code_length, run_typed_anweb_feed
 from codemill.plans.quality.rules import screen_raw_table
 from codemill.sources.tables import ANWEB_SHEET_ROWS, ASC_SHEET_ROWS, RAW_ANWEB_CODES, RAW_ASC_CODES, SHEET_CAPS
+from codemill.upkeep import consolidate
 from tests.support.sessions import stopped_at_commit
 from tests.support.tables import assert_same_as_sql, bag, fingerprints, run_sql, write_table, write_tables
 from tests.support.workbooks import QUARTERLY_HEADER, landed, quarterly_cells
@@ -104,7 +105,7 @@ def test_each_workbook_is_loaded_once_across_stops_and_later_arrivals(spark, tmp
     for raw in (RAW_ANWEB_CODES, RAW_ASC_CODES):
         expected = [(entry["path"], entry["rows_loaded"]) for entry in ledger if entry["target_table"] == raw.name]
         before, after = bag(raw.load(spark, data_dir)), bag(raw.load(spark, output))
-        assert bag(tables[raw.name].read(LEDGER)) == bag(expected)
+        assert bag(tables[raw.name].read(LEDGER).select("path", "rows_loaded")) == bag(expected)
         assert before <= after and after.total() == before.total() + sum(rows for _, rows in expected)
     assert fingerprints(data_dir) == inputs
 
@@ -113,6 +114,31 @@ def test_each_workbook_is_loaded_once_across_stops_and_later_arrivals(spark, tmp
     assert [table.read().count() for table in elsewhere.values()] == [table.read().count() for table in tables.values()]
 
 
+def test_a_workbook_that_first_landed_cut_short_is_completed(spark, tmp_path, odd_rows, odd_dir, output):
+    def load(landed_dir: str, into: str) -> list:
+        inputs = [table.locate(spark, odd_dir if table.name.startswith("raw") else landed_dir) for table in LOAD_INPUTS]
+        return list(load_raw_tables(spark, *inputs, into).values())
+
+    short = {
+        table.name: [row for row in odd_rows[table.name] if row["row_no"] < (2 if "/04/" in row["path"] else 14)]
+        for table in (ANWEB_SHEET_ROWS, ASC_SHEET_ROWS)
+    }
+    for table in load(write_tables(tmp_path / "short", odd_rows | short), output):
+        consolidate(spark, table.location)
+    for completed, whole in zip(load(odd_dir, output), load(odd_dir, f"{output}-whole"), strict=True):
+        assert (bag(completed.read()), bag(completed.read(LEDGER))) == (bag(whole.read()), bag(whole.read(LEDGER)))
+
+
+def test_a_workbook_that_gave_no_rows_is_loaded_once_it_is_repaired(spark, tmp_path, empty_dir, output):
+    ledgers = []
+    for label in ("Code", "HCPCS Code"):
+        rows = landed("a", "ASC EE", {3: [label], 4: ["123"]})
+        inputs = [table.locate(spark, empty_dir) for table in LOAD_INPUTS]
+        inputs[1] = write_table(tmp_path / f"{len(label)}.parquet", ASC_SHEET_ROWS, rows)
+        ledgers += load_raw_tables(spark, *inputs, output)[RAW_ASC_CODES.name].read(LEDGER).collect()
+    assert ledgers == [("a", 0, 2), ("a", 1, 2)]
+
+
 def test_a_reload_leaves_the_files_of_other_months_alone(spark, odd_dir, output):
     raw_asc = RAW_ASC_CODES.locate(spark, odd_dir)
     table = export_by_month(spark, raw_asc, output)

@@ -11,11 +11,13 @@ from codemill.operators.upsert import KeyConflictError
 from codemill.plain_sql import plain_sql
 from codemill.plans.defaults import DAY_BEFORE_ROLLOVER, PUBLISH_DAY, RELEASE_DAY, USER
 from codemill.plans.feeds.exports import compact_raw_table
-from codemill.plans.publish.asc_groups import asc_group_publish, publish_asc_groups
+from codemill.plans.feeds.monthly import asc_feed
+from codemill.plans.feeds.quarterly import anweb_feed
+from codemill.plans.publish.asc_groups import asc_group_change_log, asc_group_publish, publish_asc_groups
 from codemill.plans.publish.backfill import NULL_KEYS, backfill_code_list
 from codemill.plans.publish.code_lists import code_list_publish, publish_code_lists, publish_typed_code_list
 from codemill.plans.publish.list_source import write_ordered_list
-from codemill.plans.release import run_release
+from codemill.plans.release import JOURNAL, run_release
 from codemill.sinks.merging import CHANGE_LOG
 from codemill.sinks.versioned import VersionedTable
 from codemill.sources.tables import (
@@ -25,7 +27,7 @@ from codemill.sources.tables import (
     RAW_ASC_CODES,
     WAREHOUSE_CODE_LIST,
 )
-from codemill.upkeep import restore_version
+from codemill.upkeep import consolidate, restore_version
 from tests.support.sessions import AS_IF_LARGE, settings, stopped_at_commit
 from tests.support.tables import assert_same_as_sql, bag, fingerprints, local_path, records, run_sql, write_tables
 
@@ -91,6 +93,39 @@ def test_a_logged_publish_can_be_undone_and_a_later_one_builds_on_it(spark, odd_
     assert bag(restore_version(spark, table.location, 0).read()) == bag(WAREHOUSE_CODE_LIST.load(spark, odd_dir))
 
 
+def test_a_restart_after_an_input_was_touched_or_consolidated_adds_no_row(spark, tmp_path, odd_rows, output):
+    data_dir = write_tables(tmp_path / "tables", odd_rows)
+    with stopped_at_commit("online"):
+        publish_lists(spark, data_dir, output)
+    publish_asc(spark, data_dir, output)
+    Path(data_dir, "raw_asc_codes.parquet").touch()
+    raw = RAW_ANWEB_CODES.continued(spark, RAW_ANWEB_CODES.locate(spark, data_dir), f"{data_dir}/raw_anweb_codes")
+    consolidate(spark, raw.restore(0).location)
+    assert_same_as_sql(both(publish_lists(spark, data_dir, output)), plain_sql(code_list_publish), data_dir)
+    assert_same_as_sql(publish_asc(spark, data_dir, output).read(), plain_sql(asc_group_publish), data_dir)
+
+
+def test_a_finished_publish_can_still_be_checked_strictly_or_given_its_log(spark, odd_dir, output):
+    published = publish_asc(spark, odd_dir, output).folders()
+    with pytest.raises(KeyConflictError):
+        publish_asc(spark, odd_dir, output, strict=True)
+    table = publish_asc(spark, odd_dir, output, log_changes=True)
+    assert table.folders() == published
+    assert_same_as_sql(table.read(CHANGE_LOG), plain_sql(asc_group_change_log), odd_dir)
+
+
+def test_a_later_release_reports_what_it_did_itself(spark, tmp_path, odd_rows, output):
+    def release(day: date) -> dict[str, tuple]:
+        return {name: tuple(counts) for name, *counts in run_release(spark, data_dir, output, day, USER).collect()}
+
+    data_dir = write_tables(tmp_path / "tables", odd_rows)
+    first, second = release(date(2021, 7, 30)), release(RELEASE_DAY)
+    assert all(second[name][0] == first[name][2] for name in first)
+    assert second["raw_anweb_codes"] == (first["raw_anweb_codes"][2], 0, first["raw_anweb_codes"][2])
+    Path(data_dir, "anweb_sheet_rows.parquet").touch()
+    assert release(RELEASE_DAY) == {name: (after, matched, after) for name, (_, matched, after) in second.items()}
+
+
 def test_merging_the_same_source_into_the_typed_list_again_changes_nothing(spark, tmp_path, odd_rows, odd_dir, output):
     copy_dir = write_tables(tmp_path / "copy", odd_rows)
     for data_dir in (odd_dir, copy_dir):
@@ -128,8 +163,11 @@ def test_a_release_that_is_stopped_and_resumed_applies_each_stage_once(spark, tm
     assert bag(run_release(spark, odd_dir, output, RELEASE_DAY, USER)) == report
     assert fingerprints(output) == written
     versions = {path.name: VersionedTable(spark, str(path)).version().number for path in Path(output).iterdir()}
+    assert versions.pop(JOURNAL) == 2
     assert versions == dict.fromkeys(["anweb_codes", "asc_codes", "malformed_years", *(row[0] for row in report)], 1)
 
+    for name, feed in {"anweb_codes": anweb_feed, "asc_codes": asc_feed}.items():
+        assert_same_as_sql(VersionedTable(spark, f"{output}/{name}").read(), plain_sql(feed), odd_dir)
     loaded = {raw.name: records(raw.load(spark, output)) for raw in (RAW_ANWEB_CODES, RAW_ASC_CODES)}
     loaded_dir = write_tables(tmp_path / "loaded", odd_rows | loaded)
     asc_sql = plain_sql(asc_group_publish).replace("2013", "2015")
