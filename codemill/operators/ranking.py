@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from codemill.operators.joins import lookup
 from codemill.operators.reshape import count_copies
-from codemill.session import checkpoint
+from codemill.session import checkpoint, measured_checkpoint
 
 
 @dataclass(frozen=True)
@@ -33,43 +33,60 @@ def rank_by_steps(rows: DataFrame, group: Sequence[str], order: Sequence[SortKey
     return lookup(rows, ranks, keys, nulls_match=True)
 
 
-def rank_by_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[SortKey], name: str) -> DataFrame:
-    """SQL's RANK for any sort keys. With no ``group`` it ranks the whole table."""
-    keys = [*group, *(key.column for key in order)]
-    ranks = _positions(count_copies(rows.select(*keys), "_ties"), group, order, name)
-    return lookup(rows, ranks, keys, nulls_match=True)
+def sort_and_rank(rows: DataFrame, order: Sequence[SortKey], tie_breakers: Sequence[str], name: str) -> DataFrame:
+    """The whole table in order across and within its partitions, with SQL's RANK, after one range partitioning.
+
+    The ``tie_breakers`` do not count for the rank. They let the rows of one rank spread over several ranges.
+    """
+    ranked_by = [key.order() for key in order]
+    marks = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    in_order = rows.repartitionByRange(*ranked_by, *tie_breakers).sortWithinPartitions(*ranked_by).withColumns(marks)
+    ranged, last_range = measured_checkpoint(in_order, F.max("_range"))
+    ranged = ranged.withColumn("_key", F.struct(*(key.column for key in order)))
+
+    # Both tables have at most a row per range. A key that spans ranges is the last of the one where it begins.
+    ends = ranged.groupBy("_range").agg(F.count("*").alias("_size"), F.max_by("_key", "_place").alias("_last"))
+    ends = ends.withColumn("_carried", total_before("_size", [], [SortKey("_range")]))
+    placed = ranged.join(F.broadcast(ends), "_range")
+    last_ranks = (
+        placed.where("_key = _last")
+        .groupBy("_range", "_key")
+        .agg(F.expr("max(_carried + _size) - count(*) + 1 AS _rank"))
+        .groupBy("_key")
+        .agg(F.min("_rank").alias("_rank"))
+    )
+    within_range = F.rank().over(Window.partitionBy("_range").orderBy(*ranked_by))
+    return (
+        placed.drop("_last")
+        .join(F.broadcast(last_ranks), "_key", "left")
+        .repartitionById((last_range or 0) + 1, "_range")
+        .select(*rows.columns, F.coalesce("_rank", F.col("_carried") + within_range).alias(name))
+        .sortWithinPartitions(name, *tie_breakers)
+    )
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[SortKey], name: str) -> DataFrame:
     """SQL's ROW_NUMBER for sort keys that are unique within a group, however large the group."""
-    return _positions(rows.withColumn("_ties", F.lit(1)), group, order, name)
-
-
-def total_before(weight: str, group: Sequence[str], order: Sequence[SortKey]) -> Column:
-    """The sum of ``weight`` over the earlier rows of the group, as a window."""
-    window = Window.partitionBy(*group).orderBy(*(key.order() for key in order))
-    return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(weight)
-
-
-def _positions(steps: DataFrame, group: Sequence[str], order: Sequence[SortKey], name: str) -> DataFrame:
-    """Cut the sorted steps into ranges, count within each range, and add what the ranges before it hold."""
-    ranged = steps.repartitionByRange(*group, *(key.order() for key in order))
+    ranged = rows.repartitionByRange(*group, *(key.order() for key in order))
     # Range bounds come from a sample; the checkpoint makes both readers below see the same ones.
     ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
     carried = F.broadcast(_carried_into_ranges(ranged, group))
-    position = F.coalesce("_carried", F.lit(0)) + total_before("_ties", ["_range", *group], order) + 1
+    within_range = F.row_number().over(Window.partitionBy("_range", *group).orderBy(*(key.order() for key in order)))
     return (
         lookup(ranged, carried, ["_range", *group], nulls_match=True)
-        .withColumn(name, position)
-        .drop("_range", "_carried", "_ties")
+        .withColumn(name, F.coalesce("_carried", F.lit(0)) + within_range)
+        .drop("_range", "_carried")
     )
 
 
+def total_before(weight: str, group: Sequence[str], order: Sequence[SortKey]) -> Column:
+    """The sum of ``weight`` over the earlier rows of the group, as a window."""
+    window = Window.partitionBy(*group).orderBy(*(key.order() for key in order))
+    return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(weight)
+
+
 def _carried_into_ranges(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
     """For a group that began in an earlier range, the rows it has there: at most one row per range."""
-    sizes = ranged.groupBy(*group, "_range").agg(F.sum("_ties").alias("_size"))
-    spans = sizes.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("_range", "_size"))).alias("_spans"))
-    carry = """inline(transform(slice(_spans, 2, size(_spans)), (span, earlier) -> struct(
-        span._range AS _range,
-        aggregate(slice(_spans._size, 1, earlier + 1), 0L, (total, size) -> total + size) AS _carried)))"""
-    return spans.selectExpr(*(f"`{column}`" for column in group), carry)
+    sizes = ranged.groupBy(*group, "_range").agg(F.count("*").alias("_size"))
+    carried = sizes.select(*group, "_range", total_before("_size", group, [SortKey("_range")]).alias("_carried"))
+    return carried.where("_carried > 0")

@@ -5,7 +5,8 @@ each. Per subset only the best candidate is kept, so a common word never causes
 
 Long sets have too many subsets. They meet on their rarest words (prefix filtering: Chaudhuri, Ganti and
 Kaushik, ICDE 2006). What two sets share lies in their tails, from the rarest shared word on, so sets with
-the same tail, such as a stock phrase, are compared as one.
+the same tail, such as a stock phrase, are compared as one. Where even the rarest words are common, sets
+meet on signatures of their two, three or more rarest shared words instead.
 
 Both ways understate the words that some pairs share, but are exact for each query's best pair.
 """
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codemill.functions.text import fingerprint
-from codemill.operators.joins import lookup
+from codemill.operators.joins import lookup, not_matching
 from codemill.operators.reshape import stack
-from codemill.session import checkpoint
+from codemill.session import checkpoint, measured_checkpoint
 
 LONGEST_SHORT_SET = 8
 
@@ -69,7 +70,7 @@ def _meet_on_subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _meet_on_rare_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs in which at least one set is long: for each tail of a query, its best candidate."""
-    can_match_long = F.col("size") >= math.ceil((LONGEST_SHORT_SET + 1) * threshold)
+    can_match_long = F.col("size") >= _least_overlap(threshold)
     tails = checkpoint(_tails(sets.where(can_match_long), threshold))
     queries = tails.where("candidate IS NULL").drop("candidate")
     asking = queries.drop("words").distinct()
@@ -110,30 +111,101 @@ def _tails(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _promising_pairs(asking: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
-    """The tails that meet on a probe and may share enough words. The join key keeps two short sets apart.
+    """The tails that meet and may share enough words.
 
-    Tails share at most what either has left from the probe on. And each bit in which their word maps
-    differ stands for a word that only one has (Sandes, Teodoro and Melo, Information Systems 2020).
+    Tails share at most their signature and what either has left after it. And each bit in which their word
+    maps differ stands for a word that only one has (Sandes, Teodoro and Melo, Information Systems 2020).
     """
-    word_map = "aggregate(tail, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word) & 63)) AS bits"
-
-    def probes(tails: DataFrame, side: str) -> DataFrame:
-        described = tails.selectExpr("tail_id", "size", "probes", "size(tail) AS length", word_map)
-        return described.selectExpr("*", "posexplode(probes) AS (place, word)").selectExpr(
-            "word", f"size > {LONGEST_SHORT_SET} AS is_long", f"struct(tail_id, size, length, place, bits) AS {side}"
-        )
-
-    wanted = F.expr("explode(IF(is_long, array(true, false), array(true)))")
     most_shared = """least(
-        a.length - a.place, b.length - b.place, (a.length + b.length - bit_count(a.bits ^ b.bits)) / 2)"""
+        a.words + a.length - a.place - 1, b.words + b.length - b.place - 1,
+        (a.length + b.length - bit_count(a.bits ^ b.bits)) / 2)"""
     return (
-        lookup(probes(asking, "a").withColumn("is_long", wanted), probes(offered, "b"), ["word", "is_long"], "inner")
+        _meetings(asking, offered, threshold)
         .where(F.expr(most_shared) >= _share_of(F.expr("a.size + b.size"), threshold / (1 + threshold)))
         .selectExpr("a.tail_id", "b.tail_id AS offer_id")
         .distinct()
     )
 
 
+def _meetings(asking: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each asking tail ``a`` beside each offered tail ``b`` with the same signature.
+
+    A signature is a band of sizes and the first words that two tails would share. One on which many meet
+    is replaced by all that are a word longer, as long as those make less work and every similar pair is
+    sure to share that many words.
+    """
+    tails = stack([asking.withColumn("asks", F.lit(True)), offered.withColumn("asks", F.lit(False))])
+    signed, settled = _first_signatures(tails, threshold), []
+    for _ in range(1, _least_overlap(threshold)):
+        costs = _count_pairs(signed, ["signature"]).where("pairs > extensions")
+        crowded, count = measured_checkpoint(costs.selectExpr("signature", "pairs AS pairs_before"), F.count("*"))
+        if not count:
+            break
+        longer = checkpoint(_lengthen(lookup(signed, crowded, ["signature"], "inner"), tails))
+        work = _count_pairs(longer, ["shorter", "pairs_before", "signature"]).groupBy("shorter", "pairs_before")
+        relieved = checkpoint(work.sum("pairs").where("2 * `sum(pairs)` < pairs_before").select("shorter"))
+        settled.append(not_matching(signed, relieved.toDF("signature"), ["signature"]))
+        signed = lookup(longer, relieved, ["shorter"], "inner").drop("shorter", "pairs_before")
+    signed = stack([*settled, signed])
+    described = "struct(tail_id, size, length, bits, words, place)"
+    queries, candidates = signed.where("asks"), signed.where("NOT asks").selectExpr("signature", f"{described} AS b")
+    return lookup(queries.selectExpr("signature", f"{described} AS a"), candidates, ["signature"], "inner")
+
+
+def _first_signatures(tails: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row per tail, probe and band of sizes. ``spare`` is how many later words may yet be passed over.
+
+    A candidate stands in the band of its size, and a query in all that it can match. Long sets have the
+    bands above 0, and short queries ask only for those.
+    """
+
+    def band(size: Column) -> Column:
+        return F.ceil(F.log2(size / LONGEST_SHORT_SET))
+
+    size = F.col("size")
+    least_size = F.when(size > LONGEST_SHORT_SET, _share_of(size, threshold)).otherwise(LONGEST_SHORT_SET + 1)
+    wanted = F.sequence(band(least_size), band(size.cast("bigint") * threshold.denominator / threshold.numerator))
+    needed = F.greatest(_share_of(size, threshold), F.lit(_least_overlap(threshold)))
+    word_map = "aggregate(tail, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word) & 63)) AS bits"
+    return (
+        tails.selectExpr("asks", "tail_id", "size", "probes", "size(tail) AS length", word_map, "1 AS words")
+        .withColumn("band", F.explode(F.when(F.col("asks"), wanted).otherwise(F.array(band(size)))))
+        .selectExpr("*", "posexplode(probes) AS (place, word)")
+        .withColumn("signature", F.xxhash64("band", "word"))
+        .withColumn("spare", (F.expr("length - place") - needed).cast("int"))
+        .where("spare >= 0")
+        .drop("probes", "band", "word")
+    )
+
+
+def _lengthen(signed: DataFrame, tails: DataFrame) -> DataFrame:
+    """Each signature once with every word that can be the next shared one, and the old signature as ``shorter``."""
+    return (
+        lookup(signed, tails.select("asks", "tail_id", "tail"), ["asks", "tail_id"], "inner")
+        .selectExpr("*", "signature AS shorter", "posexplode(slice(tail, place + 2, spare + 1)) AS (passed, word)")
+        .withColumns(
+            {
+                "signature": F.xxhash64("signature", "word"),
+                "words": F.expr("words + 1"),
+                "place": F.expr("place + passed + 1"),
+                "spare": F.expr("spare - passed"),
+            }
+        )
+        .drop("tail", "passed", "word")
+    )
+
+
+def _count_pairs(signed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``pairs`` that meet on each signature, and the ``extensions`` that lengthening it would give."""
+    pairs = F.expr("double(count_if(asks)) * count_if(NOT asks) AS pairs")
+    return signed.groupBy(*keys).agg(pairs, F.expr("sum(spare + 1) AS extensions"))
+
+
+def _least_overlap(threshold: Fraction) -> int:
+    """The words that a similar pair shares at least, if one of its sets is long."""
+    return math.ceil((LONGEST_SHORT_SET + 1) * threshold)
+
+
 def _share_of(count: Column, share: Fraction) -> Column:
     """The least whole number that is at least that share of the count."""
     return F.ceil(count.cast("bigint") * share.numerator / share.denominator)

@@ -45,7 +45,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     Most cells are null. They are not grouped, but found as what the values leave of the row count.
     """
-    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+    every_column = rows.agg(F.count("*").alias("all_rows")).withColumn("column_name", F.explode(F.lit(rows.columns)))
     counts = stack([count_values(rows, rows.columns).where("value IS NOT NULL"), every_column])
     placeholder = F.col("value").isin(*PLACEHOLDERS)
     value = F.when(~placeholder, F.col("value"))
@@ -54,7 +54,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
 
     return counts.groupBy("column_name").agg(
-        (rows.count() - rows_where(F.isnotnull("value"))).alias("null_count"),
+        (F.max("all_rows") - rows_where(F.isnotnull("value"))).alias("null_count"),
         rows_where(placeholder).alias("placeholder_count"),
         F.count(value).alias("distinct_count"),
         F.min(F.length(value)).alias("min_length"),

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from codemill.operators import similarity
 from codemill.operators.classify import IMAGINED_USES, learn_word_weights, predict_labels
 from codemill.operators.graph import follow_to_end
 from codemill.operators.joins import fan_out, lookup
-from codemill.operators.ranking import SortKey, number_rows, rank_by_ranges, rank_by_steps
+from codemill.operators.ranking import SortKey, number_rows, rank_by_steps, sort_and_rank
 from codemill.operators.similarity import best_matches
 from codemill.operators.upsert import KeyConflictError, MergeRule, refuse_conflicts, repeated_keys, upsert
 from codemill.session import run_together
@@ -79,9 +80,11 @@ def test_fan_out_is_a_left_join_that_spreads_a_hot_key(spark):
     assert largest_share_of_a_task(joined) < 0.25
 
 
-@pytest.mark.parametrize(
-    ("rank", "group"), [(rank_by_steps, ["code"]), (rank_by_ranges, ["code"]), (rank_by_ranges, [])]
-)
+def rank_whole_table(rows, group, order, name):
+    return sort_and_rank(rows, order, ["id"], name)
+
+
+@pytest.mark.parametrize(("rank", "group"), [(rank_by_steps, ["code"]), (rank_whole_table, [])])
 def test_ranks_equal_those_of_a_window(spark, rank, group):
     rows = spark.range(2000).selectExpr(
         "id",
@@ -95,6 +98,13 @@ def test_ranks_equal_those_of_a_window(spark, rank, group):
     assert largest_share_of_a_task(ranked.where("rank > 0")) < 0.4
 
 
+def test_a_rank_that_most_rows_share_is_spread_over_ranges_and_stays_in_order(spark):
+    rows = spark.range(2000).selectExpr("id", "IF(id BETWEEN 100 AND 1799, 100, id) AS key")
+    ranked = sort_and_rank(rows, [SortKey("key")], ["id"], "rank")
+    assert [tuple(row) for row in ranked.collect()] == [(*row, row.key + 1) for row in rows.collect()]
+    assert largest_share_of_a_task(ranked) < 0.25
+
+
 def test_rows_are_numbered_across_ranges(spark):
     rows = spark.range(500).selectExpr("id < 480 AS hot", "id")
     expected = [(n < 480, n, 480 - n if n < 480 else 500 - n) for n in range(500)]
@@ -126,8 +136,8 @@ def test_best_matches_equal_a_comparison_of_all_pairs(spark):
     best = []
     for query in queries - {()}:
         scores = ((Fraction(len({*query} & {*found}), len({*query, *found})), -number) for number, found in candidates)
-        similarity, negated_number = max(scores)
-        best.append((query, -negated_number, similarity))
+        share, negated_number = max(scores)
+        best.append((query, -negated_number, share))
 
     def check(threshold: Fraction) -> None:
         matches = best_matches(
@@ -135,7 +145,7 @@ def test_best_matches_equal_a_comparison_of_all_pairs(spark):
             spark.createDataFrame(candidates, "candidate int, words array<string>"),
             threshold,
         )
-        expected = ((query, number, float(similarity)) for query, number, similarity in best if similarity >= threshold)
+        expected = ((query, number, float(share)) for query, number, share in best if share >= threshold)
         assert bag(matches) == bag(expected), f"a threshold of {threshold}"
 
     run_together(spark, *(partial(check, threshold) for threshold in (Fraction(3, 5), Fraction(1, 3), Fraction(1))))
@@ -150,6 +160,36 @@ def test_sets_that_share_a_stock_phrase_are_not_compared_pair_by_pair(spark):
     assert bag(matches.drop("words")) == bag(expected)
 
 
+def random_sets(spark, seed: int, count: int, vocabulary: int, sizes: range):
+    chance, words = random.Random(seed), [f"w{n}" for n in range(vocabulary)]
+    sets = [(number, sorted(chance.sample(words, chance.choice(sizes)))) for number in range(count)]
+    return sets, spark.createDataFrame(sets, "candidate int, words array<string>")
+
+
+def test_longer_signatures_lose_no_match(spark):
+    (queries, asking), (candidates, offered) = (random_sets(spark, seed, 700, 36, range(7, 18)) for seed in (1, 2))
+    expected = {}
+    for _, query in queries:
+        scores = ((len({*query} & {*found}) / len({*query, *found}), -number) for number, found in candidates)
+        if (best := max(scores))[0] >= 0.6:
+            expected[tuple(query)] = (query, -best[1], best[0])
+    assert bag(best_matches(asking, offered, Fraction(3, 5))) == bag(expected.values()) and len(expected) > 50
+
+
+def test_long_sets_over_a_small_vocabulary_do_not_meet_pair_by_pair(spark, monkeypatch):
+    meetings, counts = similarity._meetings, []
+
+    def count_and_stop(*arguments):
+        counts.append(meetings(*arguments).count())
+        raise InterruptedError
+
+    monkeypatch.setattr(similarity, "_meetings", count_and_stop)
+    for count in (2000, 8000):
+        with pytest.raises(InterruptedError):
+            best_matches(*(random_sets(spark, seed, count, 300, range(10, 11))[1] for seed in (1, 2)), Fraction(3, 5))
+    assert counts[1] < 2.5**2 * counts[0], counts
+
+
 def test_very_long_sets_are_compared_whole(spark):
     sets = spark.range(2).selectExpr(
         "id AS candidate", "sort_array(transform(sequence(1, 30000), n -> string(n + id * 7500))) AS words"

@@ -4,15 +4,21 @@ import re
 
 import pytest
 
+from codemill.operators import ranking
+from codemill.operators.reshape import stack
 from codemill.operators.sheets import read_quarterly
+from codemill.operators.workbooks import Workbooks
 from codemill.plans.defaults import PUBLISH_DAY
+from codemill.plans.feeds.landing import land_workbooks
 from codemill.plans.feeds.quarterly import build_anweb_codes
 from codemill.plans.feeds.validated import split_typed_codes
 from codemill.plans.publish.asc_groups import approval_periods
-from codemill.plans.publish.list_source import winning_entries
+from codemill.plans.publish.list_source import list_all_revisions, winning_entries
 from codemill.plans.quality.profiles import column_value_counts, term_date_profile
 from codemill.plans.quality.rules import split_by_rules
-from codemill.sources.tables import ANWEB_SHEET_ROWS, RAW_ANWEB_CODES
+from codemill.session import measured_checkpoint
+from codemill.sources.tables import ANWEB_SHEET_ROWS, RAW_ANWEB_CODES, WORKBOOK_FILES
+from codemill.sources.workbooks import inspect_workbooks
 from tests.support.sessions import explained, settings
 
 # The JVM never compiles a method with more bytes than this, and interprets it for every row.
@@ -47,8 +53,37 @@ def test_the_quarterly_feed_shuffles_once_also_when_its_input_is_too_large_to_br
 
 @pytest.mark.parametrize("query", [term_date_profile, column_value_counts])
 def test_positions_are_counted_range_by_range(spark, sample_dir, query):
-    windows = re.findall(r"windowspecdefinition\((\w+)", explained(query(spark, sample_dir)))
-    assert set(windows) == {"_range"}
+    windows = re.findall(r"(\w+)\((\w*)[^()]*\) windowspecdefinition\((\w+)", explained(query(spark, sample_dir)))
+    over_rows = {partition for *function, partition in windows if function != ["sum", "_size"]}
+    assert over_rows == {"_range"}
+
+
+def test_the_ordered_list_needs_one_range_partitioning(spark, sample_dir, monkeypatch):
+    plans = []
+
+    def recording_checkpoint(rows, measure):
+        plans.append(explained(rows))
+        return measured_checkpoint(rows, measure)
+
+    monkeypatch.setattr(ranking, "measured_checkpoint", recording_checkpoint)
+    plans.append(explained(list_all_revisions(RAW_ANWEB_CODES.load(spark, sample_dir), PUBLISH_DAY, "etl")))
+    assert [plan.count("rangepartitioning") for plan in plans] == [1, 0]
+
+
+def test_new_workbooks_are_picked_from_their_drops_without_a_shuffle(spark, sample_dir, output):
+    landed = land_workbooks(spark, WORKBOOK_FILES.locate(spark, sample_dir), output)
+    sheet_rows = ANWEB_SHEET_ROWS.read(spark, landed.location, partitions=True)
+    newest = Workbooks(sheet_rows.selectExpr("max(path) AS path"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        plans = [explained(newest.rows_in(rows)) for rows in (sheet_rows, WORKBOOK_FILES.load(spark, sample_dir))]
+    assert all(shuffles(plan) == 0 and "StringStartsWith(path,data/2021/07/)" in plan for plan in plans)
+    assert re.search("PartitionFilters: .*drop_year", plans[0])
+
+
+def test_workbooks_are_dealt_out_however_many_files_they_come_in(spark, sample_dir, output):
+    files = WORKBOOK_FILES.load(spark, sample_dir)
+    stack([files] * 4).write.option("maxRecordsPerFile", 1).parquet(output)
+    assert [shuffles(explained(inspect_workbooks(rows))) for rows in (files, spark.read.parquet(output))] == [1, 1]
 
 
 def test_the_wide_plans_generate_no_method_too_long_to_compile(spark, sample_dir):
