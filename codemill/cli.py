@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from fractions import Fraction
+from pathlib import Path
 from types import UnionType
 from typing import get_args
 
@@ -15,13 +16,26 @@ from codemill import upkeep
 from codemill.operators.upsert import KeyConflictError
 from codemill.plans import release
 from codemill.plans.catalog import master
-from codemill.plans.feeds import descriptors, editions, exports, landing, monthly, quarterly, raw_load, validated
+from codemill.plans.feeds import (
+    configured,
+    descriptors,
+    editions,
+    exports,
+    landing,
+    monthly,
+    quarterly,
+    raw_load,
+    validated,
+)
+from codemill.plans.history import payments
 from codemill.plans.publish import asc_groups, backfill, code_lists, database, list_source
 from codemill.plans.quality import estimates, row_caps, rules
 from codemill.queries import all_queries
 from codemill.session import build_session
-from codemill.sinks.versioned import ConcurrentCommitError, VersionedTable
-from codemill.sources.database import Database
+from codemill.sheet_settings import SheetSettings, parse_settings
+from codemill.sinks.delivery import deliver
+from codemill.sinks.versioned import ChangedInputError, ConcurrentCommitError, VersionedTable
+from codemill.sources.database import Database, read_database_query
 from codemill.sources.tables import SchemaMismatchError
 from codemill.streaming import addenda, code_list, intake
 from codemill.streaming.batches import Pace
@@ -35,10 +49,13 @@ JOBS: dict[str, Callable] = {
     "asc-feed-from-files": monthly.run_asc_feed_from_files,
     "anweb-feed": quarterly.run_anweb_feed,
     "anweb-feed-from-files": quarterly.run_anweb_feed_from_files,
+    "feeds": configured.run_configured_feeds,
+    "deliver": deliver,
     "typed-anweb-feed": validated.run_typed_anweb_feed,
     "enforce-code-length": validated.enforce_code_length,
     "load-raw": raw_load.load_raw_tables,
     "extract-descriptors": descriptors.extract_descriptors,
+    "extract-query": read_database_query,
     "screen-raw": rules.screen_raw_table,
     "compact-raw": exports.compact_raw_table,
     "export-csv": exports.export_csv,
@@ -51,6 +68,7 @@ JOBS: dict[str, Callable] = {
     "ordered-list": list_source.write_ordered_list,
     "backfill": backfill.backfill_code_list,
     "code-master": master.write_code_master,
+    "payment-schedule": payments.write_payment_schedule,
     "summarise-years": estimates.summarise_years,
     "follow-files": intake.follow_workbook_files,
     "follow-arrivals": intake.follow_weekly_arrivals,
@@ -58,6 +76,8 @@ JOBS: dict[str, Callable] = {
     "follow-asc-status": addenda.follow_asc_status,
     "follow-exclusions": addenda.follow_flagged_exclusions,
     "follow-code-list": code_list.follow_code_list,
+    "read-asc-status": addenda.read_asc_status,
+    "read-code-list": code_list.read_streamed_code_list,
     "create-tables": upkeep.create_tables,
     "versions": upkeep.list_versions,
     "restore": upkeep.restore_version,
@@ -73,6 +93,13 @@ def _named_location(text: str) -> tuple[str, str]:
     return name, location
 
 
+def _settings_file(path: str) -> list[SheetSettings]:
+    try:
+        return parse_settings(Path(path).read_text())
+    except (OSError, TypeError, ValueError) as mistake:
+        raise argparse.ArgumentTypeError(str(mistake)) from mistake
+
+
 _OPTION_KINDS = {
     str: {},
     int: {"type": int},
@@ -80,6 +107,7 @@ _OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Fraction: {"type": Fraction},
     Sequence[str]: {"nargs": "+"},
+    Sequence[SheetSettings]: {"type": _settings_file, "metavar": "FILE.json"},
     Mapping[str, str]: {"nargs": "+", "type": _named_location, "metavar": "NAME=LOCATION"},
 }
 
@@ -99,7 +127,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(str(unset))
     try:
         result = function(build_session(options["master"]), **arguments)
-    except (KeyConflictError, SchemaMismatchError, ConcurrentCommitError) as refusal:
+    except (KeyConflictError, SchemaMismatchError, ConcurrentCommitError, ChangedInputError) as refusal:
         log.error("%s", refusal)
         return 1
     if options.get("save_to"):
@@ -118,12 +146,11 @@ def build_parser() -> argparse.ArgumentParser:
     queries = commands.add_parser("query", help="Answer a question about a folder of tables.")
     queries = queries.add_subparsers(required=True, metavar="QUERY")
     for name, query in all_queries().items():
-        command = _add_command(queries, name, query)
-        command.add_argument("--save-to", help="a new folder for the whole result; without it the first rows are shown")
+        _add_command(queries, name, query)
     return parser
 
 
-def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+def _add_command(commands, name: str, function: Callable) -> None:
     about = inspect.getdoc(function).replace("``", "")
     command = commands.add_parser(name, help=about.splitlines()[0], description=about)
     command.set_defaults(function=function)
@@ -137,7 +164,8 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
                 help=None if required or not option.default else "default: %(default)s",
                 **_OPTION_KINDS[_kind(option)],
             )
-    return command
+    if inspect.signature(function).return_annotation is DataFrame:
+        command.add_argument("--save-to", help="a new folder for the whole result; without it the first rows are shown")
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:

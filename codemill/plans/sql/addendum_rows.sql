@@ -3,6 +3,7 @@ SELECT
     path, sheet_no, sheet, addendum, row_no, header_row, row_cap, received_at,
     cells[1] AS code,
     cells[CASE addendum WHEN 'EE' THEN 2 ELSE 3 END] AS description,
+    cells[4] AS indicator, cells[5] AS rate,
     count(*) FILTER (row_no = header_row AND cells[1] = 'HCPCS Code') OVER (PARTITION BY path, sheet_no, sheet) > 0 AS headed,
     row_no::BIGINT - header_row AS depth
 FROM (
