@@ -5,6 +5,8 @@ All but the last return the columns that they were given. What each does with nu
 empty input is stated at the operator that it calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from codemill.llm.packing import list_pieces, pack_documents
 from codemill.llm.queries import corpus_table
 from codemill.llm.simhash import drop_near_duplicates
 from codemill.llm.toxicity import drop_toxic, train_toxicity_model
-from codemill.session import checkpoint
+from codemill.session import build_session, checkpoint
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpoint(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
