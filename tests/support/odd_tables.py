@@ -39,6 +39,8 @@ ARRIVALS = [
 FOLDERS = [
     "data/2020/01", "data/2020/04", "data/2020/04", "data/2020/05", "data/2021/01", "data/2020/13", "x/data/2020/04",
 ]
+RATES = ["0", "12.5", "12.50", "012.5", "215.85", "999999999.99"]
+ODD_RATES = [None, "NA", "12.", ".5", "1.234", "-3", " 7", "7\n", "1,200", "$5", "1e3", "1000000000", "７"]
 TOKENS = [None, "", "NA", "N/A", "0", "0.0", "00", "1", "A", " ", "null", "#N/A", " NA"]
 
 
@@ -165,13 +167,18 @@ def _quarterly_workbook(dice: _Dice, number: int) -> list[dict]:
     return landed(path, "Codes", rows, 0, arrival) + landed(path, "Notes", notes, 1, arrival)
 
 
+def _payment(number: int, row_no: int) -> list[str | None]:
+    dice = _Dice(100 * number + row_no)
+    return [dice.pick(["A2", "G2"], TOKENS), dice.pick(RATES, ODD_RATES, 0.4)]
+
+
 def _monthly_workbook(dice: _Dice, number: int) -> list[dict]:
     path, arrival = f"{FOLDERS[number % len(FOLDERS)]}/asc/{number}.xlsx", dice.choice(ARRIVALS)
     tabs = {"CY 2020 ASC AA": 3, "ASC BB": 2, "CY 2020 ASC EE": 3, "ASC DD1": 3, "Late ASC AA": 3, "asc aa": 3}
     workbook = []
     for sheet_no, (sheet, header_row) in enumerate(dice.sample(sorted(tabs.items()), 4)):
         pools = [(CODES, [*ODD_CODES, "0", "Note"]), (TEXTS, ODD_TEXTS), (TEXTS, ODD_TEXTS)]
-        rows = {row_no: [dice.pick(*pool, 0.4) for pool in pools] for row_no in range(18)}
+        rows = {row_no: [*(dice.pick(*pool, 0.4) for pool in pools), *_payment(number, row_no)] for row_no in range(18)}
         rows |= {dice.randrange(18): cells for cells in ([], ["NA", None, "N/A"], ["* See the legend"])}
         rows[dice.pick([header_row], [header_row + 1], 0.1)] = [dice.pick(["HCPCS Code"], ["Code", None], 0.1)]
         workbook += landed(path, sheet, rows, sheet_no, arrival)

@@ -279,6 +279,24 @@ def test_headers_are_in_place_shifted_renamed_or_absent(answer):
     )
 
 
+def test_a_rate_is_compared_with_that_of_the_last_month_that_had_one(answer):
+    lines = {
+        "01": [["123", "A2", "12.5"], ["0123*", "G2", "12.50"], [" 00123", "Z9", "3"], ["Note", "A2", "1"]],
+        "02": [["123", "A2", "1.234"]],
+        "04": [["123", "NA", "0"]],
+    }
+    sheet_rows = []
+    for month, priced in lines.items():
+        cells = [["HCPCS Code"], *([code, None, None, indicator, rate] for code, indicator, rate in priced)]
+        sheet_rows += landed(f"data/2020/{month}/a", "ASC AA", dict(enumerate(cells, 3)))
+    assert answer("asc_payment_schedule", asc_sheet_rows=sheet_rows) == bag(
+        [
+            ("00123", "2020-01", "G2", 12.5, 2, None, None, None),
+            ("00123", "2020-04", None, 0, 1, "2020-01", 12.5, -12.5),
+        ]
+    )
+
+
 def test_zero_counts_as_a_missing_token_only_in_quarterly_sheets(answer):
     codes = workbook("q", "price1 anest_bu line_no", ("0", "", "0"), ("0", "NA"), ("00", None))
     addenda = landed("m", "ASC AA", {3: ["HCPCS Code"], 4: ["0", "NA", "N/A", "NA"], 5: ["null"]})
