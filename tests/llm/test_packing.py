@@ -91,5 +91,5 @@ def test_the_sample_is_packed_tightly_and_without_a_shuffle(spark, sample_dir, s
         checksum = zlib.crc32(b"".join(token.to_bytes(4, "little") for token in own))
         assert (piece.length, piece.ids_crc32, piece.offset) == (len(own), checksum, loads[piece.sequence_id])
         loads[piece.sequence_id] += piece.length
-    assert sum(loads.values()) == sum(map(len, ids.values())) > 0.985 * 4096 * len(loads)
+    assert sum(loads.values()) == sum(map(len, ids.values())) > 0.99 * 4096 * len(loads)
     assert max(loads.values()) <= 4096 and "Exchange" not in explained(pieces)
