@@ -9,6 +9,8 @@ from itertools import product
 
 from tokenizers import Tokenizer
 
+from codemill.llm.words import stretches
+
 ID_BYTES = 4
 WORD_BPE = "word_bpe_49k.json"
 
@@ -60,7 +62,7 @@ class Encoder:
         return len(self.encode(text)) // ID_BYTES
 
     def _by_words(self, text: str) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.encode().split()))
+        return b"".join(b"".join(map(self._words.__getitem__, part.encode().split())) for part in stretches(text))
 
 
 class _WordCache(dict):

@@ -4,7 +4,7 @@ Executors train copies of the model on their share of a bounded sample by stocha
 the copies are averaged after each pass. Texts held back from that calibrate the scores and the rejection.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codemill.llm.tasks import draw, map_rows, share, text_function, whole_text
+from codemill.llm.words import stretches
 from codemill.session import checkpoint
 
 UNDETERMINED = "und"
@@ -52,16 +53,20 @@ class LanguageModel:
     least_margins: np.ndarray
     temperature: float = 1.0
 
-    def logits(self, buckets: np.ndarray) -> np.ndarray:
-        distinct, counts = np.unique(buckets, return_counts=True)
-        average = counts.astype(np.float32) @ self.embeddings.take(distinct, axis=0) / len(buckets)
-        return (average @ self.weights).astype(np.float64)
+    def logits(self, parts: Iterable[np.ndarray]) -> np.ndarray:
+        """The softmax's input for the average embedding of a text, whose subword buckets may come in parts."""
+        total, count = np.zeros(DIMENSIONS), 0
+        for buckets in parts:
+            distinct, counts = np.unique(buckets, return_counts=True)
+            total += counts.astype(np.float32) @ self.embeddings.take(distinct, axis=0)
+            count += len(buckets)
+        return total / count @ self.weights
 
     def predict(self, text: str) -> tuple[str, float, bool]:
         """The likeliest language, its probability, and whether the text is rejected."""
         if not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0, True
-        logits = self.logits(subwords(text))
+        logits = self.logits(map(subwords, stretches(text)))
         best, score = logits.argmax(), _softmax(logits / self.temperature).max()
         return self.languages[best], float(score), bool(_margin(logits) < self.least_margins[best])
 
@@ -187,15 +192,15 @@ def _calibrate(model: LanguageModel, held_back: DataFrame, rejection_rate: float
     """Fit the temperature, and reject below the lead that all but ``rejection_rate`` of a language's texts have."""
     shared = share(held_back.sparkSession, model)
 
-    def judge(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def score(rows: Iterator[tuple]) -> Iterator[tuple]:
         for lang, buckets in rows:
-            yield shared.value.languages.index(lang), shared.value.logits(np.frombuffer(buckets, _BUCKET_TYPE))
+            yield shared.value.languages.index(lang), shared.value.logits([np.frombuffer(buckets, _BUCKET_TYPE)])
 
-    judged = sorted(map_rows(held_back.select("lang", "buckets"), judge, "label int, logits array<double>").collect())
+    scored = sorted(map_rows(held_back.select("lang", "buckets"), score, "label int, logits array<double>").collect())
     shared.destroy()
-    if not judged:
+    if not scored:
         return model
-    labels, logits = map(np.array, zip(*judged))
+    labels, logits = map(np.array, zip(*scored))
     # As if one more text had been wrong, so that a flawless sample does not make the model certain.
     doubt = 1 / (len(labels) + 1)
     targets = np.eye(len(model.languages))[labels] * (1 - doubt) + doubt / len(model.languages)

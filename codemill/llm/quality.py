@@ -58,7 +58,7 @@ _CAPITAL = byte_class(rb"[A-Z]")
 def assess_quality(
     documents: DataFrame, group: Sequence[str] = GROUP, spreads: float = SPREADS, min_documents: int = MIN_DOCUMENTS
 ) -> DataFrame:
-    """Judge every document by the thresholds of its group, reading the texts once.
+    """Assess every document by the thresholds of its group, reading the texts once.
 
     Words are separated by ASCII white space. Returns ``doc_id``, the group and:
 

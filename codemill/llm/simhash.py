@@ -33,6 +33,7 @@ MAX_DISTANCE = 4
 FINGERPRINTS_PER_FOLD = 1024
 
 _FOLD_WIDTHS = (16, 20, 24, 28, 32, 48)
+_VOTES_AT_ONCE = 2**15
 _VARIANTS_AT_ONCE = 2**17
 _REMEMBERED_LINKS = 500_000
 
@@ -40,7 +41,10 @@ _REMEMBERED_LINKS = 500_000
 def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     """The fingerprint as a signed 64-bit number: each bit is 1 if it is in more than half of the shingles' hashes."""
     hashes = shingle_hashes(text, shingle_words)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 

@@ -92,7 +92,7 @@ class ToxicityModel:
     law: ExtremeValueLaw
     curve: tuple[float, float]
 
-    def judge(self, texts: pa.Array) -> list[tuple[float, list[tuple]]]:
+    def assess(self, texts: pa.Array) -> list[tuple[float, list[tuple]]]:
         """The score and the significant passages of each text."""
         words = _words(texts)
         found = self.lexicon.segments(words)
@@ -154,7 +154,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 def _with_verdict(documents: DataFrame, name: str, model: ToxicityModel) -> DataFrame:
     shared = share(documents.sparkSession, model)
-    return documents.withColumn(name, slice_function(lambda texts: shared.value.judge(texts), _VERDICT)(whole_text()))
+    return documents.withColumn(name, slice_function(lambda texts: shared.value.assess(texts), _VERDICT)(whole_text()))
 
 
 def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

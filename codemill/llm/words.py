@@ -1,14 +1,18 @@
 """The words of a slice of texts, as arrays."""
 
 import re
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
 SHINGLE_SEED = 42
+STRETCH_CHARACTERS = 2**17
+
+_BLANK = re.compile(r"[\x20\x09-\x0D]")
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -78,11 +82,20 @@ class Words:
         return np.frombuffer(self._bytes.translate(wanted), np.bool_)
 
 
+def stretches(text: str) -> Iterator[str]:
+    """The whole text in pieces that end between words, so that work done word by word needs little memory."""
+    start = 0
+    while blank := _BLANK.search(text, start + STRETCH_CHARACTERS):
+        yield text[start : blank.start()]
+        start = blank.start()
+    yield text[start:]
+
+
 def shingle_hashes(text: str, length: int) -> np.ndarray:
     """XXH64 of every ``length`` consecutive words, with A-Z in lower case and one blank between words.
 
     Words are separated by ASCII white space. Fewer words make one shingle, and no words none.
     """
     words = text.encode().lower().split()
-    shingles = map(b" ".join, zip(*(words[place:] for place in range(min(length, len(words))))))
+    shingles = map(b" ".join, zip(*(islice(words, place, None) for place in range(min(length, len(words))))))
     return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64)
