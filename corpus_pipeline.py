@@ -6,6 +6,7 @@ empty input is stated at the operator that it calls.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from codemill.llm.decontamination import drop_contaminated
 from codemill.llm.packing import list_pieces, pack_documents
 from codemill.llm.queries import corpus_table
 from codemill.llm.simhash import drop_near_duplicates
+from codemill.llm.tasks import spare_name
 from codemill.llm.toxicity import drop_toxic, train_toxicity_model
-from codemill.session import build_session, checkpoint
+from codemill.session import build_session, checkpoint, temporary_copy
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +28,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's boilerplate lines out of the texts, and measure ``n_chars`` anew. Every document stays."""
-    return drop_boilerplate(docs, "source").withColumn("n_chars", F.length("text").cast("long"))
+    dropped = spare_name(docs, "_dropped")
+    cleaned = drop_boilerplate(docs, "source", count_as=dropped)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.expr(f"IF({dropped} > 0, length(text), n_chars)"))
+    return cleaned.drop(dropped)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +60,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet to shared space and reread."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet to shared space and reread, and is kept only until the next is written.
+    """
     docs = corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with ExitStack() as stored:
+        for stage in filters:
+            with stored.pop_all():
+                docs = stored.enter_context(temporary_copy(spark, stage(spark, docs, sf_dir)))
+        return checkpoint(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
