@@ -93,8 +93,10 @@ def load_feed(
         before = earlier.counts["rows_after"] if earlier else draft.read().count()
         landed = count_positions(sheet_rows, ["path"]).withColumnRenamed("row_count", "rows_landed")
         ledger = [draft.read(LEDGER)] if LEDGER in draft.parts else []
-        pending = Workbooks(_pending(landed, *ledger)) if ledger else None
-        narrow = (lambda rows: rows) if pending is None else pending.rows_in
+        pending, narrow = None, lambda rows: rows
+        if ledger:
+            pending = Workbooks(_pending(landed, *ledger))
+            landed, narrow = pending.listed.drop("rows_loaded"), pending.rows_in
         rows = narrow(built()) if built else feed.rows_by_workbook(feed.read(narrow(sheet_rows)))
         stored, added = _append(draft, feed.raw, rows, pending)
         tallies = stack([*ledger, landed, stored.selectExpr("path", "1L AS rows_loaded")]).groupBy("path")
@@ -115,8 +117,8 @@ def raw_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pending(landed: DataFrame, ledger: DataFrame) -> DataFrame:
     """The workbooks that may have rows to add, with the ``rows_loaded`` so far. No cell is read to find them."""
-    compared = landed.withColumnRenamed("rows_landed", "rows_now").join(ledger, "path", "left")
-    return compared.where("NOT rows_now <=> rows_landed OR rows_loaded = 0").select("path", "rows_loaded")
+    compared = landed.join(ledger.withColumnRenamed("rows_landed", "rows_then"), "path", "left")
+    return compared.where("NOT rows_landed <=> rows_then OR rows_loaded = 0").drop("rows_then")
 
 
 def _append(draft: Draft, raw: Table, rows: DataFrame, pending: Workbooks | None) -> tuple[DataFrame, int]:

@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codemill.functions.dates import date_cell_value
-from codemill.layouts import ADDENDA, ADDENDUM_FIELDS, DATE_FIELDS, DATE_LABELS, QUARTERLY, QUARTERLY_FIELDS, SheetLayout
+from codemill.layouts import (
+    ADDENDA,
+    ADDENDUM_FIELDS,
+    DATE_FIELDS,
+    DATE_LABELS,
+    QUARTERLY,
+    QUARTERLY_FIELDS,
+    SheetLayout,
+)
 from codemill.operators.reshape import count_values, stack_labelled
 from codemill.operators.sheets import (
     IS_HEADER,

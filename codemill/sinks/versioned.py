@@ -202,9 +202,7 @@ class VersionedTable:
             return self
         draft, number = Draft(self, current), current.number + 1
         write(draft)
-        if current is self._initial and current.parts:
-            adopted = (path for part in current.parts.values() for path in part.adopted)
-            self._publish(replace(current, adopted_bytes={path: self._size(path) for path in adopted}))
+        self._record_start(current)
         runs, commits = {**current.runs, run.writer: run.token}, {**current.commits, run.writer: number}
         self._publish(Version(number, draft.parts, runs, draft.settings, draft.counts, run.writer, commits))
         return self
@@ -218,9 +216,16 @@ class VersionedTable:
         for path in (path for part in earlier.parts.values() for path in part.adopted):
             if self.version(0).adopted_bytes.get(path) not in (None, self._size(path)):
                 raise ChangedInputError(f"Version {number} of {self.location} is made of {path}, which has changed")
+        self._record_start(self.version())
         self._publish(replace(earlier, number=self.version().number + 1, counts={}, writer=None))
         return self
 
+    def _record_start(self, current: Version) -> None:
+        """Before the first commit, publish what the table starts from as version 0."""
+        if current is self._initial and current.parts:
+            adopted = (path for part in current.parts.values() for path in part.adopted)
+            self._publish(replace(current, adopted_bytes={path: self._size(path) for path in adopted}))
+
     def _size(self, path: str) -> int:
         return StoragePath(self.spark, path).size()
 

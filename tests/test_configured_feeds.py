@@ -7,13 +7,14 @@ import pyarrow.dataset as ds
 import pytest
 
 from codemill import cli
+from codemill.layouts import ADDENDA, QUARTERLY, SheetLayout, column_indexes
 from codemill.plain_sql import plain_sql
-from codemill.plans.feeds.configured import MISSING_TABS, configured_feed_run, run_configured_feeds
+from codemill.plans.feeds.configured import KNOWN_EDITIONS, MISSING_TABS, configured_feed_run, run_configured_feeds
 from codemill.plans.feeds.editions import realign_editions
 from codemill.plans.feeds.monthly import asc_feed
 from codemill.plans.feeds.output import SKIPPED
 from codemill.plans.feeds.quarterly import anweb_feed
-from codemill.sheet_settings import SheetSettings
+from codemill.sheet_settings import FEED_FIELDS, SheetSettings
 from codemill.sinks.versioned import VersionedTable
 from codemill.sources.tables import RAW_ANWEB_CODES, RAW_ASC_CODES
 from codemill.storage import StoragePath
@@ -86,6 +87,31 @@ def test_the_fixed_paths_hold_only_the_last_finished_run(spark, tmp_path, output
     assert run(2) == paths and fingerprints(output) == written
 
 
+def test_the_known_editions_give_the_usual_feeds_of_their_rows_put_in_place(spark, tmp_path, sample_dir):
+    def put_in_place(row: dict, layout: SheetLayout) -> dict:
+        drop = row["path"][5:12].replace("/", "-")
+        own = (each for each in KNOWN_EDITIONS if each.drop == drop and layout.name in each.sheets)
+        edition, cells = next(own, SheetSettings([layout.name])), dict(enumerate(row["cells"]))
+        if edition.letters:
+            places = zip(FEED_FIELDS[layout.name], column_indexes(edition.letters))
+            cells = {layout.positions[field]: cells.get(place) for field, place in places}
+        row_no = row["row_no"] - (edition.header_row or layout.header_row) + layout.header_row
+        if edition.code_label and row_no == layout.header_row:
+            cells[0] = layout.label("hcpcs_code") if cells.get(0) == edition.code_label else None
+        sheet_no = int(row["sheet"] != edition.tab) if edition.tab else row["sheet_no"]
+        return {**row, "sheet_no": sheet_no, "row_no": row_no, "cells": list(map(cells.get, range(48)))}
+
+    quarterly, monthly = (ds.dataset(file).to_table().to_pylist() for file in inputs(sample_dir, "edition"))
+    addenda = ((row, layout) for row in monthly for layout in ADDENDA if row["sheet"].endswith(layout.tab_suffix))
+    tables = {
+        "anweb_sheet_rows": [put_in_place(row, QUARTERLY) for row in quarterly],
+        "asc_sheet_rows": [put_in_place(*placed) for placed in addenda],
+    }
+    usual_dir, configured = write_tables(tmp_path, tables), configured_feed_run(spark, sample_dir)
+    for feed, raw, query in [("anweb", RAW_ANWEB_CODES, anweb_feed), ("asc", RAW_ASC_CODES, asc_feed)]:
+        assert_same_as_sql(configured.where(configured.feed == feed).select(*raw.columns), plain_sql(query), usual_dir)
+
+
 def test_the_known_editions_agree_with_what_realignment_finds_by_itself(spark, sample_dir, output):
     tables = realign_editions(spark, *inputs(sample_dir, "edition"), output)
     found = run_configured_feeds(spark, tables["anweb"].location, tables["asc"].location, output)
