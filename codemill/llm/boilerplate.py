@@ -71,10 +71,11 @@ def drop_boilerplate(
     """
     site, hashes, kept = (spare_name(pages, name) for name in ("_host", "_boilerplate", "_kept"))
     found = find_boilerplate(pages, host, max_ratio, min_pages)
-    per_host = checkpoint(found.groupBy(F.col("host").alias(site)).agg(F.collect_list("line_hash").alias(hashes)))
+    sorted_hashes = F.sort_array(F.collect_list("line_hash")).alias(hashes)
+    per_host = checkpoint(found.groupBy(F.col("host").alias(site)).agg(sorted_hashes))
 
     def is_content(line: Column) -> Column:
-        return F.isnull(hashes) | ~F.array_contains(hashes, _line_hash(line))
+        return F.isnull(hashes) | ~_is_among(_line_hash(line), hashes)
 
     joined = pages.join(per_host, _column(host).eqNullSafe(F.col(site)), "left")
     changes = {"text": F.array_join(kept, "\n")}
@@ -84,6 +85,21 @@ def drop_boilerplate(
     return cleaned.drop(site, hashes, kept)
 
 
+def _is_among(value: Column, ordered: str) -> Column:
+    """Search a sorted array by halves. ``array_contains`` would take quadratic time on copies of a very long page."""
+
+    def search(wanted: Column) -> Column:
+        def advance(place: Column, bit: Column) -> Column:
+            further = place + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(ordered, further) <= wanted, further).otherwise(place)
+
+        bits = F.sequence(F.log2(F.array_size(ordered)).cast("int"), F.lit(0))
+        return F.get(ordered, F.aggregate(bits, F.lit(0), advance)) == wanted
+
+    # Passed as an element, the value is computed once and not in every step.
+    return F.exists(F.array(value), search)
+
+
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(_PADDING)))
 

@@ -7,7 +7,7 @@ compare the words wherever a hash is in the set, so the documents are never shuf
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import count, pairwise
+from itertools import batched, count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -67,10 +67,9 @@ def cut_contamination(
 ) -> DataFrame:
     """All documents and columns, with the spans of ``find_contamination`` cut out of ``text``. Null stays null."""
     overlap = spare_name(documents, "_overlap")
-    between_spans = f"""zip_with(
-        concat(array(0), {overlap}.spans.end), concat({overlap}.spans.start, array(length(text))),
-        (start, stop) -> substring(make_valid_utf8(text), start + 1, stop - start))"""
-    rest = F.expr(f"if({overlap}.n_hit = 0, text, array_join({between_spans}, ''))")
+    is_hit = F.col(overlap).n_hit > 0
+    cut = slice_function(_between_spans, "string")(F.when(is_hit, whole_text()).otherwise(""), F.col(overlap).spans)
+    rest = F.when(is_hit, cut).otherwise(F.col("text"))
     return _mark(documents, overlap, benchmark, window_words, block_bytes).withColumn("text", rest).drop(overlap)
 
 
@@ -198,6 +197,14 @@ def _spans(words: Words, hit: np.ndarray) -> list[list[tuple]]:
     return [spans[first:end] for first, end in pairwise(np.searchsorted(firsts, words.bounds))]
 
 
+def _between_spans(texts: pa.Array, spans: pa.Array) -> list[str]:
+    rests = []
+    for text, found in zip(texts.to_pylist(), spans.to_pylist()):
+        bounds = [0, *(span[side] for span in found for side in ("start", "end")), len(text)]
+        rests.append("".join(text[start:end] for start, end in batched(bounds, 2)))
+    return rests
+
+
 def _same_words(
     left: np.ndarray, left_starts: np.ndarray, right: np.ndarray, right_starts: np.ndarray, length: int
 ) -> np.ndarray:

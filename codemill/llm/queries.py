@@ -58,7 +58,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of every document, and whether it is usual enough for its language and source to be kept."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return assess_quality(corpus_table(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "outliers")
+    outliers = F.array_join("outliers", ",").alias("outliers")
+    return assess_quality(corpus_table(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", outliers)
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = corpus_table(spark, data_dir), _in_fold(0, of=5)
     model = train_toxicity_model(documents, corpus_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
-    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "passages")
+    passages = F.array_size("passages").alias("n_passages")
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted, passages)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
