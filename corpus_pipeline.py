@@ -22,8 +22,8 @@ from codemill.session import build_session, checkpoint, temporary_copy
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that score as toxic. Null and empty texts stay."""
-    return drop_toxic(docs, train_toxicity_model(docs, corpus_table(spark, sf_dir, "labels")))
+    """Learn from the folder's labelled documents, and drop all that score as toxic. Null and empty texts stay."""
+    return drop_toxic(docs, train_toxicity_model(corpus_table(spark, sf_dir), corpus_table(spark, sf_dir, "labels")))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
