@@ -2,10 +2,12 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from codemill.operators import sheets
 from codemill.operators.reshape import stack_labelled
 from codemill.operators.upsert import KeyConflictError
 from codemill.plain_sql import plain_sql
@@ -114,12 +116,14 @@ def test_a_finished_publish_can_still_be_checked_strictly_or_given_its_log(spark
     assert_same_as_sql(table.read(CHANGE_LOG), plain_sql(asc_group_change_log), odd_dir)
 
 
-def test_a_later_release_reports_what_it_did_itself(spark, tmp_path, odd_rows, output):
+def test_a_feed_is_built_once_and_each_release_reports_its_own_work(spark, tmp_path, odd_rows, output, monkeypatch):
     def release(day: date) -> dict[str, tuple]:
         return {name: tuple(counts) for name, *counts in run_release(spark, data_dir, output, day, USER).collect()}
 
     data_dir = write_tables(tmp_path / "tables", odd_rows)
+    monkeypatch.setattr(sheets, "quarterly_fields", Mock(wraps=sheets.quarterly_fields))
     first, second = release(date(2021, 7, 30)), release(RELEASE_DAY)
+    assert sheets.quarterly_fields.call_count == 1
     assert all(second[name][0] == first[name][2] for name in first)
     assert second["raw_anweb_codes"] == (first["raw_anweb_codes"][2], 0, first["raw_anweb_codes"][2])
     Path(data_dir, "anweb_sheet_rows.parquet").touch()
