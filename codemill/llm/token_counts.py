@@ -1,29 +1,35 @@
 """Count the tokens that a unigram tokenizer would give, without ever building them.
 
-The best segmentation of a word follows from those of its beginnings. Distinct pre-tokens go into a trie
-whose nodes hold that forward score, so words that begin alike share the work, and a word that was seen
-costs one lookup of the count stored at its end.
+The best segmentation of a word follows from those of its beginnings. The distinct pre-tokens of a slice of
+texts go into a trie whose nodes hold that forward score, so words that begin alike share the work, and
+every occurrence of a word just takes the count stored at its last node.
 """
 
 import math
-from array import array
 from collections.abc import Mapping, Sequence
+from functools import cached_property
+from itertools import pairwise
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codemill.llm.encoding import vocabulary_file
-from codemill.llm.tasks import share, text_function, whole_text
+from codemill.llm.tasks import share, slice_function, whole_text
+from codemill.llm.words import NOT_BLANK, Words
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_START = "▁"
 # How much less likely than the rarest piece a character is that has no piece, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
-# About 130 MB in each worker. A full trie starts afresh, which changes no count.
-MAX_NODES = 680_000
 
 _ROOT, _CODE_POINT_BITS = 0, 21
+# The least code points that take one, two, three and four bytes.
+_UTF8_LIMITS = (0, 0x80, 0x800, 0x10000)
 
 
 def read_pieces(model: str = PIECE_MODEL) -> dict[str, float]:
@@ -49,20 +55,22 @@ def count_tokens(
 ) -> DataFrame:
     """The columns in ``keep``, and the ``n_pretokens`` and ``n_tokens`` of each whole ``text``. Nothing is shuffled.
 
-    Pre-tokens are the runs between white space, each with the word mark before it. Each is split into the
+    Pre-tokens are the runs between ASCII white space, each with the word mark before it. Each is split into the
     likeliest sequence of ``pieces``, by default those of ``read_pieces``. A character without a piece counts
     a token per UTF-8 byte. Of equally likely splits the one with fewer tokens counts.
 
     Null, empty and blank texts count 0. Repeated rows each get a row. Other columns are ignored, and no
     documents give no rows.
     """
-    trie = share(documents.sparkSession, CountingTrie(read_pieces() if pieces is None else pieces))
+    shared = share(documents.sparkSession, Pieces(read_pieces() if pieces is None else pieces))
 
-    def count(text: str) -> tuple[int, int]:
-        words = text.split()
-        return len(words), sum(map(trie.value.__getitem__, words))
+    def count(texts: pa.Array) -> list[tuple[int, int]]:
+        words = Words(texts, NOT_BLANK)
+        encoded = words.spellings.dictionary_encode()
+        tokens = Trie(encoded.dictionary).token_counts(shared.value)[encoded.indices.to_numpy()] if len(words) else []
+        return list(zip(words.counts, np.bincount(words.owners, tokens, len(texts)).astype(np.int64)))
 
-    counts = text_function(count, "n_pretokens long, n_tokens long")(whole_text())
+    counts = slice_function(count, "n_pretokens long, n_tokens long")(whole_text())
     return documents.select(*keep, counts.n_pretokens.alias("n_pretokens"), counts.n_tokens.alias("n_tokens"))
 
 
@@ -72,54 +80,81 @@ def total_tokens(documents: DataFrame, by: Sequence[str], pieces: Mapping[str, f
     return count_tokens(documents, pieces, by).groupBy(*by).agg(F.count("*").alias("n_documents"), *sums)
 
 
-class CountingTrie(dict):
-    """The token count of a word, by the word. One that is asked for the first time is inserted."""
-
-    def __init__(self, pieces: Mapping[str, float], max_nodes: int = MAX_NODES):
-        super().__init__()
-        # The mere ending of a piece scores nothing, but tells that looking further back may still find one.
-        self._endings = {piece[start:]: -math.inf for piece in pieces for start in range(len(piece))} | dict(pieces)
-        self._unknown = min(pieces.values(), default=0.0) - UNKNOWN_PENALTY
-        self._max_nodes = max_nodes
-        self._start_afresh()
-
-    @property
-    def nodes(self) -> int:
-        return len(self._scores)
-
-    def __missing__(self, word: str) -> int:
-        if self.nodes > self._max_nodes:
-            self._start_afresh()
-        marked, children, node, path = WORD_START + word, self._children, _ROOT, [_ROOT]
-        for code_point in map(ord, marked):
-            edge = node << _CODE_POINT_BITS | code_point
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._add_node(marked, path)
-            path.append(node)
-        self[word] = count = self._counts[node]
-        return count
-
-    def _add_node(self, word: str, path: list[int]) -> int:
-        """One forward step: score the beginning that is a character longer than the path, from the nodes on it."""
-        endings, scores, counts, end = self._endings, self._scores, self._counts, len(path)
-        last, parent = word[end - 1], path[-1]
-        best, fewest = scores[parent] + endings.get(last, -math.inf), counts[parent] + 1
-        if best == -math.inf:
-            best, fewest = scores[parent] + self._unknown, counts[parent] + len(last.encode())
-        for start in range(end - 2, -1, -1):
-            piece_score = endings.get(word[start:end])
-            if piece_score is None:
-                break
-            before = path[start]
-            score = scores[before] + piece_score
-            if score > best or (score == best and counts[before] + 1 < fewest):
-                best, fewest = score, counts[before] + 1
-        scores.append(best)
-        counts.append(fewest)
-        return len(scores) - 1
-
-    def _start_afresh(self) -> None:
-        self.clear()
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = array("d", [0.0]), array("q", [0])
+class Pieces:
+    """A vocabulary that is searched from the end: each state is the ending of a piece, and a step prepends to it."""
+
+    def __init__(self, scores: Mapping[str, float]):
+        endings = dict.fromkeys(["", *(piece[start:] for piece in scores for start in range(len(piece)))])
+        states = {ending: state for state, ending in enumerate(endings)}
+        steps = (states[ending[1:]] << _CODE_POINT_BITS | ord(ending[0]) for ending in states if ending)
+        self._steps = np.array([-1, *steps])
+        self._scores = np.array([scores.get(ending, -math.inf) for ending in states])
+        self._unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
+
+    @cached_property
+    def _states(self) -> pd.Index:
+        return pd.Index(self._steps)
+
+    def ending_at(self, characters: np.ndarray, ends: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every piece that ends at one of the places and is no longer than its ``room``: which place, length, value.
+
+        A value is a complex number: the score, and minus the tokens. Those add up part by part and are
+        compared by the first part and then by the second, so one maximum also settles ties.
+        """
+        which, states, length, found = np.arange(len(ends)), np.zeros(len(ends), np.int64), 0, []
+        while len(which):
+            states = self._states.get_indexer(states << _CODE_POINT_BITS | characters[ends[which] - length])
+            which, states, length = which[states >= 0], states[states >= 0], length + 1
+            whole = self._scores[states] > -math.inf
+            found.append((which[whole], np.full(whole.sum(), length), self._scores[states[whole]] - 1j))
+            which, states = which[room[which] > length], states[room[which] > length]
+        unknown = np.delete(np.arange(len(ends)), found[0][0])
+        utf8_bytes = np.searchsorted(_UTF8_LIMITS, characters[ends[unknown]], "right")
+        found.append((unknown, np.ones(len(unknown), np.int64), self._unknown - 1j * utf8_bytes))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+class Trie:
+    """One or more distinct words, each behind the word mark, with a node for every distinct beginning.
+
+    Words are inserted in sorted order, so each needs new nodes only from where it parts from the one before.
+    Nodes are numbered level by level, and a whole level is scored at once.
+    """
+
+    def __init__(self, words: pa.Array):
+        order = pc.sort_indices(words).to_numpy()
+        marked = WORD_START + WORD_START.join(words.take(order).to_numpy(zero_copy_only=False))
+        self._characters = np.frombuffer(marked.encode("utf-32-le"), np.int32)
+        lengths = pc.utf8_length(words).to_numpy()[order] + 1
+        starts, places = np.cumsum(lengths) - lengths, np.arange(len(marked))
+        depths = places - np.repeat(starts, lengths)
+
+        previous = np.repeat(np.append(0, lengths[:-1]), lengths)
+        differs = (depths >= previous) | (self._characters != self._characters[places - previous])
+        shared = np.minimum.reduceat(np.where(differs, depths, len(marked)), starts)
+        by_level = np.argsort(depths.astype(np.min_scalar_type(lengths.max())), kind="stable")
+        is_new = (depths >= np.repeat(shared, lengths))[by_level]
+        self._node_at = np.empty_like(places)
+        self._node_at[by_level] = np.cumsum(is_new)
+        # For the nodes after the root: the place of the character that made each, and its distance from the root.
+        self._places = by_level[is_new]
+        self._depths = depths[self._places] + 1
+        self._terminals = self._node_at[starts + lengths - 1][np.argsort(order)]
+
+    def __len__(self) -> int:
+        return len(self._places) + 1
+
+    def token_counts(self, pieces: Pieces) -> np.ndarray:
+        """The tokens in the best split of each word."""
+        targets, lengths, values = pieces.ending_at(self._characters, self._places, self._depths)
+        by_target = np.argsort(targets, kind="stable")
+        targets, lengths, values = targets[by_target], lengths[by_target], values[by_target]
+        sources = np.where(lengths < self._depths[targets], self._node_at[self._places[targets] - lengths], _ROOT)
+        first_steps = np.append(0, np.cumsum(np.bincount(targets)))
+
+        forward = np.zeros(len(self), complex)
+        for first, end in pairwise(np.cumsum(np.bincount(self._depths)).tolist()):
+            steps = slice(first_steps[first], first_steps[end])
+            candidates = forward[sources[steps]] + values[steps]
+            forward[first + 1 : end + 1] = np.maximum.reduceat(candidates, first_steps[first:end] - steps.start)
+        return -forward[self._terminals].imag.astype(np.int64)

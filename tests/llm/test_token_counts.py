@@ -3,11 +3,12 @@
 import math
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from tokenizers.models import Unigram
 
 from codemill.llm.queries import document_token_counts
-from codemill.llm.token_counts import WORD_START, CountingTrie, count_tokens, read_pieces, total_tokens
+from codemill.llm.token_counts import WORD_START, Pieces, Trie, count_tokens, read_pieces, total_tokens
 from tests.llm.corpus import DOCUMENTS, documents, odd_texts, table, with_clashing_columns
 from tests.support.sessions import explained
 from tests.support.tables import bag
@@ -32,23 +33,22 @@ def count_plainly():
     model = Unigram([*fallback, *read_pieces().items()], unk_id=0, byte_fallback=True)
 
     def count(text: str | None) -> tuple[int, int]:
-        words = (text or "").split()
+        words = [word.decode() for word in (text or "").encode().split()]
         return len(words), sum(len(model.tokenize(WORD_START + word)) for word in words)
 
     return count
 
 
-@pytest.mark.parametrize("max_nodes", [3, 10_000])
-def test_the_count_is_that_of_the_best_split_and_ties_go_to_fewer_tokens(max_nodes):
-    trie = CountingTrie(PIECES, max_nodes)
-    words = ["".join(letters) for length in range(1, 7) for letters in product("abé", repeat=length)]
-    assert [trie[word] for word in words] == [-max(splits(WORD_START + word))[1] for word in words]
-    assert trie.nodes <= max_nodes + 7
+@pytest.mark.parametrize("stride", [1, 7, 2000])
+def test_the_count_is_that_of_the_best_split_and_ties_go_to_fewer_tokens(stride):
+    words = ["".join(letters) for length in range(1, 7) for letters in product("abé", repeat=length)][::-stride]
+    expected = [-max(splits(WORD_START + word))[1] for word in words]
+    assert Trie(pa.array(words)).token_counts(Pieces(PIECES)).tolist() == expected
 
 
 def test_words_that_begin_alike_share_their_nodes():
-    trie = CountingTrie(PIECES)
-    assert [(trie[word], trie.nodes) for word in ("abab", "abaa", "ab", "abab")] == [(3, 6), (4, 7), (2, 7), (3, 7)]
+    trie = Trie(pa.array(["abab", "abaa", "ab"]))
+    assert (len(trie), trie.token_counts(Pieces(PIECES)).tolist()) == (7, [3, 4, 2])
 
 
 def test_ranks_become_probabilities():
@@ -64,6 +64,7 @@ def test_odd_documents_are_counted_whole(spark, count_plainly):
 def test_totals_per_group(spark):
     rows = table(spark, [(1, "a b", "en"), (2, None, "en"), (3, "bab", None)], DOCUMENTS)
     assert bag(total_tokens(rows, ["lang"], PIECES)) == bag([("en", 2, 2, 4), (None, 1, 1, 2)])
+    assert bag(count_tokens(documents(spark, [None, " "]), PIECES)) == bag([(0, 0, 0), (1, 0, 0)])
     assert total_tokens(documents(spark, []), ["lang"], PIECES).count() == 0
 
 
