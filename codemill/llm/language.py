@@ -162,7 +162,7 @@ def _train_once(model: LanguageModel, sample: DataFrame, number: int) -> Languag
         embeddings, weights = _descend(shared.value, ordered, number)
         return pa.table({"embeddings": [embeddings.tobytes()], "weights": [weights.tobytes()]})
 
-    shards = sample.withColumn("shard", F.pmod(F.hash("place"), F.lit(_SHARDS))).repartition(4 * _SHARDS, "shard")
+    shards = sample.withColumn("shard", F.pmod(F.hash("place"), F.lit(_SHARDS))).repartitionById(_SHARDS, "shard")
     copies = sorted(shards.groupBy("shard").applyInArrow(improve, "embeddings binary, weights binary").collect())
     shared.destroy()
     embeddings, weights = (np.mean([np.frombuffer(copy, np.float32) for copy in part], axis=0) for part in zip(*copies))
