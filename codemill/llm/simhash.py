@@ -25,7 +25,7 @@ from codemill.llm.tasks import runs_of_weight, spare_name, text_function, whole_
 from codemill.llm.words import shingle_hashes
 from codemill.operators.graph import both_directions, connected_components
 from codemill.operators.joins import lookup
-from codemill.session import checkpoint
+from codemill.session import checkpoint, measured_checkpoint
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -68,21 +68,22 @@ def drop_near_duplicates(
     """Keep one row of each group of ``find_near_duplicates``: that with the least ``doc_id``, null last.
 
     Exactly one stays even where ids or whole rows repeat; a hash of the row breaks the tie. All columns are
-    passed on whatever their names.
+    passed on whatever their names. The texts are shuffled only if the duplicates are too many to broadcast.
     """
     row, copy = spare_name(documents, "_row"), spare_name(documents, "_copy")
     identity = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
     grouped = _group(documents, identity, shingle_words, max_distance)
-    leaders = grouped.where("member = leader").select(F.col("leader").alias(row))
-    others = documents.drop("text").columns
-    content = F.to_json(F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in others)))
-    return (
-        documents.withColumn(row, identity)
-        .withColumn(copy, F.row_number().over(Window.partitionBy(row).orderBy(F.xxhash64(content))))
-        .where(F.col(copy) == 1)
-        .join(leaders.distinct().hint("merge"), row)
-        .drop(row, copy)
-    )
+    counted = grouped.groupBy(F.col("member").alias(row), F.expr("member = leader AS leads")).count()
+    duplicates, repeated_leaders = measured_checkpoint(counted.where("NOT leads OR count > 1"), F.count_if("leads"))
+
+    identified = documents.withColumn(row, identity)
+    kept = lookup(identified, duplicates, [row], "left_anti")
+    if repeated_leaders:
+        others = (F.col("`" + name.replace("`", "``") + "`") for name in documents.drop("text").columns)
+        by_content = Window.partitionBy(row).orderBy(F.xxhash64(F.to_json(F.struct(*others))))
+        copies = lookup(identified, duplicates.where("leads"), [row], "left_semi")
+        kept = kept.union(copies.withColumn(copy, F.row_number().over(by_content)).where(F.col(copy) == 1).drop(copy))
+    return kept.drop(row)
 
 
 def link_fingerprints(
