@@ -22,6 +22,8 @@ LOCAL_SCRATCH = "CODEMILL_LOCAL_SCRATCH"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes the whole plan again after every stage, which takes long for tables 47 columns wide.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -17,7 +17,6 @@ QUICK_SMALL_JOBS = {
         + (" -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "")
     ),
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.retainedJobs": "10",
     "spark.ui.retainedStages": "10",
