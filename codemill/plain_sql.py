@@ -11,7 +11,7 @@ from importlib.resources import files
 
 def plain_sql(query: Callable) -> str | None:
     """One self-contained statement that gives what the query gives by default, or None if SQL cannot state it."""
-    source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    source = files(query.__module__.rsplit(".", 1)[0]) / "sql" / f"{query.__name__}.sql"
     if not source.is_file():
         return None
     statement = source.read_text()
