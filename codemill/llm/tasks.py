@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 # Arrays made from a slice are some ten times its text, and should stay small beside an executor's heap.
 SLICE_BYTES = 2**21
 _ROW_BYTES = 64
-_ROWS_PER_OUTPUT_BATCH = 256
+_ROWS_AT_ONCE = 256
 
 
 def whole_text(column: str = "text") -> Column:
@@ -75,8 +75,9 @@ def map_rows(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tupl
     arrow_type = to_arrow_type(spark_type)
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        incoming = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for outgoing in batched(convert(incoming), _ROWS_PER_OUTPUT_BATCH):
+        parts = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        incoming = (row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
+        for outgoing in batched(convert(incoming), _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_struct_array(pa.array(outgoing, arrow_type))
 
     return rows.mapInArrow(stream, spark_type)
