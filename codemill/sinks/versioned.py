@@ -172,7 +172,10 @@ class VersionedTable:
         return {_partition(folder) for folder in self.version().parts[name].folders}
 
     def read(self, name: str = ROWS, version: int | None = None) -> DataFrame:
-        return self.scan(name, self.version(version).parts[name])
+        parts = self.version(version).parts
+        if name not in parts:
+            raise LookupError(f"{self.location} has no part {name}; it has {', '.join(parts) or 'none'}")
+        return self.scan(name, parts[name])
 
     def scan(self, name: str, part: Part) -> DataFrame:
         """The rows in the part's folders, read with its recorded schema."""

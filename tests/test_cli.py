@@ -4,8 +4,10 @@ import pytest
 
 from codemill import cli
 from codemill.plain_sql import plain_sql
+from codemill.plans.feeds.quarterly import anweb_feed
 from codemill.plans.history.revisions import code_snapshot
 from codemill.queries import all_queries
+from codemill.streaming.addenda import stream_latest_asc_status
 from tests.support.tables import assert_same_as_sql
 
 
@@ -67,3 +69,18 @@ def test_a_stream_takes_its_pace(odd_dir, output, capsys):
     source = f"{odd_dir}/anweb_sheet_rows.parquet"
     assert cli.main(["follow-arrivals", "--sheet-rows", source, "--output", output, "--files-per-batch", "1"]) == 0
     assert "weekly_arrivals is at version 1" in capsys.readouterr().out
+
+
+def test_a_streamed_status_table_is_read_by_its_own_command(spark, tmp_path, odd_dir, output):
+    assert cli.main(["follow-asc-status", "--raw-asc", f"{odd_dir}/raw_asc_codes.parquet", "--output", output]) == 0
+    assert cli.main(["read-asc-status", "--table", f"{output}/asc_status", "--save-to", f"{tmp_path}/status"]) == 0
+    assert_same_as_sql(spark.read.parquet(f"{tmp_path}/status"), plain_sql(stream_latest_asc_status), odd_dir)
+    with pytest.raises(LookupError, match="no part rows; it has summaries"):
+        cli.main(["deliver", "--table", f"{output}/asc_status"])
+
+
+def test_a_feed_is_delivered_to_the_paths_that_are_printed(spark, odd_dir, output, capsys):
+    assert cli.main(["anweb-feed", "--sheet-rows", f"{odd_dir}/anweb_sheet_rows.parquet", "--output", output]) == 0
+    assert cli.main(["deliver", "--table", f"{output}/anweb_codes"]) == 0
+    paths = dict(line.split(": ") for line in capsys.readouterr().out.splitlines()[-2:])
+    assert_same_as_sql(spark.read.parquet(paths["parquet"]), plain_sql(anweb_feed), odd_dir)
