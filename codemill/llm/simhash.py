@@ -103,7 +103,7 @@ def link_fingerprints(
         for arrivals in _whole_destinations(batches):
             for variants, owners in ball.spell_out(arrivals):
                 pairs = _colliding_pairs(variants, owners)
-                near = pairs[np.bitwise_count((pairs[:, 0] ^ pairs[:, 1]).view(np.uint64)) <= max_distance]
+                near = pairs[_distances(*pairs.T) <= max_distance]
                 if links := [pair for pair in near.tolist() if forest.connect(*pair)]:
                     yield pa.record_batch(list(np.array(links).T), ["node", "neighbour"])
 
@@ -185,12 +185,21 @@ def _whole_destinations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]
 
 
 def _colliding_pairs(variants: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """The distinct pairs of the least fingerprint on a variant with each other one there."""
+    """The distinct pairs of the fingerprint nearest to a variant, or the least such, with each other one there.
+
+    At an odd distance, two that are both a whole radius from a variant may be a bit too far apart. Any two
+    within it also meet where one is nearer, and there the nearest of all is within it of everyone.
+    """
     shared = positions_of_repeats(variants)
-    shared = shared[np.lexsort((owners[shared], variants[shared]))]
     variants, owners = variants[shared], owners[shared]
-    least = owners[np.searchsorted(variants, variants)]
-    return np.unique(np.column_stack([least, owners])[least != owners], axis=0)
+    order = np.lexsort((owners, _distances(owners, variants), variants))
+    variants, owners = variants[order], owners[order]
+    nearest = owners[np.searchsorted(variants, variants)]
+    return np.unique(np.column_stack([nearest, owners])[nearest != owners], axis=0)
+
+
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((left ^ right).view(np.uint64))
 
 
 class _Forest:

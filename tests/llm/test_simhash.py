@@ -55,6 +55,24 @@ def test_links_connect_exactly_what_is_near_at_any_fold_width(spark, max_distanc
     assert all(((left ^ right) % 2**64).bit_count() <= max_distance for left, right in links)
 
 
+@pytest.mark.parametrize(("max_distance", "fingerprints"), [(1, [6, 13, 14, 15, 28]), (3, [10, 21, 23, 26, 29])])
+def test_a_bystander_on_their_variants_does_not_part_two_at_an_odd_distance(spark, max_distance, fingerprints):
+    links = link_fingerprints(table(spark, zip(fingerprints), "fingerprint long"), max_distance).collect()
+    expected = plain_near_duplicates(dict(zip(fingerprints, fingerprints)), max_distance)
+    assert plain_components(fingerprints, links) == expected
+
+
+@pytest.mark.parametrize("max_distance", [1, 2, 3, 4])
+def test_crowded_neighbourhoods_have_the_groups_of_all_pairs(spark, max_distance):
+    chance, expected = random.Random(max_distance), {}
+    for _ in range(400):
+        centre = chance.getrandbits(64)
+        crowd = [signed(centre ^ flips) for flips in chance.sample(range(2 ** (3 + 2 * max_distance)), 7)]
+        expected |= plain_near_duplicates(dict(zip(crowd, crowd)), max_distance)
+    links = link_fingerprints(table(spark, zip(expected), "fingerprint long"), max_distance).collect()
+    assert plain_components(expected, links) == expected
+
+
 def test_a_dense_group_gives_links_in_proportion_to_its_size(spark):
     ball = [signed(1 << low | 1 << high) for low, high in combinations(range(0, 64, 2), 2)]
     links = link_fingerprints(table(spark, zip(ball), "fingerprint long")).collect()
