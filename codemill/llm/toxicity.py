@@ -34,16 +34,22 @@ STEM_LENGTHS = (4, 6)
 PRIOR_COUNT = 1.0
 # A form scores only if it leans this far to the toxic side, and with this log-likelihood ratio against chance.
 MIN_LOG_ODDS, MIN_EVIDENCE = 2.5, 6.0
+# However many words of a family one text has, it cannot make their stem toxic alone.
+MIN_TOXIC_EXAMPLES = 2
 
 _SIGNATURES, _SHINGLE_WORDS = 8, 5
 # Intercept and slope of the score before any label is seen: text without a finding is clean.
 _PRIOR_CURVE, _PRIOR_WEIGHT = (-4.0, 2.0), 0.1
+_FORM_COUNTS = "form string, toxic long, clean long, toxic_examples long, most_in_one_clean long"
 _VERDICT = "score double, passages array<struct<start int, end int, log_odds double, p_value double>>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words and stems, the toxic and the clean examples that have each, and these counts summed over all forms."""
+    """Words and stems, their uses in toxic and in clean examples, and these counts summed over all forms.
+
+    Each distinct word of an example is one use of it and of its stems. Saying a word twice adds nothing.
+    """
 
     forms: pa.Array
     toxic: np.ndarray
@@ -51,9 +57,9 @@ class Lexicon:
     toxic_total: int
     clean_total: int
 
-    def log_odds(self, without: int | None = None) -> np.ndarray:
-        """The score of each form, or 0; if asked, as it would be ``without`` one example of that label."""
-        toxic, clean = np.maximum(self.toxic - (without == 1), 0), np.maximum(self.clean - (without == 0), 0)
+    def log_odds(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+        """The score of forms with so many uses, or 0."""
+        toxic, clean = np.maximum(toxic, 0), np.maximum(clean, 0)
         share = _toxic_share(self.toxic_total, self.clean_total)
         odds = np.log((toxic / share + PRIOR_COUNT) / (clean / (1 - share) + PRIOR_COUNT))
         seen = np.maximum(toxic + clean, 1)
@@ -64,22 +70,27 @@ class Lexicon:
 
     def gap_score(self) -> float:
         """The log-odds of all words without a score, taken as one."""
-        scoring = self.log_odds() > 0
+        scoring = self.log_odds(self.toxic, self.clean) > 0
         toxic_rest = 1 - self.toxic[scoring].sum() / (self.toxic_total + 1)
         return float(np.log(toxic_rest / (1 - self.clean[scoring].sum() / (self.clean_total + 1))))
 
     def segments(self, words: Words, labels: np.ndarray | None = None) -> list[list[tuple[int, int, float]]]:
         """Each text's maximal segments. With their ``labels``, examples are scored as if they had not been learned."""
         encoded = words.spellings.dictionary_encode()
-        entries = pc.index_in(_forms(encoded.dictionary), self.forms).fill_null(len(self.forms)).to_numpy()
-
-        def word_scores(without: int | None) -> np.ndarray:
-            by_form = np.append(self.log_odds(without), 0.0)[entries].reshape(len(STEM_LENGTHS) + 1, -1)
-            return by_form.max(axis=0)[encoded.indices.to_numpy()]
-
-        scores = word_scores(None) if labels is None else np.where(labels[words.owners], word_scores(1), word_scores(0))
-        places, gap_score = np.flatnonzero(scores), self.gap_score()
-        hits = list(zip(places.tolist(), scores[places].tolist()))
+        spellings = encoded.indices.to_numpy()
+        form_ids = _by_spelling(pc.index_in(_forms(encoded.dictionary), self.forms), len(self.forms))
+        places = np.flatnonzero((form_ids < len(self.forms)).any(axis=0)[spellings])
+        texts, forms = words.owners[places], form_ids[:, spellings[places]]
+        toxic, clean = np.append(self.toxic, 0)[forms], np.append(self.clean, 0)[forms]
+        if labels is not None:
+            users, used = _distinct_words(texts, spellings[places])
+            pairs, uses = np.unique(users << 32 | form_ids[:, used], return_counts=True)
+            own = uses[np.searchsorted(pairs, texts << 32 | forms)]
+            toxic, clean = toxic - own * labels[texts], clean - own * (1 - labels[texts])
+
+        scores, gap_score = self.log_odds(toxic, clean).max(axis=0), self.gap_score()
+        places, scores = places[scores > 0], scores[scores > 0]
+        hits = list(zip(places.tolist(), scores.tolist()))
         by_text = pairwise(np.searchsorted(places, words.bounds))
         return [maximal_segments(hits[first:end], gap_score) for first, end in by_text]
 
@@ -187,15 +198,16 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
 
 def _learn_lexicon(examples: DataFrame) -> Lexicon:
-    """Count all forms, and fetch those that could score, also with one clean example fewer."""
-    partial_counts = examples.mapInArrow(_count_forms, "form string, toxic long, clean long")
+    """Count all forms, and fetch those that could score, also with any one clean example fewer."""
     sums = [F.coalesce(F.sum(label), F.lit(0)).alias(label) for label in ("toxic", "clean")]
-    counts = checkpoint(partial_counts.groupBy("form").agg(*sums))
+    spread = F.sum("toxic_examples").alias("toxic_examples"), F.max("most_in_one_clean").alias("most_in_one_clean")
+    counts = checkpoint(examples.mapInArrow(_count_forms, _FORM_COUNTS).groupBy("form").agg(*sums, *spread))
     toxic_total, clean_total = counts.agg(*sums).first()
     share = _toxic_share(toxic_total, clean_total)
-    toxic, clean = F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0))
+    toxic, clean = F.col("toxic"), F.col("clean") - F.col("most_in_one_clean")
     odds = F.log((toxic / share + PRIOR_COUNT) / (clean / (1 - share) + PRIOR_COUNT))
-    promising = counts.where((odds >= MIN_LOG_ODDS) & (toxic * -float(np.log(share)) >= MIN_EVIDENCE))
+    attested = counts.where(F.col("toxic_examples") >= MIN_TOXIC_EXAMPLES)
+    promising = attested.where((odds >= MIN_LOG_ODDS) & (toxic * -float(np.log(share)) >= MIN_EVIDENCE))
     kept = promising.orderBy(F.desc("toxic"), "form").limit(MAX_FORMS).toArrow()
     kept = kept.filter(_stand_for_themselves(kept["form"].to_pylist(), kept["toxic"].to_pylist()))
     forms = kept["form"].cast(pa.large_string()).combine_chunks()
@@ -215,18 +227,32 @@ def _stand_for_themselves(forms: list[str], toxic_counts: list[int]) -> np.ndarr
 
 
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of examples, how many of either label have each form. Saying a word twice adds nothing."""
+    """For each slice of examples, the uses of every form under either label, and how they spread over examples."""
     for batch in batches:
         for rows in text_slices(batch["text"]):
             words = _words(batch["text"][rows])
             encoded = words.spellings.dictionary_encode()
             forms = _forms(encoded.dictionary).dictionary_encode()
-            form_ids = forms.indices.to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)[:, encoded.indices.to_numpy()]
-            pairs = np.sort(words.owners << 32 | form_ids, axis=None)
-            texts, present = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 2**32)
-            labels = batch["toxic"][rows].to_numpy()[texts]
-            toxic, clean = (np.bincount(present[labels == label], minlength=len(forms.dictionary)) for label in (1, 0))
-            yield pa.record_batch({"form": forms.dictionary.cast(pa.string()), "toxic": toxic, "clean": clean})
+            form_ids = _by_spelling(forms.indices, len(forms.dictionary))
+            users, used = _distinct_words(words.owners, encoded.indices.to_numpy())
+            pairs, uses = np.unique(users << 32 | form_ids[:, used], return_counts=True)
+            texts, present = np.divmod(pairs, 2**32)
+            labels = batch["toxic"][rows].to_numpy().astype(np.int64)[texts]
+
+            toxic, clean, toxic_examples, most_in_one_clean = np.zeros((4, len(forms.dictionary) + 1), np.int64)
+            np.add.at(toxic, present, uses * labels)
+            np.add.at(clean, present, uses * (1 - labels))
+            np.add.at(toxic_examples, present, labels)
+            np.maximum.at(most_in_one_clean, present, uses * (1 - labels))
+            yield pa.record_batch(
+                {
+                    "form": forms.dictionary.cast(pa.string()),
+                    "toxic": toxic[:-1],
+                    "clean": clean[:-1],
+                    "toxic_examples": toxic_examples[:-1],
+                    "most_in_one_clean": most_in_one_clean[:-1],
+                }
+            )
 
 
 def _fit_curve(surprises: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -246,9 +272,20 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _forms(spellings: pa.Array) -> pa.Array:
-    """The words in lower case, followed by their stems of each length."""
+    """The words in lower case, followed by their stems of each length; null where a word is no longer than that."""
     lowered = pc.utf8_lower(spellings)
-    return pa.concat_arrays([lowered, *(pc.utf8_slice_codeunits(lowered, 0, length) for length in STEM_LENGTHS)])
+    stems = (pc.utf8_slice_codeunits(lowered, 0, length) for length in STEM_LENGTHS)
+    return pa.concat_arrays([lowered, *(pc.if_else(pc.equal(stem, lowered), None, stem) for stem in stems)])
+
+
+def _by_spelling(form_ids: pa.Array, absent: int) -> np.ndarray:
+    """The numbers of some ``_forms`` with a column per spelling, and ``absent`` in place of null."""
+    return form_ids.fill_null(absent).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
+
+
+def _distinct_words(texts: np.ndarray, spellings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(texts << 32 | spellings)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 2**32)
 
 
 def _toxic_share(toxic_total: int, clean_total: int) -> float:
