@@ -75,6 +75,8 @@ def cut_contamination(
 
 def _mark(documents: DataFrame, name: str, benchmark: DataFrame, window_words: int, block_bytes: int) -> DataFrame:
     """Add each document's overlap as a column. Passes are stored, so that a task holds one block at a time."""
+    if window_words < 1:
+        raise ValueError("window_words must be at least 1")
     marked = None
     for items in _blocks(benchmark, block_bytes):
         block = share(documents.sparkSession, _Block.of(items, window_words))

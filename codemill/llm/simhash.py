@@ -121,6 +121,8 @@ def link_fingerprints(
 
 def _group(documents: DataFrame, member: Column, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``member`` and ``fingerprint``, and the least member of its group as ``leader``."""
+    if shingle_words < 1 or max_distance < 0:
+        raise ValueError("shingle_words must be at least 1, and max_distance at least 0")
     fingerprint = text_function(lambda text: simhash(text, shingle_words), "long")(whole_text())
     members = checkpoint(documents.select(member.alias("member"), fingerprint.alias("fingerprint")))
     # From here on, any number of exact copies is one row.

@@ -65,6 +65,11 @@ def test_a_window_with_the_right_hash_and_other_words_is_no_hit(spark, monkeypat
     assert bag(found.select("doc_id", "n_hit")) == bag([(0, 0), (1, 2)])
 
 
+def test_a_window_without_words_is_refused(spark):
+    with pytest.raises(ValueError, match="window_words"):
+        drop_contaminated(documents(spark, ["a b"]), table(spark, [(1, "a b")], ITEMS), window_words=0)
+
+
 def test_either_table_may_be_empty(spark):
     assert bag(find_contamination(documents(spark, ["a b"]), table(spark, [], ITEMS))) == bag([(0, 2, 0, [], [])])
     assert drop_contaminated(documents(spark, []), table(spark, [(1, "a")], ITEMS)).count() == 0

@@ -91,6 +91,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert bag(groups) == bag((doc_id, leader) for (doc_id, _), leader in zip([*stay, *go], leaders))
 
 
+@pytest.mark.parametrize("setting", [{"shingle_words": 0}, {"max_distance": -1}])
+def test_settings_that_would_merge_everything_or_nothing_are_refused(spark, setting):
+    with pytest.raises(ValueError, match="at least"):
+        drop_near_duplicates(documents(spark, ["one", "two"]), **setting)
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).count() == drop_near_duplicates(documents(spark, [])).count() == 0
 
