@@ -1,11 +1,13 @@
 """Paths and connected groups in a table of links, in a number of passes logarithmic in their size."""
 
-from pyspark.sql import DataFrame
+from contextlib import ExitStack
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from codemill.operators.joins import lookup
 from codemill.operators.reshape import stack
-from codemill.session import checkpoint, measured_checkpoint
+from codemill.session import checkpoint, measured_checkpoint, temporary_copy
 
 # How many known stretches a walk strings together per pass; its reach grows by this factor.
 STRETCHES_PER_PASS = 4
@@ -36,14 +38,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of the links (``node``, ``neighbour``, in both directions) with its ``component``.
 
     Each pass merges nodes into nearby ones and goes on with the far fewer links between the merged
-    nodes. The label is one of the component's nodes.
+    nodes, which are stored only until the next pass has used them. The label is one of the component's nodes.
     """
     merges = []
-    while True:
-        merges.append(checkpoint(_merge_nearby(links)))
-        links, remaining = measured_checkpoint(_links_between(links, merges[-1]), F.count("*"))
-        if not remaining:
-            break
+    with ExitStack() as stored:
+        while True:
+            merges.append(checkpoint(_merge_nearby(links)))
+            remaining = Observation()
+            between = _links_between(links, merges[-1]).observe(remaining, F.count("*").alias("links"))
+            with stored.pop_all():
+                links = stored.enter_context(temporary_copy(links.sparkSession, between))
+            if not remaining.get["links"]:
+                break
     labels = merges.pop()
     while merges:
         labels = _relabel(merges.pop(), "component", labels)

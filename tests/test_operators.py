@@ -6,19 +6,21 @@ from collections import Counter
 from dataclasses import replace
 from fractions import Fraction
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from codemill.operators import similarity
 from codemill.operators.classify import IMAGINED_USES, learn_word_weights, predict_labels
-from codemill.operators.graph import follow_to_end
+from codemill.operators.graph import both_directions, connected_components, follow_to_end
 from codemill.operators.joins import fan_out, lookup
 from codemill.operators.ranking import SortKey, number_rows, rank_by_steps, sort_and_rank
 from codemill.operators.similarity import best_matches
 from codemill.operators.upsert import KeyConflictError, MergeRule, refuse_conflicts, repeated_keys, upsert
-from codemill.session import run_together
+from codemill.session import CHECKPOINT_DIR, run_together
 from tests.support.sessions import AS_IF_LARGE, explained, settings
 from tests.support.tables import bag
 
@@ -70,6 +72,16 @@ def test_lookup_splits_a_hot_key_also_when_the_facts_were_just_grouped_by_it(spa
     assert "skew=true" in explained(joined)
 
 
+def test_components_keep_the_labels_of_their_passes_and_none_of_the_links(spark):
+    scratch = Path(spark.conf.get(CHECKPOINT_DIR))
+    earlier = set(scratch.iterdir())
+    two_chains = spark.range(60).selectExpr("id AS node", "id + 2 AS neighbour")
+    labels = dict(connected_components(both_directions(two_chains)).collect())
+    assert labels == {node: labels[node % 2] for node in range(62)} and labels[0] != labels[1]
+    stored = [pq.read_schema(next(folder.rglob("*.parquet"))).names for folder in set(scratch.iterdir()) - earlier]
+    assert len(stored) > 1 and all(columns == ["node", "component"] for columns in stored)
+
+
 def test_fan_out_is_a_left_join_that_spreads_a_hot_key(spark):
     rows = spark.range(300).selectExpr("CASE WHEN id < 280 THEN 0 WHEN id < 295 THEN id END AS key", "id AS own")
     partners = spark.range(40).selectExpr(
