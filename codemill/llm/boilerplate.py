@@ -10,10 +10,13 @@ from codemill.llm.tasks import spare_name
 from codemill.operators.joins import lookup
 from codemill.session import checkpoint
 
-# Much lower, and the lines of a widely copied page count as boilerplate, which leaves its near copies as scraps.
-MAX_RATIO = 0.05
+MAX_RATIO = 0.02
 MIN_PAGES = 5
 
+# A page is a copy if frequent lines are this much of its text. So many copies that hold a line count as one page.
+COPY_PERCENT = 80
+MIN_COPIES = 5
+
 _PADDING = " \t\r"
 
 
@@ -27,24 +30,27 @@ def find_boilerplate(
 ) -> DataFrame:
     """The lines that stand on more than ``max_ratio`` of a host's pages, and on ``min_pages`` or more.
 
-    Returns ``host``, ``line_hash``, ``n_pages``, ``host_pages`` and ``ratio``. Both counts are reduced before
+    The lines of a much-copied page are that frequent too, but they are its content. So pages that consist of
+    frequent lines to ``COPY_PERCENT`` of their characters are taken for copies, and where ``MIN_COPIES`` or more
+    hold a line, they count as one in its ``n_pages``. A footer that enough other pages have is still found.
+
+    Returns ``host``, ``line_hash``, ``n_pages``, ``host_pages`` and ``ratio``. All counts are reduced before
     their shuffle, and the line counts are spread by line, so neither a hot host nor a hot line fills a task.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
     hosted = pages.select(_column(host).alias("host"), "text")
-    hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
-    line_counts = (
-        hosted.select("host", F.explode_outer(hashes).alias("line_hash"))
-        .groupBy("host", "line_hash")
-        .agg(F.count("line_hash").alias("n_pages"))
-        .where((F.col("n_pages") >= min_pages) & (F.col("line_hash") != _line_hash(F.lit(""))))
-    )
+    line_counts = _count_lines(hosted, "n_pages", min_pages)
     page_counts = hosted.groupBy("host").agg(F.count("*").alias("host_pages"))
+    ratio = F.col("n_pages") / F.col("host_pages")
+    counts = lookup(line_counts, page_counts, ["host"], "inner", nulls_match=True)
+    frequent = checkpoint(counts.where(ratio > max_ratio))
+    copy_counts = _count_lines(_copies(hosted, frequent), "n_copies", MIN_COPIES)
     return (
-        lookup(line_counts, page_counts, ["host"], "inner", nulls_match=True)
-        .withColumn("ratio", F.col("n_pages") / F.col("host_pages"))
-        .where(F.col("ratio") > max_ratio)
+        lookup(frequent, copy_counts, ["host", "line_hash"], nulls_match=True)
+        .withColumn("n_pages", F.col("n_pages") - F.coalesce(F.col("n_copies") - 1, F.lit(0)))
+        .select("host", "line_hash", "n_pages", "host_pages", ratio.alias("ratio"))
+        .where((F.col("n_pages") >= min_pages) & (F.col("ratio") > max_ratio))
     )
 
 
@@ -60,6 +66,7 @@ def drop_boilerplate(
     Lines end at line feeds and are compared without blanks, tabs and carriage returns at their ends. A line
     counts once per page, and blank lines always stay. ``min_pages`` protects small sites, where any line is
     on a large share of the pages. ``count_as`` names a column for the number of lines dropped from each page.
+    A much-copied page and its near copies keep their own lines; ``find_boilerplate`` says how.
 
     A host has at most its mean lines per page, divided by ``max_ratio``, of boilerplate, however many pages
     it has. These lists are stored first, so Spark broadcasts them only if they prove small; otherwise it
@@ -70,9 +77,7 @@ def drop_boilerplate(
     columns are passed on whatever their names, and no pages give no rows.
     """
     site, hashes, kept = (spare_name(pages, name) for name in ("_host", "_boilerplate", "_kept"))
-    found = find_boilerplate(pages, host, max_ratio, min_pages)
-    sorted_hashes = F.sort_array(F.collect_list("line_hash")).alias(hashes)
-    per_host = checkpoint(found.groupBy(F.col("host").alias(site)).agg(sorted_hashes))
+    per_host = _per_host(find_boilerplate(pages, host, max_ratio, min_pages), site, hashes)
 
     def is_content(line: Column) -> Column:
         return F.isnull(hashes) | ~_is_among(_line_hash(line), hashes)
@@ -85,6 +90,31 @@ def drop_boilerplate(
     return cleaned.drop(site, hashes, kept)
 
 
+def _count_lines(hosted: DataFrame, name: str, at_least: int) -> DataFrame:
+    """Under ``name``, the number of a host's pages that hold each line. Blank and rarer lines are left out."""
+    hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
+    return (
+        hosted.select("host", F.explode_outer(hashes).alias("line_hash"))
+        .groupBy("host", "line_hash")
+        .agg(F.count("line_hash").alias(name))
+        .where((F.col(name) >= at_least) & (F.col("line_hash") != _line_hash(F.lit(""))))
+    )
+
+
+def _copies(hosted: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The pages that have little besides the frequent lines of their host."""
+    lines = F.split("text", "\n")
+    shared = F.filter(lines, lambda line: _is_among(_line_hash(line), "hashes"))
+    joined = hosted.join(_per_host(frequent, "site", "hashes"), F.col("host").eqNullSafe(F.col("site")))
+    return joined.where(100 * _total_length(shared) >= COPY_PERCENT * _total_length(lines))
+
+
+def _per_host(lines: DataFrame, site: str, hashes: str) -> DataFrame:
+    """A stored row per host, with the sorted hashes of its lines."""
+    sorted_hashes = F.sort_array(F.collect_list("line_hash")).alias(hashes)
+    return checkpoint(lines.groupBy(F.col("host").alias(site)).agg(sorted_hashes))
+
+
 def _is_among(value: Column, ordered: str) -> Column:
     """Search a sorted array by halves. ``array_contains`` would take quadratic time on copies of a very long page."""
 
@@ -101,7 +131,15 @@ def _is_among(value: Column, ordered: str) -> Column:
 
 
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.btrim(line, F.lit(_PADDING)))
+    return F.xxhash64(_trimmed(line))
+
+
+def _total_length(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + F.length(_trimmed(line)))
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(_PADDING))
 
 
 def _column(host: Column | str) -> Column:
