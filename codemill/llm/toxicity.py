@@ -21,9 +21,8 @@ from codemill.llm.tasks import draw, share, slice_function, spare_name, text_fun
 from codemill.llm.words import LOWER_ALPHANUMERIC, Words, shingle_hashes
 from codemill.session import checkpoint
 
-# The bounds of the training sample and of the model.
+# The bound of the training sample, whose words are all that the model can hold.
 MAX_EXAMPLES = 50_000
-MAX_FORMS = 200_000
 
 THRESHOLD = 0.5
 PASSAGE_SIGNIFICANCE = 0.05
@@ -208,7 +207,7 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
     odds = F.log((toxic / share + PRIOR_COUNT) / (clean / (1 - share) + PRIOR_COUNT))
     attested = counts.where(F.col("toxic_examples") >= MIN_TOXIC_EXAMPLES)
     promising = attested.where((odds >= MIN_LOG_ODDS) & (toxic * -float(np.log(share)) >= MIN_EVIDENCE))
-    kept = promising.orderBy(F.desc("toxic"), "form").limit(MAX_FORMS).toArrow()
+    kept = promising.orderBy(F.desc("toxic"), "form").toArrow()
     kept = kept.filter(_stand_for_themselves(kept["form"].to_pylist(), kept["toxic"].to_pylist()))
     forms = kept["form"].cast(pa.large_string()).combine_chunks()
     return Lexicon(forms, kept["toxic"].to_numpy(), kept["clean"].to_numpy(), toxic_total, clean_total)
