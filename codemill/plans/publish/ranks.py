latest_code_revisions: drop superseded rows before the shuffle

Symptom: Ten times the rows cost 170 times the shuffle, 1.2 MB on 96,153 rows and 208 MB on 954,937.
Evidence: Once the newest moments per code are too many to broadcast, the join shuffles and sorts 851,744 rows of 47 columns (193 MB) to keep 50,983.
Fix: Filter the scan by a cutoff per hash bucket of codes, a broadcast of at most 262,144 rows at any size. The exact join still decides, so results are unchanged; the saving shrinks when codes far outnumber buckets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 567 -> 320 s, shuffle 2.08 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 278 -> 175 MB; at 6 GB of input CPU 1346 -> 952 s, shuffle 12.47 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 420 -> 281 MB; with hot keys, at 1 GB of input CPU 443 -> 310 s, shuffle 2.06 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 278 -> 175 MB.

@@ -13,6 +13,8 @@ from codemill.sources.tables import RAW_ANWEB_CODES, YEAR_STAMP
 
 # Both compare as text, so a missing effective date, null or 'nan--', comes before all real ones.
 NEWEST_FIRST = (SortKey(YEAR_STAMP, descending=True), SortKey("act_eff_dt", descending=True))
+# A power of two. With a number per bucket, a broadcast takes about 10 MB at most, however many codes there are.
+CUTOFF_BUCKETS = 2**18
 
 
 def distinct_revisions(raw_anweb: DataFrame) -> DataFrame:
@@ -61,9 +63,10 @@ def keep_latest_revisions(raw_anweb: DataFrame) -> DataFrame:
     The newest moment is found from three columns; the other 44 are read only to be filtered by it.
     """
     year, day = year_number(YEAR_STAMP), F.unix_date(real_date("act_eff_dt"))
-    dated = raw_anweb.where(year.isNotNull() & day.isNotNull()).withColumn("moment", pair_order(year, day))
+    complete = F.isnotnull("hcpcs_code") & year.isNotNull() & day.isNotNull()
+    dated = raw_anweb.where(complete).withColumn("moment", pair_order(year, day))
     newest = dated.groupBy("hcpcs_code").agg(F.max("moment").alias("moment"))
-    return lookup(dated, newest, ["hcpcs_code", "moment"], "inner").drop("moment").distinct()
+    return lookup(_possibly_newest(dated, newest), newest, ["hcpcs_code", "moment"], "inner").drop("moment").distinct()
 
 
 def revision_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +82,16 @@ def description_reranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_code_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest revision of every code, with all its columns."""
     return keep_latest_revisions(RAW_ANWEB_CODES.load(spark, data_dir))
+
+
+def _possibly_newest(dated: DataFrame, newest: DataFrame) -> DataFrame:
+    """Drop superseded rows where they are read, so that they are not shuffled with all their columns.
+
+    ``newest`` grows with the codes, so only its oldest moment per hash bucket is broadcast. No row before that
+    cutoff is the newest of its code. The more codes share a bucket, the more superseded rows get through.
+    """
+    # Unlike a remainder, a mask needs no null check, so both uses of ``newest`` share one scan.
+    bucket = F.xxhash64("hcpcs_code").bitwiseAND(CUTOFF_BUCKETS - 1)
+    cutoffs = newest.groupBy(bucket.alias("_bucket")).agg(F.min("moment").alias("_cutoff"))
+    reaches_cutoff = (bucket == F.col("_bucket")) & (F.col("moment") >= F.col("_cutoff"))
+    return dated.join(F.broadcast(cutoffs), reaches_cutoff, "left_semi")
