description_reranks: rank ordinary codes without joining back

Symptom: The query shuffled 87 MB for a 47 MB table of which it reads eight columns.
Evidence: Every code took the route built for hot ones, six shuffles and a checkpoint; 26 MB went only into joining the ranks back to their descriptions.
Fix: Find the hot codes from one column and keep that route for them. All others get both ranks from one shuffle by code and one sort. No broadcast is forced and results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 320 -> 292 s, shuffle 0.90 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.33 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 117 MB; at 6 GB of input CPU 869 -> 758 s, shuffle 5.42 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.97 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 350 -> 299 s, shuffle 0.97 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.35 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 201 -> 117 MB.

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from codemill.operators.joins import lookup
 from codemill.operators.reshape import count_copies
-from codemill.session import checkpoint, measured_checkpoint
+from codemill.session import SHUFFLE_PARTITIONS, checkpoint, measured_checkpoint
+
+# Each window buffers its group beside the sorted partition, so a group may fill only this share of a mean partition.
+LARGEST_WINDOW_SHARE = 1 / 4
+# Enough that a bucket of ordinary keys stays well under that share.
+BUCKETS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -85,6 +90,19 @@ def total_before(weight: str, group: Sequence[str], order: Sequence[SortKey]) ->
     return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(weight)
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """Whether a row's key has too many rows for a window in one task. This reads the key column once.
+
+    Rows are counted per hash bucket, so what is collected grows with the partitions and not with the keys.
+    Null is a key like any other, and the few keys that share a bucket with a hot one count as hot too.
+    """
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS_PER_PARTITION * partitions))
+    sizes = dict(count_copies(rows.select(bucket.alias("bucket"))).collect())
+    largest = LARGEST_WINDOW_SHARE * sum(sizes.values()) / partitions
+    return bucket.isin([number for number, size in sizes.items() if size > largest])
+
+
 def _carried_into_ranges(ranged: DataFrame, group: Sequence[str]) -> DataFrame:
     """For a group that began in an earlier range, the rows it has there: at most one row per range."""
     sizes = ranged.groupBy(*group, "_range").agg(F.count("*").alias("_size"))

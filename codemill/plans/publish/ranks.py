@@ -1,18 +1,20 @@
 """Order each code's revisions, newest first."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codemill.functions.codes import group_flag
 from codemill.functions.dates import is_year, pair_order, real_date, year_number
 from codemill.operators.joins import lookup
-from codemill.operators.ranking import SortKey, rank_by_steps, total_before
-from codemill.operators.reshape import count_copies
+from codemill.operators.ranking import SortKey, has_hot_key, rank_by_steps, total_before
+from codemill.operators.reshape import count_copies, stack
 from codemill.session import checkpoint
 from codemill.sources.tables import RAW_ANWEB_CODES, YEAR_STAMP
 
 # Both compare as text, so a missing effective date, null or 'nan--', comes before all real ones.
 NEWEST_FIRST = (SortKey(YEAR_STAMP, descending=True), SortKey("act_eff_dt", descending=True))
+# Revisions that agree in these columns share a rank.
+STEP = ("hcpcs_code", *(key.column for key in NEWEST_FIRST))
 # A power of two. With a number per bucket, a broadcast takes about 10 MB at most, however many codes there are.
 CUTOFF_BUCKETS = 2**18
 
@@ -43,18 +45,11 @@ def rank_revisions(raw_anweb: DataFrame) -> DataFrame:
 def rerank_descriptions(raw_anweb: DataFrame) -> DataFrame:
     """Each code's distinct descriptions per revision rank ``rnk1``, ranked again as ``rnk``.
 
-    Both ranks follow the same order, so one window over each code's years and dates gives the two.
+    One shuffle by code gives both ranks. Only codes too large for one task take the costlier way over counted steps.
     """
-    step = ["hcpcs_code", *(key.column for key in NEWEST_FIRST)]
-    described = distinct_revisions(raw_anweb).select(*step, "hcpcs_description")
-    descriptions = checkpoint(count_copies(described, "revisions"))
-    steps = descriptions.groupBy(*step).agg(F.sum("revisions").alias("revisions"), F.count("*").alias("descriptions"))
-    ranks = steps.select(
-        *step,
-        (total_before("revisions", ["hcpcs_code"], NEWEST_FIRST) + 1).alias("rnk1"),
-        (total_before("descriptions", ["hcpcs_code"], NEWEST_FIRST) + 1).alias("rnk"),
-    )
-    return lookup(descriptions, ranks, step, nulls_match=True).select("hcpcs_code", "hcpcs_description", "rnk1", "rnk")
+    described = distinct_revisions(raw_anweb).select(*STEP, "hcpcs_description")
+    hot = has_hot_key(raw_anweb, "hcpcs_code")
+    return stack([_rerank_by_windows(described.where(~hot)), _rerank_by_steps(described.where(hot))])
 
 
 def keep_latest_revisions(raw_anweb: DataFrame) -> DataFrame:
@@ -84,6 +79,32 @@ def latest_code_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_latest_revisions(RAW_ANWEB_CODES.load(spark, data_dir))
 
 
+def _rerank_by_windows(described: DataFrame) -> DataFrame:
+    """Rank the revisions, keep one per rank and description, and rank again. The first sort serves all windows."""
+    newest_first = [key.order() for key in NEWEST_FIRST]
+    by_step = Window.partitionBy("hcpcs_code").orderBy(*newest_first)
+    by_description = Window.partitionBy("hcpcs_code").orderBy(*newest_first, "hcpcs_description")
+    rank = F.rank().over(by_step).cast("bigint")
+    return (
+        described.withColumn("_first", F.row_number().over(by_description) == F.rank().over(by_description))
+        .withColumn("rnk1", rank)
+        .where("_first")
+        .select("hcpcs_code", "hcpcs_description", "rnk1", rank.alias("rnk"))
+    )
+
+
+def _rerank_by_steps(described: DataFrame) -> DataFrame:
+    """Both ranks follow the same order, so one window over each code's years and dates gives the two."""
+    descriptions = checkpoint(count_copies(described, "revisions"))
+    steps = descriptions.groupBy(*STEP).agg(F.sum("revisions").alias("revisions"), F.count("*").alias("descriptions"))
+    ranks = steps.select(
+        *STEP,
+        (total_before("revisions", ["hcpcs_code"], NEWEST_FIRST) + 1).alias("rnk1"),
+        (total_before("descriptions", ["hcpcs_code"], NEWEST_FIRST) + 1).alias("rnk"),
+    )
+    return lookup(descriptions, ranks, STEP, nulls_match=True).select("hcpcs_code", "hcpcs_description", "rnk1", "rnk")
+
+
 def _possibly_newest(dated: DataFrame, newest: DataFrame) -> DataFrame:
     """Drop superseded rows where they are read, so that they are not shuffled with all their columns.
 
